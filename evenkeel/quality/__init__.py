@@ -20,6 +20,7 @@ from evenkeel.quality.keys import (
     level_key_master_summary,
     link_respondent_ids,
 )
+from evenkeel.quality.questions import map_question_headers
 from evenkeel.quality.rows import (
     conflicting_records,
     dedup_rows_report,
@@ -44,6 +45,7 @@ __all__ = [
     "join_fanout_audit",
     "level_key_master_summary",
     "link_respondent_ids",
+    "map_question_headers",
     "normalize_headers",
     "normalize_upload_headers",
     "profile_columns",
