@@ -2,6 +2,7 @@
 
 from evenkeel.dashboard.charts import (
     age_bands_by_gender,
+    bucket_distribution,
     distinct_students_approx,
     facet_cube,
     measure_histograms,
@@ -19,6 +20,7 @@ from evenkeel.dashboard.sessions import dashboard_session_metrics, upload_read_r
 
 __all__ = [
     "age_bands_by_gender",
+    "bucket_distribution",
     "dashboard_page",
     "dashboard_session_metrics",
     "distinct_students_approx",

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, FACETS, LEVEL, MEANS, MEASURES
 from evenkeel.functions.aggregates import mean_parts, merged_mean, merged_parts, share_within
-from evenkeel.functions.columns import finite, named, numeric_columns
+from evenkeel.functions.columns import finite, is_finite, named, numeric_columns
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.reshape import measure_values, rows_from
 from evenkeel.sources.tables import read_responses
-from evenkeel.workspace import materialize, new_folder, store
+from evenkeel.workspace import materialize, new_folder, small_table, store
 
 AGE_BAND_YEARS = 5
 
@@ -88,9 +88,12 @@ def students_per_option(table: DataFrame) -> DataFrame:
     facets = [facet for facet in FACETS if facet in table.columns]
     options = {facet: {"option": named(facet).cast("string")} for facet in facets}
     options["all"] = {"option": F.lit(None).cast("string")}
-    rows = table.select("student_id", rows_from(options, "facet"))
-    return rows.where((F.col("option") != "") | (F.col("facet") == "all")).groupBy("facet", "option").agg(
-        F.count("*").alias("n_rows"),
+    rows = table.select("student_id", F.lit(1).alias("n"), rows_from(options, "facet"))
+    offered = rows.where((F.col("option") != "") | (F.col("facet") == "all"))
+    # A row without weight, so that an empty table has its total too.
+    padded = offered.unionByName(small_table(table.sparkSession, [("all", 0)], "facet string, n int"), True)
+    return padded.groupBy("facet", "option").agg(
+        F.sum("n").alias("n_rows"),
         F.approx_count_distinct("student_id", _DISTINCT_ERROR).alias("n_students"),
     )
 
@@ -113,6 +116,13 @@ def overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(rows, rows.columns)
 
 
+def bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct responses per stress bucket, sorted by label; those without one are left out."""
+    rows = distinct_rows(read_responses(spark, data_dir).where(is_finite(LEVEL)), LEVEL)
+    levels = add_buckets(materialize(rows.groupBy(LEVEL).agg(F.count("*").alias("n"))), weight="n")
+    return levels.groupBy(BUCKET).agg(F.sum("n").alias("n_rows")).orderBy(BUCKET)
+
+
 def age_bands_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three overview charts in one: responses and mean level per age band and gender."""
     return age_bands(distinct_rows(read_responses(spark, data_dir), "age", "gender", LEVEL))

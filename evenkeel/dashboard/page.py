@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, BUCKET_LABELS, FACETS, LEVEL, MEANS, PREVIEW_ROWS
 from evenkeel.functions.aggregates import mean_parts, merged_mean
-from evenkeel.functions.columns import named, numeric_columns
+from evenkeel.functions.cells import as_number
+from evenkeel.functions.columns import named, numeric_columns, text_columns
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows, rows_per_key
 from evenkeel.operators.facets import Selection, Views, facet_filter, facet_options, rows_by_view
@@ -53,13 +54,15 @@ def saved_views(views: DataFrame) -> Views:
 class Dashboard:
     """One table seen through several views. Whatever needs a column that it lacks is left out.
 
+    A measure that is still text, as in an upload with a junk cell, counts where it is a number.
+
     Args:
         master: every part of the page scans it once for all views, so it should be stored or cached.
         weight: a column that says for how many identical rows each row stands.
     """
 
     def __init__(self, master: DataFrame, views: Views, weight: str | None = None):
-        self._master = master
+        self._master = master.withColumns({n: as_number(n) for n in text_columns(master) if n in MEANS})
         self._views = views
         self._weight = weight
 

@@ -65,9 +65,11 @@ def fitting_types(cell: str | Column, exported: bool = False) -> Column:
     what programs write and people do not: infinities and fractions of a second.
     """
     text = named(cell)
+    # A cast that fails is slow, so the range of int is tested on the wider type.
+    integer = text.try_cast("bigint")
     whole = (
-        F.when(text.try_cast("int").isNotNull(), _bits("int", "bigint", "double"))
-        .when(text.try_cast("bigint").isNotNull(), _bits("bigint", "double"))
+        F.when(integer.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(integer.isNotNull(), _bits("bigint", "double"))
         .otherwise(_bits("double"))
     )
     temporal = F.when(F.length(text) == len("yyyy-MM-dd"), _bits("date", "timestamp"))

@@ -26,6 +26,7 @@ from evenkeel.quality.rows import (
     dedup_rows_report,
     profile_columns,
     quarantine_invalid_responses,
+    row_counts,
 )
 
 __all__ = [
@@ -50,4 +51,5 @@ __all__ = [
     "normalize_upload_headers",
     "profile_columns",
     "quarantine_invalid_responses",
+    "row_counts",
 ]

@@ -6,7 +6,7 @@ of the same name, a header probably stands for it if
 
 * its cells are distributed like that column's,
 * the two are never in one file, although the standard column is otherwise common, and
-* the header mentions the name, which makes up for having been seen in few files.
+* the header mentions the name, which makes up for thin evidence on the other two counts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,7 +76,11 @@ def _scores(columns: DataFrame, counts: DataFrame) -> DataFrame:
     with_roles = columns.withColumn("suggested_name", F.explode(F.lit(list(ROLES))))
     has_role = F.array_contains(names, role).cast("int")
     prevalence = with_roles.where("position = 1").groupBy("file_name", "suggested_name").agg(F.avg(has_role).alias("prevalence"))
-    pairs = with_roles.where(~F.col("column_name").isin(*ROLES)).groupBy(*_COLUMN, "suggested_name").agg(
+    # A header like Age_2 beside Age is a second copy of that column, not a question of its own.
+    stem = F.regexp_replace("column_name", r"_[0-9]+\z", "")
+    is_copy = (stem != F.col("column_name")) & F.array_contains(names, stem)
+    free_form = with_roles.where(~F.col("column_name").isin(*ROLES) & ~is_copy)
+    pairs = free_form.groupBy(*_COLUMN, "suggested_name").agg(
         F.count("*").alias("n_files"), F.avg(1 - has_role).alias("apart")
     )
     evidence = lookup(pairs, prevalence, ["file_name", "suggested_name"]).join(
@@ -87,7 +91,8 @@ def _scores(columns: DataFrame, counts: DataFrame) -> DataFrame:
     header_words = F.split("column_name", r"[^\p{L}\p{N}]+")
     mentioned = F.size(F.array_intersect(role_words, header_words)) / F.size(role_words)
     apart_by_chance = F.pow(1 - F.col("prevalence"), F.col("n_files"))
-    learned = F.coalesce("likeness", F.lit(0.0)) * (1 - apart_by_chance * (1 - mentioned))
+    likeness = F.pow(F.coalesce("likeness", F.lit(0.0)), 1 - mentioned / 2)
+    learned = likeness * (1 - apart_by_chance * (1 - mentioned))
     fit = F.when(F.col("prevalence") > 0, learned).otherwise(_WORDS_ALONE * mentioned)
     return evidence.select(*_COLUMN, "suggested_name", F.round(fit * F.col("apart") ** 2, 6).alias("score"))
 

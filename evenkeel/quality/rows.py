@@ -12,7 +12,7 @@ from evenkeel.functions.cells import READERS
 from evenkeel.functions.columns import day_of, finite, floating_columns, is_finite, named, names_where
 from evenkeel.operators.casting import hand_typed_columns
 from evenkeel.operators.reshape import rows_from
-from evenkeel.sources.tables import read_responses, read_survey_tables
+from evenkeel.sources.tables import RAW_TABLES, read_responses, read_survey_tables, read_table
 from evenkeel.workspace import new_folder, small_table, store
 
 
@@ -109,6 +109,17 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its number of rows and whether it has any. No column is read."""
+    counts = [table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, table in tables.items()]
+    return reduce(DataFrame.union, counts).withColumn("has_rows", F.col("n_rows") > 0)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of all raw tables, which shows at once whether a delivery is empty."""
+    return count_rows({name: read_table(spark, data_dir, name) for name in RAW_TABLES})
+
+
 def dedup_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses without whole-row copies, and report how many each day of arrival had."""
     return copies_by_day(remove_copies(read_responses(spark, data_dir), new_folder(spark, "deduplicated")))

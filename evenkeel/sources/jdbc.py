@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from evenkeel.functions.columns import null_non_finite
 from evenkeel.workspace import local_folder, small_table
@@ -58,9 +58,12 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def postgres(cls, host: str, port: int, name: str, user: str, password: str) -> "Database":
+    def postgres(
+        cls, host: str, port: int, name: str, user: str, password: str, connections: int = 8
+    ) -> "Database":
         options = {"user": user, "password": password, "driver": "org.postgresql.Driver"}
-        return cls(f"jdbc:postgresql://{host}:{port}/{name}?reWriteBatchedInserts=true", options)
+        url = f"jdbc:postgresql://{host}:{port}/{name}?reWriteBatchedInserts=true"
+        return cls(url, options, connections)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -69,9 +72,7 @@ class Database:
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", str(local_folder() / "derby.log"))
-        # Derby keeps text in large objects, which it cannot compare, so Spark does the filtering.
-        options = {"pushDownPredicate": "false"}
-        return cls(f"jdbc:derby:{local_folder() / uuid.uuid4().hex};create=true", options)
+        return cls(f"jdbc:derby:{local_folder() / uuid.uuid4().hex};create=true")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
@@ -83,12 +84,19 @@ class Database:
         }
         return cls(options.pop("url"), options) if "url" in options else cls.embedded(spark)
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _properties(self, **more: str) -> dict[str, str]:
         defaults = {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000"}
+        if self._is_derby:
+            # Derby keeps text in large objects, which it cannot compare, so Spark does the filtering.
+            defaults["pushDownPredicate"] = "false"
         return defaults | dict(self.options) | more
 
     def _write(self, table: DataFrame, name: str, mode: str, **options: str) -> None:
-        if self.url.startswith("jdbc:derby:"):
+        if self._is_derby:
             table = null_non_finite(table)
         properties = self._properties(numPartitions=str(self.connections), **options)
         table.write.jdbc(self.url, _identifier(name), mode, properties)
@@ -132,7 +140,10 @@ class Database:
         return self._query(spark, f"SELECT COUNT(*) AS n FROM {_identifier(name)}").first()[0]
 
     def count_distinct(self, spark: SparkSession, name: str, column: str) -> int:
-        sql = f"SELECT COUNT(DISTINCT {_identifier(column)}) AS n FROM {_identifier(name)}"
+        value = _identifier(column)
+        if self._is_derby and isinstance(self.schema(spark, name)[column].dataType, StringType):
+            value = f"CAST({value} AS VARCHAR(32672))"
+        sql = f"SELECT COUNT(DISTINCT {value}) AS n FROM {_identifier(name)}"
         return self._query(spark, sql).first()[0]
 
     def has_rows(self, spark: SparkSession, name: str) -> bool:

@@ -9,6 +9,7 @@ PROFILES = "stress_profiles"
 LANDING = "drop_files"
 SESSIONS = "dashboard_sessions"
 VIEWS = "dashboard_views"
+RAW_TABLES = (RESPONSES, PROFILES, LANDING, SESSIONS, VIEWS)
 
 # Streams cannot infer their columns, so the two tables that arrive continuously declare them.
 RESPONSE_SCHEMA = """

@@ -3,11 +3,14 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +57,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the end of the process in the middle of a job."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just before the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stopping), pytest.raises(Stopped):
+        yield
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows for one of the raw tables; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
@@ -84,6 +112,15 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def distinct_dicts(data_dir: str, name: str) -> list[dict]:
+    columns, rows = run_sql(data_dir, f"SELECT DISTINCT * FROM {name}")
+    return [dict(zip(columns, row)) for row in rows]
+
+
+def is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     return [tuple(row) for row in table.collect()]
 
