@@ -46,14 +46,14 @@ class FileLedger:
         )
 
     def ingest(self, files: DataFrame, run: int) -> None:
-        """Record newly arrived files as ``ingested``, ``duplicate`` or ``empty``."""
+        """Record files as ``ingested``, ``duplicate`` or ``empty``; skip those already on record."""
         digests = files.select(
             "file_id",
             "drop_id",
             "modified_at",
             F.sha2("content", 256).alias("sha256"),
             (F.col("content") == "").alias("empty"),
-        )
+        ).join(self.ledger.read(before=run), "file_id", "anti")
         with cached(digests), cached(self._judge(digests, run)) as entries:
             ingested = entries.where(F.col("status") == "ingested")
             # The content goes first, so the ledger never lists a text that is not stored.
