@@ -25,6 +25,9 @@ log = logging.getLogger("evenkeel")
 
 EXIT_MISSING_INPUT = 2
 
+# Sizes and the master are left to spark-submit.
+SESSION_SETTINGS = {"spark.ui.enabled": "false"}
+
 JOBS = {
     name: getattr(package, name)
     for package in (plans, quality, dashboard, reports, models, streaming)
@@ -200,7 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"evenkeel {args.command}").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(f"evenkeel {args.command}").config(map=SESSION_SETTINGS)
     started = time.monotonic()
     try:
         args.action(builder.getOrCreate(), args)

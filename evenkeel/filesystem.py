@@ -4,11 +4,16 @@ import json
 import re
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -52,7 +57,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return None
     stream = system.open(location)
     try:
-        text = bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        text = bytes(stream.readAllBytes())
     finally:
         stream.close()
     return json.loads(text) if text else None

@@ -8,12 +8,11 @@ and no stack, however long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import non_empty
-
 _BOM = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _STRICT_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_FIELD_AND_COMMA = rf"\G((?:{_QUOTED})?+[^,]*+),"
 _FIELD_OVER_LINES = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 
 _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
@@ -26,7 +25,7 @@ def _without_bom(text: Column) -> Column:
 
 def lines(text: Column) -> Column:
     """All lines of a file without their line ends, empty ones included."""
-    return F.split(_without_bom(text), _LINE_END)
+    return F.split(F.replace(_without_bom(text), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def records(text: Column, multiline: bool = False) -> Column:
@@ -42,31 +41,28 @@ def first_record(text: Column, multiline: bool = False) -> Column:
     return F.regexp_extract(text, rf"\A{_BOM}?+(?:{_LINE_END})*+({record})", 1)
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(
-        F.concat(record, F.lit(",")), F.lit(rf"\G((?:{_QUOTED})?+[^,]*+),"), 1
-    )
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def cell(field: Column) -> Column:
-    """The value of a raw field: its unquoted text, or null if that is empty."""
-    return F.when(field.startswith('"'), non_empty(unquote(field))).when(field != "", field)
+def fields(record: Column) -> Column:
+    """The unquoted fields of a record. The usual record has no quotes and is simply split."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def header_fields(record: Column) -> Column:
-    """The unquoted fields of a header record; an empty list if there is no header."""
-    fields = F.transform(raw_fields(record), unquote)
-    return F.when(record != "", fields).otherwise(F.array().cast("array<string>"))
+    """The fields of a header record; an empty list if there is no header."""
+    return F.when(record != "", fields(record)).otherwise(F.array().cast("array<string>"))
+
 
+def field_count(line: Column) -> Column:
+    """The number of fields of a line, or null unless it is well quoted.
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether every field is free of quotes or wholly enclosed in them, inner ones doubled."""
-    return ~line.contains('"') | line.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+    It is if every field is free of quotes or wholly enclosed in them, with inner ones doubled.
+    """
+    well_quoted = line.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+    plain = F.when(~line.contains('"'), line).when(well_quoted, F.regexp_replace(line, _QUOTED, ""))
+    return F.array_size(F.split(plain, ","))

@@ -1,9 +1,9 @@
 """Giving a table standard column names and real types without losing what was typed."""
 
-from collections.abc import Collection, Mapping
-from typing import Literal
+from collections.abc import Collection, Mapping, Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.config import HAND_TYPED, TEMPORAL_HINTS
@@ -12,9 +12,6 @@ from evenkeel.functions.columns import named, text_columns
 from evenkeel.functions.names import STANDARD, NameRule, unique_names
 
 TEXT_SUFFIX = "_text"
-DECISION_SCHEMA = (
-    "column_name string, n_values bigint, n_numeric bigint, n_temporal bigint, target_type string"
-)
 
 
 def clean_headers(table: DataFrame, rule: NameRule = STANDARD) -> DataFrame:
@@ -39,49 +36,60 @@ def cast_keeping_text(table: DataFrame, types: Mapping[str, str] = HAND_TYPED) -
     return table.withColumns(values | dict(zip(twins[len(table.columns) :], rejected)))
 
 
+def _cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The non-null cells of some text columns, each with its column's ``position`` among them.
+
+    In this form one expression judges all columns, so the work of planning does not grow with them.
+    """
+    row = F.array(*map(named, names)).cast("array<string>")
+    return table.select(F.posexplode(row).alias("position", "cell")).where(F.col("cell").isNotNull())
+
+
 def infer_types(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Give each text column of a CSV file the narrowest type that holds all of its cells."""
     names = [name for name in text_columns(table) if name not in exclude]
-    if not names:
-        return table
-    fitting = [F.bit_and(cells.fitting_types(name, exported=True)) for name in names]
-    found = table.agg(F.array(*fitting).alias("types"))
-    kinds = found.select(F.transform("types", cells.narrowest_type)).first()[0]
+    fitting = F.bit_and(cells.fitting_types("cell", exported=True)).alias("types")
+    found = _cells(table, names).groupBy("position").agg(fitting)
+    kinds = found.select("position", cells.narrowest_type(F.col("types"))).collect()
     return table.withColumns(
         {
-            name: named(name).try_cast("timestamp_ntz" if kind == "timestamp" else kind)
-            for name, kind in zip(names, kinds)
+            names[position]: named(names[position]).try_cast("timestamp_ntz" if kind == "timestamp" else kind)
+            for position, kind in kinds
         }
     )
 
 
-def _decision(name: str) -> Column:
-    moment = cells.as_timestamp(name) if has_temporal_hint(name) else F.lit(None).cast("timestamp_ntz")
-    n_values, n_temporal = F.count(named(name)), F.count(moment)
-    n_numeric = F.count_if(cells.is_number(name))
-    n_midnight = F.count_if(moment == moment.cast("date").cast("timestamp_ntz"))
-    target = (
-        F.when(n_values == 0, "string")
-        .when(n_numeric == n_values, "double")
-        .when(n_midnight == n_values, "date")
-        .when(n_temporal == n_values, "timestamp")
-        .otherwise("string")
-    )
-    return F.struct(F.lit(name), n_values, n_numeric, n_temporal, target)
+class TypeDecision(NamedTuple):
+    column_name: str
+    n_values: int = 0
+    n_numeric: int = 0
+    n_temporal: int = 0
+    target_type: str = "string"
 
 
-def decide_types(table: DataFrame, exclude: Collection[str] = ()) -> list[tuple]:
-    """Per text column, the type that loses none of its values, as rows of ``DECISION_SCHEMA``.
+def decide_types(table: DataFrame, exclude: Collection[str] = ()) -> list[TypeDecision]:
+    """Per text column, the type that loses none of its values, all judged in one pass.
 
-    All columns are judged in one pass. Dates and times are considered only where the name hints at
-    them.
+    Dates and times are considered only where the column's name hints at them.
     """
     names = [name for name in text_columns(table) if name not in exclude]
-    return [tuple(row) for row in table.agg(*map(_decision, names)).first()] if names else []
+    hinted = F.col("position").isin([at for at, name in enumerate(names) if has_temporal_hint(name)])
+    parsed = _cells(table, names).withColumn("moment", F.when(hinted, cells.as_timestamp("cell")))
+    moment = F.col("moment")
+    n_values, n_numeric, n_temporal = F.count("*"), F.count_if(cells.is_number("cell")), F.count(moment)
+    target = (
+        F.when(n_numeric == n_values, "double")
+        .when(F.count_if(moment == moment.cast("date").cast("timestamp_ntz")) == n_values, "date")
+        .when(n_temporal == n_values, "timestamp")
+        .otherwise("string")
+    )
+    found = parsed.groupBy("position").agg(n_values, n_numeric, n_temporal, target).collect()
+    figures = {position: rest for position, *rest in found}
+    return [TypeDecision(name, *figures.get(at, ())) for at, name in enumerate(names)]
 
 
 def apply_types(
-    table: DataFrame, decisions: list[tuple], mixed: Literal["keep", "canonical"] = "keep"
+    table: DataFrame, decisions: Sequence[TypeDecision], mixed: Literal["keep", "canonical"] = "keep"
 ) -> DataFrame:
     """Convert columns as decided. ``mixed='canonical'`` respells the numbers in columns of text."""
     converted = {}

@@ -19,7 +19,7 @@ Selection = Mapping[str, Sequence | None]
 Views = Mapping[int, Selection]
 
 # One expression tests this many views, which keeps its generated code small enough to compile.
-_VIEWS_PER_SCAN = 50
+_VIEWS_PER_SCAN = 25
 
 
 def _conditions(table: DataFrame, selection: Selection) -> dict[str, Column]:
@@ -42,17 +42,19 @@ def facet_filter(table: DataFrame, selection: Selection) -> DataFrame:
     return table.where(all_of(_conditions(table, selection).values()))
 
 
-def _for_each_view(table: DataFrame, views: Views, of_view: Callable[[Selection], Column], name: str):
+def _for_each_view(
+    table: DataFrame, views: Views, of_view: Callable[[Selection], Column], name: str
+) -> DataFrame:
     """Each row once per view, with ``view_id`` and the column that ``of_view`` gives for it."""
-    entries = [
-        F.struct(F.lit(view_id).cast("bigint").alias("view_id"), of_view(selection).alias(name))
-        for view_id, selection in (views or {None: {}}).items()
-    ]
-    scans = [
-        table.select("*", F.inline(F.array(*entries[start : start + _VIEWS_PER_SCAN])))
-        for start in range(0, len(entries), _VIEWS_PER_SCAN)
-    ]
-    return reduce(DataFrame.union, scans) if views else scans[0].limit(0)
+    if not views:
+        return _for_each_view(table, {0: {}}, of_view, name).limit(0)
+    scans = []
+    for start in range(0, len(views), _VIEWS_PER_SCAN):
+        ids = list(views)[start : start + _VIEWS_PER_SCAN]
+        outcomes = F.posexplode(F.array(*[of_view(views[view_id]) for view_id in ids]))
+        view_id = F.get(F.lit(ids).cast("array<bigint>"), F.col("view_id"))
+        scans.append(table.select("*", outcomes.alias("view_id", name)).withColumn("view_id", view_id))
+    return reduce(DataFrame.union, scans)
 
 
 def rows_by_view(table: DataFrame, views: Views) -> DataFrame:

@@ -17,7 +17,7 @@ LOAD = "load_no"
 FIRST_LOAD = date(2025, 3, 1)
 
 
-def load_days(delivery: DataFrame, path: str, load_no: int) -> DataFrame:
+def load_days(delivery: DataFrame, path: str, load_no: int) -> PartitionedTable:
     """Add the rows of a delivery that the table lacks, marked with ``load_no``; return the table.
 
     Rows without a readable survey date share the null day. Days that gain nothing keep their
@@ -28,14 +28,14 @@ def load_days(delivery: DataFrame, path: str, load_no: int) -> DataFrame:
     table = PartitionedTable(delivery.sparkSession, path, schema, DAY)
     if not table.exists():
         table.replace(rows.distinct().withColumn(LOAD, F.lit(load_no)))
-        return table.read()
+        return table
 
     stored = table.read(distinct_values(rows, DAY))
     gained = materialize(new_rows(rows, stored)).withColumn(LOAD, F.lit(load_no))
     days = distinct_values(gained, DAY)
     if days:
         table.replace(stored.where(is_among(DAY, days)).unionByName(gained))
-    return table.read()
+    return table
 
 
 def describe_days(table: DataFrame, load_no: int) -> DataFrame:
@@ -57,4 +57,4 @@ def replace_late_days(spark: SparkSession, data_dir: str, first_load: date = FIR
     path = f"{new_folder(spark, 'days')}/responses"
     load_days(responses.where(early), path, load_no=1)
     table = load_days(responses.where(~early | F.col("received_at").isNull()), path, load_no=2)
-    return describe_days(table, load_no=2)
+    return describe_days(table.read(), load_no=2)

@@ -20,7 +20,6 @@ from evenkeel.config import (
     SECONDARY_FILE,
     STAMP,
 )
-from evenkeel.functions import csv_text
 from evenkeel.functions.cells import canonical_number
 from evenkeel.functions.names import STANDARD, unique_names_array
 from evenkeel.operators.buckets import bucket, cuts_of_cells
@@ -47,20 +46,18 @@ def _column_names(header: Column) -> Column:
     return unique_names_array(STANDARD.of_array(header))
 
 
-def _distinct_records(staged: DataFrame, join_keys: DataFrame) -> DataFrame:
-    """Each file's distinct records as maps, with the value of the drop's join key."""
-    files = CsvDocuments(staged.join(join_keys, "drop_id"), ["drop_id", "staged_name", "join_key"])
-    records = files.records(names=_column_names)
+def _distinct_records(files: DataFrame, run_time: datetime) -> DataFrame:
+    """The stamped distinct records of one file per drop, with the value of the drop's join key."""
+    records = CsvDocuments(files, ["drop_id", "join_key"]).records(names=_column_names)
     width = F.size("names")
     padded = F.slice(F.concat("fields", F.array_repeat(F.lit(""), width)), 1, width)
-    cells = F.transform(padded, lambda field: canonical_number(csv_text.cell(field)))
-    distinct = records.select("drop_id", "staged_name", "join_key", "names", cells.alias("cells")).distinct()
-    record = F.map_from_arrays("names", "cells")
-    return distinct.select(
+    cells = F.transform(padded, lambda field: F.when(field != "", canonical_number(field)))
+    distinct = records.select("drop_id", "join_key", "names", cells.alias("cells")).distinct()
+    return distinct.withColumn("record", F.map_from_arrays("names", "cells")).select(
         "drop_id",
-        "staged_name",
-        F.try_element_at(record, "join_key").alias("join_value"),
-        record.alias("record"),
+        F.try_element_at("record", "join_key").alias("join_value"),
+        "record",
+        F.lit(run_time).alias(STAMP),
     )
 
 
@@ -84,16 +81,16 @@ def transform_drops(staged: DataFrame, output: str, run_time: datetime | None =
 
     Returns one row per drop with its join key and the row counts of its three tables.
     """
+    run_time = run_time or now()
     join_keys = materialize(_join_keys(staged))
-    records = materialize(_distinct_records(staged, join_keys))
-    records = records.withColumn(STAMP, F.lit(run_time or now()))
+    files = staged.join(join_keys, "drop_id")
     primary, secondary = (
-        records.where(F.col("staged_name") == name).drop("staged_name")
+        _distinct_records(files.where(F.col("staged_name") == name), run_time)
         for name in (PRIMARY_FILE, SECONDARY_FILE)
     )
     student, stress_levels = concurrently(
         staged.sparkSession,
-        lambda: store(_bucketed(primary), f"{output}/{CURATED_STUDENT}"),
+        lambda: store(_bucketed(materialize(primary)), f"{output}/{CURATED_STUDENT}"),
         lambda: store(secondary, f"{output}/{CURATED_STRESS_LEVELS}"),
     )
     partners = stress_levels.select("drop_id", "join_value", F.col("record").alias("record_right"))

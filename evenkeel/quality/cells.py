@@ -64,7 +64,12 @@ def convert_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     decided = concurrently(spark, *[partial(convert, name) for name in tables])
     rows = [row for table in decided for row in table]
-    return small_table(spark, rows, f"table_name string, {casting.DECISION_SCHEMA}")
+    return small_table(
+        spark,
+        rows,
+        "table_name string, column_name string, "
+        "n_values bigint, n_numeric bigint, n_temporal bigint, target_type string",
+    )
 
 
 def cast_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import csv_text
 from evenkeel.functions.cells import fitting_types, narrowest_type
+from evenkeel.functions.columns import non_empty
 from evenkeel.sources.csv_documents import CsvDocuments
 from evenkeel.sources.landing import file_key, is_candidate, is_csv
 from evenkeel.sources.tables import read_landing
@@ -31,8 +32,8 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         "file_id",
         (F.col("index") + 1).alias("position"),
         "header",
-        F.get("fields", F.col("index")).alias("field"),
-    ).withColumn("cell", csv_text.cell(F.col("field")))
+        non_empty(F.get("fields", F.col("index"))).alias("cell"),
+    )
     return cells.groupBy("file_id", "position", "header").agg(
         narrowest_type(F.bit_and(fitting_types("cell"))).alias("inferred_type"),
         F.count("cell").alias("n_values"),
@@ -44,20 +45,19 @@ def bad_lines(files: DataFrame) -> DataFrame:
 
     A badly quoted header is its file's only finding, as no other line can be judged against it.
     """
-    line, header = F.col("line"), F.col("header_line")
-    lines = CsvDocuments(files, ["file_id"]).lines().where(line != "")
-    judged = lines.where(csv_text.is_well_quoted(header) | (F.col("line_no") == F.col("header_no")))
-    well_quoted = csv_text.is_well_quoted(line)
-    counted = judged.withColumns(
-        {
-            "expected_fields": F.when(well_quoted, F.size(csv_text.raw_fields(header))),
-            "found_fields": F.when(well_quoted, F.size(csv_text.raw_fields(line))),
-        }
-    )
+    line = F.col("line")
+    lines = CsvDocuments(files, ["file_id"]).lines(expected_fields=csv_text.field_count).where(line != "")
+    judged = lines.where(F.col("expected_fields").isNotNull() | (F.col("line_no") == F.col("header_no")))
     expected, found = F.col("expected_fields"), F.col("found_fields")
     reason = F.when(found.isNull(), "quoting").when(found < expected, "too_few").otherwise("too_many")
-    return counted.where(F.coalesce(found != expected, F.lit(True))).select(
-        "file_id", "line_no", reason.alias("reason"), "expected_fields", "found_fields", "line"
+    bad = judged.withColumn("found_fields", csv_text.field_count(line)).where(F.coalesce(found != expected, F.lit(True)))
+    return bad.select(
+        "file_id",
+        "line_no",
+        reason.alias("reason"),
+        F.when(found.isNotNull(), expected).alias("expected_fields"),
+        "found_fields",
+        "line",
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, FACETS, JOIN_KEYS, LEVEL, MEANS
-from evenkeel.functions import csv_text
 from evenkeel.functions.cells import as_number
 from evenkeel.functions.names import STANDARD, trim_white_space
 from evenkeel.operators.reshape import first_rows
@@ -37,9 +36,8 @@ _LONGEST_LABEL = 30
 _COLUMN = ["file_name", "column_name"]
 
 
-def _cell_class(cell: Column) -> Column:
+def _cell_class(text: Column) -> Column:
     """What a cell looks like: small numbers by their whole part, codes by their form, labels as is."""
-    text = F.lower(trim_white_space(cell))
     number = as_number(text)
     return (
         F.when(F.abs(number) < 100, F.concat(F.floor(number).cast("string"), F.when(number % 1 != 0, "+").otherwise("")))
@@ -54,9 +52,11 @@ def _class_counts(files: CsvDocuments) -> DataFrame:
     """Per file name, column name and class of cell, the number of cells."""
     records = files.records(names=STANDARD.of_array)
     columns = records.select("file_name", "fields", F.posexplode("names").alias("index", "column_name"))
-    cells = columns.groupBy(*_COLUMN, F.get("fields", F.col("index")).alias("field")).agg(F.count("*").alias("n"))
-    classes = cells.select(*_COLUMN, _cell_class(csv_text.cell(F.col("field"))).alias("cell_class"), "n")
-    return classes.dropna().groupBy(*_COLUMN, "cell_class").agg(F.sum("n").alias("n"))
+    fields = columns.withColumn("field", F.get("fields", F.col("index"))).where("field != ''")
+    cells = fields.groupBy(*_COLUMN, "field").agg(F.count("*").alias("n"))
+    texts = cells.withColumn("text", F.lower(trim_white_space("field")))
+    classes = texts.select(*_COLUMN, _cell_class(F.col("text")).alias("cell_class"), "n")
+    return classes.groupBy(*_COLUMN, "cell_class").agg(F.sum("n").alias("n"))
 
 
 def _likeness(counts: DataFrame) -> DataFrame:

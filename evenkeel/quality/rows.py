@@ -5,15 +5,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StructField
+from pyspark.sql.types import LongType, NumericType, StructField, TimestampNTZType
 
 from evenkeel.config import LEVEL
 from evenkeel.functions.cells import READERS
-from evenkeel.functions.columns import day_of, finite, floating_columns, is_finite, named, names_where
+from evenkeel.functions.columns import any_of, day_of, finite, is_finite, named, names_where, quoted
 from evenkeel.operators.casting import hand_typed_columns
-from evenkeel.operators.reshape import rows_from
+from evenkeel.operators.dedup import FINGERPRINT, fingerprint
+from evenkeel.operators.skew import lookup
 from evenkeel.sources.tables import RAW_TABLES, read_responses, read_survey_tables, read_table
-from evenkeel.workspace import new_folder, small_table, store
+from evenkeel.workspace import materialize, new_folder, small_table, store
 
 
 def remove_copies(table: DataFrame, output: str) -> DataFrame:
@@ -36,21 +37,23 @@ def copies_by_day(deduplicated: DataFrame) -> DataFrame:
 def conflicts(table: DataFrame, key: str = "record_id") -> DataFrame:
     """The keys that have several distinct rows, with the columns in which those rows differ.
 
-    Cells are compared by their hashes, so long text is not shuffled and every aggregate has a
-    fixed width.
+    Few keys have. They are found from fingerprints first, and only their rows are then compared.
     """
-    hashes = {name: f"hash_{at}" for at, name in enumerate(table.columns) if name != key}
-    versions = table.where(F.col(key).isNotNull()).select(
-        key, "received_at", *[F.xxhash64(named(name)).alias(alias) for name, alias in hashes.items()]
-    )
-    differing = names_where({name: F.min(alias) != F.max(alias) for name, alias in hashes.items()})
-    keys = versions.distinct().groupBy(key).agg(
+    keyed = table.where(F.col(key).isNotNull())
+    rivalled = any_of(F.min(half) != F.max(half) for half in FINGERPRINT).alias("_rivalled")
+    keys = keyed.select(key, *fingerprint(table)).groupBy(key).agg(rivalled).where("_rivalled")
+    versions = lookup(keyed, materialize(keys), [key]).where("_rivalled").drop("_rivalled").distinct()
+
+    def differs(column: Column) -> Column:
+        partly_null = F.count(column).between(1, F.count("*") - 1)
+        return partly_null | (F.min(column) != F.max(column))
+
+    return versions.groupBy(key).agg(
         F.count("*").alias("n_versions"),
-        differing.alias("differing"),
+        names_where({name: differs(named(name)) for name in table.columns}).alias("differing"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    return keys.where(F.col("n_versions") > 1)
 
 
 def separate_invalid(responses: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -71,42 +74,51 @@ def separate_invalid(responses: DataFrame, output: str) -> tuple[DataFrame, Data
     )
 
 
-def _cell(table: DataFrame, field: StructField) -> dict[str, Column]:
-    """A cell in the slot for its type, so that cells of all columns can be grouped together."""
-    value = named(field.name)
-    slots = {kind: F.lit(None).cast(kind) for kind in ("double", "bigint", "string")}
-    unusable = F.lit(False)
-    if field.name in floating_columns(table) or isinstance(field.dataType, IntegerType):
-        slots["double"], unusable = value.cast("double"), ~is_finite(value)
-    elif isinstance(field.dataType, IntegralType):
-        slots["bigint"] = value.cast("bigint")
+def _slotted(field: StructField) -> str:
+    """SQL for a cell in the one of three slots that suits its type, so all can be grouped together.
+
+    Measures take the slot ``number``. Ids and times take ``code``, as their range means nothing.
+    """
+    value = quoted(field.name)
+    slots = {"number": "double(NULL)", "code": "bigint(NULL)", "text": "string(NULL)"}
+    if isinstance(field.dataType, LongType):
+        slots["code"] = value
+    elif isinstance(field.dataType, TimestampNTZType):
+        slots["code"] = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {value})"
+    elif isinstance(field.dataType, NumericType):
+        slots["number"] = f"double({value})"
     else:
-        slots["string"], unusable = value.cast("string"), value.cast("string") == ""
-    return slots | {"is_null": value.isNull(), "unusable": F.coalesce(unusable, F.lit(False))}
+        slots["text"] = f"string({value})"
+    return f"struct({', '.join(f'{sql} AS {slot}' for slot, sql in slots.items())})"
 
 
-def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: its nulls, unusable values (empty text, NaN, infinities), distinct values, range."""
-
-    def value_counts(name: str, table: DataFrame) -> DataFrame:
-        cells = table.select(rows_from({f.name: _cell(table, f) for f in table.schema}, "column_name"))
-        counted = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
-        # A row without weight for every column, so that an empty table is profiled too.
-        blanks = [(column, True, False, 0) for column in table.columns]
-        schema = "column_name string, is_null boolean, unusable boolean, n bigint"
-        padded = counted.unionByName(small_table(table.sparkSession, blanks, schema), True)
-        return padded.withColumn("table_name", F.lit(name))
-
-    counts = reduce(DataFrame.union, [value_counts(name, table) for name, table in tables.items()])
-    usable = ~F.col("is_null") & ~F.col("unusable")
-    return counts.groupBy("table_name", "column_name").agg(
+def _profile(name: str, table: DataFrame) -> DataFrame:
+    slotted = F.expr(f"array({', '.join(map(_slotted, table.schema))})")
+    cells = table.select(F.posexplode(slotted).alias("position", "cell")).select("position", "cell.*")
+    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+
+    is_null = F.isnull("number") & F.isnull("code") & F.isnull("text")
+    unusable = F.coalesce(~is_finite("number"), F.col("text") == "", F.lit(False))
+    figures = values.groupBy("position").agg(
         F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(F.col("unusable"), F.col("n")).otherwise(0)).alias("n_unusable"),
-        F.count_if(usable).alias("n_distinct"),
-        F.min(finite("double")).alias("min_value"),
-        F.max(finite("double")).alias("max_value"),
+        F.sum(F.when(is_null, F.col("n"))).alias("n_null"),
+        F.sum(F.when(unusable, F.col("n"))).alias("n_unusable"),
+        F.count_if(~is_null & ~unusable).alias("n_distinct"),
+        F.min(finite("number")).alias("min_value"),
+        F.max(finite("number")).alias("max_value"),
     )
+    listed = [(position, name, column) for position, column in enumerate(table.columns)]
+    columns = small_table(table.sparkSession, listed, "position int, table_name string, column_name string")
+    counts = ["n_rows", "n_null", "n_unusable", "n_distinct"]
+    return columns.join(figures, "position", "left").drop("position").fillna(0, counts)
+
+
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column: its nulls, unusable values (empty text, NaN, infinities), distinct values, range.
+
+    Each table is scanned once, and its cells are counted per distinct value before the shuffle.
+    """
+    return reduce(DataFrame.union, [_profile(name, table) for name, table in tables.items()])
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

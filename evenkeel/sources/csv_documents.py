@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import csv_text
-from evenkeel.functions.columns import named
+from evenkeel.functions.columns import non_empty
 from evenkeel.functions.names import NameRule
 
 # Files are dealt out to tasks in blocks of this many lines, so one huge file is parsed in parallel.
@@ -47,20 +47,24 @@ class CsvDocuments:
         others = [name for name in files.columns if name != "_lines"]
         return files.select(*others, F.inline(blocks)).repartition(*self._keep, "_start")
 
-    def lines(self) -> DataFrame:
-        """One row per line, empty ones too: ``line_no``, ``line``, ``header_no``, ``header_line``."""
-        content = F.col("content")
+    def lines(self, **from_header: PerFile) -> DataFrame:
+        """One row per line, empty ones too: ``line_no``, ``line``, and the header's ``header_no``.
+
+        Each keyword adds a column worked out from the file's header line.
+        """
+        content, header = F.col("content"), F.col("_header")
         files = self._table.select(
             *self._keep,
             csv_text.lines(content).alias("_lines"),
-            csv_text.first_record(content).alias("header_line"),
-        ).withColumn("header_no", F.array_position("_lines", F.col("header_line")))
-        lines = self._blocks(files, skip=0).select("*", F.posexplode("_block").alias("_at", "line"))
+            csv_text.first_record(content).alias("_header"),
+        ).withColumn("header_no", F.array_position("_lines", header))
+        blocks = self._blocks(files, skip=0).withColumns({name: of(header) for name, of in from_header.items()})
+        lines = blocks.select("*", F.posexplode("_block").alias("_at", "line"))
         line_no = (F.col("_start") + F.col("_at") + 1).cast("bigint").alias("line_no")
-        return lines.select(*self._keep, "header_no", "header_line", line_no, "line")
+        return lines.select(*self._keep, *from_header, "header_no", line_no, "line")
 
     def records(self, keep_empty: bool = False, **from_header: PerFile) -> DataFrame:
-        """One row per record: ``record_no`` and ``fields``, still quoted (see ``csv_text.cell``).
+        """One row per record: ``record_no`` and ``fields``, the list of its unquoted fields.
 
         Each keyword adds a column worked out from the file's list of header fields, once per block
         of lines. With ``keep_empty``, a file without records gives one row with a null number.
@@ -76,7 +80,7 @@ class CsvDocuments:
             *self._keep,
             *from_header,
             (F.col("_start") + F.col("_at")).cast("bigint").alias("record_no"),
-            csv_text.raw_fields(F.col("_record")).alias("fields"),
+            csv_text.fields(F.col("_record")).alias("fields"),
         )
 
     def columns(self, names: Sequence[str], rule: NameRule, keep_empty: bool = False) -> DataFrame:
@@ -88,14 +92,12 @@ class CsvDocuments:
 
         def positions(header: Column) -> Column:
             found = rule.of_array(header)
-            return F.array(*[F.array_position(found, name).cast("int") - 1 for name in names])
+            return F.transform(F.lit(list(names)), lambda name: F.array_position(found, name) - 1)
 
-        records = self.records(keep_empty, _positions=positions)
-        at = {name: F.col("_positions")[index] for index, name in enumerate(names)}
-        picked = records.select(
+        at = {name: F.col("_positions")[index].cast("int") for index, name in enumerate(names)}
+        return self.records(keep_empty, _positions=positions).select(
             *self._keep,
             "record_no",
-            *[F.get("fields", at[name]).alias(name) for name in names],
+            *[non_empty(F.get("fields", at[name])).alias(name) for name in names],
             *[(at[name] >= 0).alias(f"has_{name}") for name in names],
         )
-        return picked.withColumns({name: csv_text.cell(named(name)) for name in names})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from evenkeel.filesystem import java_class
 from evenkeel.functions.columns import null_non_finite
 from evenkeel.workspace import local_folder, small_table
 
@@ -70,7 +71,7 @@ class Database:
         """A new, empty Derby database that only this process sees, so only for local mode."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
-        properties = spark._jvm.java.lang.System.getProperties()
+        properties = java_class(spark, "java.lang.System").getProperties()
         properties.putIfAbsent("derby.stream.error.file", str(local_folder() / "derby.log"))
         return cls(f"jdbc:derby:{local_folder() / uuid.uuid4().hex};create=true")
 

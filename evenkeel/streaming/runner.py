@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources import tables
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,9 +55,21 @@ def follow(
 
     Progress is saved in ``folder``, and the next call with that folder resumes from it.
     """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE_SETTING)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # Spark plans a stream with state without adaptive execution, which the tables' writes need.
+        session = batch.sparkSession
+        of_stream = session.conf.get(_ADAPTIVE_SETTING)
+        session.conf.set(_ADAPTIVE_SETTING, adaptive)
+        try:
+            on_batch(batch, number)
+        finally:
+            session.conf.set(_ADAPTIVE_SETTING, of_stream)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
-    query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+    query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

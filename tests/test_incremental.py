@@ -93,7 +93,7 @@ def test_only_days_that_gain_rows_are_rewritten(spark, tmp_path):
     load_days(delivery(("2025-01-01", 1), ("2025-01-02", 2), ("junk", 3)), str(path), load_no=1)
     first = file_versions(path)
     late = delivery(("2025-01-01", 1), ("2025-01-02", 4), ("2025-01-03", 5), (None, 6))
-    table = load_days(late, str(path), load_no=2)
+    table = load_days(late, str(path), load_no=2).read()
     second = file_versions(path)
 
     assert [name.split("/")[0] for name, _ in first.items() & second.items()] == ["survey_day=2025-01-01"]

@@ -60,6 +60,12 @@ def test_files_without_a_shared_key_or_a_numeric_level_still_transform(spark, tm
     assert rows_of(stored[MASTER_TABLE]) == rows_of(stored[CURATED_STUDENT])
 
 
+def test_parts_of_a_file_must_have_the_same_header(spark, tmp_path):
+    write_files(tmp_path, {"part-0.csv": "Age,Year\n20,1\n", "part-1.csv": "Year,Age\n2,21\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
 def test_nothing_is_written_when_a_file_is_missing(spark, tmp_path):
     source = write_files(tmp_path / "raw", {"Stress_Dataset.CSV": PRIMARY, "old/stressleveldataset.csv": SECONDARY})
     with pytest.raises(extract.MissingInputs, match="stress_dataset.csv and stressleveldataset.csv"):
