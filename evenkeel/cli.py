@@ -46,7 +46,9 @@ def _database(args: argparse.Namespace) -> Database:
     if args.jdbc_url:
         login = {"user": args.user, "password": password} if password else {}
         return Database(args.jdbc_url, login, args.connections)
-    return Database.postgres(args.host, args.port, args.dbname, args.user, password, args.connections)
+    return Database.postgres(
+        args.host, args.port, args.dbname, args.user, password, args.connections
+    )
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +56,9 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _read_parquet(spark, args.source) if args.table else read_drop_folders(spark, args.source)
+    return (
+        _read_parquet(spark, args.source) if args.table else read_drop_folders(spark, args.source)
+    )
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +85,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    counts = load.files_to_database(spark, args.source, args.output, _database(args), args.multiline)
+    counts = load.files_to_database(
+        spark, args.source, args.output, _database(args), args.multiline
+    )
     counts.show(truncate=False)
 
 
@@ -130,7 +136,9 @@ def _choice(text: str) -> tuple[str, str]:
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("source", help="a folder with one subfolder per drop")
-    landing.add_argument("--table", action="store_true", help="the source is a Parquet landing table")
+    landing.add_argument(
+        "--table", action="store_true", help="the source is a Parquet landing table"
+    )
 
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("source", help="the folder that holds the two CSV files")
@@ -149,29 +157,41 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="evenkeel", description="Campus well-being surveys on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="evenkeel", description="Campus well-being surveys on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     landing, folder, database = _shared_options()
 
-    def command(name: str, action: Callable | None, summary: str, *shared) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable | None, summary: str, *shared
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=shared)
         added.set_defaults(action=action)
         return added
 
     command("run", _run, "Extract, transform and load one source folder.", folder, database)
     command("transform", _transform, "Store the curated and master tables of one folder.", folder)
-    command("load", _load, "Publish the stored tables to the database.", database).add_argument("tables")
+    command(
+        "load", _load, "Publish the stored tables to the database.", database
+    ).add_argument("tables")
     command("check", _check, "Report every required file that a drop lacks.", landing)
-    command("extract", _extract, "Stage the files of all complete drops.", landing).add_argument("output")
+    command(
+        "extract", _extract, "Stage the files of all complete drops.", landing
+    ).add_argument("output")
     command("drops", _drops, "Extract and transform all drops.", landing).add_argument("output")
 
-    page = command("dashboard", _dashboard, "Store the dashboard's metrics, options and preview.", database)
+    page = command(
+        "dashboard", _dashboard, "Store the dashboard's metrics, options and preview.", database
+    )
     page.add_argument("output")
     source = page.add_mutually_exclusive_group()
     source.add_argument("--upload", help="show this CSV file instead of the published master")
     source.add_argument("--master", help="show this Parquet table instead of the published master")
     filters = page.add_mutually_exclusive_group()
-    filters.add_argument("--select", type=_choice, action="append", default=[], metavar="FACET=VALUE")
+    filters.add_argument(
+        "--select", type=_choice, action="append", default=[], metavar="FACET=VALUE"
+    )
     filters.add_argument("--views", help="a Parquet table of saved selections")
 
     stream = command("stream", _stream, "Keep a stored table current while files arrive.")

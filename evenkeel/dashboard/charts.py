@@ -11,7 +11,7 @@ from evenkeel.functions.columns import finite, is_finite, named, numeric_columns
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.operators.histograms import histograms
-from evenkeel.operators.reshape import measure_values, rows_from
+from evenkeel.operators.reshape import labelled_rows, measure_values
 from evenkeel.sources.tables import read_responses
 from evenkeel.workspace import materialize, new_folder, small_table, store
 
@@ -27,13 +27,15 @@ def metric_cards(table: DataFrame, measures: Sequence[str] | None = None) -> Dat
     By default the measures are all numeric columns that are not ids.
     """
     if measures is None:
-        measures = [name for name in numeric_columns(table) if name != "id" and not name.endswith("_id")]
-    means = {name: F.struct(F.count(finite(name)), F.avg(finite(name).cast("double"))) for name in measures}
-    totals = table.agg(F.count("*").alias("n_rows"), *[mean.alias(f"m{at}") for at, mean in enumerate(means.values())])
+        measures = [
+            name for name in numeric_columns(table) if name != "id" and not name.endswith("_id")
+        ]
+    values = {name: finite(name).cast("double") for name in measures}
     cards = {
-        name: {"n_values": F.col(f"m{at}.col1"), "mean": F.col(f"m{at}.col2")} for at, name in enumerate(means)
+        name: {"n_values": F.count(value), "mean": F.avg(value)} for name, value in values.items()
     }
-    return totals.select("n_rows", rows_from(cards, "measure")).select(
+    totals = table.agg(F.count("*").alias("n_rows"), labelled_rows(cards, "measure").alias("cards"))
+    return totals.select("n_rows", F.inline("cards")).select(
         "measure",
         "n_rows",
         F.format_number("n_rows", 0).alias("rows_text"),
@@ -58,8 +60,12 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def age_bands(rows: DataFrame, by: str = "gender", years: int = AGE_BAND_YEARS) -> DataFrame:
     """Rows, share of the band and mean level per age band and category."""
     band = (F.floor(F.col("age") / years) * years).alias("age_band")
-    groups = rows.groupBy(band, by).agg(F.count("*").alias("n_rows"), F.avg(finite(LEVEL)).alias("avg_stress"))
-    return groups.select("age_band", by, "n_rows", share_within("n_rows", "age_band").alias("share"), "avg_stress")
+    groups = rows.groupBy(band, by).agg(
+        F.count("*").alias("n_rows"), F.avg(finite(LEVEL)).alias("avg_stress")
+    )
+    return groups.select(
+        "age_band", by, "n_rows", share_within("n_rows", "age_band").alias("share"), "avg_stress"
+    )
 
 
 def metrics_cube(responses: DataFrame) -> DataFrame:
@@ -74,7 +80,11 @@ def metrics_cube(responses: DataFrame) -> DataFrame:
     levels = materialize(rows.groupBy(*given, LEVEL).agg(F.count("*").alias("n_rows"), *parts))
     merged = [part for name in MEANS for part in merged_parts(name)]
     tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = add_buckets(levels, weight="n_rows").groupBy(*FACETS).agg(F.sum("n_rows").alias("n_rows"), *merged)
+    cells = (
+        add_buckets(levels, weight="n_rows")
+        .groupBy(*FACETS)
+        .agg(F.sum("n_rows").alias("n_rows"), *merged)
+    )
     cube = cells.repartition(tasks, *FACETS).cube(*FACETS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("n_rows").alias("n_rows"),
@@ -88,10 +98,14 @@ def students_per_option(table: DataFrame) -> DataFrame:
     facets = [facet for facet in FACETS if facet in table.columns]
     options = {facet: {"option": named(facet).cast("string")} for facet in facets}
     options["all"] = {"option": F.lit(None).cast("string")}
-    rows = table.select("student_id", F.lit(1).alias("n"), rows_from(options, "facet"))
+    rows = table.select(
+        "student_id", F.lit(1).alias("n"), F.inline(labelled_rows(options, "facet"))
+    )
     offered = rows.where((F.col("option") != "") | (F.col("facet") == "all"))
     # A row without weight, so that an empty table has its total too.
-    padded = offered.unionByName(small_table(table.sparkSession, [("all", 0)], "facet string, n int"), True)
+    padded = offered.unionByName(
+        small_table(table.sparkSession, [("all", 0)], "facet string, n int"), True
+    )
     return padded.groupBy("facet", "option").agg(
         F.sum("n").alias("n_rows"),
         F.approx_count_distinct("student_id", _DISTINCT_ERROR).alias("n_students"),
@@ -105,14 +119,18 @@ def summary_metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-bin histogram of each continuous measure, one row per bin, empty ones included."""
-    charts = histograms(measure_values(read_responses(spark, data_dir), MEASURES), "measure", "value")
+    charts = histograms(
+        measure_values(read_responses(spark, data_dir), MEASURES), "measure", "value"
+    )
     bins = charts.select("*", F.posexplode("histogram").alias("bin", "n_rows"))
     return bins.select("measure", "bin", "lo", "hi", "n_rows")
 
 
 def overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct responses per stress level, per age and per gender."""
-    rows = distinct_rows(read_responses(spark, data_dir), finite(LEVEL).alias(LEVEL), "age", "gender")
+    rows = distinct_rows(
+        read_responses(spark, data_dir), finite(LEVEL).alias(LEVEL), "age", "gender"
+    )
     return value_counts(rows, rows.columns)
 
 
@@ -129,11 +147,11 @@ def age_bands_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cards for all combinations of facet values, so that a page need scan no responses."""
+    """Store the cards for all combinations of facet values, so that a page needs no scan."""
     cube = metrics_cube(read_responses(spark, data_dir))
     return store(cube.sortWithinPartitions("rolled_up"), new_folder(spark, "facet-cube"))
 
 
 def distinct_students_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many students stand behind each filter option; row counts overstate frequent respondents."""
+    """How many students stand behind each filter option, however often each responded."""
     return students_per_option(read_responses(spark, data_dir))

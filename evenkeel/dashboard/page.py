@@ -1,4 +1,4 @@
-"""The dashboard's page for any number of filter selections: metrics, charts, options and preview."""
+"""The dashboard's page for any number of selections: metrics, charts, options and preview."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -43,7 +43,7 @@ EARLY_YEARS_SELECTION: Selection = {
 
 
 def saved_views(views: DataFrame) -> Views:
-    """The saved selections by id. They are settings that people type, and become part of the plan."""
+    """The saved selections by id. They are settings, not data, and become part of the plan."""
     rows = views.limit(MAX_VIEWS + 1).collect()
     if len(rows) > MAX_VIEWS:
         raise ValueError(f"Pass the saved views in portions of at most {MAX_VIEWS}.")
@@ -57,12 +57,15 @@ class Dashboard:
     A measure that is still text, as in an upload with a junk cell, counts where it is a number.
 
     Args:
-        master: every part of the page scans it once for all views, so it should be stored or cached.
+        master: every part of the page scans it once for all views, so it should be stored or
+            cached.
         weight: a column that says for how many identical rows each row stands.
     """
 
     def __init__(self, master: DataFrame, views: Views, weight: str | None = None):
-        self._master = master.withColumns({n: as_number(n) for n in text_columns(master) if n in MEANS})
+        self._master = master.withColumns(
+            {n: as_number(n) for n in text_columns(master) if n in MEANS}
+        )
         self._views = views
         self._weight = weight
 
@@ -81,23 +84,33 @@ class Dashboard:
             for label in sorted(BUCKET_LABELS):
                 counts[f"n_{label}"] = F.sum(F.when(F.col(BUCKET) == label, F.col("n")))
         total, *by_bucket = [count.alias(name) for name, count in counts.items()]
-        totals = cells.groupBy("view_id").agg(total, *[merged_mean(m).alias(MEANS[m]) for m in means], *by_bucket)
-        ids = small_table(cells.sparkSession, [(view_id,) for view_id in self._views], "view_id bigint")
+        totals = cells.groupBy("view_id").agg(
+            total, *[merged_mean(m).alias(MEANS[m]) for m in means], *by_bucket
+        )
+        ids = small_table(
+            cells.sparkSession, [(view_id,) for view_id in self._views], "view_id bigint"
+        )
         page = ids.join(totals, "view_id", "left").fillna(0, list(counts))
         if LEVEL not in charted:
             return page
         bins = histograms(cells, "view_id", LEVEL, weight="n").select("view_id", "histogram")
-        return page.join(bins, "view_id", "left").withColumn("histogram", F.coalesce("histogram", F.array()))
+        return page.join(bins, "view_id", "left").withColumn(
+            "histogram", F.coalesce("histogram", F.array())
+        )
 
     def options(self) -> DataFrame:
         """Per view, what each filter offers."""
         return facet_options(self._master, self._views)
 
-    def preview(self, order_by: Sequence[str] = PREVIEW_ORDER, limit: int = PREVIEW_ROWS) -> DataFrame:
+    def preview(
+        self, order_by: Sequence[str] = PREVIEW_ORDER, limit: int = PREVIEW_ROWS
+    ) -> DataFrame:
         """Per view, its first rows by those of the ``order_by`` columns that exist; nulls last."""
         names = [name for name in order_by if name in self._master.columns] or self._master.columns
         order = [named(name).asc_nulls_last() for name in names]
-        rows = first_rows(rows_by_view(self._master, self._views), ["view_id"], order, limit, "_position")
+        rows = first_rows(
+            rows_by_view(self._master, self._views), ["view_id"], order, limit, "_position"
+        )
         if self._weight:
             copies = F.sequence(F.lit(1), F.least(named(self._weight), F.lit(limit)))
             repeated = rows.withColumn(self._weight, F.explode(copies))
@@ -106,7 +119,7 @@ class Dashboard:
         return rows.select("view_id", F.col("_position").alias("position"), *shown)
 
     def publish(self, output: str) -> dict[str, DataFrame]:
-        """Store ``metrics``, ``options`` and ``preview`` under ``output``, and return them by name."""
+        """Store ``metrics``, ``options`` and ``preview`` under ``output``, and return them."""
         parts = {"metrics": self.metrics, "options": self.options, "preview": self.preview}
 
         def write(name: str) -> DataFrame:
@@ -140,13 +153,17 @@ def master_dashboard(responses: DataFrame, profiles: DataFrame, views: Views) ->
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole page of every saved view, and return its metrics and charts."""
     views = saved_views(read_views(spark, data_dir))
-    dashboard = master_dashboard(read_responses(spark, data_dir), read_profiles(spark, data_dir), views)
+    dashboard = master_dashboard(
+        read_responses(spark, data_dir), read_profiles(spark, data_dir), views
+    )
     return dashboard.publish(new_folder(spark, "dashboard"))["metrics"]
 
 
 def facet_options_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sidebar of every saved view, where each filter offers what those above it leave."""
-    return facet_options(_bucketed(read_responses(spark, data_dir)), saved_views(read_views(spark, data_dir)))
+    return facet_options(
+        _bucketed(read_responses(spark, data_dir)), saved_views(read_views(spark, data_dir))
+    )
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def stratified_sample(
     drawn = first_rows(rows, [by], [F.xxhash64(F.lit(seed), *FINGERPRINT), *FINGERPRINT], size)
     sizes = rows.groupBy(by).agg(F.count("*").alias("n_rows"))
     weight = F.col("n_rows") / F.least("n_rows", F.lit(size))
-    return left_join(drawn, sizes, [by], nulls_match=True).select(by, "n_rows", weight.alias("weight"), *columns)
+    return left_join(drawn, sizes, [by], nulls_match=True).select(
+        by, "n_rows", weight.alias("weight"), *columns
+    )
 
 
 def preview_sample_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

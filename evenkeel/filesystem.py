@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
 import re

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and behave alike with ANSI mode on or off."""
+"""Column expressions, built from Spark's own functions and alike with ANSI mode on or off."""

@@ -1,4 +1,4 @@
-"""Means that can be taken in stages, so that rows are aggregated before they are joined or copied."""
+"""Means taken in stages, so that rows are aggregated before they are joined or copied."""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F

@@ -53,7 +53,9 @@ def canonical_number(cell: str | Column) -> Column:
     """One spelling per number (``007.50`` gives ``7.5``) with no digit lost; other text stays."""
     text = named(cell)
     # Most cells have no zero to lose, and are spared the pattern.
-    padded = text.startswith("0") | text.startswith("-0") | (text.endswith("0") & text.contains("."))
+    padded = (
+        text.startswith("0") | text.startswith("-0") | (text.endswith("0") & text.contains("."))
+    )
     return F.when(padded, F.regexp_replace(text, _NUMBER_PARTS, "$1$2$3")).otherwise(text)
 
 

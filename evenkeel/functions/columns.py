@@ -67,7 +67,9 @@ def null_non_finite(table: DataFrame) -> DataFrame:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The sorted list of those names whose condition is true."""
-    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+    return F.array_compact(
+        F.array(*[F.when(conditions[name], name) for name in sorted(conditions)])
+    )
 
 
 def midnight(day: date) -> Column:

@@ -50,7 +50,9 @@ def _unquote(field: Column) -> Column:
 def fields(record: Column) -> Column:
     """The unquoted fields of a record. The usual record has no quotes and is simply split."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    return (
+        F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    )
 
 
 def header_fields(record: Column) -> Column:

@@ -59,7 +59,9 @@ def natural_breaks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     buckets = []
     for name, (assigned, _) in results.items():
         for number, label in enumerate(BUCKET_LABELS):
-            members = [span for span, centre in zip(summary.spans[name], assigned) if centre == number]
+            members = [
+                span for span, centre in zip(summary.spans[name], assigned) if centre == number
+            ]
             if members:
                 size = sum(span.size for span in members)
                 mean = sum(span.total for span in members) / size
@@ -67,7 +69,8 @@ def natural_breaks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return small_table(
         rows.sparkSession,
         buckets,
-        "measure string, bucket string, n_values bigint, centre double, min_value double, max_value double",
+        "measure string, bucket string, n_values bigint, centre double, "
+        "min_value double, max_value double",
     )
 
 

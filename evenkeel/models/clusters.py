@@ -30,7 +30,10 @@ class _Points:
     def __init__(self, rows: DataFrame, factors: Sequence[str]):
         self.factors = list(factors)
         self.table = materialize(rows.groupBy(*factors).agg(F.count("*").alias("n")))
-        found = rows.agg(*[F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in factors]).first()
+        found = (
+            rows.agg(*[F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in factors])
+            .first()
+        )
         self.means = [mean for mean, _, _ in found]
         self.scales = [1 / deviation if varies else 0.0 for _, deviation, varies in found]
 
@@ -39,7 +42,9 @@ class _Points:
         slopes = -2 * centres * self.scales
         offsets = (centres**2).sum(axis=1) - slopes @ self.means
         scores = (
-            " + ".join([f"{offset}D", *(f"`{name}` * {slope}D" for name, slope in zip(self.factors, row))])
+            " + ".join(
+                [f"{offset}D", *(f"`{name}` * {slope}D" for name, slope in zip(self.factors, row))]
+            )
             for offset, row in zip(offsets, slopes)
         )
         return f"array({', '.join(scores)})"
@@ -51,19 +56,30 @@ class _Points:
     def sums(self, *groups: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each of a few groups: its values of ``groups``, its rows, its standardised sums."""
         totals = [F.sum(F.col("n") * F.col(name).cast("double")) for name in self.factors]
-        found = np.array(self.table.groupBy(*groups).agg(F.sum("n"), *totals).collect(), dtype=float)
-        keys, sizes, sums = found[:, : len(groups)].astype(int), found[:, len(groups)], found[:, len(groups) + 1 :]
+        found = np.array(
+            self.table.groupBy(*groups).agg(F.sum("n"), *totals).collect(), dtype=float
+        )
+        keys, sizes, sums = (
+            found[:, : len(groups)].astype(int), found[:, len(groups)], found[:, len(groups) + 1 :]
+        )
         return keys, sizes, (sums - np.outer(sizes, self.means)) * self.scales
 
     def farthest_from(self, centres: np.ndarray) -> np.ndarray | None:
         """The point that is farthest from every centre; None if all points lie on a centre."""
-        point = [(F.col(f) - mean) * scale for f, mean, scale in zip(self.factors, self.means, self.scales)]
-        distance = F.array_min(F.expr(self._scores(centres))) + sum(value * value for value in point)
+        point = [
+            (F.col(f) - mean) * scale
+            for f, mean, scale in zip(self.factors, self.means, self.scales)
+        ]
+        distance = (
+            F.array_min(F.expr(self._scores(centres))) + sum(value * value for value in point)
+        )
         distance, *found = self.table.select(F.max(F.struct(distance, *point))).first()[0]
         return np.array(found) if distance > 1e-12 else None
 
 
-def _means(labels: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _means(
+    labels: np.ndarray, sizes: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the rows of each label that occurs, in order of label."""
     members = np.unique(labels)[:, None] == labels
     return members @ sums / (members @ sizes)[:, None], members @ sizes
@@ -71,9 +87,13 @@ def _means(labels: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> tuple[np.
 
 def _best_split(points: _Points) -> np.ndarray:
     """The group means of the best split of two factors at their means."""
-    above, sizes, sums = points.sums(*[F.col(f) > mean for f, mean in zip(points.factors, points.means)])
+    above, sizes, sums = points.sums(
+        *[F.col(f) > mean for f, mean in zip(points.factors, points.means)]
+    )
     pairs = combinations(range(len(points.factors)), 2)
-    splits = [_means(2 * above[:, first] + above[:, second], sizes, sums) for first, second in pairs]
+    splits = [
+        _means(2 * above[:, first] + above[:, second], sizes, sums) for first, second in pairs
+    ]
     return max(splits, key=lambda split: split[1] @ (split[0] ** 2).sum(axis=1))[0]
 
 

@@ -33,7 +33,9 @@ def fit_linear(train: DataFrame, features: Mapping[str, Column], label: str) ->
     if not n_rows or constant or not centred:
         return F.lit(mean_label).cast("double")
 
-    columns = train.select(F.col(label).alias("label"), *[value.alias(name) for name, value in centred.items()])
+    columns = train.select(
+        F.col(label).alias("label"), *[value.alias(name) for name, value in centred.items()]
+    )
     vectors = VectorAssembler(inputCols=list(centred), outputCol="features").transform(columns)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
     terms = (value * float(slope) for value, slope in zip(centred.values(), model.coefficients))

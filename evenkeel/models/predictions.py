@@ -1,4 +1,4 @@
-"""Learned stress levels: for unrated assessments, for skipped answers, and for the next response."""
+"""Learned stress levels: for unrated assessments, skipped answers and the next response."""
 
 from datetime import date
 
@@ -29,13 +29,20 @@ _NORMAL_SLOPE = 1.702
 
 def _role(id_column: str, without_level: str) -> Column:
     held_out = F.col(id_column) % HOLD_OUT_EVERY == 0
-    return F.when(finite(LEVEL).isNull(), without_level).when(held_out, "test").otherwise("train").alias("role")
+    return (
+        F.when(finite(LEVEL).isNull(), without_level)
+        .when(held_out, "test")
+        .otherwise("train")
+        .alias("role")
+    )
 
 
 def score_assessments(profiles: DataFrame) -> DataFrame:
     """Predict the counsellor's rating of every distinct assessment from its factors."""
     rows = materialize(distinct_rows(profiles, KEY, LEVEL, _role(KEY, "unrated"), *FACTORS))
-    predicted = fit_linear(rows.where(F.col("role") == "train"), {f: finite(f) for f in FACTORS}, LEVEL)
+    predicted = fit_linear(
+        rows.where(F.col("role") == "train"), {f: finite(f) for f in FACTORS}, LEVEL
+    )
     return rows.select(KEY, LEVEL, "role", predicted.alias("predicted"))
 
 
@@ -50,12 +57,18 @@ def impute_levels(responses: DataFrame) -> DataFrame:
     for name, (least, most) in PLAUSIBLE_HOURS.items():
         habits[f"plausible_{name}"] = F.when(F.col(name).between(least, most), F.col(name))
     shown = ["record_id", KEY, "role", LEVEL]
-    rows = materialize(distinct_rows(responses, "record_id", KEY, _role("record_id", "missing"), LEVEL, *PLAUSIBLE_HOURS))
+    rows = materialize(
+        distinct_rows(
+            responses, "record_id", KEY, _role("record_id", "missing"), LEVEL, *PLAUSIBLE_HOURS
+        )
+    )
     train = rows.where(F.col("role") == "train")
     fitted = fit_linear(train, habits, LEVEL)
 
     students = materialize(per_student(train, F.col(LEVEL) - fitted))
-    tendencies = students.select(KEY, StudentEffects.estimate(students).expected().alias("tendency"))
+    tendencies = students.select(
+        KEY, StudentEffects.estimate(students).expected().alias("tendency")
+    )
     wanted = lookup(rows.where(F.col("role") != "train"), tendencies, [KEY])
     return wanted.select(*shown, (fitted + F.coalesce("tendency", F.lit(0.0))).alias("estimate"))
 
@@ -82,7 +95,7 @@ def next_response_risk(responses: DataFrame, history_end: date = HISTORY_END) ->
 
 
 def predict_assessed_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the counsellor's rating from the assessed factors, and score unrated assessments too."""
+    """Learn the counsellor's rating from the assessed factors, and score every assessment."""
     return score_assessments(read_profiles(spark, data_dir))
 
 

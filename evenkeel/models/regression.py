@@ -24,8 +24,12 @@ def habit_effects(responses: DataFrame, by: str = "department") -> DataFrame:
     cov = F.covar_pop
     sleep_var, study_var, shared = cov(SLEEP, SLEEP), cov(STUDY, STUDY), cov(SLEEP, STUDY)
     determinant = sleep_var * study_var - shared * shared
-    sleep_effect = F.try_divide(cov(SLEEP, LEVEL) * study_var - cov(STUDY, LEVEL) * shared, determinant)
-    study_effect = F.try_divide(cov(STUDY, LEVEL) * sleep_var - cov(SLEEP, LEVEL) * shared, determinant)
+    sleep_effect = F.try_divide(
+        cov(SLEEP, LEVEL) * study_var - cov(STUDY, LEVEL) * shared, determinant
+    )
+    study_effect = F.try_divide(
+        cov(STUDY, LEVEL) * sleep_var - cov(SLEEP, LEVEL) * shared, determinant
+    )
     explained = sleep_effect * cov(SLEEP, LEVEL) + study_effect * cov(STUDY, LEVEL)
     fit = {
         "intercept": F.avg(LEVEL) - sleep_effect * F.avg(SLEEP) - study_effect * F.avg(STUDY),
@@ -39,7 +43,8 @@ def habit_effects(responses: DataFrame, by: str = "department") -> DataFrame:
         & (F.abs(shared) <= MAX_CORRELATION * F.sqrt(sleep_var * study_var))
     )
     return rows.groupBy(by).agg(
-        F.count("*").alias("n_rows"), *[F.when(sound, value).alias(name) for name, value in fit.items()]
+        F.count("*").alias("n_rows"),
+        *[F.when(sound, value).alias(name) for name, value in fit.items()],
     )
 
 

@@ -25,7 +25,9 @@ def _rake_distributed(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
         factor = F.try_divide(F.sum("n_all"), F.sum(F.col("weight") * F.col("n_answered")))
         factors = cells.groupBy(facet).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
         scaled = lookup(cells, factors, [facet], nulls_match=True)
-        cells = materialize(scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor"))
+        cells = materialize(
+            scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        )
     return cells
 
 
@@ -38,10 +40,16 @@ def _rake_in_memory(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
     }
     weight = np.ones(len(table))
     for facet in steps:
-        target, reached = np.bincount(codes[facet], n_all), np.bincount(codes[facet], weight * n_answered)
-        weight *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)[codes[facet]]
+        target, reached = (
+            np.bincount(codes[facet], n_all), np.bincount(codes[facet], weight * n_answered)
+        )
+        weight *= np.divide(
+            target, reached, out=np.ones(len(target)), where=reached > 0
+        )[codes[facet]]
     schema = cells.withColumn("weight", F.lit(1.0)).schema
-    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)), schema)
+    return cells.sparkSession.createDataFrame(
+        table.append_column("weight", pa.array(weight)), schema
+    )
 
 
 def rake(responses: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = SWEEPS) -> DataFrame:
@@ -54,12 +62,20 @@ def rake(responses: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = S
     rows = distinct_rows(responses, *margins, finite(LEVEL).alias(LEVEL))
     cells = materialize(
         rows.groupBy(*margins).agg(
-            F.count("*").alias("n_all"), F.count(LEVEL).alias("n_answered"), F.avg(LEVEL).alias("avg_stress")
+            F.count("*").alias("n_all"),
+            F.count(LEVEL).alias("n_answered"),
+            F.avg(LEVEL).alias("avg_stress"),
         )
     )
-    solve = _rake_in_memory if cells.count() <= in_memory_rows(cells.sparkSession) else _rake_distributed
+    solve = (
+        _rake_in_memory
+        if cells.count() <= in_memory_rows(cells.sparkSession)
+        else _rake_distributed
+    )
     weighted = solve(cells, list(margins) * sweeps)
-    return weighted.where(F.col("n_answered") > 0).select(*margins, "n_answered", "weight", "avg_stress")
+    return weighted.where(F.col("n_answered") > 0).select(
+        *margins, "n_answered", "weight", "avg_stress"
+    )
 
 
 def nonresponse_weights(spark: SparkSession, data_dir: str) -> DataFrame:

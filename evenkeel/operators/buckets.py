@@ -37,7 +37,9 @@ def bucket(
     value: str | Column, low: Column, high: Column, labels: Sequence = BUCKET_LABELS
 ) -> Column:
     level = finite(value)
-    return F.when(level <= low, labels[0]).when(level <= high, labels[1]).when(level > high, labels[2])
+    return (
+        F.when(level <= low, labels[0]).when(level <= high, labels[1]).when(level > high, labels[2])
+    )
 
 
 def cut_points(
@@ -58,7 +60,7 @@ def cut_points(
 def add_buckets(
     table: DataFrame, column: str = LEVEL, into: str = BUCKET, weight: str | None = None
 ) -> DataFrame:
-    """Label each row by the cuts of its table; do nothing if the column is absent or not numeric."""
+    """Label each row by the cuts of its table, unless the column is absent or not numeric."""
     if column not in numeric_columns(table):
         return table
     return table.withColumn(into, cut_points(table, column, weight).bucket(column))

@@ -30,7 +30,9 @@ def hand_typed_columns(table: DataFrame, types: Mapping[str, str] = HAND_TYPED)
 
 def cast_keeping_text(table: DataFrame, types: Mapping[str, str] = HAND_TYPED) -> DataFrame:
     """Convert the declared text columns; a cell that does not fit moves to a ``_text`` twin."""
-    values = {name: cells.READERS[kind](name) for name, kind in hand_typed_columns(table, types).items()}
+    values = {
+        name: cells.READERS[kind](name) for name, kind in hand_typed_columns(table, types).items()
+    }
     twins = unique_names([*table.columns, *(name + TEXT_SUFFIX for name in values)])
     rejected = [F.when(value.isNull(), named(name)) for name, value in values.items()]
     return table.withColumns(values | dict(zip(twins[len(table.columns) :], rejected)))
@@ -42,7 +44,9 @@ def _cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
     In this form one expression judges all columns, so the work of planning does not grow with them.
     """
     row = F.array(*map(named, names)).cast("array<string>")
-    return table.select(F.posexplode(row).alias("position", "cell")).where(F.col("cell").isNotNull())
+    return (
+        table.select(F.posexplode(row).alias("position", "cell")).where(F.col("cell").isNotNull())
+    )
 
 
 def infer_types(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -53,7 +57,9 @@ def infer_types(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     kinds = found.select("position", cells.narrowest_type(F.col("types"))).collect()
     return table.withColumns(
         {
-            names[position]: named(names[position]).try_cast("timestamp_ntz" if kind == "timestamp" else kind)
+            names[position]: named(names[position]).try_cast(
+                "timestamp_ntz" if kind == "timestamp" else kind
+            )
             for position, kind in kinds
         }
     )
@@ -73,10 +79,14 @@ def decide_types(table: DataFrame, exclude: Collection[str] = ()) -> list[TypeDe
     Dates and times are considered only where the column's name hints at them.
     """
     names = [name for name in text_columns(table) if name not in exclude]
-    hinted = F.col("position").isin([at for at, name in enumerate(names) if has_temporal_hint(name)])
+    hinted = F.col("position").isin(
+        [at for at, name in enumerate(names) if has_temporal_hint(name)]
+    )
     parsed = _cells(table, names).withColumn("moment", F.when(hinted, cells.as_timestamp("cell")))
     moment = F.col("moment")
-    n_values, n_numeric, n_temporal = F.count("*"), F.count_if(cells.is_number("cell")), F.count(moment)
+    n_values, n_numeric, n_temporal = (
+        F.count("*"), F.count_if(cells.is_number("cell")), F.count(moment)
+    )
     target = (
         F.when(n_numeric == n_values, "double")
         .when(F.count_if(moment == moment.cast("date").cast("timestamp_ntz")) == n_values, "date")
@@ -89,7 +99,9 @@ def decide_types(table: DataFrame, exclude: Collection[str] = ()) -> list[TypeDe
 
 
 def apply_types(
-    table: DataFrame, decisions: Sequence[TypeDecision], mixed: Literal["keep", "canonical"] = "keep"
+    table: DataFrame,
+    decisions: Sequence[TypeDecision],
+    mixed: Literal["keep", "canonical"] = "keep",
 ) -> DataFrame:
     """Convert columns as decided. ``mixed='canonical'`` respells the numbers in columns of text."""
     converted = {}

@@ -16,13 +16,17 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize(
+        proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that has the least hash."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
+    a, b = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
+    )
     return materialize(ends.groupBy("node").agg(F.min(F.least(a, b))["id"].alias("component")))
 
 

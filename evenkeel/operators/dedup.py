@@ -1,7 +1,7 @@
 """Whole-row deduplication. Null equals null, NaN equals NaN, and text is compared exactly.
 
-Everything here is an aggregation, so copies of a row are merged inside each task before the
-shuffle and a row that was delivered a billion times costs no more than any other.
+Copies are removed by aggregation, so they are merged inside each task before the shuffle, and a
+row that was delivered a billion times burdens no single task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,9 @@ def fingerprint(table: DataFrame) -> list[Column]:
     nested = columns_of_type(table, ArrayType, MapType, StructType)
     values = [f"to_json({quoted(n)})" if n in nested else quoted(n) for n in table.columns]
     parts = ", ".join(f"isnull({value}), {value}" for value in values)
-    return [F.expr(f"xxhash64({seed}, {parts})").alias(name) for seed, name in enumerate(FINGERPRINT)]
+    return [
+        F.expr(f"xxhash64({seed}, {parts})").alias(name) for seed, name in enumerate(FINGERPRINT)
+    ]
 
 
 def count_copies(table: DataFrame, *keep: str | Column) -> DataFrame:
@@ -46,9 +48,10 @@ def rows_per_key(table: DataFrame, key: str, name: str) -> DataFrame:
     return distinct_rows(keyed, key).groupBy(named(key)).agg(F.count("*").alias(name))
 
 
-def new_rows(delivery: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of ``delivery`` that ``known`` lacks."""
-    columns = [named(name) for name in delivery.columns]
-    both = delivery.withColumn("_known", F.lit(False)).union(known.select(*columns, F.lit(True)))
-    seen = both.groupBy(*columns).agg(F.max("_known").alias("_known"))
-    return seen.where(~F.col("_known")).drop("_known")
+def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Those of some distinct rows that ``other`` lacks. Of ``other``, only fingerprints move."""
+    columns = [named(name) for name in rows.columns]
+    known = other.select(*columns).select(*fingerprint(rows))
+    return (
+        rows.select("*", *fingerprint(rows)).join(known, list(FINGERPRINT), "anti").select(*columns)
+    )

@@ -18,7 +18,9 @@ class RepeatedKeys(ValueError):
     """The right table has several rows for one key, so a join would multiply rows."""
 
 
-def shared_key(left: DataFrame, right: DataFrame, candidates: Sequence[str] = JOIN_KEYS) -> str | None:
+def shared_key(
+    left: DataFrame, right: DataFrame, candidates: Sequence[str] = JOIN_KEYS
+) -> str | None:
     return next((key for key in candidates if key in left.columns and key in right.columns), None)
 
 
@@ -63,8 +65,14 @@ def enrich(
     wanted = [name + RIGHT_SUFFIX if name in left.columns else name for name in added]
     names = unique_names([*left.columns, *wanted])[len(left.columns) :]
     partners = right.select(value.alias("_on"), *(named(a).alias(b) for a, b in zip(added, names)))
-    if validate and not partners.select("_on").dropna().groupBy("_on").count().where("count > 1").isEmpty():
+    if (
+        validate
+        and not partners.select("_on").dropna().groupBy("_on").count().where("count > 1").isEmpty()
+    ):
         raise RepeatedKeys(f"The right table repeats values of {key}.")
 
     counted = (left if left_keys is None else left_keys).select(value.alias("_on"))
-    return balanced_join(left.withColumn("_on", value), partners, ["_on"], left_keys=counted).drop("_on")
+    return (
+        balanced_join(left.withColumn("_on", value), partners, ["_on"], left_keys=counted)
+        .drop("_on")
+    )

@@ -30,7 +30,9 @@ def _conditions(table: DataFrame, selection: Selection) -> dict[str, Column]:
             continue
         kind = table.schema[facet].dataType
         values = [
-            value if isinstance(value, str) == isinstance(kind, StringType) else F.lit(value).try_cast(kind)
+            value
+            if isinstance(value, str) == isinstance(kind, StringType)
+            else F.lit(value).try_cast(kind)
             for value in dict.fromkeys(chosen)
         ]
         conditions[facet] = named(facet).isin(values)
@@ -53,7 +55,9 @@ def _for_each_view(
         ids = list(views)[start : start + _VIEWS_PER_SCAN]
         outcomes = F.posexplode(F.array(*[of_view(views[view_id]) for view_id in ids]))
         view_id = F.get(F.lit(ids).cast("array<bigint>"), F.col("view_id"))
-        scans.append(table.select("*", outcomes.alias("view_id", name)).withColumn("view_id", view_id))
+        scans.append(
+            table.select("*", outcomes.alias("view_id", name)).withColumn("view_id", view_id)
+        )
     return reduce(DataFrame.union, scans)
 
 
@@ -86,7 +90,11 @@ def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS
         return F.coalesce(*rejections, F.lit(len(facets)))
 
     offers = [
-        F.struct(F.lit(facet), named(facet).cast("string"), named(facet) if facet in numeric else F.lit(0))
+        F.struct(
+            F.lit(facet),
+            named(facet).cast("string"),
+            named(facet) if facet in numeric else F.lit(0),
+        )
         .cast("struct<facet: string, option: string, number: double>")
         for facet in facets
     ]
@@ -94,6 +102,8 @@ def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS
     combinations = table.select(*map(named, facets)).distinct().withColumn("_offers", offered)
     seen = _for_each_view(combinations, views, depth, "_depth")
     options = seen.select("view_id", F.inline(F.slice("_offers", 1, F.col("_depth"))))
-    position = F.row_number().over(Window.partitionBy("view_id", "facet").orderBy("number", "option"))
+    position = F.row_number().over(
+        Window.partitionBy("view_id", "facet").orderBy("number", "option")
+    )
     distinct = options.where(F.col("option") != "").distinct()
     return distinct.select("view_id", "facet", "option", position.alias("position"))

@@ -8,7 +8,11 @@ from evenkeel.functions.columns import is_finite, named
 
 
 def histograms(
-    values: DataFrame, series: str, column: str, weight: str | None = None, bins: int = HISTOGRAM_BINS
+    values: DataFrame,
+    series: str,
+    column: str,
+    weight: str | None = None,
+    bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
     """Per series that has finite values: ``lo``, ``hi`` and ``histogram``, the list of bin counts.
 
@@ -22,7 +26,9 @@ def histograms(
     position = F.least(F.floor((value - lo) * bins / (hi - lo)), F.lit(bins - 1))
     filled = (
         usable.join(F.broadcast(ranges), series)
-        .groupBy(series, "lo", "hi", F.when(hi > lo, position).otherwise(0).cast("int").alias("bin"))
+        .groupBy(
+            series, "lo", "hi", F.when(hi > lo, position).otherwise(0).cast("int").alias("bin")
+        )
         .agg(F.sum(named(weight) if weight else F.lit(1)).alias("n_rows"))
         .groupBy(series, "lo", "hi")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n_rows"))).alias("counts"))

@@ -16,23 +16,29 @@ def stack_columns(
     return stacked.where(F.col(value).isNotNull())
 
 
-def measure_values(table: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def measure_values(
+    table: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per finite value of the measures, as ``measure`` and ``value``."""
     doubles = table.withColumns({measure: named(measure).cast("double") for measure in measures})
     return stack_columns(doubles, measures, "measure", "value", keep).where(is_finite("value"))
 
 
-def rows_from(entries: Mapping[str, Mapping[str, Column]], name: str) -> Column:
-    """A generator of one row per entry: its key in the column ``name``, then its named values."""
+def labelled_rows(entries: Mapping[str, Mapping[str, Column]], name: str) -> Column:
+    """An array for ``inline`` with a row per entry: its key as ``name``, then its values."""
     rows = [
         F.struct(F.lit(key).alias(name), *[value.alias(field) for field, value in values.items()])
         for key, values in entries.items()
     ]
-    return F.inline(F.array(*rows))
+    return F.array(*rows)
 
 
 def first_rows(
-    table: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, position: str = "position"
+    table: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    limit: int,
+    position: str = "position",
 ) -> DataFrame:
     """The first rows of each group, numbered from 1.
 

@@ -46,7 +46,7 @@ class OrderedGroups:
         return left_join(self._rows, carried, self._keys, nulls_match=True)
 
     def running_sum(self, value: Column, running: str, total: str) -> DataFrame:
-        """Add the sum of ``value`` up to and including each row and its ties, and over the group."""
+        """Add the sum of ``value`` up to each row, with its ties, and over the whole group."""
         rows = self._inherit(
             F.sum(value),
             _before=F.sum("_summary").over(self._group.orderBy(_SECTION)) - F.col("_summary"),

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key, such as the id of a shared terminal, holds many rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,22 +50,24 @@ def _spark_will_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
-def _scatter(table: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column, name: str):
-    """Send each row of a hot key to one of its parts. The choice is the same when a task reruns."""
-    part = F.when(F.col(SPLITS).isNotNull(), F.pmod(salt, F.col(SPLITS))).otherwise(0)
-    return left_join(table, hot, keys, nulls_match=True).withColumn(name, part).drop(SPLITS)
+def _row_hash(table: DataFrame) -> Column:
+    """A hash of the whole row, which a task that is run again computes alike."""
+    values = [
+        F.to_json(named(name)) if "map<" in kind else named(name) for name, kind in table.dtypes
+    ]
+    return F.xxhash64(*values)
 
 
-def _replicate(table: DataFrame, hot: DataFrame, keys: Sequence[str], name: str):
-    """Send each row of a hot key to all of its parts."""
-    parts = F.sequence(F.lit(0), F.coalesce(F.col(SPLITS), F.lit(1)) - 1)
-    return left_join(table, hot, keys, nulls_match=True).withColumn(name, F.explode(parts))
+def _scatter(table: DataFrame, hot: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Send each row of a hot key to one of its parts."""
+    chosen = F.when(F.col(SPLITS).isNotNull(), F.pmod(_row_hash(table), F.col(SPLITS))).otherwise(0)
+    return left_join(table, hot, keys, nulls_match=True).withColumn(part, chosen).drop(SPLITS)
 
 
-def _row_hash(table: DataFrame) -> Column:
-    hashable = [name for name, kind in table.dtypes if "map<" not in kind]
-    maps = [F.to_json(named(name)) for name in table.columns if name not in hashable]
-    return F.xxhash64(*map(named, hashable), *maps)
+def _replicate(table: DataFrame, hot: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Send each row of a hot key to all of its parts."""
+    parts = F.sequence(F.lit(0), F.coalesce(F.col(SPLITS), F.lit(1)) - 1)
+    return left_join(table, hot, keys, nulls_match=True).withColumn(part, F.explode(parts))
 
 
 def balanced_join(
@@ -73,7 +76,7 @@ def balanced_join(
     keys: Sequence[str],
     *,
     nulls_match: bool = False,
-    unique: bool = False,
+    skewed: Literal["left", "right", "both"] = "both",
     left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join two tables so that no task gets all the rows of a hot key, from either side.
@@ -83,7 +86,7 @@ def balanced_join(
     and their partners are copied to each. The result is that of an ordinary left join.
 
     Args:
-        unique: promises one right row per key, which saves counting that side.
+        skewed: the sides that may have hot keys. Another side's keys are not counted.
         left_keys: a table with about the same key frequencies as ``left`` that is cheaper to read.
     """
     if not nulls_match:
@@ -91,17 +94,19 @@ def balanced_join(
     if _spark_will_broadcast(right):
         return left_join(left, right, keys, nulls_match)
 
-    hot_left = hot_keys(left if left_keys is None else left_keys, keys)
-    hot_right = None if unique else hot_keys(right, keys)
+    hot_left = (
+        hot_keys(left if left_keys is None else left_keys, keys) if skewed != "right" else None
+    )
+    hot_right = hot_keys(right, keys) if skewed != "left" else None
     parts = []
     if hot_left is not None:
-        left = _scatter(left, hot_left, keys, _row_hash(left), "_left_part")
+        left = _scatter(left, hot_left, keys, "_left_part")
         right = _replicate(right, hot_left, keys, "_left_part").drop(SPLITS)
         parts.append("_left_part")
     if hot_right is None:
         return left_join(left, right, [*keys, *parts], nulls_match).drop(*parts)
 
-    right = _scatter(right, hot_right, keys, _row_hash(right), "_right_part")
+    right = _scatter(right, hot_right, keys, "_right_part")
     left = _replicate(left, hot_right, keys, "_right_part")
     parts.append("_right_part")
     joined = left_join(left, right.withColumn("_found", F.lit(True)), [*keys, *parts], nulls_match)
@@ -119,4 +124,12 @@ def lookup(
     left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of ``table``, which has one row per key."""
-    return balanced_join(rows, table, keys, nulls_match=nulls_match, unique=True, left_keys=left_keys)
+    return balanced_join(
+        rows, table, keys, nulls_match=nulls_match, skewed="left", left_keys=left_keys
+    )
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join with the distinct rows of ``keys`` that stays balanced under hot keys."""
+    marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
+    return marked.where("_listed").drop("_listed")

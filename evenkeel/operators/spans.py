@@ -84,7 +84,9 @@ class SpanSummary:
         part = F.floor((value - start) / (stop - start) * parts)
         for name in wanted:
             self.spans[name] = [span for span in self.spans[name] if (name, span) not in wide]
-        self._add(inside.where(value.between(start, stop)).groupBy("measure", "band", "start", part))
+        self._add(
+            inside.where(value.between(start, stop)).groupBy("measure", "band", "start", part)
+        )
         return True
 
     def size(self, measure: str, up_to: float = math.inf) -> int:

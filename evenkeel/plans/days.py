@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.cells import as_date
 from evenkeel.functions.columns import finite, midnight
-from evenkeel.operators.dedup import new_rows
+from evenkeel.operators.dedup import rows_not_in
 from evenkeel.sources.stored import PartitionedTable, distinct_values, is_among
 from evenkeel.sources.tables import read_responses
 from evenkeel.workspace import materialize, new_folder
@@ -31,7 +31,7 @@ def load_days(delivery: DataFrame, path: str, load_no: int) -> PartitionedTable:
         return table
 
     stored = table.read(distinct_values(rows, DAY))
-    gained = materialize(new_rows(rows, stored)).withColumn(LOAD, F.lit(load_no))
+    gained = materialize(rows_not_in(rows.distinct(), stored)).withColumn(LOAD, F.lit(load_no))
     days = distinct_values(gained, DAY)
     if days:
         table.replace(stored.where(is_among(DAY, days)).unionByName(gained))
@@ -39,18 +39,22 @@ def load_days(delivery: DataFrame, path: str, load_no: int) -> PartitionedTable:
 
 
 def describe_days(table: DataFrame, load_no: int) -> DataFrame:
-    """Per stored day: its rows, how many a load added, what that meant for it, and its mean level."""
+    """Per stored day: its rows, how many a load added, what that did, and its mean level."""
     days = table.groupBy(DAY).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col(LOAD) == load_no).alias("n_added"),
         F.avg(finite("stress_level")).alias("avg_stress"),
     )
     added = F.col("n_added")
-    action = F.when(added == 0, "kept").when(added == F.col("n_rows"), "created").otherwise("replaced")
+    action = (
+        F.when(added == 0, "kept").when(added == F.col("n_rows"), "created").otherwise("replaced")
+    )
     return days.select(DAY, "n_rows", "n_added", action.alias("action"), "avg_stress")
 
 
-def replace_late_days(spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD) -> DataFrame:
+def replace_late_days(
+    spark: SparkSession, data_dir: str, first_load: date = FIRST_LOAD
+) -> DataFrame:
     """Store what arrived before ``first_load``, then load the rest, and describe every day."""
     responses = read_responses(spark, data_dir)
     early = F.col("received_at") < midnight(first_load)

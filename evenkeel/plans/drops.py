@@ -39,7 +39,9 @@ def _join_keys(staged: DataFrame) -> DataFrame:
         STANDARD.of_array(F.max(F.when(F.col("staged_name") == name, F.col("header"))))
         for name in (PRIMARY_FILE, SECONDARY_FILE)
     )
-    return headers.groupBy("drop_id").agg(F.get(shared_keys(primary, secondary), 0).alias("join_key"))
+    return headers.groupBy("drop_id").agg(
+        F.get(shared_keys(primary, secondary), 0).alias("join_key")
+    )
 
 
 def _column_names(header: Column) -> Column:
@@ -65,7 +67,9 @@ def _bucketed(primary: DataFrame) -> DataFrame:
     """Label records by their own file's cuts, if all of its stress levels are numbers."""
     level = F.try_element_at("record", F.lit(LEVEL))
     cuts = cuts_of_cells(primary.select("drop_id", level.alias(LEVEL)), ["drop_id"])
-    joined = lookup(primary, materialize(cuts.select("drop_id", "cut_low", "cut_high")), ["drop_id"])
+    joined = lookup(
+        primary, materialize(cuts.select("drop_id", "cut_low", "cut_high")), ["drop_id"]
+    )
     label = bucket(level.try_cast("double"), F.col("cut_low"), F.col("cut_high"))
     return joined.select(*primary.columns, label.alias(BUCKET))
 
@@ -94,7 +98,9 @@ def transform_drops(staged: DataFrame, output: str, run_time: datetime | None =
         lambda: store(secondary, f"{output}/{CURATED_STRESS_LEVELS}"),
     )
     partners = stress_levels.select("drop_id", "join_value", F.col("record").alias("record_right"))
-    master = store(balanced_join(student, partners, ["drop_id", "join_value"]), f"{output}/{MASTER_TABLE}")
+    master = store(
+        balanced_join(student, partners, ["drop_id", "join_value"]), f"{output}/{MASTER_TABLE}"
+    )
 
     tables = {"primary_rows": student, "secondary_rows": stress_levels, "master_rows": master}
     return join_keys.join(_row_counts(tables), "drop_id", "left").fillna(0, list(tables))

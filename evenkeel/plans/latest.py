@@ -47,7 +47,9 @@ def merge_by_month(responses: DataFrame, folder: str) -> LatestResponses:
     The history is divided in a single pass, so each merge reads only its own delivery.
     """
     month = F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
-    deliveries = store(responses.withColumn("delivery", month), f"{folder}/deliveries", ["delivery"])
+    deliveries = store(
+        responses.withColumn("delivery", month), f"{folder}/deliveries", ["delivery"]
+    )
     tables = LatestResponses(responses.sparkSession, folder, responses.schema)
     for number in sorted(distinct_values(deliveries, "delivery")):
         tables.merge(deliveries.where(F.col("delivery") == number).drop("delivery"), number)
@@ -56,4 +58,6 @@ def merge_by_month(responses: DataFrame, folder: str) -> LatestResponses:
 
 def upsert_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all responses month by month into an empty table, and return that table."""
-    return merge_by_month(read_responses(spark, data_dir), new_folder(spark, "latest")).latest.read()
+    return (
+        merge_by_month(read_responses(spark, data_dir), new_folder(spark, "latest")).latest.read()
+    )

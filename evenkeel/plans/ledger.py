@@ -25,13 +25,16 @@ class FileLedger:
         entries = StructType([landing["file_id"], landing["drop_id"]]).add("status", "string")
         entries = entries.add("original_file_id", file_id).add("sha256", "string")
         self.ledger = BatchTable(spark, f"{folder}/ledger", entries)
-        self.content = BatchTable(spark, f"{folder}/content", StructType([landing[n] for n in _CONTENT]))
+        self.content = BatchTable(
+            spark, f"{folder}/content", StructType([landing[n] for n in _CONTENT])
+        )
 
     def _judge(self, digests: DataFrame, run: int) -> DataFrame:
         """Ledger entries for a run's files. The original of a text is its earliest file."""
         earlier = self.ledger.read(before=run).where(F.col("status") == "ingested")
-        claims = digests.select("sha256", F.lit(True).alias("is_new"), "modified_at", "file_id").union(
-            earlier.select("sha256", F.lit(False), F.lit(None), "file_id")
+        claims = (
+            digests.select("sha256", F.lit(True).alias("is_new"), "modified_at", "file_id")
+            .union(earlier.select("sha256", F.lit(False), F.lit(None), "file_id"))
         )
         first = F.min(F.struct("is_new", "modified_at", "file_id"))["file_id"]
         files = lookup(digests, claims.groupBy("sha256").agg(first.alias("original")), ["sha256"])
@@ -46,7 +49,7 @@ class FileLedger:
         )
 
     def ingest(self, files: DataFrame, run: int) -> None:
-        """Record files as ``ingested``, ``duplicate`` or ``empty``; skip those already on record."""
+        """Record files as ``ingested``, ``duplicate`` or ``empty``, unless already on record."""
         digests = files.select(
             "file_id",
             "drop_id",
@@ -64,7 +67,9 @@ class FileLedger:
 def ingest_by_month(landing: DataFrame, folder: str) -> FileLedger:
     """Take in the top-level CSV files in one run per month of arrival, numbered ``yyyyMM``."""
     month = F.year("modified_at") * 100 + F.month("modified_at")
-    runs = store(landing.where(is_candidate()).withColumn("run", month), f"{folder}/arrivals", ["run"])
+    runs = store(
+        landing.where(is_candidate()).withColumn("run", month), f"{folder}/arrivals", ["run"]
+    )
     tables = FileLedger(landing.sparkSession, folder, landing.schema)
     for run in sorted(distinct_values(runs, "run")):
         tables.ingest(runs.where(F.col("run") == run), run)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import midnight, named
+from evenkeel.operators.dedup import rows_not_in
 from evenkeel.operators.enrich import enrich
+from evenkeel.operators.skew import rows_with_keys
 from evenkeel.sources.stored import KeyedTable
 from evenkeel.sources.tables import read_profiles, read_responses
 from evenkeel.workspace import materialize, new_folder
@@ -15,21 +17,34 @@ KEY = "student_id"
 FIRST_BUILD = date(2025, 2, 1)
 
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that only one of two tables of distinct rows has, as ``added`` or ``removed``."""
-    columns = [named(name) for name in new.columns]
-    signed = new.withColumn("_sign", F.lit(1)).union(old.select(*columns, F.lit(-1)))
-    net = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0)
-    change = F.when(F.col("_sign") > 0, "added").otherwise("removed")
-    return net.select(change.alias("change"), *columns)
+def _labelled(rows: DataFrame, change: str) -> DataFrame:
+    return rows.select(F.lit(change).alias("change"), "*")
 
 
-def refresh_master(responses: DataFrame, profiles: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def _join(responses: DataFrame, assessments: DataFrame) -> DataFrame:
+    return enrich(responses.distinct(), assessments, [KEY], left_keys=responses)
+
+
+def _changes(
+    old: DataFrame, responses: DataFrame, reassessed: DataFrame, assessments: DataFrame
+) -> DataFrame:
+    """What delivered responses and newly assessed students add to a master and remove from it."""
+    outdated = materialize(rows_with_keys(old, reassessed))
+    affected = outdated.select(*map(named, responses.columns)).union(responses)
+    joined = materialize(_join(affected, assessments))
+    added, removed = rows_not_in(joined, old), rows_not_in(outdated, joined)
+    return materialize(_labelled(added, "added").union(_labelled(removed, "removed")))
+
+
+def refresh_master(
+    responses: DataFrame, profiles: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """Add a delivery to the master under ``folder``; return the master and the rows that changed.
 
-    The folder holds the master and all assessments so far, both sharded by student. Only shards
-    with a student of the delivery are joined anew. The outcome depends on the stored rows and the
-    delivery as sets, so repeating a refresh, finished or not, changes nothing further.
+    The folder holds the master and all assessments so far, both sharded by student. Only the
+    delivered responses and those of newly assessed students are joined, and only shards in which a
+    row comes or goes are rewritten. The changes are measured against what is stored, so repeating a
+    refresh, finished or not, leads to the same master.
     """
     spark = responses.sparkSession
     assessments = KeyedTable(spark, f"{folder}/profiles", profiles.schema, [KEY])
@@ -37,23 +52,28 @@ def refresh_master(responses: DataFrame, profiles: DataFrame, folder: str) -> tu
 
     schema = enrich(responses.limit(0), profiles.limit(0), [KEY]).schema
     master = KeyedTable(spark, f"{folder}/master", schema, [KEY], assessments.shards)
-    shards = master.shards_of(responses.select(KEY).union(profiles.select(KEY)))
-    old = master.read(shards)
-    known = old.select(*map(named, responses.columns)).union(responses)
-    new = enrich(known.distinct(), assessments.read(shards), [KEY], left_keys=known)
-
     if not master.exists():
-        master.replace_shards(new)
-        stored = master.read()
-        return stored, stored.select(F.lit("added").alias("change"), "*")
-    new = materialize(new)
-    changes = materialize(_differences(old, new))
-    master.replace_shards(new.where(master.in_shards(master.shards_of(changes))))
+        master.replace_shards(_join(responses, assessments.read()))
+        built = master.read()
+        return built, _labelled(built, "added")
+
+    shards = master.shards_of(responses.select(KEY).union(profiles.select(KEY)))
+    changes = _changes(
+        master.read(shards), responses, profiles.select(KEY).distinct(), assessments.read(shards)
+    )
+    changed = master.shards_of(changes)
+    if changed:
+        added, removed = (
+            changes.where(F.col("change") == kind).drop("change") for kind in ("added", "removed")
+        )
+        master.replace_shards(rows_not_in(master.read(changed), removed).union(added))
     return master.read(), changes
 
 
-def refresh_master_changes(spark: SparkSession, data_dir: str, first_build: date = FIRST_BUILD) -> DataFrame:
-    """Build the master as of ``first_build``, refresh it with the rest, and list what came and went."""
+def refresh_master_changes(
+    spark: SparkSession, data_dir: str, first_build: date = FIRST_BUILD
+) -> DataFrame:
+    """Build the master as of ``first_build``, add the rest, and list what came and went."""
     responses, profiles = read_responses(spark, data_dir), read_profiles(spark, data_dir)
     responded = F.coalesce(F.col("received_at") < midnight(first_build), F.lit(False))
     assessed = F.coalesce(F.col("assessed_date") < first_build.isoformat(), F.lit(False))

@@ -17,13 +17,19 @@ from evenkeel.sources.tables import read_responses, read_survey_tables
 from evenkeel.workspace import concurrently, new_folder, small_table, store
 
 
-def spellings(tables: Iterable[DataFrame], choose: Callable[[DataFrame], Sequence[str]]) -> DataFrame:
+def spellings(
+    tables: Iterable[DataFrame], choose: Callable[[DataFrame], Sequence[str]]
+) -> DataFrame:
     """``column_name``, ``cell`` and ``n_rows`` for each distinct cell of the chosen text columns.
 
     Counting first means that each spelling is parsed once, not once per row.
     """
     cells = [stack_columns(t, choose(t), "column_name", "cell") for t in tables if choose(t)]
-    return reduce(DataFrame.union, cells).groupBy("column_name", "cell").agg(F.count("*").alias("n_rows"))
+    return (
+        reduce(DataFrame.union, cells)
+        .groupBy("column_name", "cell")
+        .agg(F.count("*").alias("n_rows"))
+    )
 
 
 def _typed_numbers(table: DataFrame) -> list[str]:
@@ -40,7 +46,9 @@ def _text_facets(table: DataFrame) -> list[str]:
 
 def _composed(text: Column) -> Column:
     """Unicode normal form C, for which Spark has no function of its own."""
-    compose = F.pandas_udf(lambda values: values.map(partial(unicodedata.normalize, "NFC")), "string")
+    compose = F.pandas_udf(
+        lambda values: values.map(partial(unicodedata.normalize, "NFC")), "string"
+    )
     return compose(text)
 
 
@@ -49,12 +57,16 @@ def canonical_spellings(table: DataFrame) -> DataFrame:
     Unicode form. Ties go to the least, and blank spellings to null."""
     counted = spellings([table], _text_facets).toDF("facet", "value", "n_rows")
     folded = counted.withColumn("folded", F.lower(trim_white_space(_composed(F.col("value")))))
-    commonest = F.first("value").over(Window.partitionBy("facet", "folded").orderBy(F.desc("n_rows"), "value"))
-    return folded.select("facet", "value", F.when(F.col("folded") != "", commonest).alias("canonical"), "n_rows")
+    commonest = F.first("value").over(
+        Window.partitionBy("facet", "folded").orderBy(F.desc("n_rows"), "value")
+    )
+    return folded.select(
+        "facet", "value", F.when(F.col("folded") != "", commonest).alias("canonical"), "n_rows"
+    )
 
 
 def convert_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """Store each table under ``output`` with every lossless conversion, and report the decisions."""
+    """Store each table under ``output`` with every lossless conversion; report the decisions."""
 
     def convert(name: str) -> list[tuple]:
         decisions = casting.decide_types(tables[name])
@@ -86,7 +98,7 @@ def cast_temporal_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auto_cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the text columns of both raw tables where no value is lost, and say why or why not."""
+    """Convert the text columns of both raw tables where no value is lost, and say why."""
     return convert_tables(read_survey_tables(spark, data_dir), new_folder(spark, "converted"))
 
 

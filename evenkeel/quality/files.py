@@ -1,4 +1,4 @@
-"""What the delivered CSV files are, what their columns hold, and which of their lines are broken."""
+"""What the delivered CSV files are, what their columns hold, and which lines are broken."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +13,26 @@ from evenkeel.workspace import new_folder, store
 
 
 def manifest(landing: DataFrame) -> DataFrame:
-    """Per drop and lower-cased name: how many CSV files claim it, and the one with the least path."""
+    """Per drop and lower-cased name: how many CSV files claim it, and the least by path."""
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
     files = landing.where(is_candidate()).select(
         "drop_id",
         file_key().alias("file_key"),
         F.struct("file_path", "file_id", "modified_at", size).alias("file"),
     )
-    keys = files.groupBy("drop_id", "file_key").agg(F.count("*").alias("n_files"), F.min("file").alias("file"))
-    return keys.select("drop_id", "file_key", "n_files", "file.file_id", "file.modified_at", "file.size_bytes")
+    keys = files.groupBy("drop_id", "file_key").agg(
+        F.count("*").alias("n_files"), F.min("file").alias("file")
+    )
+    return keys.select(
+        "drop_id", "file_key", "n_files", "file.file_id", "file.modified_at", "file.size_bytes"
+    )
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that holds all of the column's cells."""
-    records = CsvDocuments(files, ["file_id"]).records(keep_empty=True, headers=lambda header: header)
+    records = CsvDocuments(files, ["file_id"]).records(
+        keep_empty=True, headers=lambda header: header
+    )
     columns = records.select("file_id", "fields", F.posexplode("headers").alias("index", "header"))
     cells = columns.select(
         "file_id",
@@ -46,11 +52,22 @@ def bad_lines(files: DataFrame) -> DataFrame:
     A badly quoted header is its file's only finding, as no other line can be judged against it.
     """
     line = F.col("line")
-    lines = CsvDocuments(files, ["file_id"]).lines(expected_fields=csv_text.field_count).where(line != "")
-    judged = lines.where(F.col("expected_fields").isNotNull() | (F.col("line_no") == F.col("header_no")))
+    lines = (
+        CsvDocuments(files, ["file_id"])
+        .lines(expected_fields=csv_text.field_count)
+        .where(line != "")
+    )
+    judged = lines.where(
+        F.col("expected_fields").isNotNull() | (F.col("line_no") == F.col("header_no"))
+    )
     expected, found = F.col("expected_fields"), F.col("found_fields")
-    reason = F.when(found.isNull(), "quoting").when(found < expected, "too_few").otherwise("too_many")
-    bad = judged.withColumn("found_fields", csv_text.field_count(line)).where(F.coalesce(found != expected, F.lit(True)))
+    reason = (
+        F.when(found.isNull(), "quoting").when(found < expected, "too_few").otherwise("too_many")
+    )
+    bad = (
+        judged.withColumn("found_fields", csv_text.field_count(line))
+        .where(F.coalesce(found != expected, F.lit(True)))
+    )
     return bad.select(
         "file_id",
         "line_no",

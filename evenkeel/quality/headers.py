@@ -18,7 +18,9 @@ def header_columns(documents: CsvDocuments, rule: NameRule, unique: bool = False
     """
     names = rule.of_array("header")
     files = documents.headers().withColumn("names", unique_names_array(names) if unique else names)
-    fields = files.select("*", F.posexplode(F.arrays_zip("header", "names")).alias("index", "field"))
+    fields = files.select(
+        "*", F.posexplode(F.arrays_zip("header", "names")).alias("index", "field")
+    )
     position, name = F.col("index") + 1, F.col("field.names")
     return fields.withColumns(
         {
@@ -51,7 +53,11 @@ def join_keys(landing: DataFrame) -> DataFrame:
     mode = F.when(key.isNull(), "passthrough").when(key == LEVEL, "measure").otherwise("id")
     clashes = F.filter(F.array_intersect(primary, secondary), lambda name: name != key)
     return keyed.select(
-        "drop_id", "join_key", mode.alias("mode"), "shared_keys", F.sort_array(clashes).alias("clashes")
+        "drop_id",
+        "join_key",
+        mode.alias("mode"),
+        "shared_keys",
+        F.sort_array(clashes).alias("clashes"),
     )
 
 
@@ -80,7 +86,9 @@ def header_drift(landing: DataFrame) -> DataFrame:
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard name, unique within its file, of every header field of the delivered files."""
     files = CsvDocuments(read_landing(spark, data_dir).where(is_candidate()), ["file_id"])
-    return header_columns(files, STANDARD, unique=True).select("file_id", "position", "header", "column_name")
+    return header_columns(files, STANDARD, unique=True).select(
+        "file_id", "position", "header", "column_name"
+    )
 
 
 def normalize_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,14 @@ _HEAVY_SHARE = 0.0075
 def fanout(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     """The students with several assessments, and the rows that each adds to the master."""
     repeated = rows_per_key(profiles, KEY, "n_profiles").where(F.col("n_profiles") > 1)
-    counts = repeated.join(rows_per_key(responses, KEY, "n_responses"), KEY, "left").fillna(0, "n_responses")
+    counts = (
+        repeated.join(rows_per_key(responses, KEY, "n_responses"), KEY, "left")
+        .fillna(0, "n_responses")
+    )
     master_rows = F.col("n_responses") * F.col("n_profiles")
-    return counts.withColumns({"master_rows": master_rows, "extra_rows": master_rows - F.col("n_responses")})
+    return counts.withColumns(
+        {"master_rows": master_rows, "extra_rows": master_rows - F.col("n_responses")}
+    )
 
 
 def coverage(responses: DataFrame, profiles: DataFrame, by: str = "department") -> DataFrame:
@@ -56,14 +61,21 @@ def level_join_summary(responses: DataFrame, profiles: DataFrame) -> DataFrame:
 
     def by_level(table: DataFrame, measure: str, count: str, mean: str) -> DataFrame:
         rows = distinct_rows(table, finite(LEVEL).cast("double").alias(LEVEL), measure)
-        return rows.groupBy(LEVEL).agg(F.count("*").alias(count), F.avg(finite(measure)).alias(mean))
+        return rows.groupBy(LEVEL).agg(
+            F.count("*").alias(count), F.avg(finite(measure)).alias(mean)
+        )
 
     left = by_level(responses, "sleep_duration", "n_responses", "avg_sleep")
     right = by_level(profiles, "anxiety_score", "n_profiles", "avg_anxiety")
     levels = left.join(right, LEVEL, "left").fillna(0, "n_profiles")
     master_rows = F.col("n_responses") * F.greatest("n_profiles", F.lit(1))
     return levels.select(
-        LEVEL, "n_responses", "n_profiles", master_rows.alias("master_rows"), "avg_sleep", "avg_anxiety"
+        LEVEL,
+        "n_responses",
+        "n_profiles",
+        master_rows.alias("master_rows"),
+        "avg_sleep",
+        "avg_anxiety",
     )
 
 
@@ -71,7 +83,9 @@ def _most_frequent(key: str, is_level: bool) -> Column:
     """The aggregate for a key's most frequent values, as a list of report rows."""
     # Adding zero turns -0.0 into 0.0, which the sketch would tell apart.
     value = finite(key).cast("double") + 0.0 if is_level else F.col(key).cast("bigint")
-    top = F.call_function("approx_top_k", value, F.lit(int(1 / _HEAVY_SHARE) + 1), F.lit(_SKETCH_SIZE))
+    top = F.call_function(
+        "approx_top_k", value, F.lit(int(1 / _HEAVY_SHARE) + 1), F.lit(_SKETCH_SIZE)
+    )
     return F.transform(
         top,
         lambda entry: F.struct(
@@ -88,7 +102,9 @@ def heavy_values(table: DataFrame) -> DataFrame:
     levels = floating_columns(table)
     tops = [_most_frequent(key, key in levels) for key in JOIN_KEYS if key in table.columns]
     found = table.agg(F.count("*").alias("n_all"), F.concat(*tops).alias("found"))
-    values = found.select("n_all", F.inline("found")).dropna(how="all", subset=["id_value", "level_value"])
+    values = found.select("n_all", F.inline("found")).dropna(
+        how="all", subset=["id_value", "level_value"]
+    )
     return values.where(F.col("n_rows") >= _HEAVY_SHARE * F.col("n_all")).drop("n_all")
 
 
@@ -100,13 +116,22 @@ def linked_ids(responses: DataFrame) -> DataFrame:
     """
     student, user, anchor = F.col(KEY), F.col("user_id"), F.col("anchor")
     links = materialize(responses.select(KEY, "user_id").distinct())
-    accounts = materialize(links.where(user.isNotNull()).groupBy("user_id").agg(F.min(KEY).alias("anchor")))
-    shared = lookup(links.dropna(), accounts, ["user_id"]).select(student.alias("a"), anchor.alias("b"))
+    accounts = materialize(
+        links.where(user.isNotNull()).groupBy("user_id").agg(F.min(KEY).alias("anchor"))
+    )
+    shared = (
+        lookup(links.dropna(), accounts, ["user_id"]).select(student.alias("a"), anchor.alias("b"))
+    )
     components = connected_components(shared).toDF("anchor", "component")
 
     students = links.where(student.isNotNull()).select(F.lit(KEY), student, student).distinct()
-    ids = students.union(accounts.select(F.lit("user_id"), user, anchor)).toDF("id_column", "id_value", "anchor")
-    labelled = lookup(ids, components, ["anchor"]).withColumn("component", F.coalesce("component", anchor))
+    ids = (
+        students.union(accounts.select(F.lit("user_id"), user, anchor))
+        .toDF("id_column", "id_value", "anchor")
+    )
+    labelled = lookup(ids, components, ["anchor"]).withColumn(
+        "component", F.coalesce("component", anchor)
+    )
     members = materialize(labelled)
     is_student = F.col("id_column") == KEY
     groups = members.groupBy("component").agg(

@@ -37,10 +37,13 @@ _COLUMN = ["file_name", "column_name"]
 
 
 def _cell_class(text: Column) -> Column:
-    """What a cell looks like: small numbers by their whole part, codes by their form, labels as is."""
+    """What a cell looks like: a small number's whole part, a code's length, or a label."""
     number = as_number(text)
     return (
-        F.when(F.abs(number) < 100, F.concat(F.floor(number).cast("string"), F.when(number % 1 != 0, "+").otherwise("")))
+        F.when(
+            F.abs(number) < 100,
+            F.concat(F.floor(number).cast("string"), F.when(number % 1 != 0, "+").otherwise("")),
+        )
         .when(number.isNotNull(), F.concat(F.lit("digits:"), F.length(text).cast("string")))
         .when(F.length(text) > _LONGEST_LABEL, "long text")
         .when(text.rlike("[0-9]"), F.concat(F.lit("code:"), F.length(text).cast("string")))
@@ -51,7 +54,9 @@ def _cell_class(text: Column) -> Column:
 def _class_counts(files: CsvDocuments) -> DataFrame:
     """Per file name, column name and class of cell, the number of cells."""
     records = files.records(names=STANDARD.of_array)
-    columns = records.select("file_name", "fields", F.posexplode("names").alias("index", "column_name"))
+    columns = records.select(
+        "file_name", "fields", F.posexplode("names").alias("index", "column_name")
+    )
     fields = columns.withColumn("field", F.get("fields", F.col("index"))).where("field != ''")
     cells = fields.groupBy(*_COLUMN, "field").agg(F.count("*").alias("n"))
     texts = cells.withColumn("text", F.lower(trim_white_space("field")))
@@ -64,10 +69,17 @@ def _likeness(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy(*_COLUMN).agg(F.sum("n").alias("total"))
     shares = lookup(counts, totals, _COLUMN).withColumn("share", F.col("n") / F.col("total"))
     roles = shares.where(F.col("column_name").isin(*ROLES)).select(
-        "file_name", "cell_class", F.col("column_name").alias("suggested_name"), F.col("share").alias("role_share")
+        "file_name",
+        "cell_class",
+        F.col("column_name").alias("suggested_name"),
+        F.col("share").alias("role_share"),
     )
     overlap = F.sum(F.sqrt(F.col("share") * F.col("role_share")))
-    return shares.join(roles, ["file_name", "cell_class"]).groupBy(*_COLUMN, "suggested_name").agg(overlap.alias("likeness"))
+    return (
+        shares.join(roles, ["file_name", "cell_class"])
+        .groupBy(*_COLUMN, "suggested_name")
+        .agg(overlap.alias("likeness"))
+    )
 
 
 def _scores(columns: DataFrame, counts: DataFrame) -> DataFrame:
@@ -75,7 +87,11 @@ def _scores(columns: DataFrame, counts: DataFrame) -> DataFrame:
     role, names = F.col("suggested_name"), F.col("names")
     with_roles = columns.withColumn("suggested_name", F.explode(F.lit(list(ROLES))))
     has_role = F.array_contains(names, role).cast("int")
-    prevalence = with_roles.where("position = 1").groupBy("file_name", "suggested_name").agg(F.avg(has_role).alias("prevalence"))
+    prevalence = (
+        with_roles.where("position = 1")
+        .groupBy("file_name", "suggested_name")
+        .agg(F.avg(has_role).alias("prevalence"))
+    )
     # A header like Age_2 beside Age is a second copy of that column, not a question of its own.
     stem = F.regexp_replace("column_name", r"_[0-9]+\z", "")
     is_copy = (stem != F.col("column_name")) & F.array_contains(names, stem)
@@ -94,7 +110,9 @@ def _scores(columns: DataFrame, counts: DataFrame) -> DataFrame:
     likeness = F.pow(F.coalesce("likeness", F.lit(0.0)), 1 - mentioned / 2)
     learned = likeness * (1 - apart_by_chance * (1 - mentioned))
     fit = F.when(F.col("prevalence") > 0, learned).otherwise(_WORDS_ALONE * mentioned)
-    return evidence.select(*_COLUMN, "suggested_name", F.round(fit * F.col("apart") ** 2, 6).alias("score"))
+    return evidence.select(
+        *_COLUMN, "suggested_name", F.round(fit * F.col("apart") ** 2, 6).alias("score")
+    )
 
 
 def suggest_names(landing: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -105,20 +123,33 @@ def suggest_names(landing: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
     named_files = landing.where(is_candidate()).withColumn("file_name", standard_file_name())
     files = CsvDocuments(named_files, ["file_id", "file_name"])
     headers = files.headers().withColumn("names", STANDARD.of_array("header"))
-    fields = headers.select("file_id", "file_name", "names", F.posexplode("header").alias("index", "header"))
-    described = fields.withColumns({"position": F.col("index") + 1, "column_name": F.get("names", F.col("index"))})
+    fields = headers.select(
+        "file_id", "file_name", "names", F.posexplode("header").alias("index", "header")
+    )
+    described = fields.withColumns(
+        {"position": F.col("index") + 1, "column_name": F.get("names", F.col("index"))}
+    )
     columns, counts = concurrently(
-        landing.sparkSession, lambda: materialize(described), lambda: materialize(_class_counts(files))
+        landing.sparkSession,
+        lambda: materialize(described),
+        lambda: materialize(_class_counts(files)),
     )
 
     likely = _scores(columns, counts).where(F.col("score") >= min_score)
     best = first_rows(likely, _COLUMN, [F.desc("score"), F.col("suggested_name")], 1, "_rank")
-    offers = lookup(columns, materialize(best), _COLUMN).where(~F.array_contains("names", F.col("suggested_name")))
-    chosen = first_rows(offers, ["file_id", "suggested_name"], [F.desc("score"), F.col("position")], 1, "_rank")
-    role = F.create_map(*[F.lit(text) for entry in ROLES.items() for text in entry])[F.col("suggested_name")]
-    return chosen.select("file_id", "position", "header", "suggested_name", role.alias("role"), "score")
+    offers = lookup(columns, materialize(best), _COLUMN).where(
+        ~F.array_contains("names", F.col("suggested_name"))
+    )
+    chosen = first_rows(
+        offers, ["file_id", "suggested_name"], [F.desc("score"), F.col("position")], 1, "_rank"
+    )
+    kinds = F.map_from_arrays(F.lit(list(ROLES)), F.lit(list(ROLES.values())))
+    role = kinds[F.col("suggested_name")]
+    return chosen.select(
+        "file_id", "position", "header", "suggested_name", role.alias("role"), "score"
+    )
 
 
 def map_question_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest which free-form columns of the delivered files hold a level, key, facet or measure."""
+    """Suggest which free-form columns hold a file's level, key, facets or measures."""
     return suggest_names(read_landing(spark, data_dir))

@@ -5,21 +5,35 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import NumericType, StructField
 
 from evenkeel.config import LEVEL
 from evenkeel.functions.cells import READERS
-from evenkeel.functions.columns import any_of, day_of, finite, is_finite, named, names_where, quoted
+from evenkeel.functions.columns import (
+    all_of,
+    any_of,
+    day_of,
+    finite,
+    is_finite,
+    named,
+    names_where,
+    quoted,
+)
 from evenkeel.operators.casting import hand_typed_columns
 from evenkeel.operators.dedup import FINGERPRINT, fingerprint
-from evenkeel.operators.skew import lookup
+from evenkeel.operators.skew import rows_with_keys
 from evenkeel.sources.tables import RAW_TABLES, read_responses, read_survey_tables, read_table
 from evenkeel.workspace import materialize, new_folder, small_table, store
 
+# Cells are profiled in one of these types. Only numbers have a range; that of an id means nothing.
+_SLOTS = {"number": "double", "id": "bigint", "time": "timestamp_ntz", "text": "string"}
+
 
 def remove_copies(table: DataFrame, output: str) -> DataFrame:
     """Store one copy of each row, with ``n_copies``, the number of times that it was delivered."""
-    return store(table.groupBy(*map(named, table.columns)).agg(F.count("*").alias("n_copies")), output)
+    return store(
+        table.groupBy(*map(named, table.columns)).agg(F.count("*").alias("n_copies")), output
+    )
 
 
 def copies_by_day(deduplicated: DataFrame) -> DataFrame:
@@ -40,9 +54,9 @@ def conflicts(table: DataFrame, key: str = "record_id") -> DataFrame:
     Few keys have. They are found from fingerprints first, and only their rows are then compared.
     """
     keyed = table.where(F.col(key).isNotNull())
-    rivalled = any_of(F.min(half) != F.max(half) for half in FINGERPRINT).alias("_rivalled")
-    keys = keyed.select(key, *fingerprint(table)).groupBy(key).agg(rivalled).where("_rivalled")
-    versions = lookup(keyed, materialize(keys), [key]).where("_rivalled").drop("_rivalled").distinct()
+    rivalled = any_of(F.min(half) != F.max(half) for half in FINGERPRINT).alias("rivalled")
+    keys = keyed.select(key, *fingerprint(table)).groupBy(key).agg(rivalled).where("rivalled")
+    versions = rows_with_keys(keyed, materialize(keys.select(key))).distinct()
 
     def differs(column: Column) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)
@@ -75,29 +89,25 @@ def separate_invalid(responses: DataFrame, output: str) -> tuple[DataFrame, Data
 
 
 def _slotted(field: StructField) -> str:
-    """SQL for a cell in the one of three slots that suits its type, so all can be grouped together.
-
-    Measures take the slot ``number``. Ids and times take ``code``, as their range means nothing.
-    """
-    value = quoted(field.name)
-    slots = {"number": "double(NULL)", "code": "bigint(NULL)", "text": "string(NULL)"}
-    if isinstance(field.dataType, LongType):
-        slots["code"] = value
-    elif isinstance(field.dataType, TimestampNTZType):
-        slots["code"] = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {value})"
-    elif isinstance(field.dataType, NumericType):
-        slots["number"] = f"double({value})"
-    else:
-        slots["text"] = f"string({value})"
-    return f"struct({', '.join(f'{sql} AS {slot}' for slot, sql in slots.items())})"
+    """SQL for a cell in the slot that suits its type, so that all cells can be grouped together."""
+    kind = field.dataType.simpleString()
+    slot = "number" if isinstance(field.dataType, NumericType) else "text"
+    slot = {"bigint": "id", "timestamp_ntz": "time"}.get(kind, slot)
+    values = [
+        f"CAST({quoted(field.name) if name == slot else 'NULL'} AS {slot_type}) AS {name}"
+        for name, slot_type in _SLOTS.items()
+    ]
+    return f"struct({', '.join(values)})"
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
     slotted = F.expr(f"array({', '.join(map(_slotted, table.schema))})")
-    cells = table.select(F.posexplode(slotted).alias("position", "cell")).select("position", "cell.*")
+    cells = (
+        table.select(F.posexplode(slotted).alias("position", "cell")).select("position", "cell.*")
+    )
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
 
-    is_null = F.isnull("number") & F.isnull("code") & F.isnull("text")
+    is_null = all_of(map(F.isnull, _SLOTS))
     unusable = F.coalesce(~is_finite("number"), F.col("text") == "", F.lit(False))
     figures = values.groupBy("position").agg(
         F.sum("n").alias("n_rows"),
@@ -108,7 +118,9 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
         F.max(finite("number")).alias("max_value"),
     )
     listed = [(position, name, column) for position, column in enumerate(table.columns)]
-    columns = small_table(table.sparkSession, listed, "position int, table_name string, column_name string")
+    columns = small_table(
+        table.sparkSession, listed, "position int, table_name string, column_name string"
+    )
     counts = ["n_rows", "n_null", "n_unusable", "n_distinct"]
     return columns.join(figures, "position", "left").drop("position").fillna(0, counts)
 
@@ -123,7 +135,10 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its number of rows and whether it has any. No column is read."""
-    counts = [table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, table in tables.items()]
+    counts = [
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, table in tables.items()
+    ]
     return reduce(DataFrame.union, counts).withColumn("has_rows", F.col("n_rows") > 0)
 
 
@@ -134,7 +149,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses without whole-row copies, and report how many each day of arrival had."""
-    return copies_by_day(remove_copies(read_responses(spark, data_dir), new_folder(spark, "deduplicated")))
+    return copies_by_day(
+        remove_copies(read_responses(spark, data_dir), new_folder(spark, "deduplicated"))
+    )
 
 
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +160,7 @@ def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the responses that cannot be fully used, and list them with their failing columns."""
+    """Set aside the responses that cannot be fully used, and list their failing columns."""
     quarantined, _ = separate_invalid(read_responses(spark, data_dir), new_folder(spark, "checked"))
     return quarantined.select("record_id", "student_id", "received_at", "failed_columns")
 

@@ -11,7 +11,7 @@ from evenkeel.functions.columns import day_of, finite, is_finite, month_of
 from evenkeel.functions.names import STANDARD
 from evenkeel.operators.buckets import bucket, cuts_of_cells, group_cuts
 from evenkeel.operators.dedup import distinct_rows
-from evenkeel.operators.reshape import rows_from
+from evenkeel.operators.reshape import labelled_rows
 from evenkeel.operators.skew import lookup
 from evenkeel.operators.spans import summarize_measures
 from evenkeel.sources.csv_documents import CsvDocuments
@@ -40,7 +40,9 @@ def exact_cuts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         if measure not in cuts:
             return measure, 0, None, None, 0, 0, 0
         low, high = cuts[measure]
-        n_all, to_low, to_high = summary.size(measure), summary.size(measure, low), summary.size(measure, high)
+        n_all, to_low, to_high = (
+            summary.size(measure), summary.size(measure, low), summary.size(measure, high)
+        )
         return measure, n_all, low, high, to_low, to_high - to_low, n_all - to_high
 
     return small_table(
@@ -51,19 +53,21 @@ def exact_cuts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def estimated_cuts(rows: DataFrame, measures: Sequence[str], by: str, rank_error: float = RANK_ERROR) -> DataFrame:
+def estimated_cuts(
+    rows: DataFrame, measures: Sequence[str], by: str, rank_error: float = RANK_ERROR
+) -> DataFrame:
     """Per measure, cuts from a mergeable sketch: overall (``scope`` is ``all``) and per group."""
     shares = [float(share) for share in CUT_QUANTILES]
-    sketches = [
-        F.struct(
-            F.count(finite(name)).alias("n_values"),
-            F.percentile_approx(finite(name), shares, round(1 / rank_error)).alias("cuts"),
-        ).alias(name)
+    sketches = {
+        name: {
+            "n_values": F.count(finite(name)),
+            "cuts": F.percentile_approx(finite(name), shares, round(1 / rank_error)),
+        }
         for name in measures
-    ]
+    }
     scope = F.when(F.grouping(by) == 1, "all").otherwise(by).alias("scope")
-    fields = {name: {"n_values": F.col(name)["n_values"], "cuts": F.col(name)["cuts"]} for name in measures}
-    groups = rows.rollup(by).agg(scope, *sketches).select("scope", by, rows_from(fields, "measure"))
+    scopes = rows.rollup(by).agg(scope, labelled_rows(sketches, "measure").alias("measures"))
+    groups = scopes.select("scope", by, F.inline("measures"))
     cuts = [F.col("cuts")[index].alias(name) for index, name in enumerate(CUTS)]
     return groups.where(F.col("n_values") > 0).select("measure", "scope", by, "n_values", *cuts)
 
@@ -75,7 +79,7 @@ def rolling_cuts(levels: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     work does not grow with the rows. The rank error is at most 0.015.
     """
     shares = [step / _POINTS_PER_DAY for step in range(1, _POINTS_PER_DAY + 1)]
-    sketch = F.percentile_approx(LEVEL, F.expr(f"array({', '.join(f'{s}D' for s in shares)})"), round(1 / RANK_ERROR))
+    sketch = F.percentile_approx(LEVEL, shares, round(1 / RANK_ERROR))
     daily = materialize(levels.groupBy("day").agg(F.count("*").alias("n"), sketch.alias("points")))
     windows = daily.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
     points = windows.join(daily, "day", "semi").select("day", "n", F.explode("points").alias(LEVEL))
@@ -92,14 +96,19 @@ def cut_drift(levels: DataFrame) -> DataFrame:
     counts = materialize(levels.groupBy("month", LEVEL).agg(F.count("*").alias("n")))
     months: list[date] = sorted(distinct_values(counts, "month"))
     runs = F.lit(months).cast("array<date>")
-    in_runs = counts.select("*", F.posexplode(runs).alias("run", "run_month")).where("run_month >= month")
+    in_runs = (
+        counts.select("*", F.posexplode(runs).alias("run", "run_month")).where("run_month >= month")
+    )
     seen = materialize(
         in_runs.groupBy("run", "run_month", LEVEL).agg(
-            F.sum("n").alias("n"), F.sum(F.when(F.col("month") < F.col("run_month"), F.col("n"))).alias("n_earlier")
+            F.sum("n").alias("n"),
+            F.sum(F.when(F.col("month") < F.col("run_month"), F.col("n"))).alias("n_earlier"),
         )
     )
     cuts = materialize(group_cuts(seen, ["run"], LEVEL, "n").select("run", "n_values", *CUTS))
-    before = cuts.select((F.col("run") + 1).alias("run"), *[F.col(cut).alias(f"old_{cut}") for cut in CUTS])
+    before = cuts.select(
+        (F.col("run") + 1).alias("run"), *[F.col(cut).alias(f"old_{cut}") for cut in CUTS]
+    )
     new, old = (
         bucket(LEVEL, F.col(f"{prefix}cut_low"), F.col(f"{prefix}cut_high"), labels=range(3))
         for prefix in ("", "old_")
@@ -147,17 +156,23 @@ def quantile_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the stress cuts of the last 28 days, so that buckets can follow the season."""
-    return rolling_cuts(_received_levels(read_responses(spark, data_dir), day_of("received_at").alias("day")))
+    return rolling_cuts(
+        _received_levels(read_responses(spark, data_dir), day_of("received_at").alias("day"))
+    )
 
 
 def cut_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cuts move when the transform is rerun monthly, and how many rows change bucket."""
-    return cut_drift(_received_levels(read_responses(spark, data_dir), month_of("received_at").alias("month")))
+    return cut_drift(
+        _received_levels(read_responses(spark, data_dir), month_of("received_at").alias("month"))
+    )
 
 
 def bucket_within_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each distinct response against its own course instead of the whole campus."""
-    rows = distinct_rows(read_responses(spark, data_dir), "record_id", "student_id", "course", LEVEL)
+    rows = distinct_rows(
+        read_responses(spark, data_dir), "record_id", "student_id", "course", LEVEL
+    )
     return bucket_within(rows, "course")
 
 

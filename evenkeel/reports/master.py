@@ -6,7 +6,7 @@ hold are counted by multiplication. A student with millions of responses costs n
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, FACTORS, LEVEL, MEANS
@@ -22,6 +22,11 @@ from evenkeel.workspace import concurrently, materialize, small_table
 
 KEY = "student_id"
 
+# The measures of a response and of an assessment, and what they are called in the master.
+_OWN = list(MEANS)
+_ASSESSED = [*FACTORS, LEVEL]
+_MEASURES = [*_OWN, *FACTORS, LEVEL + RIGHT_SUFFIX]
+
 
 def with_latest_assessment(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each distinct response with its student's latest assessment up to the day that it arrived.
@@ -29,24 +34,33 @@ def with_latest_assessment(responses: DataFrame, profiles: DataFrame) -> DataFra
     On one day the greatest level wins, then the greatest anxiety score. A student's timeline thus
     has at most one entry per calendar day, and is joined as a single value.
     """
-    dated = profiles.withColumn("assessed_date", as_date("assessed_date")).dropna(subset=[KEY, "assessed_date"])
+    dated = (
+        profiles.withColumn("assessed_date", as_date("assessed_date"))
+        .dropna(subset=[KEY, "assessed_date"])
+    )
     assessment = F.struct("assessed_date", F.col(LEVEL).alias("assessed_level"), "anxiety_score")
     daily = dated.groupBy(KEY, "assessed_date").agg(F.max(assessment).alias("assessment"))
     timelines = daily.groupBy(KEY).agg(F.collect_list("assessment").alias("timeline"))
 
     rows = distinct_rows(responses, "record_id", KEY, "received_at", LEVEL)
     known = F.filter("timeline", lambda entry: entry["assessed_date"] <= day_of("received_at"))
-    joined = lookup(rows, timelines, [KEY], left_keys=responses).withColumn("latest", F.array_max(known))
-    return joined.select(*rows.columns, "latest.*")
+    joined = lookup(rows, timelines, [KEY], left_keys=responses)
+    return joined.withColumn("latest", F.array_max(known)).select(*rows.columns, "latest.*")
 
 
-def buckets_by_factor(responses: DataFrame, profiles: DataFrame, factor: str, years: tuple[int, ...]) -> DataFrame:
-    """How the master rows of some years of study spread over the buckets at each value of a factor."""
+def buckets_by_factor(
+    responses: DataFrame, profiles: DataFrame, factor: str, years: tuple[int, ...]
+) -> DataFrame:
+    """How the master rows of some years spread over the buckets at each value of a factor."""
     rows = add_buckets(materialize(distinct_rows(responses, KEY, "year", LEVEL, "sleep_duration")))
     students = rows.where(F.col("year").isin(*years)).groupBy(KEY, BUCKET).agg(
         F.count("*").alias("n"), *mean_parts(LEVEL), *mean_parts("sleep_duration")
     )
-    assessed = distinct_rows(profiles, KEY, factor).groupBy(KEY, factor).agg(F.count("*").alias("partners"))
+    assessed = (
+        distinct_rows(profiles, KEY, factor)
+        .groupBy(KEY, factor)
+        .agg(F.count("*").alias("partners"))
+    )
     partners = F.coalesce("partners", F.lit(1))
     groups = students.join(assessed, KEY, "left").groupBy(factor, BUCKET).agg(
         F.sum(F.col("n") * partners).alias("n_rows"),
@@ -65,71 +79,83 @@ def bucket_agreement(responses: DataFrame, profiles: DataFrame) -> DataFrame:
         return rows.groupBy(KEY, f"{name}_bucket").agg(F.count("*").alias(f"n_{name}"))
 
     own, assessed = concurrently(
-        responses.sparkSession, lambda: per_student(responses, "own"), lambda: per_student(profiles, "assessed")
+        responses.sparkSession,
+        lambda: per_student(responses, "own"),
+        lambda: per_student(profiles, "assessed"),
     )
-    return own.join(assessed, KEY).groupBy("own_bucket", "assessed_bucket").agg(
-        F.sum(F.col("n_own") * F.col("n_assessed")).alias("n_pairs"), F.count("*").alias("n_students")
+    return (
+        own.join(assessed, KEY)
+        .groupBy("own_bucket", "assessed_bucket")
+        .agg(
+            F.sum(F.col("n_own") * F.col("n_assessed")).alias("n_pairs"),
+            F.count("*").alias("n_students"),
+        )
     )
 
 
-def _master_moments(responses: DataFrame, profiles: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Groups of ``n`` master rows, and the names of the measures that their arrays describe.
+def _master_moments(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The master as groups of ``n`` rows, with arrays that follow the order of ``_MEASURES``.
 
     A group is one assessment with those responses of its student that have the same measures
     filled in. ``mean``, ``low`` and ``high`` have an entry per measure, and ``covariance`` a row
     and a column per response measure; the assessment's measures do not vary within a group.
     """
-    own, assessed = list(MEANS), [*FACTORS, LEVEL]
-    rows = distinct_rows(responses, KEY, *[finite(name).alias(name) for name in own])
-    students = rows.groupBy(KEY, *[F.isnull(name) for name in own]).agg(
+    rows = distinct_rows(responses, KEY, *[finite(name).alias(name) for name in _OWN])
+    students = rows.groupBy(KEY, *[F.isnull(name) for name in _OWN]).agg(
         F.count("*").alias("n"),
-        F.array(*map(F.avg, own)).alias("mean"),
-        F.array(*map(F.min, own)).alias("low"),
-        F.array(*map(F.max, own)).alias("high"),
-        F.array(*[F.array(*[F.covar_pop(a, b) for b in own]) for a in own]).alias("covariance"),
+        F.array(*map(F.avg, _OWN)).alias("mean"),
+        F.array(*map(F.min, _OWN)).alias("low"),
+        F.array(*map(F.max, _OWN)).alias("high"),
+        F.array(*[F.array(*[F.covar_pop(a, b) for b in _OWN]) for a in _OWN]).alias("covariance"),
     )
-    values = F.array(*[finite(name).cast("double") for name in assessed]).alias("assessed")
-    joined = balanced_join(students, distinct_rows(profiles, KEY, values), [KEY], left_keys=responses.limit(0))
-    appended = {name: F.concat(name, F.coalesce("assessed", F.array())) for name in ("mean", "low", "high")}
-    return joined.withColumns(appended), own + [name + RIGHT_SUFFIX if name in own else name for name in assessed]
+    values = F.array(*[finite(name).cast("double") for name in _ASSESSED]).alias("assessed")
+    joined = balanced_join(students, distinct_rows(profiles, KEY, values), [KEY], skewed="right")
+    assessed = F.coalesce("assessed", F.array())
+    return joined.withColumns({name: F.concat(name, assessed) for name in ("mean", "low", "high")})
 
 
-def correlations(responses: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair of the master's measures, over the rows that have both."""
-    groups, names = _master_moments(responses, profiles)
-    index_pairs = list(combinations(sorted(range(len(names)), key=names.__getitem__), 2))
-    pair = F.inline(F.expr(f"array({', '.join(f'struct({a} AS a, {b} AS b)' for a, b in index_pairs)})"))
-    a, b = F.col("a"), F.col("b")
+def _pearson(a: Column, b: Column) -> list[Column]:
+    """Aggregates over ``_master_moments`` for the measures at two indexes: rows and coefficient."""
     both = F.get("mean", a).isNotNull() & F.get("mean", b).isNotNull()
     n = F.when(both, F.col("n"))
 
-    def total(index):
-        return F.sum(n * F.get("mean", index))
-
-    def co_moment(first, second):
+    def co_moment(first: Column, second: Column) -> Column:
+        x, y = F.get("mean", first), F.get("mean", second)
         within = F.coalesce(F.get(F.get("covariance", first), second), F.lit(0.0))
-        products = F.sum(n * (F.get("mean", first) * F.get("mean", second) + within))
-        return products - total(first) * total(second) / F.sum(n)
+        return F.sum(n * (x * y + within)) - F.sum(n * x) * F.sum(n * y) / F.sum(n)
 
-    def varies(index):
+    def varies(index: Column) -> Column:
         return F.min(F.when(both, F.get("low", index))) < F.max(F.when(both, F.get("high", index)))
 
     coefficient = F.try_divide(co_moment(a, b), F.sqrt(co_moment(a, a) * co_moment(b, b)))
-    found = groups.select("*", pair).groupBy("a", "b").agg(
-        F.sum(n).alias("n_rows"), F.when(varies(a) & varies(b), coefficient).alias("correlation")
+    return [
+        F.sum(n).alias("n_rows"),
+        F.when(varies(a) & varies(b), coefficient).alias("correlation"),
+    ]
+
+
+def correlations(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pearson's coefficient for each pair of the master's measures, over the rows with both."""
+    pairs = [
+        (_MEASURES.index(a), _MEASURES.index(b), a, b)
+        for a, b in combinations(sorted(_MEASURES), 2)
+    ]
+    indexes = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b, *_ in pairs)
+    groups = _master_moments(responses, profiles).select("*", F.inline(F.expr(f"array({indexes})")))
+    found = groups.groupBy("a", "b").agg(*_pearson(F.col("a"), F.col("b")))
+    named_pairs = small_table(
+        responses.sparkSession, pairs, "a int, b int, measure_a string, measure_b string"
     )
-    labels = [(a, b, names[a], names[b]) for a, b in index_pairs]
-    pairs = small_table(responses.sparkSession, labels, "a int, b int, measure_a string, measure_b string")
-    return pairs.join(found, ["a", "b"], "left").drop("a", "b").fillna(0, "n_rows")
+    return named_pairs.join(found, ["a", "b"], "left").drop("a", "b").fillna(0, "n_rows")
 
 
 def master_with_latest_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A master without multiplied rows: each response with the assessment in force when it arrived."""
+    """A master without multiplied rows: each response with the assessment then in force."""
     return with_latest_assessment(read_responses(spark, data_dir), read_profiles(spark, data_dir))
 
 
 def buckets_by_social_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How first- and second-year responses spread over the buckets at each level of social support."""
+    """How first- and second-year responses spread over the buckets, by social support."""
     responses, profiles = read_responses(spark, data_dir), read_profiles(spark, data_dir)
     return buckets_by_factor(responses, profiles, "social_support", years=(1, 2))
 

@@ -52,7 +52,13 @@ def high_spells(responses: DataFrame, min_length: int = 3) -> DataFrame:
     spells = materialize(runs.where(F.col("n_responses") >= min_length))
     ordered = OrderedGroups(spells, [KEY], ["calm_before"], hour_number("started_at"))
     return ordered.running_sum(F.lit(1), "spell_no", "n_spells").select(
-        KEY, F.col("spell_no").cast("int"), "started_at", "ended_at", "n_responses", "peak_level", "ongoing"
+        KEY,
+        F.col("spell_no").cast("int"),
+        "started_at",
+        "ended_at",
+        "n_responses",
+        "peak_level",
+        "ongoing",
     )
 
 

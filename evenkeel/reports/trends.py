@@ -20,7 +20,9 @@ def weekly_trend(responses: DataFrame, by: str = "department") -> DataFrame:
     """
     monday = F.trunc(as_date("survey_date"), "week").alias("week")
     rows = distinct_rows(responses.where(is_finite(LEVEL)), by, monday, LEVEL)
-    counts = add_buckets(materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))), weight="n")
+    counts = add_buckets(
+        materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))), weight="n"
+    )
     n = F.col("n")
     weeks = counts.where(F.col("week").isNotNull()).groupBy(by, "week").agg(
         F.sum(n).alias("n_values"),
@@ -36,12 +38,18 @@ def top_courses(responses: DataFrame, places: int = 3, min_values: int = 10) ->
 
     Means are compared at six decimals, so the order of summing cannot decide a tie.
     """
-    usable = responses.where(is_finite(LEVEL) & (F.col("department") != "") & (F.col("course") != ""))
-    courses = distinct_rows(usable, "department", "course", LEVEL).groupBy("department", "course").agg(
-        F.count("*").alias("n_values"), F.avg(LEVEL).alias("avg_stress")
+    usable = responses.where(
+        is_finite(LEVEL) & (F.col("department") != "") & (F.col("course") != "")
+    )
+    courses = (
+        distinct_rows(usable, "department", "course", LEVEL)
+        .groupBy("department", "course")
+        .agg(F.count("*").alias("n_values"), F.avg(LEVEL).alias("avg_stress"))
     )
     order = [F.round("avg_stress", 6).desc(), F.col("course")]
-    ranked = first_rows(courses.where(F.col("n_values") >= min_values), ["department"], order, places, "place")
+    ranked = first_rows(
+        courses.where(F.col("n_values") >= min_values), ["department"], order, places, "place"
+    )
     return ranked.select("department", "place", "course", "n_values", "avg_stress")
 
 

@@ -35,9 +35,11 @@ class CsvDocuments:
         return found.select(*self._keep, csv_text.header_fields(F.col("_first")).alias("header"))
 
     def _blocks(self, files: DataFrame, skip: int) -> DataFrame:
-        """Cut the array ``_lines``, less its first ``skip``, into blocks. No file is left without."""
+        """Cut the array ``_lines``, less its first ``skip``, into at least one block."""
         lines = F.col("_lines")
-        starts = F.sequence(F.lit(skip), F.greatest(F.size(lines) - 1, F.lit(skip)), F.lit(BLOCK_LINES))
+        starts = F.sequence(
+            F.lit(skip), F.greatest(F.size(lines) - 1, F.lit(skip)), F.lit(BLOCK_LINES)
+        )
         blocks = F.transform(
             starts,
             lambda start: F.struct(
@@ -58,7 +60,9 @@ class CsvDocuments:
             csv_text.lines(content).alias("_lines"),
             csv_text.first_record(content).alias("_header"),
         ).withColumn("header_no", F.array_position("_lines", header))
-        blocks = self._blocks(files, skip=0).withColumns({name: of(header) for name, of in from_header.items()})
+        blocks = self._blocks(files, skip=0).withColumns(
+            {name: of(header) for name, of in from_header.items()}
+        )
         lines = blocks.select("*", F.posexplode("_block").alias("_at", "line"))
         line_no = (F.col("_start") + F.col("_at") + 1).cast("bigint").alias("line_no")
         return lines.select(*self._keep, *from_header, "header_no", line_no, "line")
@@ -73,7 +77,9 @@ class CsvDocuments:
         files = self._table.select(*self._keep, split.alias("_lines"))
         blocks = self._blocks(files.withColumn("_first", F.get("_lines", 0)), skip=1)
         blocks = blocks.withColumn("_header", csv_text.header_fields(F.col("_first")))
-        blocks = blocks.withColumns({name: of(F.col("_header")) for name, of in from_header.items()})
+        blocks = blocks.withColumns(
+            {name: of(F.col("_header")) for name, of in from_header.items()}
+        )
         explode = F.posexplode_outer if keep_empty else F.posexplode
         records = blocks.select("*", explode("_block").alias("_at", "_record"))
         return records.select(

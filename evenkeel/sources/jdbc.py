@@ -70,7 +70,9 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database that only this process sees, so only for local mode."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
+            raise RuntimeError(
+                f"Set {SETTING_PREFIX}url to a database that all executors can reach."
+            )
         properties = java_class(spark, "java.lang.System").getProperties()
         properties.putIfAbsent("derby.stream.error.file", str(local_folder() / "derby.log"))
         return cls(f"jdbc:derby:{local_folder() / uuid.uuid4().hex};create=true")
@@ -83,7 +85,9 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTING_PREFIX)
         }
-        return cls(options.pop("url"), options) if "url" in options else cls.embedded(spark)
+        if "url" not in options:
+            return cls.embedded(spark)
+        return cls(options.pop("url"), options, int(options.pop("connections", cls.connections)))
 
     @property
     def _is_derby(self) -> bool:
@@ -92,7 +96,8 @@ class Database:
     def _properties(self, **more: str) -> dict[str, str]:
         defaults = {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000"}
         if self._is_derby:
-            # Derby keeps text in large objects, which it cannot compare, so Spark does the filtering.
+            # Derby keeps text in large objects, which it cannot compare, so Spark does the
+            # filtering.
             defaults["pushDownPredicate"] = "false"
         return defaults | dict(self.options) | more
 
@@ -162,7 +167,14 @@ class Database:
         sql = f"SELECT COUNT(*) AS n, {', '.join(counts)} FROM {_identifier(name)}"
         n_rows, *filled = self._query(spark, sql).first()
         rows = [
-            (name, column.name, at, SERVING_TYPES.get(column.dataType.typeName(), "text"), n_rows, n)
+            (
+                name,
+                column.name,
+                at,
+                SERVING_TYPES.get(column.dataType.typeName(), "text"),
+                n_rows,
+                n,
+            )
             for at, (column, n) in enumerate(zip(schema, filled), start=1)
         ]
         return small_table(

@@ -29,7 +29,11 @@ def distinct_values(table: DataFrame, column: str | Column) -> list:
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not filesystem.exists(spark, path):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(filesystem.literal(path)).select(*map(named, schema.names))
+    return (
+        spark.read.schema(schema)
+        .parquet(filesystem.literal(path))
+        .select(*map(named, schema.names))
+    )
 
 
 class BatchTable:
@@ -98,7 +102,9 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         # Rebalancing gives a small folder one file and shares a large one among many tasks.
-        writer = rows.hint("rebalance", self._column).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.hint("rebalance", self._column).write.option(
+            "partitionOverwriteMode", "dynamic"
+        )
         writer.parquet(self._path, mode="overwrite", partitionBy=self._column)
 
 
@@ -135,9 +141,6 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._table.exists()
 
-    def in_shards(self, shards: Iterable[int]) -> Column:
-        return self._shard().isin(list(shards))
-
     def shards_of(self, rows: DataFrame) -> list[int]:
         return distinct_values(rows, self._shard())
 
@@ -162,7 +165,9 @@ class KeyedTable:
         """Insert rows, one per key, in place of any stored ones with the same key."""
 
         def newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            marked = [side.withColumn("_age", F.lit(age)) for age, side in enumerate((incoming, stored))]
+            marked = [
+                side.withColumn("_age", F.lit(age)) for age, side in enumerate((incoming, stored))
+            ]
             both = marked[0].unionByName(marked[1]).groupBy(*self.keys)
             return both.agg(F.min_by(F.struct(*self._columns), "_age").alias("row")).select("row.*")
 

@@ -12,7 +12,9 @@ from types import ModuleType
 
 def _expand(sql: str) -> str:
     shared = files(__package__) / "sql"
-    return re.sub(r"\{\{(\w+)\}\}", lambda use: _expand((shared / f"{use[1]}.sql").read_text("utf-8")), sql)
+    return re.sub(
+        r"\{\{(\w+)\}\}", lambda use: _expand((shared / f"{use[1]}.sql").read_text("utf-8")), sql
+    )
 
 
 def statement(package: ModuleType, name: str) -> str:

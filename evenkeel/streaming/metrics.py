@@ -16,7 +16,10 @@ from evenkeel.workspace import concurrently, new_folder
 CARD_KEYS = ("department", "gender")
 LATE_AFTER_HOURS = 24
 
-_DAY_SCHEMA = f"day date, n_rows bigint, n_late bigint, {LEVEL}_sum double, {LEVEL}_count bigint, last_batch bigint"
+_DAY_SCHEMA = """
+    day date, n_rows bigint, n_late bigint,
+    stress_level_sum double, stress_level_count bigint, last_batch bigint
+"""
 
 
 def live_metrics(responses: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -61,14 +64,18 @@ def daily_stress(responses: DataFrame, folder: str, every: str | None = None) ->
     spark = responses.sparkSession
     submitted = as_timestamp("submit_time")
     late = F.col("received_at") > submitted + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    dated = SeenRows(responses, f"{folder}/dated", day_of(submitted).alias("day"), late.alias("late"), LEVEL)
+    dated = SeenRows(
+        responses, f"{folder}/dated", day_of(submitted).alias("day"), late.alias("late"), LEVEL
+    )
     undated = SeenRows(responses, f"{folder}/undated", *responses.columns)
     days = KeyedTable(spark, f"{folder}/days", StructType.fromDDL(_DAY_SCHEMA), ["day"], shards=1)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         concurrently(
             batch.sparkSession,
-            lambda: _add_to_days(days, dated.add(batch.where(submitted.isNotNull()), number), number),
+            lambda: _add_to_days(
+                days, dated.add(batch.where(submitted.isNotNull()), number), number
+            ),
             lambda: undated.add(batch.where(submitted.isNull()), number),
         )
 

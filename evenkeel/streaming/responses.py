@@ -30,20 +30,27 @@ def curate_stream(responses: DataFrame, folder: str, every: str | None = None) -
 
 
 def _freeze(history: DataFrame, profiles: DataFrame, folder: str) -> tuple[Cuts, DataFrame]:
-    """The cuts and the distinct assessments as they were when this folder's stream first started."""
+    """The cuts and the distinct assessments as they were when the stream first started."""
     spark = history.sparkSession
     cuts = filesystem.read_json(spark, f"{folder}/cuts.json")
     if cuts is None:
         store(profiles.distinct(), f"{folder}/profiles")
         cuts = cut_points(distinct_rows(history, LEVEL))
         filesystem.write_json(spark, f"{folder}/cuts.json", cuts)
-    return Cuts(*cuts), spark.read.schema(profiles.schema).parquet(filesystem.literal(f"{folder}/profiles"))
+    return (
+        Cuts(*cuts),
+        spark.read.schema(profiles.schema).parquet(filesystem.literal(f"{folder}/profiles")),
+    )
 
 
 def extend_master(
-    responses: DataFrame, history: DataFrame, profiles: DataFrame, folder: str, every: str | None = None
+    responses: DataFrame,
+    history: DataFrame,
+    profiles: DataFrame,
+    folder: str,
+    every: str | None = None,
 ) -> DataFrame:
-    """Bucket arriving responses by the cuts of ``history``, join them, and return the stored master.
+    """Bucket arriving responses by the cuts of ``history``, join them, and return the master.
 
     Every arriving row counts, copies too. Each carries its place in its file through the join, so
     that even identical rows of a hot student are spread over several tasks.
@@ -56,7 +63,9 @@ def extend_master(
         return enrich(batch, assessments).drop("_place")
 
     spark = history.sparkSession
-    master = BatchTable(spark, f"{folder}/{MASTER_TABLE}", joined(small_table(spark, [], rows.schema)).schema)
+    master = BatchTable(
+        spark, f"{folder}/{MASTER_TABLE}", joined(small_table(spark, [], rows.schema)).schema
+    )
     follow(rows, folder, lambda batch, number: master.append(joined(batch), number), every)
     return master.read()
 
@@ -66,12 +75,24 @@ def stream_curate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_stream(arriving_responses(spark, data_dir), new_folder(spark, "stream-curate"))
 
 
-def stream_master_rows(spark: SparkSession, data_dir: str, history_end: date = HISTORY_END) -> DataFrame:
+def stream_master_rows(
+    spark: SparkSession, data_dir: str, history_end: date = HISTORY_END
+) -> DataFrame:
     """Extend the master as responses arrive, with cuts frozen from those before ``history_end``."""
     history = read_responses(spark, data_dir).where(F.col("received_at") < midnight(history_end))
     master = extend_master(
-        arriving_responses(spark, data_dir), history, read_profiles(spark, data_dir), new_folder(spark, "stream-master")
+        arriving_responses(spark, data_dir),
+        history,
+        read_profiles(spark, data_dir),
+        new_folder(spark, "stream-master"),
     )
     return master.select(
-        "record_id", "student_id", "received_at", LEVEL, BUCKET, "assessed_date", "anxiety_score", "stress_level_right"
+        "record_id",
+        "student_id",
+        "received_at",
+        LEVEL,
+        BUCKET,
+        "assessed_date",
+        "anxiety_score",
+        "stress_level_right",
     )

@@ -17,18 +17,27 @@ _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive under a path. A file with an old time stamp is still read."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    return (
+        (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
+        .parquet(path)
+    )
 
 
 def arriving_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, tables.arrivals_pattern(data_dir, tables.RESPONSES), tables.RESPONSE_SCHEMA)
+    return read_arrivals(
+        spark, tables.arrivals_pattern(data_dir, tables.RESPONSES), tables.RESPONSE_SCHEMA
+    )
 
 
 def arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, tables.arrivals_pattern(data_dir, tables.LANDING), tables.LANDING_SCHEMA)
+    return read_arrivals(
+        spark, tables.arrivals_pattern(data_dir, tables.LANDING), tables.LANDING_SCHEMA
+    )
 
 
 @contextmanager
@@ -68,7 +77,9 @@ def follow(
             session.conf.set(_ADAPTIVE_SETTING, of_stream)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.outputMode(output_mode).option(
+        "checkpointLocation", f"{folder}/progress"
+    )
     query = writer.foreachBatch(handle).trigger(**trigger).start()
     try:
         query.awaitTermination()

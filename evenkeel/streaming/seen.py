@@ -26,7 +26,9 @@ class SeenRows:
     def __init__(self, rows: DataFrame, path: str, *keep: str | Column, stamp: str | None = None):
         self._keep = [*map(named, keep), day_of("received_at").alias(_DAY)]
         self._stamp = {stamp: F.current_timestamp()} if stamp else {}
-        self._table = BatchTable(rows.sparkSession, path, self._distinct(rows).withColumns(self._stamp).schema)
+        self._table = BatchTable(
+            rows.sparkSession, path, self._distinct(rows).withColumns(self._stamp).schema
+        )
 
     def _distinct(self, rows: DataFrame) -> DataFrame:
         return count_copies(rows, *self._keep).drop("n_copies")

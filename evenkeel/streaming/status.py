@@ -29,12 +29,15 @@ def _last_two(batch: DataFrame) -> DataFrame:
 
 
 def _merge_status(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The status that follows from the stored one and two more readings: at most four per student."""
+    """The status that follows from the stored one and up to two more readings per student."""
     remembered = [
         F.struct(F.col(f"{which}_at").alias("received_at"), F.col(f"{which}_level").alias(LEVEL))
         for which in ("latest", "previous")
     ]
-    known = stored.select(KEY, F.inline(F.array(*remembered)), "peak_level").dropna(subset=["received_at"])
+    known = (
+        stored.select(KEY, F.inline(F.array(*remembered)), "peak_level")
+        .dropna(subset=["received_at"])
+    )
     students = known.union(readings).groupBy(KEY).agg(
         F.sort_array(F.collect_set(F.struct("received_at", LEVEL)), asc=False).alias("readings"),
         F.max("peak_level").alias("peak_level"),
@@ -56,7 +59,9 @@ def student_status(responses: DataFrame, folder: str, every: str | None = None)
     The table is all the state there is. A late reading takes its place by ``received_at``, and a
     repeated one changes nothing.
     """
-    table = KeyedTable(responses.sparkSession, f"{folder}/students", StructType.fromDDL(_STATUS_SCHEMA), [KEY])
+    table = KeyedTable(
+        responses.sparkSession, f"{folder}/students", StructType.fromDDL(_STATUS_SCHEMA), [KEY]
+    )
     readings = responses.select(KEY, "received_at", LEVEL).dropna().where(is_finite(LEVEL))
     follow(readings, folder, lambda batch, _: table.merge(_last_two(batch), _merge_status), every)
     return table.read()
@@ -67,7 +72,8 @@ def drop_readiness(files: DataFrame, folder: str, every: str | None = None) -> D
     spark = files.sparkSession
     arrivals = files.select("drop_id", "modified_at", supplied_name().alias("name"))
     primary_at, secondary_at = (
-        F.min(F.when(F.col("name") == name, F.col("modified_at"))) for name in (PRIMARY_FILE, SECONDARY_FILE)
+        F.min(F.when(F.col("name") == name, F.col("modified_at")))
+        for name in (PRIMARY_FILE, SECONDARY_FILE)
     )
     ready = primary_at.isNotNull() & secondary_at.isNotNull()
     drops = arrivals.groupBy("drop_id").agg(

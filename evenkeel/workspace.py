@@ -26,6 +26,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_scratch_folders: dict[str, str] = {}
+
 
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
@@ -52,11 +54,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    filesystem.create_scratch(spark, folder)
-    return folder
+def _scratch_folder(spark: SparkSession) -> str:
+    """This process's own folder for intermediate tables, which is removed when it ends."""
+    parent = shared_folder(spark)
+    if parent not in _scratch_folders:
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        filesystem.create_scratch(spark, folder)
+        _scratch_folders[parent] = folder
+    return _scratch_folders[parent]
 
 
 def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -69,8 +74,7 @@ def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, so that it can be read several times and its size is known."""
-    spark = table.sparkSession
-    return store(table, f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}")
+    return store(table, f"{_scratch_folder(table.sparkSession)}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -86,7 +90,9 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table from a few Python rows, built without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]

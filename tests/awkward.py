@@ -1,4 +1,4 @@
-"""Small raw tables full of awkward values. All of it, the broken text too, is made up for the tests."""
+"""Small raw tables full of awkward values. All of it, broken text too, is made up for the tests."""
 
 import math
 import random
@@ -11,39 +11,145 @@ ACCENTED = "\xc9tudes Romanes"
 DECOMPOSED = "E\N{COMBINING ACUTE ACCENT}tudes Romanes"
 BOM = "\N{BYTE ORDER MARK}"
 
-NUMBERS = ["3.40", "03.4", "3.4", "-0", "0", "-1.50", "+4", ".5", "3.", "1e3", "3,5", " 3", "3\n", "", "NaN", "4d",
-           "\N{ARABIC-INDIC DIGIT THREE}", None, None]
-TIMES = ["2024-09-08", "2024-09-08 00:30:00", "2024-09-08T00:30:00", "2024-09-15", "2024-09-16", "2024-12-30",
-         "2025-01-05 23:59:59", "2025-02-28", "2025-03-03", "1970-01-01 00:00:01", "2035-06-13T16:25:48", "2025-02-30",
-         "2024-09-08 24:00:00", "2024-09-08 10:00", "2024-9-8", "2024-09-08\n", "0000-01-01", "10:30", "2024", "", None]
-REMARKS = [None, None, None, "", " padded ", "a,b", 'say "so"', '"', "back\\", '\\"', "two\nlines", "two\r\nlines",
-           "end\r", "N/A", "null", "#first", "\N{WEARY FACE}", "\t", 'x,"y"\n' * 3000]
-LEVELS = [0.0, -0.0, 1.5, 3.0, 4.0, 4.0, 4.5, 5.0, 6.1, 7.0, 7.0, 8.0, 9.9, 10.0, -1.0, math.nan, math.inf, -math.inf, None]
+NUMBERS = [
+    "3.40",
+    "03.4",
+    "3.4",
+    "-0",
+    "0",
+    "-1.50",
+    "+4",
+    ".5",
+    "3.",
+    "1e3",
+    "3,5",
+    " 3",
+    "3\n",
+    "",
+    "NaN",
+    "4d",
+    "\N{ARABIC-INDIC DIGIT THREE}",
+    None,
+    None,
+]
+TIMES = [
+    "2024-09-08",
+    "2024-09-08 00:30:00",
+    "2024-09-08T00:30:00",
+    "2024-09-15",
+    "2024-09-16",
+    "2024-12-30",
+    "2025-01-05 23:59:59",
+    "2025-02-28",
+    "2025-03-03",
+    "1970-01-01 00:00:01",
+    "2035-06-13T16:25:48",
+    "2025-02-30",
+    "2024-09-08 24:00:00",
+    "2024-09-08 10:00",
+    "2024-9-8",
+    "2024-09-08\n",
+    "0000-01-01",
+    "10:30",
+    "2024",
+    "",
+    None,
+]
+REMARKS = [
+    None,
+    None,
+    None,
+    "",
+    " padded ",
+    "a,b",
+    'say "so"',
+    '"',
+    "back\\",
+    '\\"',
+    "two\nlines",
+    "two\r\nlines",
+    "end\r",
+    "N/A",
+    "null",
+    "#first",
+    "\N{WEARY FACE}",
+    "\t",
+    'x,"y"\n' * 3000,
+]
+LEVELS = [
+    0.0,
+    -0.0,
+    1.5,
+    3.0,
+    4.0,
+    4.0,
+    4.5,
+    5.0,
+    6.1,
+    7.0,
+    7.0,
+    8.0,
+    9.9,
+    10.0,
+    -1.0,
+    math.nan,
+    math.inf,
+    -math.inf,
+    None,
+]
 
 
 def responses() -> list[dict]:
     draw = random.Random(1)
 
     def moment() -> datetime | None:
-        start = draw.choice([datetime(2024, 9, 8), datetime(2024, 12, 31, 23), datetime(2025, 2, 28, 22), datetime(2025, 5, 1)])
+        start = draw.choice(
+            [
+                datetime(2024, 9, 8),
+                datetime(2024, 12, 31, 23),
+                datetime(2025, 2, 28, 22),
+                datetime(2025, 5, 1),
+            ]
+        )
         offset = timedelta(minutes=30 * draw.randrange(9), microseconds=draw.choice([0, 0, 1]))
         return None if draw.random() < 0.08 else start + offset
 
     rows = [
         {
             "record_id": draw.choice([None, -5, 2**63 - 1, -(2**63), *[draw.randrange(300)] * 16]),
-            "student_id": draw.choice([None, 2**62, *[SHARED_TERMINAL] * 5, *[draw.randrange(30)] * 8]),
+            "student_id": draw.choice(
+                [None, 2**62, *[SHARED_TERMINAL] * 5, *[draw.randrange(30)] * 8]
+            ),
             "user_id": draw.choice([None, None, None, None, draw.randrange(200)]),
-            "gender": draw.choice(["female", "female", "male", "male", "FEMALE", "male\xa0", "non-binary", "", " ", None]),
+            "gender": draw.choice(
+                [
+                    "female",
+                    "female",
+                    "male",
+                    "male",
+                    "FEMALE",
+                    "male\xa0",
+                    "non-binary",
+                    "",
+                    " ",
+                    None,
+                ]
+            ),
             "age": draw.choice([18, 19, 20, 24, 25, -1, 0, 2004, -(2**31), None]),
-            "department": draw.choice([*["Engineering"] * 6, "Nursing", ACCENTED, DECOMPOSED, "Arts, Media", "", None]),
+            "department": draw.choice(
+                [*["Engineering"] * 6, "Nursing", ACCENTED, DECOMPOSED, "Arts, Media", "", None]
+            ),
             "class": draw.choice(["A", "a", "B", "", None]),
             "year": draw.choice([1, 1, 2, 2, 3, 10, None]),
-            "course": draw.choice(["ENG101", "ENG101", "ENG102", "ENG103", "ENG104", "eng101", "", None]),
+            "course": draw.choice(
+                ["ENG101", "ENG101", "ENG102", "ENG103", "ENG104", "eng101", "", None]
+            ),
             "stress_level": draw.choice(LEVELS),
             "sleep_duration": draw.choice([5.5, 6.0, 7.2, 8.0, 24.0, math.nan, None]),
             "study_hours": draw.choice([0.0, 2.25, 3.0, 4.5, 30.0, math.inf, None]),
-            "fill_seconds": draw.choice([None, *[draw.lognormvariate(4, 1), 100 + draw.random() / 1e6] * 4]),
+            "fill_seconds": draw.choice(
+                [None, *[draw.lognormvariate(4, 1), 100 + draw.random() / 1e6] * 4]
+            ),
             "gpa": draw.choice(NUMBERS),
             "screen_time": draw.choice(NUMBERS),
             "survey_date": draw.choice(TIMES),
@@ -54,8 +160,20 @@ def responses() -> list[dict]:
         for _ in range(500)
     ]
     respelled = [{**rows[0], "gpa": spelling} for spelling in ("2.5", "02.50")]
-    shifted = [{"record_id": 1, "gender": "x"}, {"record_id": 1, "department": "x"}, {"record_id": 1, "gender": ""}]
-    unrated = [{"student_id": 40, "user_id": 900, "course": "NEW100", "department": "Law", "gender": "undisclosed"}]
+    shifted = [
+        {"record_id": 1, "gender": "x"},
+        {"record_id": 1, "department": "x"},
+        {"record_id": 1, "gender": ""},
+    ]
+    unrated = [
+        {
+            "student_id": 40,
+            "user_id": 900,
+            "course": "NEW100",
+            "department": "Law",
+            "gender": "undisclosed",
+        }
+    ]
     rows += [*rows[:40], *[rows[41]] * 60, *respelled, *shifted, *unrated, {}, {}, {"user_id": 901}]
     draw.shuffle(rows)
     return rows
@@ -112,17 +230,47 @@ BAD_LINES = '\n\na,b\n1,2\n1\n1,2,3\n"1"x,2\n1,x"y\n"1,2",""""\n\n"cut off,2'
 def drop_files() -> list[dict]:
     many_lines = "uid,stress_level\n" + "".join(f"u{n % 9},{n % 101 / 10}\n" for n in range(4500))
     drops = [
-        {"Stress_Dataset.csv": PRIMARY, "StressLevelDataset.csv": SECONDARY, "notes.txt": "see you"},
-        {"Stress Dataset.csv": TYPES, "stress_dataset.csv": PRIMARY, "STRESS_DATASET.csv": TYPES, "stressleveldataset.csv": ""},
-        {"\xa0Stress.(Dataset) .csv": "stress_level\n4\n4.0\n5\n\n6\n", "StressLevel(Dataset).csv": "Stress Level,x\n4,a\n4,b\n5,a\n"},
-        {"stress_dataset.csv": many_lines, "stressleveldataset.csv": "UID,id\n" + "".join(f"u1,{n}\n" for n in range(12))},
-        {"stress_dataset.csv": "A,a,a_2,,,A - B,R\xe9ponse?\n1,2,3\n", "stressleveldataset.csv": f"{BOM}\r\n\r\nb\r\n"},
-        {"stress_dataset.csv": "stress_level,id\n,1\n", "stressleveldataset.csv": "record_id,ID,Stress Level\n"},
+        {
+            "Stress_Dataset.csv": PRIMARY,
+            "StressLevelDataset.csv": SECONDARY,
+            "notes.txt": "see you",
+        },
+        {
+            "Stress Dataset.csv": TYPES,
+            "stress_dataset.csv": PRIMARY,
+            "STRESS_DATASET.csv": TYPES,
+            "stressleveldataset.csv": "",
+        },
+        {
+            "\xa0Stress.(Dataset) .csv": "stress_level\n4\n4.0\n5\n\n6\n",
+            "StressLevel(Dataset).csv": "Stress Level,x\n4,a\n4,b\n5,a\n",
+        },
+        {
+            "stress_dataset.csv": many_lines,
+            "stressleveldataset.csv": "UID,id\n" + "".join(f"u1,{n}\n" for n in range(12)),
+        },
+        {
+            "stress_dataset.csv": "A,a,a_2,,,A - B,R\xe9ponse?\n1,2,3\n",
+            "stressleveldataset.csv": f"{BOM}\r\n\r\nb\r\n",
+        },
+        {
+            "stress_dataset.csv": "stress_level,id\n,1\n",
+            "stressleveldataset.csv": "record_id,ID,Stress Level\n",
+        },
         {"Stress_Dataset.CSV": "Stress Level\n3\nhigh\n", "old/stressleveldataset.csv": BAD_LINES},
-        {"stress_dataset.csv": "\n\n", "old/header.csv": 'a,"b\n1\n1,2,3\n', "_hidden.csv": '""\n""\n', ".csv": "x"},
+        {
+            "stress_dataset.csv": "\n\n",
+            "old/header.csv": 'a,"b\n1\n1,2,3\n',
+            "_hidden.csv": '""\n""\n',
+            ".csv": "x",
+        },
         {"notes.txt": ""},
     ]
-    files = [(number, path, content) for number, drop in enumerate(drops) for path, content in drop.items()]
+    files = [
+        (number, path, content)
+        for number, drop in enumerate(drops)
+        for path, content in drop.items()
+    ]
     return [
         {
             "file_id": 100 - index,
@@ -136,12 +284,14 @@ def drop_files() -> list[dict]:
 
 
 def dashboard_sessions() -> list[dict]:
+    long_text = "long\n" * 20000
     upload = (
-        f'{BOM}\r\nStudent ID,GENDER\xa0,Stress Level,"Re\nmarks",Remarks,stress level,Study-Hours\r\n'
+        f"{BOM}\r\n"
+        'Student ID,GENDER\xa0,Stress Level,"Re\nmarks",Remarks,stress level,Study-Hours\r\n'
         '1,"NA",4.5,x,"two\r\n\r\nlines, ""quoted""",9,3\r\n'
         "\r\n"
         "None,na,#N/A N/A,x,lone\rreturn\n"
-        '3, null,"7",x,"' + "long\n" * 20000 + '",1,2,surplus\n'
+        f'3, null,"7",x,"{long_text}",1,2,surplus\n'
         ",\n"
         '""'
     )
@@ -157,7 +307,12 @@ def dashboard_sessions() -> list[dict]:
         ("upload", "Sleep Duration\n" + "7.5\nNaN\n" * 2100),
     ]
     return [
-        {"session_id": number, "opened_at": datetime(2025, 1, 1), "source_choice": choice, "content": content}
+        {
+            "session_id": number,
+            "opened_at": datetime(2025, 1, 1),
+            "source_choice": choice,
+            "content": content,
+        }
         for number, (choice, content) in enumerate(visits)
     ]
 
@@ -172,7 +327,13 @@ def dashboard_views() -> list[dict]:
         {"courses": [None]},
         {"departments": ["Alchemy"]},
         {"departments": ["Law"]},
-        {"genders": ["male"], "departments": ["Nursing"], "classes": ["B"], "years": [1], "buckets": ["low"]},
+        {
+            "genders": ["male"],
+            "departments": ["Nursing"],
+            "classes": ["B"],
+            "years": [1],
+            "buckets": ["low"],
+        },
     ]
     return [{"view_id": number, **view} for number, view in enumerate(views)]
 

@@ -1,4 +1,4 @@
-"""The jobs on CSV text, done file by file with Python's own ``csv`` module, to compare Spark with."""
+"""The jobs on CSV text, done file by file with Python's ``csv`` module, to compare Spark with."""
 
 import csv
 import io
@@ -20,9 +20,16 @@ LONE_RETURN = "\N{SYMBOL FOR CARRIAGE RETURN}"
 def parse(content: str) -> tuple[list[str], list[list]]:
     """The header, and the records padded or cut to its width, with None for empty cells."""
     text = re.sub(r"\r(?!\n)", LONE_RETURN, content.removeprefix(BOM))
-    rows = [[f.replace(LONE_RETURN, "\r") for f in row] for row in csv.reader(io.StringIO(text, newline="")) if row]
+    rows = [
+        [f.replace(LONE_RETURN, "\r") for f in row]
+        for row in csv.reader(io.StringIO(text, newline=""))
+        if row
+    ]
     header = rows[0] if rows else []
-    return header, [[cell or None for cell in (row + [""] * len(header))[: len(header)]] for row in rows[1:]]
+    return (
+        header,
+        [[cell or None for cell in (row + [""] * len(header))[: len(header)]] for row in rows[1:]],
+    )
 
 
 def standard(header: str) -> str:
@@ -62,7 +69,9 @@ def top_level(files: list[dict]) -> list[dict]:
 
 
 def named(files: list[dict], name: str) -> list[dict]:
-    return sorted((f for f in files if f["file_path"].lower() == name), key=lambda f: f["file_path"])
+    return sorted(
+        (f for f in files if f["file_path"].lower() == name), key=lambda f: f["file_path"]
+    )
 
 
 def by_drop(files: list[dict]) -> dict[int, list[dict]]:
@@ -79,7 +88,9 @@ def csv_infer_schema(files):
     tests = {
         "int": lambda cell: is_whole(cell, 31),
         "bigint": lambda cell: is_whole(cell, 63),
-        "double": lambda cell: re.fullmatch(r"NaN|[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?", cell),
+        "double": lambda cell: re.fullmatch(
+            r"NaN|[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?", cell
+        ),
         "boolean": lambda cell: cell.lower() in ("true", "false"),
         "date": lambda cell: len(cell) == 10 and moment(cell),
         "timestamp": moment,
@@ -125,7 +136,14 @@ def csv_quarantine_lines(files):
             if found is None:
                 yield file["file_id"], line_no, "quoting", None, None, line
             elif found != expected:
-                yield file["file_id"], line_no, "too_few" if found < expected else "too_many", expected, found, line
+                yield (
+                    file["file_id"],
+                    line_no,
+                    "too_few" if found < expected else "too_many",
+                    expected,
+                    found,
+                    line,
+                )
 
 
 def normalize_headers(files):
@@ -142,7 +160,10 @@ def normalize_headers(files):
 def discover_join_keys(files):
     for drop_id, drop in by_drop(files).items():
         if all(named(drop, name) for name in REQUIRED_FILES):
-            left, right = (set(by_name(named(drop, name)[0]["content"], standard)[0]) for name in REQUIRED_FILES)
+            left, right = (
+                set(by_name(named(drop, name)[0]["content"], standard)[0])
+                for name in REQUIRED_FILES
+            )
             shared = [key for key in JOIN_KEYS if key in left & right]
             key = shared[0] if shared else None
             mode = {None: "passthrough", "stress_level": "measure"}.get(key, "id")
@@ -154,9 +175,19 @@ def header_drift_report(files):
         headers = [(file, parse(file["content"])[0]) for file in named(files, file_key)]
         fields = {field for _, header in headers for field in header}
         for name in set(map(standard, fields)):
-            times = [file["modified_at"] for file, header in headers if name in map(standard, header)]
+            times = [
+                file["modified_at"] for file, header in headers if name in map(standard, header)
+            ]
             spellings = sorted(field for field in fields if standard(field) == name)
-            yield file_key, name, len(times), len(headers) - len(times), spellings, min(times), max(times)
+            yield (
+                file_key,
+                name,
+                len(times),
+                len(headers) - len(times),
+                spellings,
+                min(times),
+                max(times),
+            )
 
 
 def bucket_each_file(files):
@@ -164,7 +195,13 @@ def bucket_each_file(files):
         names, records = by_name(file["content"], standard)
         values = [number(r["stress_level"]) for r in records if r.get("stress_level") is not None]
         if not values or None in values:
-            status = "no_column" if "stress_level" not in names else "not_numeric" if values else "no_values"
+            status = (
+                "no_column"
+                if "stress_level" not in names
+                else "not_numeric"
+                if values
+                else "no_values"
+            )
             yield file["file_id"], status, *[None] * 5
             continue
         low, high = (sorted(values)[-(-len(values) * percent // 100) - 1] for percent in (33, 66))
@@ -175,11 +212,15 @@ def bucket_each_file(files):
 def run_drops_to_master(files):
     def resolve(drop, name):
         loose = [f for f in top_level(drop) if standard(f["file_path"][:-4]) + ".csv" == name]
-        return min(loose, key=lambda f: (f["file_path"].lower() != name, f["file_path"]), default=None)
+        return min(
+            loose, key=lambda f: (f["file_path"].lower() != name, f["file_path"]), default=None
+        )
 
     def curate(file):
         header, records = parse(file["content"])
-        rows = {tuple(cell if number(cell) is None else Decimal(cell) for cell in r) for r in records}
+        rows = {
+            tuple(cell if number(cell) is None else Decimal(cell) for cell in r) for r in records
+        }
         return [standard(field) for field in header], rows
 
     for drop_id, drop in by_drop(files).items():
@@ -214,7 +255,13 @@ def upload_read_records(sessions):
         for record_no, record in enumerate(by_name(content, light)[1], start=1):
             cells = {name: cell for name, cell in record.items() if cell not in MISSING_WORDS}
             texts = [cells.get(name) for name in ("student_id", "gender", "department")]
-            yield session_id, record_no, *texts, number(cells.get("stress_level")), cells.get("remarks")
+            yield (
+                session_id,
+                record_no,
+                *texts,
+                number(cells.get("stress_level")),
+                cells.get("remarks"),
+            )
 
 
 def dashboard_session_metrics(sessions, responses):

@@ -26,7 +26,9 @@ SCHEMAS = {
         form_version string, assessed_date string, stress_level int
     """,
     tables.LANDING: tables.LANDING_SCHEMA,
-    tables.SESSIONS: "session_id bigint, opened_at timestamp_ntz, source_choice string, content string",
+    tables.SESSIONS: """
+        session_id bigint, opened_at timestamp_ntz, source_choice string, content string
+    """,
     tables.VIEWS: """
         view_id bigint, genders array<string>, departments array<string>, classes array<string>,
         years array<int>, courses array<string>, buckets array<string>

@@ -14,13 +14,29 @@ def read(spark, path, *columns):
 
 def test_a_run_publishes_what_the_dashboard_then_shows(spark, tmp_path):
     database = ["--jdbc-url", Database.embedded(spark).url]
-    assert main(["run", write_files(tmp_path / "raw", BOTH_FILES), str(tmp_path / "tables"), *database]) == 0
+    assert (
+        main(
+            ["run", write_files(tmp_path / "raw", BOTH_FILES), str(tmp_path / "tables"), *database]
+        )
+        == 0
+    )
     assert main(["load", str(tmp_path / "tables"), *database]) == 0
     assert main(["dashboard", str(tmp_path / "page"), "--select", "gender=F", *database]) == 0
 
-    cards = read(spark, tmp_path / "page" / "metrics", "n_rows", "avg_stress", "n_low", "n_moderate", "n_high")
+    cards = read(
+        spark,
+        tmp_path / "page" / "metrics",
+        "n_rows",
+        "avg_stress",
+        "n_low",
+        "n_moderate",
+        "n_high",
+    )
     assert_same_rows(cards, [(3, 10 / 3, 1, 1, 1)])
-    options = read(spark, tmp_path / "page" / "options", "facet", "option").where("facet != 'stress_bucket'")
+    options = (
+        read(spark, tmp_path / "page" / "options", "facet", "option")
+        .where("facet != 'stress_bucket'")
+    )
     assert_same_rows(options, [("gender", "F"), ("gender", "M"), ("department", "Math")])
 
 
@@ -33,7 +49,10 @@ def test_an_upload_needs_no_database_and_an_empty_one_gives_no_page(spark, tmp_p
 
 
 def test_a_missing_file_has_its_own_exit_code_but_stops_no_other_drop(spark, tmp_path):
-    files = {f"north/{name}": text for name, text in BOTH_FILES.items()} | {"south/notes.txt": "to follow"}
+    files = (
+        {f"north/{name}": text for name, text in BOTH_FILES.items()}
+        | {"south/notes.txt": "to follow"}
+    )
     source = write_files(tmp_path / "raw", files)
     assert main(["check", source]) == EXIT_MISSING_INPUT
     assert main(["transform", f"{source}/south", str(tmp_path / "tables")]) == EXIT_MISSING_INPUT
@@ -56,5 +75,17 @@ def test_named_jobs_and_streams(spark, awkward_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     assert main(["job", "row_counts", awkward_dir, "--output", str(tmp_path / "counts")]) == 0
     assert read(spark, tmp_path / "counts", "table_name").count() == 5
-    assert main(["stream", "master", awkward_dir, str(tmp_path / "stream"), "--history-end", "2025-01-01"]) == 0
+    assert (
+        main(
+            [
+                "stream",
+                "master",
+                awkward_dir,
+                str(tmp_path / "stream"),
+                "--history-end",
+                "2025-01-01",
+            ]
+        )
+        == 0
+    )
     assert not read(spark, tmp_path / "stream" / "master_table", "stress_bucket").dropna().isEmpty()

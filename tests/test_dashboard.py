@@ -19,7 +19,9 @@ def test_weighted_responses_give_the_same_page_as_the_full_master(spark, awkward
     responses, profiles = tables.read_survey_tables(spark, awkward_dir).values()
     views = saved_views(tables.read_views(spark, awkward_dir))
     page = master_dashboard(responses, profiles, views).publish(str(tmp_path))
-    full = Dashboard(materialize(enrich(add_buckets(responses.distinct()), profiles.distinct())), views)
+    full = Dashboard(
+        materialize(enrich(add_buckets(responses.distinct()), profiles.distinct())), views
+    )
 
     assert_same_rows(page["metrics"], rows_of(full.metrics()))
     assert_matches_sql(page["options"], awkward_dir, statement(dashboard, "facet_options_cascade"))
@@ -29,21 +31,35 @@ def test_weighted_responses_give_the_same_page_as_the_full_master(spark, awkward
 
 
 def test_absent_columns_turn_their_parts_off(spark, tmp_path):
-    table = small_table(spark, [("f", "7"), ("f", "junk"), ("m", "9")], "gender string, sleep_duration string")
+    table = small_table(
+        spark, [("f", "7"), ("f", "junk"), ("m", "9")], "gender string, sleep_duration string"
+    )
     page = Dashboard(table, {1: {"gender": ["f"], "year": [1]}}).publish(str(tmp_path / "some"))
-    assert [row.asDict() for row in page["metrics"].collect()] == [{"view_id": 1, "n_rows": 2, "avg_sleep": 7.0}]
+    assert (
+        [row.asDict() for row in page["metrics"].collect()]
+        == [{"view_id": 1, "n_rows": 2, "avg_sleep": 7.0}]
+    )
     assert_same_rows(page["options"], [(1, "gender", "f", 1), (1, "gender", "m", 2)])
     assert_same_rows(page["preview"], [(1, 1, "f", 7.0), (1, 2, "f", None)])
 
-    bare = Dashboard(small_table(spark, [(5,)], "`v1.2` int"), {1: {}}).publish(str(tmp_path / "none"))
+    bare = (
+        Dashboard(small_table(spark, [(5,)], "`v1.2` int"), {1: {}}).publish(str(tmp_path / "none"))
+    )
     assert [rows_of(part) for part in bare.values()] == [[(1, 1)], [], [(1, 1, 5)]]
 
 
 def test_cards_group_thousands_and_break_ties_to_even(spark):
-    table = spark.range(14_000).select("id", *[F.lit(v).alias(n) for n, v in [("a", 0.125), ("b", 1234.375), ("c", float("nan"))]])
+    table = spark.range(14_000).select(
+        "id", *[F.lit(v).alias(n) for n, v in [("a", 0.125), ("b", 1234.375), ("c", float("nan"))]]
+    )
     cards = metric_cards(table).select("measure", "rows_text", "mean_text")
-    assert_same_rows(cards, [("a", "14,000", "0.12"), ("b", "14,000", "1234.38"), ("c", "14,000", None)])
+    assert_same_rows(
+        cards, [("a", "14,000", "0.12"), ("b", "14,000", "1234.38"), ("c", "14,000", None)]
+    )
 
 
 def test_bucket_distribution_is_sorted_by_label(spark, sample_dir):
-    assert [row[0] for row in dashboard.bucket_distribution(spark, sample_dir).collect()] == ["high", "low", "moderate"]
+    assert (
+        [row[0] for row in dashboard.bucket_distribution(spark, sample_dir).collect()]
+        == ["high", "low", "moderate"]
+    )

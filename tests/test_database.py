@@ -48,13 +48,16 @@ def test_ensuring_a_table_again_keeps_its_columns_and_rows(spark, database, tabl
     assert database.read_table(spark, "answers").isEmpty()
     database.append(table, "answers")
     database.ensure_table(spark, "answers", table.drop("year").schema)
-    assert rows_of(database.describe(spark, "answers").select("column_name", "sql_type", "n_filled")) == [
-        ("id", "bigint", 2),
-        ("year", "integer", 2),
-        ("select", "text", 3),
-        ("level", "double precision", 2),
-        ("at", "timestamp", 1),
-    ]
+    assert (
+        rows_of(database.describe(spark, "answers").select("column_name", "sql_type", "n_filled"))
+        == [
+            ("id", "bigint", 2),
+            ("year", "integer", 2),
+            ("select", "text", 3),
+            ("level", "double precision", 2),
+            ("at", "timestamp", 1),
+        ]
+    )
 
 
 def test_replacing_follows_a_change_of_columns(spark, database, table):
@@ -85,20 +88,32 @@ def test_a_failed_connection_is_not_an_empty_table(spark, database):
         open_master(spark, Database("jdbc:derby:memory:absent"))
 
 
-def test_a_load_after_a_stopped_one_leaves_all_tables_complete(spark, database, awkward_dir, tmp_path):
-    stored = transform.transform_tables(*tables.read_survey_tables(spark, awkward_dir).values(), str(tmp_path))
+def test_a_load_after_a_stopped_one_leaves_all_tables_complete(
+    spark, database, awkward_dir, tmp_path
+):
+    stored = transform.transform_tables(
+        *tables.read_survey_tables(spark, awkward_dir).values(), str(tmp_path)
+    )
     database.replace_table(stored[PUBLISHED_TABLES[0]], PUBLISHED_TABLES[0])
     database.append(stored[MASTER_TABLE].limit(7), MASTER_TABLE)
 
     report = load.verify(spark, database, load.publish(spark, str(tmp_path), database))
     counts = report.select("table_name", "source_rows", "target_rows").distinct()
-    assert_same_rows(counts, [(name, table.count(), table.count()) for name, table in stored.items()])
+    assert_same_rows(
+        counts, [(name, table.count(), table.count()) for name, table in stored.items()]
+    )
 
 
 def test_the_session_can_name_the_database_and_no_secret_is_printed(spark):
     # The address and password are made up for the test.
-    named = {"spark.evenkeel.jdbc.url": "jdbc:postgresql://db.invalid/x", "spark.evenkeel.jdbc.password": "made-up"}
+    named = {
+        "spark.evenkeel.jdbc.url": "jdbc:postgresql://db.invalid/x",
+        "spark.evenkeel.jdbc.password": "made-up",
+    }
     with settings(spark, named):
         database = Database.from_session(spark)
-    assert (database.url, database.options) == ("jdbc:postgresql://db.invalid/x", {"password": "made-up"})
+    assert (
+        (database.url, database.options)
+        == ("jdbc:postgresql://db.invalid/x", {"password": "made-up"})
+    )
     assert "made-up" not in repr(database)

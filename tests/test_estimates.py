@@ -40,7 +40,9 @@ def test_rolling_cuts(spark, data_dir):
     found = reports.rolling_cuts_approx(spark, data_dir).collect()
     assert sorted(row.day for row in found) == sorted(days)
     for row in found:
-        assert_cuts_fit(row, [v for back in range(28) for v in days.get(row.day - timedelta(back), [])], 0.015)
+        assert_cuts_fit(
+            row, [v for back in range(28) for v in days.get(row.day - timedelta(back), [])], 0.015
+        )
 
 
 def test_distinct_students_per_option(spark, data_dir):
@@ -62,7 +64,9 @@ def test_heavy_keys(spark, data_dir):
     keys = ("student_id", "user_id", "record_id", "stress_level")
     counts = Counter((key, row[key]) for row in rows for key in keys if is_finite(row[key]))
     found = quality.heavy_join_keys(spark, data_dir).collect()
-    reported = {(r.key_column, r.level_value if r.id_value is None else r.id_value): r.n_rows for r in found}
+    reported = {
+        (r.key_column, r.level_value if r.id_value is None else r.id_value): r.n_rows for r in found
+    }
     assert len(reported) == len(found)
     assert {value for value, n in counts.items() if n >= 0.01 * len(rows)} <= reported.keys()
     for value, estimate in reported.items():
@@ -80,16 +84,24 @@ def test_sample_has_the_right_size_and_spread(spark, data_dir):
     assert drawn.keys() == groups.keys()
 
     def identity(row):
-        return repr([row[name] + 0 if isinstance(row[name], float) else row[name] for name in columns])
+        return repr(
+            [row[name] + 0 if isinstance(row[name], float) else row[name] for name in columns]
+        )
 
     for department, rows in groups.items():
         sample = drawn[department]
         assert len(sample) == min(200, len(rows))
-        assert all(r["n_rows"] == len(rows) and math.isclose(r["weight"] * len(sample), len(rows)) for r in sample)
+        assert all(
+            r["n_rows"] == len(rows) and math.isclose(r["weight"] * len(sample), len(rows))
+            for r in sample
+        )
         assert Counter(map(identity, sample)) <= Counter(map(identity, rows))
         times = sorted(row["received_at"] for row in rows if row["received_at"])
         for limit in times[:: max(1, len(times) // 10)]:
-            shares = [sum(bool(r["received_at"]) and r["received_at"] <= limit for r in s) / len(s) for s in (sample, rows)]
+            shares = [
+                sum(bool(r["received_at"]) and r["received_at"] <= limit for r in s) / len(s)
+                for s in (sample, rows)
+            ]
             assert abs(shares[0] - shares[1]) <= 0.15
 
 

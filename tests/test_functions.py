@@ -13,7 +13,9 @@ from tests.support import settings
 
 def evaluate(spark, expression, values, kind="string"):
     table = small_table(spark, enumerate(values), f"position int, value {kind}")
-    return [row[0] for row in table.orderBy("position").select(expression(F.col("value"))).collect()]
+    return [
+        row[0] for row in table.orderBy("position").select(expression(F.col("value"))).collect()
+    ]
 
 
 @pytest.fixture(params=["true", "false"])
@@ -23,16 +25,42 @@ def ansi(spark, request):
 
 
 def test_only_strict_numbers_convert(spark, ansi):
-    rejected = ["+4", ".5", "3.", "1e3", "4d", " 3", "3\n", "NaN", "", "\N{FULLWIDTH DIGIT FIVE}", None]
+    rejected = [
+        "+4",
+        ".5",
+        "3.",
+        "1e3",
+        "4d",
+        " 3",
+        "3\n",
+        "NaN",
+        "",
+        "\N{FULLWIDTH DIGIT FIVE}",
+        None,
+    ]
     assert evaluate(spark, cells.as_number, ["12", "-1.5", "007"]) == [12.0, -1.5, 7.0]
     assert evaluate(spark, cells.as_number, rejected) == [None] * len(rejected)
 
 
 def test_only_real_dates_and_times_convert(spark, ansi):
     accepted = ["2024-03-05 10:11:12", "2024-03-05T23:59:59", "2024-02-29"]
-    rejected = ["10:30", "2024", "2025-02-29", "2024-03-05 24:00:00", "2024-03-05 ", "0000-01-01", ""]
-    moments = [datetime(2024, 3, 5, 10, 11, 12), datetime(2024, 3, 5, 23, 59, 59), datetime(2024, 2, 29)]
-    assert evaluate(spark, cells.as_timestamp, accepted + rejected) == moments + [None] * len(rejected)
+    rejected = [
+        "10:30",
+        "2024",
+        "2025-02-29",
+        "2024-03-05 24:00:00",
+        "2024-03-05 ",
+        "0000-01-01",
+        "",
+    ]
+    moments = [
+        datetime(2024, 3, 5, 10, 11, 12),
+        datetime(2024, 3, 5, 23, 59, 59),
+        datetime(2024, 2, 29),
+    ]
+    assert (
+        evaluate(spark, cells.as_timestamp, accepted + rejected) == moments + [None] * len(rejected)
+    )
     assert evaluate(spark, cells.as_date, accepted[1:]) == [date(2024, 3, 5), date(2024, 2, 29)]
 
 
@@ -58,7 +86,14 @@ def test_canonical_numbers_lose_no_digit(spark):
     ],
 )
 def test_name_rules_agree_in_python_and_in_spark(spark, rule, names):
-    headers = ["Sleep (hrs/day)", "A - B", "V1.2", "\tTired?\xa0", "R\xc9PONSE\N{IDEOGRAPHIC SPACE}", " "]
+    headers = [
+        "Sleep (hrs/day)",
+        "A - B",
+        "V1.2",
+        "\tTired?\xa0",
+        "R\xc9PONSE\N{IDEOGRAPHIC SPACE}",
+        " ",
+    ]
     assert [rule.of_text(header) for header in headers] == names
     assert evaluate(spark, rule.of_column, headers) == names
 

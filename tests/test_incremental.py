@@ -17,7 +17,15 @@ from evenkeel.sources.landing import is_candidate
 from evenkeel.sources.stored import BatchTable, KeyedTable, PartitionedTable
 from evenkeel.statements import statement
 from evenkeel.workspace import small_table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, file_versions, frame, rows_of, stop_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    file_versions,
+    frame,
+    rows_of,
+    stop_at,
+)
 
 
 def keyed(spark, path, rows):
@@ -59,11 +67,15 @@ def test_deliveries_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path
         merged.merge(deliveries[0], 0)
     for number in (1, 0, 2):
         merged.merge(deliveries[number], number)
-    assert_matches_sql(merged.latest.read(), awkward_dir, statement(plans, "upsert_latest_responses"))
+    assert_matches_sql(
+        merged.latest.read(), awkward_dir, statement(plans, "upsert_latest_responses")
+    )
     assert_same_rows(merged.rejected.read(), rows_of(responses.where("record_id IS NULL")))
 
 
-def test_a_refreshed_master_equals_a_rebuilt_one_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path):
+def test_a_refreshed_master_equals_a_rebuilt_one_and_a_repeat_changes_nothing(
+    spark, awkward_dir, tmp_path
+):
     responses, profiles = tables.read_survey_tables(spark, awkward_dir).values()
     refresh_master(responses.where("year = 1"), profiles.where("age = 19"), str(tmp_path))
     with stop_at(PartitionedTable, "_overwrite", call=2):
@@ -82,12 +94,17 @@ def test_a_first_assessment_replaces_the_bare_row(spark, tmp_path):
     refresh_master(responses, frame(spark, tables.PROFILES, []), str(tmp_path))
     assessment = frame(spark, tables.PROFILES, [{"student_id": 1, "anxiety_score": 9}])
     _, changes = refresh_master(responses.limit(0), assessment, str(tmp_path))
-    assert_same_rows(changes.select("change", "student_id", "anxiety_score"), [("removed", 1, None), ("added", 1, 9)])
+    assert_same_rows(
+        changes.select("change", "student_id", "anxiety_score"),
+        [("removed", 1, None), ("added", 1, 9)],
+    )
 
 
 def test_only_days_that_gain_rows_are_rewritten(spark, tmp_path):
     def delivery(*answers):
-        return frame(spark, tables.RESPONSES, [{"survey_date": day, "record_id": n} for day, n in answers])
+        return frame(
+            spark, tables.RESPONSES, [{"survey_date": day, "record_id": n} for day, n in answers]
+        )
 
     path = tmp_path / "days"
     load_days(delivery(("2025-01-01", 1), ("2025-01-02", 2), ("junk", 3)), str(path), load_no=1)
@@ -96,13 +113,20 @@ def test_only_days_that_gain_rows_are_rewritten(spark, tmp_path):
     table = load_days(late, str(path), load_no=2).read()
     second = file_versions(path)
 
-    assert [name.split("/")[0] for name, _ in first.items() & second.items()] == ["survey_day=2025-01-01"]
-    assert_same_rows(table.select("record_id", "load_no"), [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)])
+    assert (
+        [name.split("/")[0] for name, _ in first.items() & second.items()]
+        == ["survey_day=2025-01-01"]
+    )
+    assert_same_rows(
+        table.select("record_id", "load_no"), [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)]
+    )
     load_days(late, str(path), load_no=3)
     assert file_versions(path) == second
 
 
-def test_each_text_is_ingested_once_however_runs_are_divided_or_repeated(spark, awkward_dir, tmp_path):
+def test_each_text_is_ingested_once_however_runs_are_divided_or_repeated(
+    spark, awkward_dir, tmp_path
+):
     files = tables.read_landing(spark, awkward_dir).where(is_candidate())
     early = F.col("modified_at") < datetime(2024, 11, 15)
     stored = FileLedger(spark, str(tmp_path), files.schema)
@@ -117,13 +141,18 @@ def test_each_text_is_ingested_once_however_runs_are_divided_or_repeated(spark,
     assert_same_rows(stored.content.read().select("content"), rows_of(texts))
 
 
-def test_a_file_that_is_offered_again_in_a_later_run_is_not_recorded_twice(spark, awkward_dir, tmp_path):
+def test_a_file_that_is_offered_again_in_a_later_run_is_not_recorded_twice(
+    spark, awkward_dir, tmp_path
+):
     files = tables.read_landing(spark, awkward_dir).where(is_candidate())
     stored = FileLedger(spark, str(tmp_path), files.schema)
     stored.ingest(files.where(F.col("modified_at") < datetime(2024, 11, 15)), 1)
     stored.ingest(files, 2)
     assert_matches_sql(stored.ledger.read(), awkward_dir, statement(plans, "ingest_new_files_once"))
-    assert stored.content.read().count() == files.select("content").where("content != ''").distinct().count()
+    assert (
+        stored.content.read().count()
+        == files.select("content").where("content != ''").distinct().count()
+    )
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):

@@ -38,7 +38,10 @@ def plain_raking(rows, sweeps):
     cells = defaultdict(list)
     for row, weight in zip(answered, weights):
         cells[(*(row[facet] for facet in MARGINS), float(weight))].append(row["stress_level"])
-    return [(*cell[:3], len(levels), cell[3], sum(levels) / len(levels)) for cell, levels in cells.items()]
+    return [
+        (*cell[:3], len(levels), cell[3], sum(levels) / len(levels))
+        for cell, levels in cells.items()
+    ]
 
 
 def test_nonresponse_weights(spark, data_dir):
@@ -58,10 +61,14 @@ def plain_breaks(values):
     assigned = None
     for _ in range(100):
         distances = np.abs(values[:, None] - centres)
-        previous, assigned = assigned, (distances <= distances.min(axis=1)[:, None] + 1e-9).argmax(axis=1)
+        previous, assigned = (
+            assigned, (distances <= distances.min(axis=1)[:, None] + 1e-9).argmax(axis=1)
+        )
         if np.array_equal(previous, assigned):
             break
-        centres = np.array([values[assigned == k].mean() if k in assigned else centres[k] for k in range(3)])
+        centres = np.array(
+            [values[assigned == k].mean() if k in assigned else centres[k] for k in range(3)]
+        )
     groups = {label: values[assigned == k].tolist() for k, label in enumerate(BUCKET_LABELS)}
     return [(label, len(v), sum(v) / len(v), v[0], v[-1]) for label, v in groups.items() if v]
 
@@ -69,7 +76,12 @@ def plain_breaks(values):
 def test_natural_breaks(spark, data_dir):
     rows = distinct_dicts(data_dir, tables.RESPONSES)
     series = {name: [row[name] for row in rows if is_finite(row[name])] for name in MEASURES}
-    expected = [(name, *found) for name, values in series.items() if values for found in plain_breaks(values)]
+    expected = [
+        (name, *found)
+        for name, values in series.items()
+        if values
+        for found in plain_breaks(values)
+    ]
     assert_same_rows(models.natural_break_buckets(spark, data_dir), expected)
 
 
@@ -103,7 +115,9 @@ def test_regression_declines_constant_and_collinear_columns(spark):
 def test_linked_ids(spark, data_dir):
     neighbours = defaultdict(set)
     for row in read_rows(data_dir, tables.RESPONSES):
-        ids = {(column, row[column]) for column in ("student_id", "user_id") if row[column] is not None}
+        ids = {
+            (column, row[column]) for column in ("student_id", "user_id") if row[column] is not None
+        }
         for one in ids:
             neighbours[one] |= ids
     expected, done = [], set()
@@ -114,7 +128,10 @@ def test_linked_ids(spark, data_dir):
             frontier = set().union(*(neighbours[one] for one in frontier)) - group
         done |= group
         students = [value for column, value in group if column == "student_id"]
-        expected += [(*one, min(students, default=None), len(students), len(group) - len(students)) for one in group]
+        expected += [
+            (*one, min(students, default=None), len(students), len(group) - len(students))
+            for one in group
+        ]
     assert_same_rows(quality.link_respondent_ids(spark, data_dir), expected)
 
 
@@ -125,33 +142,49 @@ def role_of(row, id_column, without_level):
 
 
 def error_of_plain_fit(rows, features, id_column):
-    train, test = ([r for r in rows if role_of(r, id_column, None) == role] for role in ("train", "test"))
+    train, test = (
+        [r for r in rows if role_of(r, id_column, None) == role] for role in ("train", "test")
+    )
     means = np.nanmean(matrix(train, features), axis=0)
-    design, held_out = (np.c_[np.ones(len(s)), np.nan_to_num(matrix(s, features) - means)] for s in (train, test))
+    design, held_out = (
+        np.c_[np.ones(len(s)), np.nan_to_num(matrix(s, features) - means)] for s in (train, test)
+    )
     slopes = np.linalg.lstsq(design, matrix(train, ["stress_level"]))[0]
     return math.sqrt(((held_out @ slopes - matrix(test, ["stress_level"])) ** 2).mean())
 
 
 def held_out_error(rows, column):
-    return math.sqrt(np.mean([(row[column] - row.stress_level) ** 2 for row in rows if row.role == "test"]))
+    return math.sqrt(
+        np.mean([(row[column] - row.stress_level) ** 2 for row in rows if row.role == "test"])
+    )
 
 
 def test_every_assessment_is_scored(spark, data_dir):
     rows = distinct_dicts(data_dir, tables.PROFILES)
     found = models.predict_assessed_level(spark, data_dir).collect()
-    expected = [(r["student_id"], r["stress_level"], role_of(r, "student_id", "unrated")) for r in rows]
+    expected = [
+        (r["student_id"], r["stress_level"], role_of(r, "student_id", "unrated")) for r in rows
+    ]
     assert_same_rows([row[:3] for row in found], expected)
     assert all(is_finite(row.predicted) for row in found)
 
 
 def test_assessments_are_predicted_as_well_as_by_least_squares(spark, sample_dir):
-    baseline = error_of_plain_fit(distinct_dicts(sample_dir, tables.PROFILES), FACTORS, "student_id")
-    assert held_out_error(models.predict_assessed_level(spark, sample_dir).collect(), "predicted") <= 1.001 * baseline
+    baseline = error_of_plain_fit(
+        distinct_dicts(sample_dir, tables.PROFILES), FACTORS, "student_id"
+    )
+    assert (
+        held_out_error(models.predict_assessed_level(spark, sample_dir).collect(), "predicted")
+        <= 1.001 * baseline
+    )
 
 
 def test_every_missing_or_held_out_level_is_estimated(spark, data_dir):
     rows = distinct_dicts(data_dir, tables.RESPONSES)
-    roles = [(r["record_id"], r["student_id"], role_of(r, "record_id", "missing"), r["stress_level"]) for r in rows]
+    roles = [
+        (r["record_id"], r["student_id"], role_of(r, "record_id", "missing"), r["stress_level"])
+        for r in rows
+    ]
     found = models.impute_missing_stress(spark, data_dir).collect()
     assert_same_rows([row[:4] for row in found], [row for row in roles if row[2] != "train"])
     assert all(is_finite(row.estimate) for row in found)
@@ -160,11 +193,16 @@ def test_every_missing_or_held_out_level_is_estimated(spark, data_dir):
 def test_imputation_beats_least_squares(spark, sample_dir):
     rows = distinct_dicts(sample_dir, tables.RESPONSES)
     baseline = error_of_plain_fit(rows, ["sleep_duration", "study_hours"], "record_id")
-    assert held_out_error(models.impute_missing_stress(spark, sample_dir).collect(), "estimate") < 0.95 * baseline
+    assert (
+        held_out_error(models.impute_missing_stress(spark, sample_dir).collect(), "estimate")
+        < 0.95 * baseline
+    )
 
 
 def test_held_out_levels_do_not_reach_the_models(spark, awkward_dir):
-    profiles, responses = tables.read_profiles(spark, awkward_dir), tables.read_responses(spark, awkward_dir)
+    profiles, responses = (
+        tables.read_profiles(spark, awkward_dir), tables.read_responses(spark, awkward_dir)
+    )
     cases = [
         (score_assessments, profiles, "student_id % 5 = 0", ["student_id", "predicted"]),
         (impute_levels, responses, "record_id % 5 = 0", ["record_id", "estimate"]),
@@ -172,21 +210,28 @@ def test_held_out_levels_do_not_reach_the_models(spark, awkward_dir):
     ]
     for model, table, held_out, columns in cases:
         level = F.col("stress_level")
-        altered = table.withColumn("stress_level", F.when(F.expr(held_out), level + 50).otherwise(level))
-        assert_same_rows(model(altered).select(columns), map(tuple, model(table).select(columns).collect()))
+        altered = table.withColumn(
+            "stress_level", F.when(F.expr(held_out), level + 50).otherwise(level)
+        )
+        assert_same_rows(
+            model(altered).select(columns), map(tuple, model(table).select(columns).collect())
+        )
 
 
 def test_models_without_training_rows_or_features(spark):
     held_out, unrated = {"student_id": 5, "stress_level": 3}, {"student_id": 6}
     untrained = score_assessments(frame(spark, tables.PROFILES, [held_out, unrated]))
     assert [row.predicted for row in untrained.collect()] == [None, None]
-    rated = [{"student_id": 1, "stress_level": 2, "study_load": 3}, {"student_id": 2, "stress_level": 6, "study_load": 3}]
+    rated = [
+        {"student_id": 1, "stress_level": 2, "study_load": 3},
+        {"student_id": 2, "stress_level": 6, "study_load": 3},
+    ]
     featureless = score_assessments(frame(spark, tables.PROFILES, [*rated, unrated]))
     assert [row.predicted for row in featureless.collect()] == pytest.approx([4.0] * 3)
 
 
 def histories(data_dir):
-    """Per student: the earlier levels, and whether the next one was above the cut of all of those."""
+    """Per student: the earlier levels, and whether the next one was above the high cut."""
     earlier, later = defaultdict(list), defaultdict(list)
     for row in distinct_dicts(data_dir, tables.RESPONSES):
         student, moment, level = row["student_id"], row["received_at"], row["stress_level"]
@@ -202,7 +247,9 @@ def histories(data_dir):
 
 def test_every_student_with_history_gets_a_risk(spark, data_dir):
     found = models.high_stress_early_warning(spark, data_dir).collect()
-    expected = [(student, len(levels), high) for student, (levels, high) in histories(data_dir).items()]
+    expected = [
+        (student, len(levels), high) for student, (levels, high) in histories(data_dir).items()
+    ]
     assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= row.risk <= 1 for row in found)
 
@@ -212,31 +259,51 @@ def test_risk_ranks_students_as_well_as_their_mean_level(spark, sample_dir):
     found = models.high_stress_early_warning(spark, sample_dir).dropna().collect()
 
     def area_under_curve(score):
-        high, calm = (np.array([score(r) for r in found if r.next_high == outcome]) for outcome in (True, False))
+        high, calm = (
+            np.array([score(r) for r in found if r.next_high == outcome])
+            for outcome in (True, False)
+        )
         return (1 + np.sign(high[:, None] - calm).mean()) / 2
 
     baseline = area_under_curve(lambda row: np.mean(known[row.student_id][0]))
     assert area_under_curve(lambda row: row.risk) >= baseline - 0.01
-    assert np.mean([row.risk for row in found]) == pytest.approx(np.mean([row.next_high for row in found]), abs=0.15)
+    assert (
+        np.mean([row.risk for row in found])
+        == pytest.approx(np.mean([row.next_high for row in found]), abs=0.15)
+    )
 
 
 def test_clusters_are_settled_and_better_than_any_split_by_two_factors(spark, data_dir):
-    complete = [r for r in distinct_dicts(data_dir, tables.PROFILES) if None not in map(r.get, FACTORS)]
+    complete = [
+        r for r in distinct_dicts(data_dir, tables.PROFILES) if None not in map(r.get, FACTORS)
+    ]
     found = models.cluster_assessments(spark, data_dir).collect()
-    assert_same_rows([row[:-1] for row in found], [(r["student_id"], *map(r.get, FACTORS)) for r in complete])
+    assert_same_rows(
+        [row[:-1] for row in found], [(r["student_id"], *map(r.get, FACTORS)) for r in complete]
+    )
     if not found:
         return
     values, clusters = matrix(found, FACTORS), np.array([row.cluster for row in found])
-    points = (values - values.mean(axis=0)) / np.where(values.std(axis=0) > 0, values.std(axis=0), 1)
+    points = (
+        (values - values.mean(axis=0)) / np.where(values.std(axis=0) > 0, values.std(axis=0), 1)
+    )
 
     def spread(labels):
-        return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+        return sum(
+            points[labels == label].var(axis=0).sum() * (labels == label).sum()
+            for label in set(labels)
+        )
 
     assert set(clusters) == {0, 1, 2, 3}
     assert len({row[1:] for row in found}) == len({row[1:-1] for row in found})
-    distances = np.array([((points - points[clusters == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(4)])
+    distances = np.array(
+        [((points - points[clusters == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(4)]
+    )
     assert np.mean(distances[clusters, range(len(found))] <= distances.min(axis=0) + 1e-9) >= 0.99
-    assert spread(clusters) <= min(spread(2 * (a > 0) + (b > 0)) for a, b in combinations(points.T, 2)) + 1e-9
+    assert (
+        spread(clusters)
+        <= min(spread(2 * (a > 0) + (b > 0)) for a, b in combinations(points.T, 2)) + 1e-9
+    )
 
 
 @pytest.mark.parametrize("n_points", [1, 3, 4, 6])

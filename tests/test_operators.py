@@ -15,7 +15,7 @@ from evenkeel.config import IN_MEMORY_SETTING
 from evenkeel.operators.buckets import Cuts, add_buckets, cut_points, group_cuts
 from evenkeel.operators.casting import auto_cast, cast_keeping_text, clean_headers
 from evenkeel.operators.components import connected_components
-from evenkeel.operators.dedup import distinct_rows, new_rows
+from evenkeel.operators.dedup import distinct_rows, rows_not_in
 from evenkeel.operators.enrich import RepeatedKeys, enrich
 from evenkeel.operators.facets import facet_filter, facet_options, rows_by_view
 from evenkeel.operators.histograms import histograms
@@ -39,18 +39,24 @@ def test_distinct_rows_tell_apart_what_distinct_does(spark):
         (1, 1, None, "a", "", [None, 1]),
         (1, 1, None, "a", "", [1, None]),
     ]
-    table = small_table(spark, rows * 2, "`kept.id` int, a int, b int, c string, d string, e array<int>")
+    table = small_table(
+        spark, rows * 2, "`kept.id` int, a int, b int, c string, d string, e array<int>"
+    )
     assert distinct_rows(table, "kept.id").count() == len(rows)
-    assert distinct_rows(column_of(spark, [math.nan, -math.nan, 0.0, -0.0, None, None])).count() == 3
+    assert (
+        distinct_rows(column_of(spark, [math.nan, -math.nan, 0.0, -0.0, None, None])).count() == 3
+    )
 
 
-def test_new_rows_match_null_to_null(spark):
-    delivery, known = (column_of(spark, values) for values in ([1.0, 2.0, 2.0, None], [None, 1.0, 3.0]))
-    assert rows_of(new_rows(delivery, known)) == [(2.0,)]
+def test_rows_not_in_match_null_to_null(spark):
+    rows, other = column_of(spark, [1.0, 2.0, None]), column_of(spark, [None, 1.0, 3.0])
+    assert rows_of(rows_not_in(rows, other)) == [(2.0,)]
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_balanced_join_equals_a_left_join_with_hot_keys_on_either_side(spark, strained, nulls_match):
+def test_balanced_join_equals_a_left_join_with_hot_keys_on_either_side(
+    spark, strained, nulls_match
+):
     sizes = {1: (40, 1), 2: (2, 30), 3: (25, 25), 4: (30, 0), 5: (0, 30), 6: (1, 2), None: (20, 9)}
     left = [(key, n) for key, (size, _) in sizes.items() for n in range(size)] + [(1, 0)]
     right = [(key, n) for key, (_, size) in sizes.items() for n in range(size)]
@@ -68,22 +74,33 @@ def test_balanced_join_equals_a_left_join_with_hot_keys_on_either_side(spark, st
 
 
 def test_balanced_join_spreads_a_hot_key_over_tasks(spark, strained):
-    left = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), "id")
+    left = spark.range(9000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), "id"
+    )
     right = spark.range(9000).select(F.col("id").alias("key"), F.lit("partner"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    ):
         tasks = balanced_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
         assert max(count for _, count in tasks.collect()) < 1000
 
 
 def test_ordered_groups_carry_sums_and_values_across_sections(spark, strained):
     draw = random.Random(4)
-    groups = {key: [draw.randrange(9) for _ in range(size)] for key, size in [(1, 60), (None, 30), (2, 3), (3, 1)]}
-    rows = [(key, step, value) for key, values in groups.items() for step, value in enumerate(values)]
+    groups = {
+        key: [draw.randrange(9) for _ in range(size)]
+        for key, size in [(1, 60), (None, 30), (2, 3), (3, 1)]
+    }
+    rows = [
+        (key, step, value) for key, values in groups.items() for step, value in enumerate(values)
+    ]
     table = small_table(spark, rows, "key int, step int, value int")
     ordered = OrderedGroups(table, ["key"], ["step"], F.floor(F.col("step") / 7))
     sums = [(total, sum(values)) for values in groups.values() for total in accumulate(values)]
     before = [(value,) for values in groups.values() for value in [None, *values[:-1]]]
-    assert_same_rows(ordered.running_sum(F.col("value"), "so_far", "total"), map(tuple.__add__, rows, sums))
+    assert_same_rows(
+        ordered.running_sum(F.col("value"), "so_far", "total"), map(tuple.__add__, rows, sums)
+    )
     assert_same_rows(ordered.previous("value", "before"), map(tuple.__add__, rows, before))
 
 
@@ -98,7 +115,10 @@ SERIES = {
 
 def plain_cuts(values, percents=(33, 66)):
     ordered = sorted(values)
-    return [next(v for rank, v in enumerate(ordered, 1) if rank * 100 >= p * len(ordered)) for p in percents]
+    return [
+        next(v for rank, v in enumerate(ordered, 1) if rank * 100 >= p * len(ordered))
+        for p in percents
+    ]
 
 
 @pytest.mark.parametrize("name", SERIES)
@@ -110,8 +130,12 @@ def test_cut_points_are_exact(spark, name):
 
 
 def test_group_cuts_are_exact(spark, strained):
-    counts = [(name, value, n) for name, values in SERIES.items() for value, n in Counter(values).items()]
-    found = group_cuts(small_table(spark, counts, "name string, value double, n int"), ["name"], "value", "n")
+    counts = [
+        (name, value, n) for name, values in SERIES.items() for value, n in Counter(values).items()
+    ]
+    found = group_cuts(
+        small_table(spark, counts, "name string, value double, n int"), ["name"], "value", "n"
+    )
     expected = []
     for name, values in SERIES.items():
         low, high = plain_cuts(values)
@@ -131,7 +155,10 @@ def test_buckets_need_a_numeric_column_and_a_finite_value(spark):
 
 
 def test_auto_cast_converts_only_what_loses_nothing(spark):
-    schema = "score string, mixed string, start_date string, end_time string, note string, blank string, id string"
+    schema = """
+        score string, mixed string, start_date string, end_time string,
+        note string, blank string, id string
+    """
     rows = [
         ("007", "007", "2024-03-05", "2024-03-05", "2024-03-05", None, "1"),
         (None, "abc", "2024-03-06 00:00:00", "2024-03-05T10:00:00", "2024-03-06", None, "2"),
@@ -145,9 +172,14 @@ def test_auto_cast_converts_only_what_loses_nothing(spark):
 
 
 def test_new_columns_never_take_an_existing_name(spark):
-    table = clean_headers(small_table(spark, [("x", "y", "z")], "GPA string, `gpa text` string, `gpa-text` string"))
+    table = clean_headers(
+        small_table(spark, [("x", "y", "z")], "GPA string, `gpa text` string, `gpa-text` string")
+    )
     cast = cast_keeping_text(table)
-    assert dict(zip(cast.columns, cast.first())) == {"gpa": None, "gpa_text": "y", "gpa_text_2": "z", "gpa_text_3": "x"}
+    assert (
+        dict(zip(cast.columns, cast.first()))
+        == {"gpa": None, "gpa_text": "y", "gpa_text_2": "z", "gpa_text_3": "x"}
+    )
 
 
 def test_enrich_takes_the_best_shared_key_and_renames_clashes(spark):
@@ -165,14 +197,21 @@ def test_enrich_compares_keys_of_different_types(spark):
     ratings = small_table(spark, [(4, "four")], "stress_level int, word string")
     levels = column_of(spark, [4.0, 4.5, math.nan])
     assert_same_rows(enrich(levels, ratings), [(4.0, "four"), (4.5, None), (math.nan, None)])
-    assert_same_rows(enrich(column_of(spark, ["04", "n/a"], "string"), ratings), [("04", "four"), ("n/a", None)])
-    assert_same_rows(enrich(levels, levels.withColumn("hit", F.lit(1))), [(4.0, 1), (4.5, 1), (math.nan, None)])
+    assert_same_rows(
+        enrich(column_of(spark, ["04", "n/a"], "string"), ratings), [("04", "four"), ("n/a", None)]
+    )
+    assert_same_rows(
+        enrich(levels, levels.withColumn("hit", F.lit(1))), [(4.0, 1), (4.5, 1), (math.nan, None)]
+    )
 
 
 def test_facet_filter_converts_choices_to_the_type_of_the_column(spark):
     table = small_table(spark, [("1", 1), ("x", 2), (None, None)], "class string, year int")
     assert rows_of(facet_filter(table, {"class": [1]})) == [("1", 1)]
-    assert rows_of(facet_filter(table, {"year": ["2", "two"], "class": [], "absent": ["x"]})) == [("x", 2)]
+    assert (
+        rows_of(facet_filter(table, {"year": ["2", "two"], "class": [], "absent": ["x"]}))
+        == [("x", 2)]
+    )
     assert facet_filter(table, {"year": None}).count() == 3
 
 
@@ -186,17 +225,35 @@ def test_any_number_of_views_is_served(spark):
 
 
 def test_histograms_keep_empty_bins_and_the_greatest_value(spark):
-    rows = [("wide", 0.0), ("wide", 1.0), ("wide", 10.0), ("flat", 7.0), ("flat", 7.0), ("none", math.nan)]
-    found = histograms(small_table(spark, rows, "name string, value double"), "name", "value", bins=5)
-    assert_same_rows(found, [("wide", 0.0, 10.0, [2, 0, 0, 0, 1]), ("flat", 7.0, 7.0, [2, 0, 0, 0, 0])])
+    rows = [
+        ("wide", 0.0),
+        ("wide", 1.0),
+        ("wide", 10.0),
+        ("flat", 7.0),
+        ("flat", 7.0),
+        ("none", math.nan),
+    ]
+    found = histograms(
+        small_table(spark, rows, "name string, value double"), "name", "value", bins=5
+    )
+    assert_same_rows(
+        found, [("wide", 0.0, 10.0, [2, 0, 0, 0, 1]), ("flat", 7.0, 7.0, [2, 0, 0, 0, 0])]
+    )
 
 
 @pytest.mark.parametrize("in_memory", ["0", "100", "50000"])
 def test_components_of_a_chain_a_star_and_a_pair(spark, in_memory):
-    edges = [(n, n + 1) for n in range(299)] + [(1000, 1001 + n) for n in range(50)] + [(-1, -2), (-2, -1), (5, 5)]
+    edges = (
+        [(n, n + 1) for n in range(299)]
+        + [(1000, 1001 + n) for n in range(50)]
+        + [(-1, -2), (-2, -1), (5, 5)]
+    )
     with settings(spark, {IN_MEMORY_SETTING: in_memory}):
         labels = connected_components(small_table(spark, edges, "a bigint, b bigint")).collect()
     groups = defaultdict(list)
     for node, component in labels:
         groups[component].append(node)
-    assert sorted(map(sorted, groups.values())) == [[-2, -1], list(range(300)), list(range(1000, 1051))]
+    assert (
+        sorted(map(sorted, groups.values()))
+        == [[-2, -1], list(range(300)), list(range(1000, 1051))]
+    )

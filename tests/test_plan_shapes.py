@@ -19,18 +19,28 @@ def test_file_names_are_checked_without_reading_content(spark, sample_dir):
 
 
 def test_reports_deduplicate_without_shuffling_free_text(spark, sample_dir):
-    shuffles = re.findall(r"Exchange .*", final_plan(dashboard.age_bands_by_gender(spark, sample_dir)))
+    shuffles = re.findall(
+        r"Exchange .*", final_plan(dashboard.age_bands_by_gender(spark, sample_dir))
+    )
     assert shuffles and not any("remarks" in shuffle for shuffle in shuffles)
 
 
-@pytest.mark.parametrize("job", [dashboard.preview_rows, dashboard.preview_sample_by_department, reports.most_stressed_courses])
+@pytest.mark.parametrize(
+    "job",
+    [dashboard.preview_rows, dashboard.preview_sample_by_department, reports.most_stressed_courses],
+)
 def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(job(spark, sample_dir)))
 
 
 @pytest.mark.parametrize(
     "job",
-    [dashboard.overview_charts, dashboard.summary_metric_cards, quality.heavy_join_keys, reports.quantile_cuts_approx],
+    [
+        dashboard.overview_charts,
+        dashboard.summary_metric_cards,
+        quality.heavy_join_keys,
+        reports.quantile_cuts_approx,
+    ],
 )
 def test_several_figures_come_from_one_scan(spark, sample_dir, job):
     assert final_plan(job(spark, sample_dir)).count("FileScan") == 1

@@ -26,7 +26,9 @@ PRIMARY = """Student ID,Gender,Age,Stress-Level,Sleep Duration,Study (Hours),Sur
 6,F,19,6,5.0,7,last week
 7,M,23,,,1,2024-03-04
 """
-SECONDARY = "\N{BYTE ORDER MARK}Student ID,Department,Age\r\n1,Math,19\r\n2,Art,20\r\n3,Math,20\r\n9,Law,30\r\n"
+SECONDARY = (
+    f"{awkward.BOM}Student ID,Department,Age\r\n1,Math,19\r\n2,Art,20\r\n3,Math,20\r\n9,Law,30\r\n"
+)
 BOTH_FILES = {"Stress_Dataset.csv": PRIMARY, "StressLevelDataset.csv": SECONDARY}
 
 
@@ -38,7 +40,15 @@ def test_transform_turns_two_files_into_three_tables(spark, tmp_path):
     assert [table.count() for table in stored.values()] == [7, 4, 7]
     assert len({row[0] for table in stored.values() for row in table.select(STAMP).collect()}) == 1
     assert "stress_bucket" not in stored[CURATED_STRESS_LEVELS].columns
-    columns = ["student_id", "study_hours", "survey_date", "survey_date_text", "stress_bucket", "department", "age_right"]
+    columns = [
+        "student_id",
+        "study_hours",
+        "survey_date",
+        "survey_date_text",
+        "stress_bucket",
+        "department",
+        "age_right",
+    ]
     assert_same_rows(
         stored[MASTER_TABLE].select(columns),
         [
@@ -54,8 +64,13 @@ def test_transform_turns_two_files_into_three_tables(spark, tmp_path):
 
 
 def test_files_without_a_shared_key_or_a_numeric_level_still_transform(spark, tmp_path):
-    files = {"Stress (Dataset).csv": "Stress Level,Age,AGE\nhigh,1,2\n", "stressleveldataset.csv": "How tense?\n3\n"}
-    stored = transform.transform_folder(spark, write_files(tmp_path / "raw", files), str(tmp_path / "out"))
+    files = {
+        "Stress (Dataset).csv": "Stress Level,Age,AGE\nhigh,1,2\n",
+        "stressleveldataset.csv": "How tense?\n3\n",
+    }
+    stored = transform.transform_folder(
+        spark, write_files(tmp_path / "raw", files), str(tmp_path / "out")
+    )
     assert stored[MASTER_TABLE].columns == ["stress_level", "age", "age_2", STAMP]
     assert rows_of(stored[MASTER_TABLE]) == rows_of(stored[CURATED_STUDENT])
 
@@ -67,8 +82,12 @@ def test_parts_of_a_file_must_have_the_same_header(spark, tmp_path):
 
 
 def test_nothing_is_written_when_a_file_is_missing(spark, tmp_path):
-    source = write_files(tmp_path / "raw", {"Stress_Dataset.CSV": PRIMARY, "old/stressleveldataset.csv": SECONDARY})
-    with pytest.raises(extract.MissingInputs, match="stress_dataset.csv and stressleveldataset.csv"):
+    source = write_files(
+        tmp_path / "raw", {"Stress_Dataset.CSV": PRIMARY, "old/stressleveldataset.csv": SECONDARY}
+    )
+    with pytest.raises(
+        extract.MissingInputs, match="stress_dataset.csv and stressleveldataset.csv"
+    ):
         transform.transform_folder(spark, source, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
@@ -100,13 +119,19 @@ def test_a_run_after_a_stopped_one_leaves_nothing_old(spark, awkward_dir, tmp_pa
 
 def test_staging_copies_complete_drops_and_replaces_earlier_copies(spark, tmp_path, strained):
     files = {f"north campus/{name}": text for name, text in BOTH_FILES.items()}
-    files |= {"south/Stress Dataset.csv": PRIMARY, "south/old/StressLevelDataset.csv": SECONDARY, "loose.csv": "x"}
+    files |= {
+        "south/Stress Dataset.csv": PRIMARY,
+        "south/old/StressLevelDataset.csv": SECONDARY,
+        "loose.csv": "x",
+    }
     landing = read_drop_folders(spark, write_files(tmp_path / "raw", files))
     output = str(tmp_path / "out")
 
     staged, missing = extract.stage_inputs(landing, output)
     copies = staged.select("drop_id", "staged_name", "content")
-    assert_same_rows(copies, [("north campus", name.lower(), text) for name, text in BOTH_FILES.items()])
+    assert_same_rows(
+        copies, [("north campus", name.lower(), text) for name, text in BOTH_FILES.items()]
+    )
     assert rows_of(missing) == [("south", "stressleveldataset.csv", ["Stress Dataset.csv"])]
     with pytest.raises(extract.MissingInputs):
         extract.require_inputs(missing)
@@ -130,7 +155,12 @@ def test_drops_are_stored_as_bucketed_and_joined_records(spark, tmp_path):
     assert master.where(F.col(STAMP).isNull()).isEmpty()
     assert_same_rows(
         master.select("drop_id", "record.stress_level", "stress_bucket", "record_right.x"),
-        [(2, "4", "low", "a"), (2, "4", "low", "b"), (2, "5", "moderate", "a"), (2, "6", "high", None)],
+        [
+            (2, "4", "low", "a"),
+            (2, "4", "low", "b"),
+            (2, "5", "moderate", "a"),
+            (2, "6", "high", None),
+        ],
     )
 
 
@@ -143,21 +173,50 @@ def test_every_distinct_response_is_either_quarantined_or_accepted(spark, sample
 
 
 def test_converted_tables_are_stored_with_their_new_types(spark, tmp_path):
-    table = small_table(spark, [(1, "02", "2024-03-05", "x")], "id int, score string, due_date string, note string")
+    table = small_table(
+        spark, [(1, "02", "2024-03-05", "x")], "id int, score string, due_date string, note string"
+    )
     convert_tables({"answers": table}, str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path / "answers"))) == [(1, 2.0, date(2024, 3, 5), "x")]
+    assert (
+        rows_of(spark.read.parquet(str(tmp_path / "answers"))) == [(1, 2.0, date(2024, 3, 5), "x")]
+    )
 
 
 def test_an_export_reads_back_exactly_and_replaces_the_last(spark, tmp_path):
-    texts = ['"', '""', "\\", '\\"', "a\rb", "\r", "\n", "\r\n", " ", "#", "\0", "\N{BYTE ORDER MARK}x", ",", "text"]
-    table = small_table(spark, [(text, 0.1 + n / 1e15) for n, text in enumerate(texts)], "text string, value double")
+    texts = [
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a\rb",
+        "\r",
+        "\n",
+        "\r\n",
+        " ",
+        "#",
+        "\0",
+        "\N{BYTE ORDER MARK}x",
+        ",",
+        "text",
+    ]
+    table = small_table(
+        spark, [(text, 0.1 + n / 1e15) for n, text in enumerate(texts)], "text string, value double"
+    )
     csv_files.write_export(table.union(table), str(tmp_path))
     csv_files.write_export(table, str(tmp_path))
-    assert sorted(rows_of(csv_files.read_export(spark, str(tmp_path), table.schema))) == sorted(rows_of(table))
+    assert (
+        sorted(rows_of(csv_files.read_export(spark, str(tmp_path), table.schema)))
+        == sorted(rows_of(table))
+    )
 
 
 def test_an_upload_may_have_quoted_line_breaks_and_words_for_missing_values(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}Stress Level,V1.2,Remarks\n4.5,true,"two\nlines"\nNA,FALSE,"say ""so"""\ninf,,#N/A\n'
-    upload = csv_files.read_upload(spark, str(Path(write_files(tmp_path, {"master.csv": text})) / "master.csv"))
+    records = '4.5,true,"two\nlines"\nNA,FALSE,"say ""so"""\ninf,,#N/A\n'
+    text = f"{awkward.BOM}Stress Level,V1.2,Remarks\n{records}"
+    upload = csv_files.read_upload(
+        spark, str(Path(write_files(tmp_path, {"master.csv": text})) / "master.csv")
+    )
     assert upload.columns == ["stress_level", "v1.2", "remarks"]
-    assert_same_rows(upload, [(4.5, True, "two\nlines"), (None, False, 'say "so"'), (float("inf"), None, None)])
+    assert_same_rows(
+        upload, [(4.5, True, "two\nlines"), (None, False, 'say "so"'), (float("inf"), None, None)]
+    )

@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql
 STATED_JOBS = [
     pytest.param(package, name, id=name)
     for package in (plans, quality, dashboard, reports, streaming)
-    for name in sorted(path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir())
+    for name in sorted(
+        path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir()
+    )
 ]
 
 

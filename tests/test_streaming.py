@@ -43,12 +43,16 @@ def run_in_stages(spark, awkward_dir, tmp_path, monkeypatch):
                 os.utime(path, (1.7e9 - part * 3e7,) * 2)
 
         def start():
-            return job(runner.read_arrivals(spark, str(arrivals), SCHEMAS[table], 1), str(tmp_path / "out"))
+            return job(
+                runner.read_arrivals(spark, str(arrivals), SCHEMAS[table], 1), str(tmp_path / "out")
+            )
 
         deliver(0, 1)
         start()
         deliver(2, 3)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with (
+            monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped")
+        ):
             patch.setattr(module, "follow", follow_until_third_batch)
             start()
         return start()
@@ -58,15 +62,25 @@ def run_in_stages(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_curated_responses(run_in_stages, awkward_dir):
     curated = run_in_stages(responses, responses.curate_stream)
-    assert_matches_sql(curated.drop(STAMP), awkward_dir, statement(streaming, "stream_curate_responses"))
+    assert_matches_sql(
+        curated.drop(STAMP), awkward_dir, statement(streaming, "stream_curate_responses")
+    )
     assert curated.select(STAMP).dropna().distinct().count() == 4
 
 
-def test_master_rows_keep_the_cuts_and_assessments_of_the_first_start(spark, run_in_stages, awkward_dir, strained):
-    history = tables.read_responses(spark, awkward_dir).where("received_at < TIMESTAMP_NTZ '2025-01-01'")
+def test_master_rows_keep_the_cuts_and_assessments_of_the_first_start(
+    spark, run_in_stages, awkward_dir, strained
+):
+    history = tables.read_responses(spark, awkward_dir).where(
+        "received_at < TIMESTAMP_NTZ '2025-01-01'"
+    )
     profiles = tables.read_profiles(spark, awkward_dir)
-    offered = iter([(history, profiles), *[(history.where("stress_level > 7"), profiles.limit(1))] * 2])
-    master = run_in_stages(responses, lambda stream, folder: responses.extend_master(stream, *next(offered), folder))
+    offered = iter(
+        [(history, profiles), *[(history.where("stress_level > 7"), profiles.limit(1))] * 2]
+    )
+    master = run_in_stages(
+        responses, lambda stream, folder: responses.extend_master(stream, *next(offered), folder)
+    )
     columns, expected = run_sql(awkward_dir, statement(streaming, "stream_master_rows"))
     assert_same_rows(master.select(columns), expected)
 
