@@ -66,6 +66,10 @@ HOT_KEY_SETTING = "spark.evenkeel.hotKeyRows"
 IN_MEMORY_SETTING = "spark.evenkeel.inMemoryRows"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is shared among several tasks."""
     return int(spark.conf.get(HOT_KEY_SETTING, "2000"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.config import BUCKET, FACETS, LEVEL, MEANS, MEASURES
+from evenkeel.config import BUCKET, FACETS, LEVEL, MEANS, MEASURES, shuffle_partitions
 from evenkeel.functions.aggregates import mean_parts, merged_mean, merged_parts, share_within
 from evenkeel.functions.columns import finite, is_finite, named, numeric_columns
 from evenkeel.operators.buckets import add_buckets
@@ -79,7 +79,7 @@ def metrics_cube(responses: DataFrame) -> DataFrame:
     rows = distinct_rows(responses, *given, *MEANS)
     levels = materialize(rows.groupBy(*given, LEVEL).agg(F.count("*").alias("n_rows"), *parts))
     merged = [part for name in MEANS for part in merged_parts(name)]
-    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(responses.sparkSession)
     cells = (
         add_buckets(levels, weight="n_rows")
         .groupBy(*FACETS)

@@ -83,8 +83,3 @@ def day_of(moment: str | Column) -> Column:
 
 def month_of(moment: str | Column) -> Column:
     return F.trunc(day_of(moment), "month")
-
-
-def hour_number(moment: str | Column) -> Column:
-    """Whole hours since 1970, read off the wall clock."""
-    return F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(named(moment))

@@ -16,12 +16,9 @@ from evenkeel.config import BUCKET, BUCKET_LABELS, CUT_QUANTILES, LEVEL
 from evenkeel.functions.cells import as_number
 from evenkeel.functions.columns import finite, is_finite, named, numeric_columns
 from evenkeel.operators.sequences import OrderedGroups
-from evenkeel.operators.spans import SpanSummary, magnitude
+from evenkeel.operators.spans import SpanSummary
 from evenkeel.workspace import materialize
 
-# The sections of a hot group are 0.02% wide.
-_SECTION_RESOLUTION = 4096
-
 
 class Cuts(NamedTuple):
     """The two cut points; both are None for a column without finite values."""
@@ -73,8 +70,7 @@ def group_cuts(counts: DataFrame, by: Sequence[str], column: str, weight: str) -
     result has ``n_values``, ``cut_low``, ``cut_high``, ``n_low``, ``n_moderate`` and ``n_high``.
     """
     values = counts.where(is_finite(column)).select(*by, column, weight)
-    section = magnitude(F.col(column), _SECTION_RESOLUTION)
-    ranked = OrderedGroups(values, by, [column], section).running_sum(F.col(weight), "rank", "size")
+    ranked = OrderedGroups(values, by, [column]).running_sum(F.col(weight), "rank", "size")
 
     def first_reaching(share: Fraction, what: str) -> Column:
         reached = F.col("rank") * share.denominator >= F.col("size") * share.numerator

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.config import shuffle_partitions
 from evenkeel.operators.skew import SPLITS, hot_keys, left_join
 from evenkeel.workspace import materialize
 
@@ -14,36 +15,40 @@ _SECTION = "_section"
 class OrderedGroups:
     """Rows in groups, each in a given order, for window calculations that survive a hot group.
 
-    An ordinary group goes through one window. A hot group is cut into consecutive sections that
-    run side by side; a second window over one summary row per section supplies what each section
-    inherits from those before it.
+    An ordinary group goes through one window. The rows of hot groups are range-partitioned into
+    consecutive sections of equal size, which run side by side; a second window over one summary row
+    per section supplies what each inherits from those before it. Rows that tie stay together.
 
     Args:
         rows: read more than once, so it should be a stored table.
         order: the sort columns, ascending and never null.
-        section: a non-null value that never falls along that order, such as the hour of a time.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], section: Column):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
+        self._order = list(order)
+        self._ordinary, self._hot, self._keys = rows, None, list(by)
         hot = hot_keys(rows, by)
-        self._split = hot is not None
-        if self._split:
+        if hot is not None:
             marked = left_join(rows, hot, by, nulls_match=True)
-            rows = marked.withColumn(_SECTION, F.when(F.col(SPLITS).isNotNull(), section))
-        self._rows = rows.drop(SPLITS)
-        self._order = list(order)
-        self._keys = [*by, _SECTION] if self._split else list(by)
+            self._ordinary = marked.where(F.isnull(SPLITS)).drop(SPLITS)
+            crowded = marked.where(F.isnotnull(SPLITS)).drop(SPLITS)
+            ranges = crowded.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+            # The ranges come from a sample. Storing the rows fixes them for every later read.
+            self._hot = materialize(ranges.withColumn(_SECTION, F.spark_partition_id()))
+            self._keys.append(_SECTION)
         self._section = Window.partitionBy(*self._keys)
         self._group = Window.partitionBy(*by)
 
     def _inherit(self, summary: Column, **inherited: Column) -> DataFrame:
         """The rows with ``inherited`` values, which are null outside hot groups."""
-        if not self._split:
-            return self._rows.withColumns({name: F.lit(None) for name in inherited})
-        hot_rows = self._rows.where(F.col(_SECTION).isNotNull())
-        sections = hot_rows.groupBy(*self._keys).agg(summary.alias("_summary"))
-        carried = materialize(sections.withColumns(inherited).drop("_summary"))
-        return left_join(self._rows, carried, self._keys, nulls_match=True)
+        ordinary = self._ordinary.withColumns({name: F.lit(None) for name in inherited})
+        if self._hot is None:
+            return ordinary
+        sections = self._hot.groupBy(*self._keys).agg(summary.alias("_summary"))
+        # There are no more sections than shuffle partitions and hot keys together.
+        carried = F.broadcast(sections.withColumns(inherited).drop("_summary"))
+        hot = left_join(self._hot, carried, self._keys, nulls_match=True)
+        return hot.unionByName(ordinary, allowMissingColumns=True)
 
     def running_sum(self, value: Column, running: str, total: str) -> DataFrame:
         """Add the sum of ``value`` up to each row, with its ties, and over the whole group."""

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.config import hot_key_rows
+from evenkeel.config import hot_key_rows, shuffle_partitions
 from evenkeel.functions.columns import all_of, named
 
 # Only this many keys are treated as hot, which bounds what is broadcast. Each of the others holds
@@ -23,7 +23,7 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = table.sparkSession
     limit = hot_key_rows(spark)
-    most_splits = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_splits = 4 * shuffle_partitions(spark)
     sizes = table.groupBy(*map(named, keys)).agg(F.count("*").alias("_rows"))
     largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     splits = F.least(F.ceil(F.col("_rows") / limit), F.lit(most_splits))
@@ -83,7 +83,8 @@ def balanced_join(
 
     A right side that Spark's own size check will broadcast is joined as it is. Otherwise the keys
     are counted first; the rows of a hot key are scattered over several tasks by a hash of the row,
-    and their partners are copied to each. The result is that of an ordinary left join.
+    and their partners are copied to each. Identical rows stay together, so remove copies first or
+    give them a column that tells them apart. The result is that of an ordinary left join.
 
     Args:
         skewed: the sides that may have hot keys. Another side's keys are not counted.
@@ -129,7 +130,14 @@ def lookup(
     )
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_with_keys(
+    rows: DataFrame, keys: DataFrame, left_keys: DataFrame | None = None
+) -> DataFrame:
     """A semi join with the distinct rows of ``keys`` that stays balanced under hot keys."""
-    marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
+    if _spark_will_broadcast(keys):
+        # Spark applies this kind of join early, even ahead of an aggregation that makes the rows.
+        return rows.join(keys, keys.columns, "semi").select(*map(named, rows.columns))
+    marked = lookup(
+        rows, keys.withColumn("_listed", F.lit(True)), keys.columns, left_keys=left_keys
+    )
     return marked.where("_listed").drop("_listed")

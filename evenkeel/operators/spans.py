@@ -14,7 +14,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import is_finite
@@ -26,9 +26,9 @@ _FIRST_PASS_RESOLUTION = 256
 _NEW_SPANS_PER_PASS = 20_000
 
 
-def magnitude(value: Column, resolution: int) -> Column:
+def _band(value: Column) -> Column:
     """A whole number that never falls as ``value`` rises, on a logarithmic scale."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _FIRST_PASS_RESOLUTION)
 
 
 class Span(NamedTuple):
@@ -50,12 +50,12 @@ class SpanSummary:
     def __init__(self, values: DataFrame):
         value = F.col("value").cast("double")
         self._values = values.where(is_finite("value")).withColumns(
-            {"value": value, "band": magnitude(value, _FIRST_PASS_RESOLUTION)}
+            {"value": value, "band": _band(value)}
         )
         self.spans: dict[str, list[Span]] = defaultdict(list)
         self._add(self._values.groupBy("measure", "band"))
 
-    def _add(self, groups) -> None:
+    def _add(self, groups: GroupedData) -> None:
         found = groups.agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),

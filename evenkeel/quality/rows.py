@@ -56,7 +56,7 @@ def conflicts(table: DataFrame, key: str = "record_id") -> DataFrame:
     keyed = table.where(F.col(key).isNotNull())
     rivalled = any_of(F.min(half) != F.max(half) for half in FINGERPRINT).alias("rivalled")
     keys = keyed.select(key, *fingerprint(table)).groupBy(key).agg(rivalled).where("rivalled")
-    versions = rows_with_keys(keyed, materialize(keys.select(key))).distinct()
+    versions = rows_with_keys(keyed.distinct(), materialize(keys.select(key)), left_keys=keyed)
 
     def differs(column: Column) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)

@@ -1,7 +1,7 @@
 """How each student's stress bucket develops from one response to the next.
 
 A student's responses are ordered by arrival, then by level. The id of a shared terminal is a
-student like any other; its history is worked on hour by hour, in parallel.
+student like any other; its long history is worked on in sections, in parallel.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, LEVEL
 from evenkeel.functions.aggregates import share_within
-from evenkeel.functions.columns import hour_number, is_finite
+from evenkeel.functions.columns import is_finite
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.operators.sequences import OrderedGroups
@@ -22,7 +22,7 @@ KEY = "student_id"
 def _histories(responses: DataFrame) -> OrderedGroups:
     rows = materialize(distinct_rows(responses.where(is_finite(LEVEL)), KEY, "received_at", LEVEL))
     placed = add_buckets(rows).dropna(subset=[KEY, "received_at"])
-    return OrderedGroups(placed, [KEY], ["received_at", LEVEL], hour_number("received_at"))
+    return OrderedGroups(placed, [KEY], ["received_at", LEVEL])
 
 
 def transitions(responses: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def high_spells(responses: DataFrame, min_length: int = 3) -> DataFrame:
         (F.max("calm_in_all") == F.col("calm_before")).alias("ongoing"),
     )
     spells = materialize(runs.where(F.col("n_responses") >= min_length))
-    ordered = OrderedGroups(spells, [KEY], ["calm_before"], hour_number("started_at"))
+    ordered = OrderedGroups(spells, [KEY], ["calm_before"])
     return ordered.running_sum(F.lit(1), "spell_no", "n_spells").select(
         KEY,
         F.col("spell_no").cast("int"),

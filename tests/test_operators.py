@@ -95,7 +95,7 @@ def test_ordered_groups_carry_sums_and_values_across_sections(spark, strained):
         (key, step, value) for key, values in groups.items() for step, value in enumerate(values)
     ]
     table = small_table(spark, rows, "key int, step int, value int")
-    ordered = OrderedGroups(table, ["key"], ["step"], F.floor(F.col("step") / 7))
+    ordered = OrderedGroups(table, ["key"], ["step"])
     sums = [(total, sum(values)) for values in groups.values() for total in accumulate(values)]
     before = [(value,) for values in groups.values() for value in [None, *values[:-1]]]
     assert_same_rows(
@@ -104,6 +104,18 @@ def test_ordered_groups_carry_sums_and_values_across_sections(spark, strained):
     assert_same_rows(ordered.previous("value", "before"), map(tuple.__add__, rows, before))
 
 
+def test_ordered_groups_spread_a_hot_group_however_its_values_cluster(spark, strained):
+    step = F.when(F.col("id") == 0, -1e18).otherwise(1 + F.col("id") / 1e12).alias("step")
+    ordered = OrderedGroups(
+        spark.range(9000).select(F.lit(1).alias("key"), step), ["key"], ["step"]
+    )
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    ):
+        tasks = ordered.previous("step", "before").dropna().groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in tasks.collect()) < 4500
+
+
 SERIES = {
     "one value": [5.0] * 3,
     "exact ranks": [float(n) for n in range(1, 101)],
