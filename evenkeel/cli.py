@@ -109,9 +109,10 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.name == "drops":
-        status.drop_readiness(runner.arriving_files(spark, args.data_dir), args.folder, args.every)
+        files = runner.arriving_files(spark, args.data_dir, args.files_per_batch)
+        status.drop_readiness(files, args.folder, args.every)
         return
-    arrivals = runner.arriving_responses(spark, args.data_dir)
+    arrivals = runner.arriving_responses(spark, args.data_dir, args.files_per_batch)
     if args.name == "master":
         received = tables.read_responses(spark, args.data_dir)
         history = received.where(F.col("received_at") < midnight(args.history_end))
@@ -199,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("data_dir", help="the folder that holds the raw tables")
     stream.add_argument("folder", help="the folder for the table and the stream's progress")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or the like")
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     stream.add_argument(
         "--history-end",
         type=date.fromisoformat,

@@ -12,9 +12,10 @@ from evenkeel.functions.cells import as_number
 from evenkeel.functions.columns import named, numeric_columns, text_columns
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows, rows_per_key
+from evenkeel.operators.enrich import shared_key
 from evenkeel.operators.facets import Selection, Views, facet_filter, facet_options, rows_by_view
 from evenkeel.operators.histograms import histograms
-from evenkeel.operators.reshape import first_rows
+from evenkeel.operators.reshape import first_rows, without_late_rows
 from evenkeel.operators.skew import lookup
 from evenkeel.sources.tables import read_profiles, read_responses, read_views
 from evenkeel.workspace import concurrently, materialize, new_folder, small_table, store
@@ -108,9 +109,10 @@ class Dashboard:
         """Per view, its first rows by those of the ``order_by`` columns that exist; nulls last."""
         names = [name for name in order_by if name in self._master.columns] or self._master.columns
         order = [named(name).asc_nulls_last() for name in names]
-        rows = first_rows(
-            rows_by_view(self._master, self._views), ["view_id"], order, limit, "_position"
+        kept = without_late_rows(
+            rows_by_view(self._master, self._views), "view_id", names[0], limit
         )
+        rows = first_rows(kept, ["view_id"], order, limit, "_position")
         if self._weight:
             copies = F.sequence(F.lit(1), F.least(named(self._weight), F.lit(limit)))
             repeated = rows.withColumn(self._weight, F.explode(copies))
@@ -129,13 +131,10 @@ class Dashboard:
         return dict(zip(parts, stored))
 
 
-def _bucketed(responses: DataFrame, *columns: str) -> DataFrame:
-    """The facets and ``columns`` of the distinct responses, bucketed before any filter."""
-    return add_buckets(materialize(distinct_rows(responses, *_present(responses, *columns))))
-
-
-def _present(responses: DataFrame, *columns: str) -> list[str]:
-    return [name for name in dict.fromkeys([*FACETS, LEVEL, *columns]) if name in responses.columns]
+def _distinct_responses(responses: DataFrame, *columns: str | None) -> DataFrame:
+    """The facets, the level and further columns of the distinct responses, as far as they exist."""
+    wanted = dict.fromkeys([*FACETS, LEVEL, *columns])
+    return distinct_rows(responses, *[name for name in wanted if name in responses.columns])
 
 
 def master_dashboard(responses: DataFrame, profiles: DataFrame, views: Views) -> Dashboard:
@@ -144,9 +143,12 @@ def master_dashboard(responses: DataFrame, profiles: DataFrame, views: Views) ->
     The page shows only the responses' columns, so a response with several assessments is held once
     and weighted by their number.
     """
-    rows = distinct_rows(responses, *_present(responses, *MEANS, *PREVIEW_ORDER))
-    assessments = rows_per_key(profiles, "student_id", "master_rows")
-    master = lookup(rows, assessments, ["student_id"], left_keys=responses).fillna(1, "master_rows")
+    key = shared_key(responses, profiles)
+    rows = _distinct_responses(responses, *MEANS, *PREVIEW_ORDER, key)
+    if key is None:
+        return Dashboard(add_buckets(materialize(rows)), views)
+    assessments = rows_per_key(profiles, key, "master_rows")
+    master = lookup(rows, assessments, [key], left_keys=responses).fillna(1, "master_rows")
     return Dashboard(add_buckets(materialize(master)), views, weight="master_rows")
 
 
@@ -161,15 +163,17 @@ def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_options_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sidebar of every saved view, where each filter offers what those above it leave."""
+    rows = _distinct_responses(read_responses(spark, data_dir))
+    combinations = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n")))
     return facet_options(
-        _bucketed(read_responses(spark, data_dir)), saved_views(read_views(spark, data_dir))
+        add_buckets(combinations, weight="n"), saved_views(read_views(spark, data_dir))
     )
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable preview for every saved view: its first 200 distinct responses."""
-    rows = _bucketed(read_responses(spark, data_dir), *PREVIEW_ORDER)
-    preview = Dashboard(rows, saved_views(read_views(spark, data_dir))).preview()
+    rows = materialize(_distinct_responses(read_responses(spark, data_dir), *PREVIEW_ORDER))
+    preview = Dashboard(add_buckets(rows), saved_views(read_views(spark, data_dir))).preview()
     return preview.select("view_id", "position", *PREVIEW_ORDER, BUCKET)
 
 

@@ -12,5 +12,6 @@ options AS (
           WHERE gender_ok AND department_ok AND class_ok AND year_ok AND course_ok
 )
 SELECT view_id, facet, option,
-       CAST(row_number() OVER (PARTITION BY view_id, facet ORDER BY number, option) AS INTEGER) AS position
+       CAST(row_number() OVER (PARTITION BY view_id, facet ORDER BY number, option) AS INTEGER)
+           AS position
 FROM options WHERE option <> ''

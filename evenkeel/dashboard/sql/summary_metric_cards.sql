@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT measure, value
-    FROM (SELECT CAST(COLUMNS(['age', 'year', 'stress_level', 'sleep_duration', 'study_hours', 'fill_seconds']) AS DOUBLE)
+    FROM (SELECT CAST(COLUMNS(['age', 'year', 'stress_level', 'sleep_duration', 'study_hours',
+        'fill_seconds']) AS DOUBLE)
           FROM (FROM survey_responses UNION ALL BY NAME SELECT NULL AS age))
          UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(*)))
 )

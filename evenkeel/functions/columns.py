@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
 
@@ -20,6 +20,20 @@ def named(column: str | Column) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def sql_values(values: Iterable[int | date]) -> str:
+    """Whole numbers or days as a SQL list. Unlike ``lit``, this is right in any century."""
+    return ", ".join(
+        f"DATE '{value}'" if isinstance(value, date) else str(value) for value in values
+    )
+
+
+def is_among(column: str, values: Collection[int | date | None]) -> Column:
+    """Like ``isin``, except that None among the values selects the nulls."""
+    listed = sql_values(value for value in values if value is not None)
+    among = F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
+    return among | named(column).isNull() if None in values else among
+
+
 def columns_of_type(table: DataFrame, *types: type) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, types)]
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.cells import as_date
-from evenkeel.functions.columns import finite, midnight
+from evenkeel.functions.columns import finite, is_among, midnight
 from evenkeel.operators.dedup import rows_not_in
-from evenkeel.sources.stored import PartitionedTable, distinct_values, is_among
+from evenkeel.sources.stored import PartitionedTable, distinct_values
 from evenkeel.sources.tables import read_responses
 from evenkeel.workspace import materialize, new_folder
 

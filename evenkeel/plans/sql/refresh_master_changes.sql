@@ -7,7 +7,8 @@ first_build AS (
     FROM (FROM responses WHERE received_at < TIMESTAMP '2025-02-01')
          LEFT JOIN (FROM partners WHERE assessed_date < '2025-02-01') USING (student_id)
 )
-SELECT change, record_id, student_id, received_at, stress_level, assessed_date, anxiety_score, stress_level_right
+SELECT change, record_id, student_id, received_at, stress_level, assessed_date, anxiety_score,
+       stress_level_right
 FROM (
     SELECT 'added' AS change, * FROM (FROM rebuilt EXCEPT ALL FROM first_build)
     UNION ALL

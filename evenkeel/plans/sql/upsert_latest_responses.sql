@@ -3,6 +3,7 @@ FROM survey_responses
 WHERE record_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY record_id
-    ORDER BY received_at DESC NULLS LAST, stress_level DESC NULLS LAST, sleep_duration DESC NULLS LAST,
-             study_hours DESC NULLS LAST, student_id DESC NULLS LAST, course DESC NULLS LAST
+    ORDER BY received_at DESC NULLS LAST, stress_level DESC NULLS LAST,
+             sleep_duration DESC NULLS LAST, study_hours DESC NULLS LAST,
+             student_id DESC NULLS LAST, course DESC NULLS LAST
 ) = 1

@@ -4,7 +4,6 @@ WITH cells AS (
     UNION ALL SELECT 'resting_pulse', resting_pulse FROM stress_profiles
     UNION ALL SELECT 'form_version', form_version FROM stress_profiles
 )
-SELECT column_name, cell,
-       CASE WHEN regexp_full_match(cell, {{number_pattern}}) THEN CAST(cell AS DOUBLE) END AS value,
+SELECT column_name, cell, {{as_number(cell)}} AS value,
        count(*) AS n_rows
 FROM cells WHERE cell IS NOT NULL GROUP BY column_name, cell

@@ -4,7 +4,6 @@ WITH cells AS (
     UNION ALL SELECT 'submit_time', submit_time FROM survey_responses
     UNION ALL SELECT 'assessed_date', assessed_date FROM stress_profiles
 )
-SELECT column_name, cell,
-       CASE WHEN regexp_full_match(cell, {{time_pattern}}) THEN TRY_CAST(cell AS TIMESTAMP) END AS as_timestamp,
+SELECT column_name, cell, {{as_timestamp(cell)}} AS as_timestamp,
        CAST(as_timestamp AS DATE) AS as_date, count(*) AS n_rows
 FROM cells WHERE cell IS NOT NULL GROUP BY column_name, cell

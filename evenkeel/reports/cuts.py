@@ -1,13 +1,12 @@
 """Cut points of the buckets: exact and estimated, overall, per group and over time."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, CUT_QUANTILES, LEVEL, MEASURES, PRIMARY_FILE
-from evenkeel.functions.columns import day_of, finite, is_finite, month_of
+from evenkeel.functions.columns import day_of, finite, is_finite, month_of, sql_values
 from evenkeel.functions.names import STANDARD
 from evenkeel.operators.buckets import bucket, cuts_of_cells, group_cuts
 from evenkeel.operators.dedup import distinct_rows
@@ -94,8 +93,8 @@ def cut_drift(levels: DataFrame) -> DataFrame:
     Rows are counted per month and level first, and only those counts are repeated for later runs.
     """
     counts = materialize(levels.groupBy("month", LEVEL).agg(F.count("*").alias("n")))
-    months: list[date] = sorted(distinct_values(counts, "month"))
-    runs = F.lit(months).cast("array<date>")
+    months = sorted(distinct_values(counts, "month"))
+    runs = F.expr(f"array({sql_values(months)})").cast("array<date>")
     in_runs = (
         counts.select("*", F.posexplode(runs).alias("run", "run_month")).where("run_month >= month")
     )

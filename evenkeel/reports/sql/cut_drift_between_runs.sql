@@ -9,7 +9,8 @@ seen AS (
     FROM (SELECT DISTINCT arrival AS month FROM received) JOIN received ON arrival <= month
 ),
 runs AS (
-    SELECT *, lag(cut_low) OVER (ORDER BY month) AS old_low, lag(cut_high) OVER (ORDER BY month) AS old_high
+    SELECT *, lag(cut_low) OVER (ORDER BY month) AS old_low,
+           lag(cut_high) OVER (ORDER BY month) AS old_high
     FROM (SELECT month, {{cuts_of_ranked}}
           FROM seen GROUP BY month)
 ),

@@ -1,7 +1,8 @@
 WITH {{responses}}, {{profiles}},
 master AS (
-    SELECT level AS stress_level, sleep AS sleep_duration, study AS study_hours, anxiety_score, sleep_quality,
-           study_load, peer_pressure, social_support, money_worry, p.stress_level AS stress_level_right
+    SELECT level AS stress_level, sleep AS sleep_duration, study AS study_hours, anxiety_score,
+           sleep_quality, study_load, peer_pressure, social_support, money_worry,
+           p.stress_level AS stress_level_right
     FROM responses r LEFT JOIN profiles p ON r.student_id = p.student_id
     UNION ALL BY NAME SELECT NULL AS stress_level
 ),
@@ -11,7 +12,8 @@ cells AS MATERIALIZED (
 ),
 pairs AS (
     SELECT a.measure AS measure_a, b.measure AS measure_b,
-           CASE WHEN b.value IS NOT NULL THEN a.value END AS x, CASE WHEN a.value IS NOT NULL THEN b.value END AS y
+           CASE WHEN b.value IS NOT NULL THEN a.value END AS x,
+           CASE WHEN a.value IS NOT NULL THEN b.value END AS y
     FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.measure < b.measure
 )
 SELECT measure_a, measure_b, count(x) AS n_rows,

@@ -5,6 +5,8 @@ courses AS (
     GROUP BY department, course HAVING count(*) >= 10
 )
 SELECT department,
-       CAST(row_number() OVER (PARTITION BY department ORDER BY round(avg_stress, 6) DESC, course) AS INTEGER) AS place,
+       CAST(row_number() OVER (
+           PARTITION BY department ORDER BY round(avg_stress, 6) DESC, course
+       ) AS INTEGER) AS place,
        course, n_values, avg_stress
 FROM courses QUALIFY place <= 3

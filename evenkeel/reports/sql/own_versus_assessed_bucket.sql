@@ -6,6 +6,7 @@ rated_cuts AS (
           FROM rated WHERE level IS NOT NULL)
 ),
 assessed AS (SELECT student_id, {{bucket}} AS assessed_bucket FROM rated, rated_cuts)
-SELECT stress_bucket AS own_bucket, assessed_bucket, count(*) AS n_pairs, count(DISTINCT student_id) AS n_students
+SELECT stress_bucket AS own_bucket, assessed_bucket, count(*) AS n_pairs,
+       count(DISTINCT student_id) AS n_students
 FROM bucketed JOIN assessed USING (student_id)
 GROUP BY 1, 2

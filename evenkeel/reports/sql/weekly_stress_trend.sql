@@ -1,11 +1,12 @@
 WITH {{bucketed}},
 dated AS (
-    SELECT *, CASE WHEN regexp_full_match(survey_date, {{time_pattern}}) THEN TRY_CAST(survey_date AS TIMESTAMP) END AS answered
+    SELECT *, {{as_timestamp(survey_date)}} AS answered
     FROM bucketed
 ),
 weeks AS (
     SELECT department, CAST(date_trunc('week', answered) AS DATE) AS week, count(*) AS n_values,
-           avg(level) AS avg_stress, count(*) FILTER (stress_bucket = 'high') / count(*) AS high_share
+           avg(level) AS avg_stress,
+           count(*) FILTER (stress_bucket = 'high') / count(*) AS high_share
     FROM dated WHERE answered IS NOT NULL AND level IS NOT NULL GROUP BY 1, 2
 )
 SELECT w.*, earlier.avg_stress AS previous_avg_stress

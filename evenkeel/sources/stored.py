@@ -3,24 +3,17 @@
 Any Parquet reader can read these tables. Each expects one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel import filesystem
-from evenkeel.functions.columns import named
+from evenkeel.functions.columns import is_among, named
 from evenkeel.workspace import cached, small_table, store
 
 
-def is_among(column: str, values: Iterable) -> Column:
-    """Like ``isin``, except that None among the values selects the nulls."""
-    values = list(values)
-    listed = named(column).isin([value for value in values if value is not None])
-    return listed | named(column).isNull() if None in values else listed
-
-
 def distinct_values(table: DataFrame, column: str | Column) -> list:
     """The values of a column that has few by construction, such as a day or a shard number."""
     return [value for (value,) in table.select(column).distinct().collect()]
@@ -77,7 +70,7 @@ class PartitionedTable:
     def exists(self) -> bool:
         return filesystem.exists(self._spark, self._path)
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         self._finish()
         rows = _read(self._spark, self._path, self._schema)
         return rows if partitions is None else rows.where(is_among(self._column, partitions))
@@ -144,7 +137,7 @@ class KeyedTable:
     def shards_of(self, rows: DataFrame) -> list[int]:
         return distinct_values(rows, self._shard())
 
-    def read(self, shards: Iterable[int] | None = None) -> DataFrame:
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
         return self._table.read(shards).drop(self.SHARD)
 
     def replace_shards(self, rows: DataFrame) -> None:

@@ -1,15 +1,12 @@
 -- The distinct rows of raw_profiles after its hand-typed columns are converted.
 typed_profiles AS (
-    SELECT DISTINCT * EXCLUDE (resting_pulse_value, form_version_value, assessed_date_value)
-           REPLACE (resting_pulse_value AS resting_pulse, form_version_value AS form_version, assessed_date_value AS assessed_date),
-           CASE WHEN resting_pulse_value IS NULL THEN raw.resting_pulse END AS resting_pulse_text,
-           CASE WHEN form_version_value IS NULL THEN raw.form_version END AS form_version_text,
-           CASE WHEN assessed_date_value IS NULL THEN raw.assessed_date END AS assessed_date_text
-    FROM (
-        SELECT *,
-               CASE WHEN regexp_full_match(resting_pulse, {{number_pattern}}) THEN CAST(resting_pulse AS DOUBLE) END AS resting_pulse_value,
-               CASE WHEN regexp_full_match(form_version, {{number_pattern}}) THEN CAST(form_version AS DOUBLE) END AS form_version_value,
-               CAST(CASE WHEN regexp_full_match(assessed_date, {{time_pattern}}) THEN TRY_CAST(assessed_date AS TIMESTAMP) END AS DATE) AS assessed_date_value
-        FROM raw_profiles
-    ) raw
+    SELECT DISTINCT * REPLACE (
+               {{as_number(resting_pulse)}} AS resting_pulse,
+               {{as_number(form_version)}} AS form_version,
+               CAST({{as_timestamp(assessed_date)}} AS DATE) AS assessed_date
+           ),
+           CASE WHEN {{as_number(resting_pulse)}} IS NULL THEN resting_pulse END AS resting_pulse_text,
+           CASE WHEN {{as_number(form_version)}} IS NULL THEN form_version END AS form_version_text,
+           CASE WHEN {{as_timestamp(assessed_date)}} IS NULL THEN assessed_date END AS assessed_date_text
+    FROM raw_profiles
 )

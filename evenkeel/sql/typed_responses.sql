@@ -1,17 +1,14 @@
 -- The distinct rows of raw_responses after its hand-typed columns are converted.
 typed_responses AS (
-    SELECT DISTINCT * EXCLUDE (gpa_value, screen_time_value, survey_date_value, submit_time_value)
-           REPLACE (gpa_value AS gpa, screen_time_value AS screen_time, survey_date_value AS survey_date, submit_time_value AS submit_time),
-           CASE WHEN gpa_value IS NULL THEN raw.gpa END AS gpa_text,
-           CASE WHEN screen_time_value IS NULL THEN raw.screen_time END AS screen_time_text,
-           CASE WHEN survey_date_value IS NULL THEN raw.survey_date END AS survey_date_text,
-           CASE WHEN submit_time_value IS NULL THEN raw.submit_time END AS submit_time_text
-    FROM (
-        SELECT *,
-               CASE WHEN regexp_full_match(gpa, {{number_pattern}}) THEN CAST(gpa AS DOUBLE) END AS gpa_value,
-               CASE WHEN regexp_full_match(screen_time, {{number_pattern}}) THEN CAST(screen_time AS DOUBLE) END AS screen_time_value,
-               CAST(CASE WHEN regexp_full_match(survey_date, {{time_pattern}}) THEN TRY_CAST(survey_date AS TIMESTAMP) END AS DATE) AS survey_date_value,
-               CASE WHEN regexp_full_match(submit_time, {{time_pattern}}) THEN TRY_CAST(submit_time AS TIMESTAMP) END AS submit_time_value
-        FROM raw_responses
-    ) raw
+    SELECT DISTINCT * REPLACE (
+               {{as_number(gpa)}} AS gpa,
+               {{as_number(screen_time)}} AS screen_time,
+               CAST({{as_timestamp(survey_date)}} AS DATE) AS survey_date,
+               {{as_timestamp(submit_time)}} AS submit_time
+           ),
+           CASE WHEN {{as_number(gpa)}} IS NULL THEN gpa END AS gpa_text,
+           CASE WHEN {{as_number(screen_time)}} IS NULL THEN screen_time END AS screen_time_text,
+           CASE WHEN {{as_timestamp(survey_date)}} IS NULL THEN survey_date END AS survey_date_text,
+           CASE WHEN {{as_timestamp(submit_time)}} IS NULL THEN submit_time END AS submit_time_text
+    FROM raw_responses
 )

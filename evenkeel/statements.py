@@ -2,7 +2,8 @@
 
 A statement lies in the ``sql`` folder beside its job and reads the raw tables by name. The tests
 compare every job that has one with it. ``{{name}}`` stands for the file ``name.sql`` in the
-library's own ``sql`` folder, which holds the definitions that several statements share.
+library's own ``sql`` folder, which holds the definitions that several statements share;
+``{{name(column)}}`` also puts a column in place of that file's ``$1``.
 """
 
 import re
@@ -11,10 +12,11 @@ from types import ModuleType
 
 
 def _expand(sql: str) -> str:
-    shared = files(__package__) / "sql"
-    return re.sub(
-        r"\{\{(\w+)\}\}", lambda use: _expand((shared / f"{use[1]}.sql").read_text("utf-8")), sql
-    )
+    def include(use: re.Match) -> str:
+        shared = (files(__package__) / "sql" / f"{use[1]}.sql").read_text("utf-8")
+        return _expand(shared.replace("$1", use[2] or ""))
+
+    return re.sub(r"\{\{(\w+)(?:\((\w+)\))?\}\}", include, sql)
 
 
 def statement(package: ModuleType, name: str) -> str:

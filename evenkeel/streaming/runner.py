@@ -28,16 +28,18 @@ def read_arrivals(
     )
 
 
-def arriving_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(
-        spark, tables.arrivals_pattern(data_dir, tables.RESPONSES), tables.RESPONSE_SCHEMA
-    )
+def arriving_responses(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    path = tables.arrivals_pattern(data_dir, tables.RESPONSES)
+    return read_arrivals(spark, path, tables.RESPONSE_SCHEMA, files_per_batch)
 
 
-def arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(
-        spark, tables.arrivals_pattern(data_dir, tables.LANDING), tables.LANDING_SCHEMA
-    )
+def arriving_files(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    path = tables.arrivals_pattern(data_dir, tables.LANDING)
+    return read_arrivals(spark, path, tables.LANDING_SCHEMA, files_per_batch)
 
 
 @contextmanager

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import day_of, named
+from evenkeel.functions.columns import day_of, is_among, named
 from evenkeel.operators.dedup import FINGERPRINT, count_copies
-from evenkeel.sources.stored import BatchTable, distinct_values, is_among
+from evenkeel.sources.stored import BatchTable, distinct_values
 
 _DAY = "arrival_day"
 

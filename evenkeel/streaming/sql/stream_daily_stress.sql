@@ -1,8 +1,9 @@
 WITH {{responses}},
 timed AS (
-    SELECT *, CASE WHEN regexp_full_match(submit_time, {{time_pattern}}) THEN TRY_CAST(submit_time AS TIMESTAMP) END AS submitted
+    SELECT *, {{as_timestamp(submit_time)}} AS submitted
     FROM responses
 )
 SELECT CAST(submitted AS DATE) AS day, count(*) AS n_rows,
-       count(*) FILTER (received_at > submitted + INTERVAL 24 HOUR) AS n_late, avg(level) AS avg_stress
+       count(*) FILTER (received_at > submitted + INTERVAL 24 HOUR) AS n_late,
+       avg(level) AS avg_stress
 FROM timed WHERE submitted IS NOT NULL GROUP BY 1

@@ -44,6 +44,8 @@ TIMES = [
     "2025-03-03",
     "1970-01-01 00:00:01",
     "2035-06-13T16:25:48",
+    "0024-09-08",
+    "1582-10-10",
     "2025-02-30",
     "2024-09-08 24:00:00",
     "2024-09-08 10:00",
