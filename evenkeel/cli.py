@@ -136,7 +136,9 @@ def _choice(text: str) -> tuple[str, str]:
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("source", help="a folder with one subfolder per drop")
+    landing.add_argument(
+        "source", help="one source folder, or a folder with one subfolder per drop"
+    )
     landing.add_argument(
         "--table", action="store_true", help="the source is a Parquet landing table"
     )

@@ -58,8 +58,7 @@ class Dashboard:
     A measure that is still text, as in an upload with a junk cell, counts where it is a number.
 
     Args:
-        master: every part of the page scans it once for all views, so it should be stored or
-            cached.
+        master: scanned by each part of the page, so it should be stored or cached.
         weight: a column that says for how many identical rows each row stands.
     """
 
@@ -70,34 +69,32 @@ class Dashboard:
         self._views = views
         self._weight = weight
 
+    def _cells(self, means: Sequence[str]) -> DataFrame:
+        """Per view, level and bucket: the rows and the parts of the means. All else follows."""
+        charted = [name for name in (LEVEL, BUCKET) if name in self._master.columns]
+        weight = named(self._weight) if self._weight else F.lit(1)
+        parts = [part for name in means for part in mean_parts(name, weight)]
+        cells = rows_by_view(self._master, self._views).groupBy("view_id", *charted)
+        return materialize(cells.agg(F.sum(weight).alias("n"), *parts))
+
     def metrics(self) -> DataFrame:
         """Per view: ``n_rows``, the means, the rows per bucket and the stress ``histogram``."""
         means = [name for name in MEANS if name in numeric_columns(self._master)]
-        charted = [LEVEL] if LEVEL in means else []
-        charted += [BUCKET] if BUCKET in self._master.columns else []
-        weight = named(self._weight) if self._weight else F.lit(1)
-        parts = [part for name in means for part in mean_parts(name, weight)]
-        rows = rows_by_view(self._master, self._views)
-        cells = materialize(rows.groupBy("view_id", *charted).agg(F.sum(weight).alias("n"), *parts))
-
-        counts = {"n_rows": F.sum("n")}
-        if BUCKET in charted:
-            for label in sorted(BUCKET_LABELS):
-                counts[f"n_{label}"] = F.sum(F.when(F.col(BUCKET) == label, F.col("n")))
-        total, *by_bucket = [count.alias(name) for name, count in counts.items()]
+        cells = self._cells(means)
+        labels = sorted(BUCKET_LABELS) if BUCKET in cells.columns else []
+        bars = {f"n_{label}": F.when(F.col(BUCKET) == label, F.col("n")) for label in labels}
         totals = cells.groupBy("view_id").agg(
-            total, *[merged_mean(m).alias(MEANS[m]) for m in means], *by_bucket
-        )
-        ids = small_table(
-            cells.sparkSession, [(view_id,) for view_id in self._views], "view_id bigint"
+            F.sum("n").alias("n_rows"),
+            *[merged_mean(name).alias(MEANS[name]) for name in means],
+            *[F.sum(rows).alias(name) for name, rows in bars.items()],
         )
-        page = ids.join(totals, "view_id", "left").fillna(0, list(counts))
-        if LEVEL not in charted:
+        ids = small_table(cells.sparkSession, zip(self._views), "view_id bigint")
+        page = ids.join(totals, "view_id", "left").fillna(0, ["n_rows", *bars])
+        if LEVEL not in means:
             return page
         bins = histograms(cells, "view_id", LEVEL, weight="n").select("view_id", "histogram")
-        return page.join(bins, "view_id", "left").withColumn(
-            "histogram", F.coalesce("histogram", F.array())
-        )
+        charted = page.join(bins, "view_id", "left")
+        return charted.withColumn("histogram", F.coalesce("histogram", F.array()))
 
     def options(self) -> DataFrame:
         """Per view, what each filter offers."""

@@ -7,12 +7,14 @@ random start could not promise.
 
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.config import FACTORS
+from evenkeel.functions.columns import quoted
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.sources.tables import read_profiles
 from evenkeel.workspace import materialize
@@ -24,103 +26,107 @@ MAX_STEPS = 200
 SETTLED_SHARE = 0.005
 
 
+class _Groups(NamedTuple):
+    """A few groups of rows, each with its labels, size and sum of standardised points."""
+
+    labels: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+
+    def merged(self, labels: np.ndarray) -> "_Groups":
+        """The coarser groups that new labels give, in order of label."""
+        distinct = np.unique(labels)
+        members = distinct[:, None] == labels
+        return _Groups(distinct, members @ self.sizes, members @ self.sums)
+
+    def means(self) -> np.ndarray:
+        return self.sums / self.sizes[:, None]
+
+    def explained(self) -> float:
+        """The part of the total sum of squares that lies between the groups."""
+        return self.sizes @ (self.means() ** 2).sum(axis=1)
+
+
 class _Points:
     """Distinct factor combinations with their row counts, measured in standard deviations."""
 
     def __init__(self, rows: DataFrame, factors: Sequence[str]):
         self.factors = list(factors)
         self.table = materialize(rows.groupBy(*factors).agg(F.count("*").alias("n")))
-        found = (
-            rows.agg(*[F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in factors])
-            .first()
-        )
+        spreads = [F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in factors]
+        found = rows.agg(*spreads).first()
         self.means = [mean for mean, _, _ in found]
         self.scales = [1 / deviation if varies else 0.0 for _, deviation, varies in found]
 
-    def _scores(self, centres: np.ndarray) -> str:
-        """SQL for the squared distance to each centre, less a term that all centres share."""
-        slopes = -2 * centres * self.scales
-        offsets = (centres**2).sum(axis=1) - slopes @ self.means
-        scores = (
-            " + ".join(
-                [f"{offset}D", *(f"`{name}` * {slope}D" for name, slope in zip(self.factors, row))]
+    def _distances(self, centres: np.ndarray) -> str:
+        """SQL for the list of a point's squared distances to the centres."""
+
+        def to(centre: np.ndarray) -> str:
+            terms = zip(self.factors, self.means, self.scales, centre)
+            return " + ".join(
+                f"pow(({quoted(factor)} - {mean}D) * {scale}D - {value}D, 2)"
+                for factor, mean, scale, value in terms
             )
-            for offset, row in zip(offsets, slopes)
-        )
-        return f"array({', '.join(scores)})"
+
+        return f"array({', '.join(map(to, centres))})"
 
     def nearest(self, centres: np.ndarray) -> Column:
-        scores = self._scores(centres)
-        return F.expr(f"int(array_position({scores}, array_min({scores}))) - 1")
-
-    def sums(self, *groups: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each of a few groups: its values of ``groups``, its rows, its standardised sums."""
-        totals = [F.sum(F.col("n") * F.col(name).cast("double")) for name in self.factors]
-        found = np.array(
-            self.table.groupBy(*groups).agg(F.sum("n"), *totals).collect(), dtype=float
-        )
-        keys, sizes, sums = (
-            found[:, : len(groups)].astype(int), found[:, len(groups)], found[:, len(groups) + 1 :]
-        )
-        return keys, sizes, (sums - np.outer(sizes, self.means)) * self.scales
+        distances = self._distances(centres)
+        return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
+
+    def grouped(self, *labels: Column) -> _Groups:
+        """Aggregate the points by some columns that each have only a few whole-number values."""
+        totals = ", ".join(f"sum(n * double({quoted(factor)}))" for factor in self.factors)
+        groups = self.table.groupBy(F.array(*labels).cast("array<int>"))
+        found = groups.agg(F.sum("n"), F.expr(f"array({totals})")).collect()
+        keys, sizes, sums = map(np.array, zip(*found))
+        return _Groups(keys, sizes, (sums - np.outer(sizes, self.means)) * self.scales)
 
     def farthest_from(self, centres: np.ndarray) -> np.ndarray | None:
         """The point that is farthest from every centre; None if all points lie on a centre."""
-        point = [
-            (F.col(f) - mean) * scale
-            for f, mean, scale in zip(self.factors, self.means, self.scales)
-        ]
-        distance = (
-            F.array_min(F.expr(self._scores(centres))) + sum(value * value for value in point)
-        )
-        distance, *found = self.table.select(F.max(F.struct(distance, *point))).first()[0]
-        return np.array(found) if distance > 1e-12 else None
-
-
-def _means(
-    labels: np.ndarray, sizes: np.ndarray, sums: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the rows of each label that occurs, in order of label."""
-    members = np.unique(labels)[:, None] == labels
-    return members @ sums / (members @ sizes)[:, None], members @ sizes
+        distance = F.array_min(F.expr(self._distances(centres)))
+        distance, *point = self.table.agg(F.max(F.struct(distance, *self.factors))).first()[0]
+        return (np.array(point) - self.means) * self.scales if distance > 1e-12 else None
 
 
 def _best_split(points: _Points) -> np.ndarray:
     """The group means of the best split of two factors at their means."""
-    above, sizes, sums = points.sums(
-        *[F.col(f) > mean for f, mean in zip(points.factors, points.means)]
-    )
-    pairs = combinations(range(len(points.factors)), 2)
-    splits = [
-        _means(2 * above[:, first] + above[:, second], sizes, sums) for first, second in pairs
-    ]
-    return max(splits, key=lambda split: split[1] @ (split[0] ** 2).sum(axis=1))[0]
+    sides = [F.col(factor) > mean for factor, mean in zip(points.factors, points.means)]
+    corners = points.grouped(*sides)
+    splits = [corners.merged(2 * a + b) for a, b in combinations(corners.labels.T, 2)]
+    return max(splits, key=_Groups.explained).means()
 
 
 def _fill_up(points: _Points, centres: np.ndarray) -> np.ndarray:
+    """Add centres on far-off points until there are enough, or no point is left to take one."""
     while len(centres) < CLUSTERS and (point := points.farthest_from(centres)) is not None:
         centres = np.vstack([centres, point])
     return centres
 
 
-def cluster_rows(rows: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
-    """Add ``cluster`` to rows whose factors are all filled in."""
-    rows = materialize(rows)
-    points = _Points(rows, factors)
-    if points.means[0] is None:
-        return rows.withColumn("cluster", F.lit(0))
-
+def _settled_centres(points: _Points) -> np.ndarray:
+    """Move the centres to their clusters' means until hardly any row would change cluster."""
     centres = _fill_up(points, _best_split(points))
-    labels, sizes, sums = points.sums(points.nearest(centres))
+    moves = points.grouped(points.nearest(centres))
     for _ in range(MAX_STEPS):
-        means, _ = _means(labels[:, -1], sizes, sums)
+        means = moves.merged(moves.labels[:, -1]).means()
         following = _fill_up(points, means)
-        labels, sizes, sums = points.sums(points.nearest(centres), points.nearest(following))
+        moves = points.grouped(points.nearest(centres), points.nearest(following))
+        before, after = moves.labels.T
         all_used = len(means) == len(centres) == len(following)
-        if all_used and sizes[labels[:, 0] != labels[:, 1]].sum() <= SETTLED_SHARE * sizes.sum():
+        if all_used and moves.sizes[before != after].sum() <= SETTLED_SHARE * moves.sizes.sum():
             break
         centres = following
-    return rows.withColumn("cluster", points.nearest(centres))
+    return centres
+
+
+def cluster_rows(rows: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Add ``cluster`` to rows whose factors are all filled in."""
+    rows = materialize(rows)
+    if rows.isEmpty():
+        return rows.withColumn("cluster", F.lit(0))
+    points = _Points(rows, factors)
+    return rows.withColumn("cluster", points.nearest(_settled_centres(points)))
 
 
 def cluster_assessments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.config import shuffle_partitions
 from evenkeel.operators.skew import SPLITS, hot_keys, left_join
 from evenkeel.workspace import materialize
 
@@ -32,7 +31,7 @@ class OrderedGroups:
             marked = left_join(rows, hot, by, nulls_match=True)
             self._ordinary = marked.where(F.isnull(SPLITS)).drop(SPLITS)
             crowded = marked.where(F.isnotnull(SPLITS)).drop(SPLITS)
-            ranges = crowded.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+            ranges = crowded.repartitionByRange(*by, *order)
             # The ranges come from a sample. Storing the rows fixes them for every later read.
             self._hot = materialize(ranges.withColumn(_SECTION, F.spark_partition_id()))
             self._keys.append(_SECTION)

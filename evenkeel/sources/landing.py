@@ -1,7 +1,5 @@
 """The landing table, which has one row per delivered file, and how real folders become one."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +40,19 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """The landing table of a folder that has one subfolder per drop.
 
     Here ``drop_id`` is the subfolder's name and ``file_id`` the file's path below ``root``; times
-    are in UTC. Spark does not list empty files or names that start with ``.`` or ``_``.
+    are in UTC. CSV files that lie in ``root`` itself form the drop ``.``. Spark does not list empty
+    files or names that start with ``.`` or ``_``.
     """
     files = spark.read.load(filesystem.literal(root), format="binaryFile", recursiveFileLookup=True)
-    prefix = re.sub(r"/*$", "/", filesystem.qualified(spark, root), count=1)
+    prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
     below = F.substr("path", F.lit(len(prefix) + 1))
-    return files.where(below.contains("/")).select(
+    nested = below.contains("/")
+    local_time = F.col("modificationTime").cast("timestamp_ntz")
+    return files.where(nested | below.endswith(EXTENSION)).select(
         below.alias("file_id"),
-        F.substring_index(below, "/", 1).alias("drop_id"),
+        F.when(nested, F.substring_index(below, "/", 1)).otherwise(".").alias("drop_id"),
         F.substr(below, F.instr(below, "/") + 1).alias("file_path"),
-        F.convert_timezone(
-            F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
-        ).alias("modified_at"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), local_time).alias("modified_at"),
         F.col("content").cast("string"),
     )
 

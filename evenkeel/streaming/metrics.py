@@ -29,7 +29,9 @@ def live_metrics(responses: DataFrame, folder: str, every: str | None = None) ->
         *[F.avg(finite(name)).alias(mean) for name, mean in MEANS.items()],
         F.max("received_at").alias("last_received"),
     )
-    table = KeyedTable(responses.sparkSession, f"{folder}/metrics", cards.schema, CARD_KEYS)
+    table = KeyedTable(
+        responses.sparkSession, f"{folder}/metrics", cards.schema, CARD_KEYS, shards=1
+    )
     follow(cards, folder, lambda changed, _: table.upsert(changed), every, output_mode="update")
     return table.read()
 

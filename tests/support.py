@@ -40,6 +40,7 @@ SCHEMAS = {
 STRAINED = {
     config.HOT_KEY_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "America/Santiago",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

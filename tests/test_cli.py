@@ -54,6 +54,7 @@ def test_a_missing_file_has_its_own_exit_code_but_stops_no_other_drop(spark, tmp
         | {"south/notes.txt": "to follow"}
     )
     source = write_files(tmp_path / "raw", files)
+    assert main(["check", f"{source}/north"]) == 0
     assert main(["check", source]) == EXIT_MISSING_INPUT
     assert main(["transform", f"{source}/south", str(tmp_path / "tables")]) == EXIT_MISSING_INPUT
     assert main(["extract", source, str(tmp_path / "staging")]) == EXIT_MISSING_INPUT

@@ -122,7 +122,7 @@ def test_staging_copies_complete_drops_and_replaces_earlier_copies(spark, tmp_pa
     files |= {
         "south/Stress Dataset.csv": PRIMARY,
         "south/old/StressLevelDataset.csv": SECONDARY,
-        "loose.csv": "x",
+        "README.txt": "x",
     }
     landing = read_drop_folders(spark, write_files(tmp_path / "raw", files))
     output = str(tmp_path / "out")
