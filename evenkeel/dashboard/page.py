@@ -15,7 +15,7 @@ from evenkeel.operators.dedup import distinct_rows, rows_per_key
 from evenkeel.operators.enrich import shared_key
 from evenkeel.operators.facets import Selection, Views, facet_filter, facet_options, rows_by_view
 from evenkeel.operators.histograms import histograms
-from evenkeel.operators.reshape import first_rows, without_late_rows
+from evenkeel.operators.reshape import first_rows
 from evenkeel.operators.skew import lookup
 from evenkeel.sources.tables import read_profiles, read_responses, read_views
 from evenkeel.workspace import concurrently, materialize, new_folder, small_table, store
@@ -106,9 +106,7 @@ class Dashboard:
         """Per view, its first rows by those of the ``order_by`` columns that exist; nulls last."""
         names = [name for name in order_by if name in self._master.columns] or self._master.columns
         order = [named(name).asc_nulls_last() for name in names]
-        kept = without_late_rows(
-            rows_by_view(self._master, self._views), "view_id", names[0], limit
-        )
+        kept = rows_by_view(self._master, self._views)
         rows = first_rows(kept, ["view_id"], order, limit, "_position")
         if self._weight:
             copies = F.sequence(F.lit(1), F.least(named(self._weight), F.lit(limit)))

@@ -33,22 +33,6 @@ def labelled_rows(entries: Mapping[str, Mapping[str, Column]], name: str) -> Col
     return F.array(*rows)
 
 
-def without_late_rows(table: DataFrame, by: str, key: str, limit: int) -> DataFrame:
-    """Drop rows that cannot be among the first ``limit`` of their group by ``key``, nulls last.
-
-    A group's rows are dealt into piles by hash. The least keys of ``limit`` piles belong to as many
-    different rows, so no greater key is needed. That takes one aggregation, and spares
-    ``first_rows`` the sorting of nearly all rows. ``by`` must come from a short, known list,
-    because one row per group is broadcast.
-    """
-    value = named(key)
-    piles = table.where(value.isNotNull()).groupBy(by, F.pmod(F.xxhash64(value), F.lit(4 * limit)))
-    least = piles.agg(F.min(value).alias("least"))
-    bound = F.get(F.sort_array(F.collect_list("least")), limit - 1).alias("_bound")
-    bounded = table.join(F.broadcast(least.groupBy(by).agg(bound)), by, "left")
-    return bounded.where(F.isnull("_bound") | (value <= F.col("_bound"))).drop("_bound")
-
-
 def first_rows(
     table: DataFrame,
     by: Sequence[str],

@@ -19,7 +19,6 @@ from evenkeel.operators.dedup import distinct_rows, rows_not_in
 from evenkeel.operators.enrich import RepeatedKeys, enrich
 from evenkeel.operators.facets import facet_filter, facet_options, rows_by_view
 from evenkeel.operators.histograms import histograms
-from evenkeel.operators.reshape import without_late_rows
 from evenkeel.operators.sequences import OrderedGroups
 from evenkeel.operators.skew import balanced_join
 from evenkeel.workspace import small_table
@@ -237,22 +236,6 @@ def test_any_number_of_views_is_served(spark):
     assert_same_rows(options, [("2", 1), ("10", 2), ("119", 3)])
 
 
-def test_late_rows_are_dropped_only_where_enough_earlier_ones_exist(spark):
-    rows = (
-        [("many", n) for n in range(1000)]
-        + [("many", None), ("few", 999), ("few", None)]
-        + [("tied", 1)] * 9
-    )
-    kept = without_late_rows(
-        small_table(spark, rows, "name string, key int"), "name", "key", limit=5
-    )
-    keys = defaultdict(list)
-    for name, key in kept.collect():
-        keys[name].append(key)
-    assert sorted(keys["many"])[:5] == [0, 1, 2, 3, 4] and len(keys["many"]) < 20
-    assert len(keys["few"]) == 2 and len(keys["tied"]) == 9
-
-
 def test_histograms_keep_empty_bins_and_the_greatest_value(spark):
     rows = [
         ("wide", 0.0),

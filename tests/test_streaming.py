@@ -103,6 +103,8 @@ def test_student_status(run_in_stages, awkward_dir):
     assert_matches_sql(students, awkward_dir, statement(streaming, "stream_student_status"))
 
 
-def test_drop_readiness(run_in_stages, awkward_dir):
+def test_drop_readiness(spark, run_in_stages, awkward_dir, tmp_path):
     drops = run_in_stages(status, status.drop_readiness, tables.LANDING)
     assert_matches_sql(drops, awkward_dir, statement(streaming, "stream_drop_readiness"))
+    assert "RocksDB" in (tmp_path / "out" / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
