@@ -4,6 +4,7 @@ Column names select behaviour: a table that lacks one of these columns simply go
 join, bucket, filter or mean that the column would give.
 """
 
+import re
 from fractions import Fraction
 
 from pyspark.sql import SparkSession
@@ -63,7 +64,6 @@ HAND_TYPED = {
 }
 
 HOT_KEY_SETTING = "spark.evenkeel.hotKeyRows"
-IN_MEMORY_SETTING = "spark.evenkeel.inMemoryRows"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -71,10 +71,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is shared among several tasks."""
+    """The number of rows up to which a key is never worth sharing among several tasks."""
     return int(spark.conf.get(HOT_KEY_SETTING, "2000"))
 
 
-def in_memory_rows(spark: SparkSession) -> int:
-    """The size up to which an iterative job may finish its aggregated problem in memory."""
-    return int(spark.conf.get(IN_MEMORY_SETTING, "50000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark broadcasts one side of a join; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -36,6 +38,15 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def fit_within(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
+    """Whether some files together hold at most ``limit`` bytes. Stops looking once they do not."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    uri, path = java_class(spark, "java.net.URI"), java_class(spark, "org.apache.hadoop.fs.Path")
+    locations = (path(uri(text)) for text in uris)
+    sizes = (file.getFileSystem(settings).getFileStatus(file).getLen() for file in locations)
+    return all(total <= limit for total in accumulate(sizes))
+
+
 def literal(path: str) -> str:
     """A path escaped so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -70,3 +81,9 @@ def create_scratch(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application wrote inside its own scratch folder."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

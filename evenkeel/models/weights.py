@@ -2,62 +2,34 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.config import LEVEL, in_memory_rows
+from evenkeel.config import LEVEL
 from evenkeel.functions.columns import finite
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.operators.skew import lookup
 from evenkeel.sources.tables import read_responses
-from evenkeel.workspace import materialize
+from evenkeel.workspace import materialize, release
 
 MARGINS = ("gender", "department", "year")
 SWEEPS = 20
 
 
-def _rake_distributed(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for facet in steps:
-        factor = F.try_divide(F.sum("n_all"), F.sum(F.col("weight") * F.col("n_answered")))
-        factors = cells.groupBy(facet).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-        scaled = lookup(cells, factors, [facet], nulls_match=True)
-        cells = materialize(
-            scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        )
-    return cells
-
-
-def _rake_in_memory(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    table = cells.toArrow()
-    n_all, n_answered = table["n_all"].to_numpy(), table["n_answered"].to_numpy()
-    codes = {
-        facet: pc.dictionary_encode(table[facet].combine_chunks(), "encode").indices.to_numpy()
-        for facet in set(steps)
-    }
-    weight = np.ones(len(table))
-    for facet in steps:
-        target, reached = (
-            np.bincount(codes[facet], n_all), np.bincount(codes[facet], weight * n_answered)
-        )
-        weight *= np.divide(
-            target, reached, out=np.ones(len(target)), where=reached > 0
-        )[codes[facet]]
-    schema = cells.withColumn("weight", F.lit(1.0)).schema
-    return cells.sparkSession.createDataFrame(
-        table.append_column("weight", pa.array(weight)), schema
-    )
+def _match_margin(cells: DataFrame, facet: str) -> DataFrame:
+    """Scale the weights so that each value's answered rows add up to all of its rows."""
+    factor = F.try_divide(F.sum("n_all"), F.sum(F.col("weight") * F.col("n_answered")))
+    factors = cells.groupBy(facet).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+    scaled = lookup(cells, factors, [facet], nulls_match=True)
+    return scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
 
 
 def rake(responses: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = SWEEPS) -> DataFrame:
     """The weight of an answered response for each combination of the margins that has one.
 
     A sweep takes the margins in turn, and scales the answered rows of each value to the number of
-    all rows with that value. The responses are read once, into a table of counts. That table is
-    raked in memory while it is small, and by a join per step otherwise.
+    all rows with that value. The responses are read once, into a table of counts, and each step
+    is an aggregation and a join of that table.
     """
     rows = distinct_rows(responses, *margins, finite(LEVEL).alias(LEVEL))
     cells = materialize(
@@ -65,15 +37,13 @@ def rake(responses: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = S
             F.count("*").alias("n_all"),
             F.count(LEVEL).alias("n_answered"),
             F.avg(LEVEL).alias("avg_stress"),
+            F.lit(1.0).alias("weight"),
         )
     )
-    solve = (
-        _rake_in_memory
-        if cells.count() <= in_memory_rows(cells.sparkSession)
-        else _rake_distributed
-    )
-    weighted = solve(cells, list(margins) * sweeps)
-    return weighted.where(F.col("n_answered") > 0).select(
+    for facet in list(margins) * sweeps:
+        earlier, cells = cells, materialize(_match_margin(cells, facet))
+        release(earlier)
+    return cells.where(F.col("n_answered") > 0).select(
         *margins, "n_answered", "weight", "avg_stress"
     )
 

@@ -1,11 +1,15 @@
 """Connected components of a graph given as a table of edges."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.config import in_memory_rows
 from evenkeel.operators.skew import lookup
-from evenkeel.workspace import materialize, small_table
+from evenkeel.workspace import materialize, release
+
+# The graph shrinks with every pass, and the number of tasks and files shrinks with it.
+EDGES_PER_TASK = 200_000
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -16,9 +20,7 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(
-        proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -27,23 +29,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
     )
-    return materialize(ends.groupBy("node").agg(F.min(F.least(a, b))["id"].alias("component")))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that contraction has left."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges.collect():
-        parent[root(a)] = root(b)
-    labels = [(node, root(node)) for node in list(parent)]
-    return small_table(edges.sparkSession, labels, "node bigint, component bigint")
+    return ends.groupBy("node").agg(F.min(F.least(a, b))["id"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,16 +38,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Each pass merges every node into its leader, which
     shrinks the graph by a constant factor whatever its shape, so even a very long chain takes only
     a logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once few edges are left, they are finished in memory.
+    analysis", 2020). Passes go on until no edge is left. Two passes in a row rank the nodes alike,
+    so that a hub of any size is gone after both.
     """
-    edges = _simple_edges(edges)
-    passes = []
-    while edges.count() > in_memory_rows(edges.sparkSession):
-        leaders = _leaders(edges, seed=len(passes))
-        edges = _simple_edges(_relabel(_relabel(edges, leaders, "a"), leaders, "b"))
-        passes.append(leaders)
-
-    components = _label_remainder(edges)
-    for leaders in reversed(passes):
-        components = materialize(_relabel(leaders, components, "component"))
+    edges = materialize(_simple_edges(edges))
+    passes: list[tuple[DataFrame, int]] = []
+    while remaining := edges.count():
+        tasks = math.ceil(remaining / EDGES_PER_TASK) + 1
+        leaders = materialize(_leaders(edges, seed=len(passes) // 2).coalesce(tasks))
+        merged = _simple_edges(_relabel(_relabel(edges, leaders, "a"), leaders, "b"))
+        earlier, edges = edges, materialize(merged.coalesce(tasks))
+        release(earlier)
+        passes.append((leaders, tasks))
+
+    components = passes.pop()[0] if passes else edges.toDF("node", "component")
+    for leaders, tasks in reversed(passes):
+        later = components
+        components = materialize(_relabel(leaders, later, "component").coalesce(tasks))
+        release(later, leaders)
     return components

@@ -6,30 +6,36 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.config import hot_key_rows, shuffle_partitions
+from evenkeel import filesystem
+from evenkeel.config import broadcast_bytes, hot_key_rows, shuffle_partitions
 from evenkeel.functions.columns import all_of, named
 
-# Only this many keys are treated as hot, which bounds what is broadcast. Each of the others holds
-# at most 0.01% of the rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 10_000
 SPLITS = "_splits"
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many parts to split each.
 
-    The result is a fixed, broadcast table of at most ``MAX_HOT_KEYS`` rows, or None if no key is
-    hot. A null key counts like any other.
+    A key is hot if it alone holds more rows than an average shuffle partition. There are thus
+    fewer hot keys than partitions, however large the table, and the result can be broadcast. It is
+    None if no key is hot. A null key counts like any other.
     """
     spark = table.sparkSession
-    limit = hot_key_rows(spark)
-    most_splits = 4 * shuffle_partitions(spark)
-    sizes = table.groupBy(*map(named, keys)).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    splits = F.least(F.ceil(F.col("_rows") / limit), F.lit(most_splits))
-    hot = largest.select(*map(named, keys), splits.alias(SPLITS))
-    found = hot.toArrow()
-    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
+    partitions = shuffle_partitions(spark)
+    columns = [named(key) for key in keys]
+    sizes = table.groupingSets([columns, []], *columns).agg(
+        F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
+    )
+    largest = sizes.orderBy(F.desc("_rows")).limit(partitions + 1)
+    found = largest.toArrow()
+    counts = [row["_rows"] for row in found.select(["_rows"]).to_pylist()]
+    limit = max(hot_key_rows(spark), max(counts, default=0) // partitions)
+    if sum(count > limit for count in counts) < 2:
+        return None
+    hot = spark.createDataFrame(found, largest.schema).where(
+        ~F.col("_is_total") & (F.col("_rows") > limit)
+    )
+    return F.broadcast(hot.select(*columns, F.ceil(F.col("_rows") / limit).alias(SPLITS)))
 
 
 def left_join(
@@ -45,9 +51,9 @@ def left_join(
 
 
 def _spark_will_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    """Whether all the files that a table is made from are within Spark's broadcast limit."""
+    spark, files = table.sparkSession, table.inputFiles()
+    return bool(files) and filesystem.fit_within(spark, files, broadcast_bytes(spark))
 
 
 def _row_hash(table: DataFrame) -> Column:
@@ -81,7 +87,7 @@ def balanced_join(
 ) -> DataFrame:
     """Left-join two tables so that no task gets all the rows of a hot key, from either side.
 
-    A right side that Spark's own size check will broadcast is joined as it is. Otherwise the keys
+    A right side whose files are small enough to broadcast is joined as it is. Otherwise the keys
     are counted first; the rows of a hot key are scattered over several tasks by a hash of the row,
     and their partners are copied to each. Identical rows stay together, so remove copies first or
     give them a column that tells them apart. The result is that of an ordinary left join.

@@ -4,14 +4,16 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 executor never loses them.
 """
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +29,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _scratch_folders: dict[str, str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -39,12 +42,17 @@ def local_folder() -> Path:
     return Path(_temporary_folder().name)
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks are threads of this process. Those of ``local-cluster`` are not."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; a temporary one only in local mode."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     return str(local_folder())
 
@@ -64,17 +72,45 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scratch_folders[parent]
 
 
-def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Write a Parquet table in place of whatever the path held, and return the stored rows."""
-    writer = table.write.option("partitionOverwriteMode", "static")
+    writer = table.write.options(partitionOverwriteMode="static", **options)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = table.sparkSession.read.schema(table.schema).parquet(filesystem.literal(path))
     return stored.select(*map(named, table.columns)) if partition_by else stored
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, **options: str) -> DataFrame:
     """Compute a table once, so that it can be read several times and its size is known."""
-    return store(table, f"{_scratch_folder(table.sparkSession)}/{uuid.uuid4().hex}")
+    path = f"{_scratch_folder(table.sparkSession)}/{uuid.uuid4().hex}"
+    stored = store(table, path, **options)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            filesystem.remove_scratch(table.sparkSession, path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 @contextmanager

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from evenkeel import config
 from evenkeel.sources import tables
+from evenkeel.workspace import session_settings
 
 SCHEMAS = {
     tables.RESPONSES: tables.RESPONSE_SCHEMA,
@@ -48,16 +49,7 @@ STRAINED = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+settings = session_settings
 
 
 class Stopped(Exception):

@@ -7,11 +7,13 @@ from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.config import IN_MEMORY_SETTING
+from evenkeel.config import HOT_KEY_SETTING
 from evenkeel.operators.buckets import Cuts, add_buckets, cut_points, group_cuts
 from evenkeel.operators.casting import auto_cast, cast_keeping_text, clean_headers
 from evenkeel.operators.components import connected_components
@@ -20,8 +22,8 @@ from evenkeel.operators.enrich import RepeatedKeys, enrich
 from evenkeel.operators.facets import facet_filter, facet_options, rows_by_view
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.sequences import OrderedGroups
-from evenkeel.operators.skew import balanced_join
-from evenkeel.workspace import small_table
+from evenkeel.operators.skew import balanced_join, hot_keys
+from evenkeel.workspace import materialize, release, small_table
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -253,15 +255,30 @@ def test_histograms_keep_empty_bins_and_the_greatest_value(spark):
     )
 
 
-@pytest.mark.parametrize("in_memory", ["0", "100", "50000"])
-def test_components_of_a_chain_a_star_and_a_pair(spark, in_memory):
+def test_only_keys_that_outweigh_a_partition_are_hot(spark):
+    rows = spark.range(100_000)
+    with settings(spark, {HOT_KEY_SETTING: "10"}):
+        assert hot_keys(rows.select((F.col("id") % 50).alias("key")), ["key"]) is None
+        dominated = rows.select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("key"))
+        assert rows_of(hot_keys(dominated, ["key"])) == [(None, 3)]
+
+
+def test_release_frees_scratch_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "kept"))
+    kept, scratch = spark.read.parquet(str(tmp_path / "kept")), materialize(spark.range(3))
+    files = [Path(urlparse(uri).path) for uri in scratch.inputFiles()]
+    release(kept, scratch)
+    assert kept.count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     edges = (
         [(n, n + 1) for n in range(299)]
         + [(1000, 1001 + n) for n in range(50)]
         + [(-1, -2), (-2, -1), (5, 5)]
     )
-    with settings(spark, {IN_MEMORY_SETTING: in_memory}):
-        labels = connected_components(small_table(spark, edges, "a bigint, b bigint")).collect()
+    labels = connected_components(small_table(spark, edges, "a bigint, b bigint")).collect()
     groups = defaultdict(list)
     for node, component in labels:
         groups[component].append(node)
