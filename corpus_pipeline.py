@@ -1,6 +1,6 @@
 """From raw documents to shards of training text, in five stages.
 
-Each stage takes what the stage before it kept. All but the last return the columns of the documents.
+Each stage takes what the stage before it kept. All but the last return the documents' columns.
 ``run`` stores every stage's result in the shared folder, so a lost executor repeats a part of one
 stage at most.
 """
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's documents after all stages, with ``virtual_slot``, ``shard`` and ``map_version``."""
+    """The folder's documents after all stages, each with its ``shard``."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         earlier, docs = docs, settle(stage(spark, docs, sf_dir))

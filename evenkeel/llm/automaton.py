@@ -79,7 +79,9 @@ class BackoffAutomaton:
         for length, (shorter, grams) in enumerate(zip(levels, levels[1:]), 2):
             prior = smoothing.prior(shorter.counts)
             mass = shorter.counts + prior
-            fallback = np.full(len(mass), ROOT) if length == 2 else firsts[length - 3] + shorter.suffixes
+            fallback = np.full(len(mass), ROOT)
+            if length > 2:
+                fallback = firsts[length - 3] + shorter.suffixes
             failures.append((np.log10(prior / mass), fallback))
 
             borrowed = prior[grams.histories] * probability[grams.suffixes]
@@ -109,7 +111,8 @@ class BackoffAutomaton:
             keys = states * len(self.root_weights) + words[waiting]
             arcs = np.searchsorted(self.arc_keys, keys)
             found = self.arc_keys[arcs] == keys
-            weights[waiting] += np.where(found, self.arc_weights[arcs], self.failure_weights[states])
+            failing = self.failure_weights[states]
+            weights[waiting] += np.where(found, self.arc_weights[arcs], failing)
             following[waiting] = self.arc_targets[arcs]
             waiting, states = waiting[~found], self.failure_targets[states[~found]]
         return weights, following
@@ -125,5 +128,6 @@ class BackoffAutomaton:
         weights = np.empty((early + _LANE_TOKENS, len(starts)))
         states = np.full(len(starts), ROOT)
         for step in range(early + _LANE_TOKENS):
-            weights[step], states = self.step(states, words.take(starts + step - early, mode="clip"))
+            next_words = words.take(starts + step - early, mode="clip")
+            weights[step], states = self.step(states, next_words)
         return weights[early:].T.ravel()[: len(words)]

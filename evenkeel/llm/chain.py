@@ -42,7 +42,9 @@ class Posterior:
     firsts: np.ndarray
 
     @classmethod
-    def of(cls, scores: np.ndarray, transition_scores: np.ndarray, firsts: np.ndarray) -> "Posterior":
+    def of(
+        cls, scores: np.ndarray, transition_scores: np.ndarray, firsts: np.ndarray
+    ) -> "Posterior":
         """From a score for each position and label, and a mark on each chain's first position."""
         peaks = np.maximum.reduce(list(scores.T))
         potentials = np.exp(np.maximum(scores - peaks[:, None], -30))

@@ -166,8 +166,8 @@ def mark_contamination(
 ) -> DataFrame:
     """Every row with a sorted list of the benchmark items in its text, in place of any ``column``.
 
-    A match has the ``item_id``, the ``distance`` in words, and ``start`` and ``end`` in code points.
-    Each row is judged by its text alone. Items without words match nothing, and repeated items count
+    A match has ``item_id``, its ``distance`` in words, and ``start`` and ``end`` in code points.
+    Each row is judged by its text alone. Items without words match nothing; repeated items count
     once. No document is shuffled.
 
     Args:

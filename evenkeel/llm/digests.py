@@ -76,7 +76,8 @@ def entropy_counts(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(_NO_WINDOW + 1, np.int64)
         cuts = np.flatnonzero(run_starts(np.cumsum(list(map(len, texts))) // _SLICE_BYTES))
         for first, last in pairwise([*cuts, len(texts)]):
-            counts += np.bincount(entropy_scores(*_lay_out(texts[first:last])), minlength=len(counts))
+            scores = entropy_scores(*_lay_out(texts[first:last]))
+            counts += np.bincount(scores, minlength=len(counts))
         scores = np.flatnonzero(counts[:_NO_WINDOW])
         return pa.record_batch({"score": scores, "windows": counts[scores]})
 
@@ -90,7 +91,7 @@ def entropy_counts(docs: DataFrame) -> np.ndarray:
 def rarity_ranks(counts: np.ndarray) -> np.ndarray:
     """The rank of each score, rarest first and weak scores last.
 
-    Digests are comparable only if they were made with the same ranks, so keep them with the digests.
+    Only digests that were made with the same ranks are comparable, so keep the ranks with them.
     """
     is_weak = np.arange(len(counts)) <= WEAK_SCORE
     return np.argsort(np.lexsort((counts, is_weak)))
@@ -108,7 +109,7 @@ def select_features(scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def digest_texts(texts: Sequence[bytes], ranks: np.ndarray) -> list[str]:
-    """The chain of filters of each text, in Base64. A feature that repeats in a text counts once."""
+    """Each text's chain of filters, in Base64. A feature that repeats in a text counts once."""
     data, origins = _lay_out(texts)
     positions = select_features(entropy_scores(data, origins), ranks)
     owners = np.searchsorted(origins, positions, "right") - 1

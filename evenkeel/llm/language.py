@@ -1,7 +1,7 @@
-"""The language of each word, by a linear-chain conditional random field (Lafferty and others, 2001).
+"""The language of each word, by a linear-chain conditional random field (Lafferty et al., 2001).
 
-A word is described by its affixes, its byte trigrams and its entry in a lexicon. Learned transitions
-make neighbours agree unless the evidence says that the text switches language. The field learns from
+A word is described by its affixes, its byte trigrams and its entry in a lexicon. Learned
+transitions make neighbours agree unless the text does switch language. The field learns from
 documents with one language each, which are cut and spliced into code-switched text.
 """
 
@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from evenkeel.llm.chain import Posterior
 from evenkeel.llm.tasks import lists_of, per_text, utf8
 from evenkeel.llm.training import Adagrad, excerpt, sample_per_class
-from evenkeel.llm.words import GOLDEN, Words, bounds_of, bucket_of, expand, mix, run_starts, run_sums
+from evenkeel.llm.words import (
+    GOLDEN,
+    Words,
+    bounds_of,
+    bucket_of,
+    expand,
+    mix,
+    run_starts,
+    run_sums,
+)
 
 UNDETERMINED = "und"
 FEATURE_SPACE = 1 << 17
@@ -47,7 +56,8 @@ class Lexicon:
         leading = rates >= 0.8 * np.bincount(word, rates)[word]
         entries = np.full(len(distinct), languages)
         entries[word[leading]] = label[leading]
-        return cls(np.append(distinct[counts > 2], ~np.uint64(0)), np.append(entries[counts > 2], -1))
+        common = counts > 2
+        return cls(np.append(distinct[common], ~np.uint64(0)), np.append(entries[common], -1))
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The entry of each word; -1 if it has none."""
@@ -58,7 +68,7 @@ class Lexicon:
 def _features(
     words: Words, chosen: np.ndarray, hashes: np.ndarray, lexicon: Lexicon
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For some words: a matrix of affix and lexicon features, all trigrams, and how many each has."""
+    """For some words: a matrix of affix and lexicon features, all trigrams, and their counts."""
     four_at = np.ndarray(len(words.data) - 3, "<u4", words.data, strides=(1,))
     starts, ends = words.starts[chosen], words.ends[chosen]
     lengths = ends - starts
@@ -106,14 +116,18 @@ class LanguageField:
     def identify(self, texts: list[bytes]) -> pa.Array:
         words = Words.folded(texts, digits=False)
         marginals = self.word_marginals(words)
-        shares = run_sums(marginals.astype(float), words.bounds) / np.maximum(words.counts, 1)[:, None]
+        expected_words = run_sums(marginals.astype(float), words.bounds)
+        shares = expected_words / np.maximum(words.counts, 1)[:, None]
         owners, labels = expand(words.counts)[0], marginals.argmax(axis=1)
         firsts = np.flatnonzero(run_starts(owners, labels))
         lasts = np.append(firsts, len(labels))[1:] - 1
         start, end = words.char_spans(owners[firsts], firsts, lasts)
         names = pa.array(self.languages, pa.string())
         spans = lists_of(
-            np.searchsorted(firsts, words.bounds), start=start, end=end, lang=names.take(labels[firsts])
+            np.searchsorted(firsts, words.bounds),
+            start=start,
+            end=end,
+            lang=names.take(labels[firsts]),
         )
         fields = [names.take(shares.argmax(axis=1)), np.minimum(shares.max(axis=1), 1), spans]
         return pa.StructArray.from_arrays(fields, ["lang", "score", "spans"])
@@ -129,7 +143,8 @@ def _splice(owners: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray
 
 def fit_field(texts: list[bytes], langs: list[str], epochs: int = 2) -> LanguageField:
     """Maximize the likelihood of spliced text by stochastic gradient steps."""
-    languages, text_labels = np.unique(np.array(langs or [UNDETERMINED], object), return_inverse=True)
+    named = np.array(langs or [UNDETERMINED], object)
+    languages, text_labels = np.unique(named, return_inverse=True)
     words, count = Words.folded(texts, digits=False), len(languages)
     hashes, owners = words.hashes(), expand(words.counts)[0]
     labels = text_labels[owners]
@@ -146,7 +161,8 @@ def fit_field(texts: list[bytes], langs: list[str], epochs: int = 2) -> Language
         for first in range(0, len(order), _BATCH_WORDS):
             chosen, firsts = (rows[first : first + _BATCH_WORDS] for rows in (order, chain_starts))
             firsts[0] = True
-            fixed, trigrams, trigram_counts = _features(words, chosen, hashes[chosen], field.lexicon)
+            features = _features(words, chosen, hashes[chosen], field.lexicon)
+            fixed, trigrams, trigram_counts = features
             scores = _scores(field.weights, fixed, trigrams, trigram_counts)
             posterior = Posterior.of(scores, field.transitions, firsts)
             truth = np.eye(count, dtype=np.float32)[labels[chosen]]

@@ -78,7 +78,7 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def _passages(text: str) -> Iterator[tuple[int, int]]:
-    """Ranges that hold every possible entity with its context. Long ones are cut with an overlap."""
+    """Ranges that hold every possible entity with its context. Long ones are cut, overlapping."""
     signs = [match.span() for sign in (_NUMERIC, _CAPITALIZED) for match in sign.finditer(text)]
     low = high = 0
     for start, end in sorted(signs):
@@ -135,7 +135,8 @@ def train_detector(
     keyed = excerpts.orderBy(F.xxhash64("text")).limit(carrier_texts)
     texts = sorted({bytes(row.text).decode() for row in keyed.collect()})
     words = [word for text in texts if not _NUMERIC.search(text) for word in text.split()]
-    return fit_segments(made_up_examples([word for word in words if len(word) < 24], examples), KINDS)
+    ordinary = [word for word in words if len(word) < 24]
+    return fit_segments(made_up_examples(ordinary, examples), KINDS)
 
 
 def personal_data(field: SegmentField, text: str | Column = "text") -> Column:

@@ -74,8 +74,9 @@ class _Writer:
 
     def entity(self, kind: str) -> str:
         if kind == "email":
-            local, host = self.pick(["w", "w.w", "w.N#", "wN#", "w_w"]), self.pick(["w", "w.w", "wN.w"])
-            return self.fill(f"{local}@{host}.") + self.pick(["com", "org", "net", "de", "fr", "es"])
+            local = self.pick(["w", "w.w", "w.N#", "wN#", "w_w"])
+            host = self.pick(["w", "w.w", "wN.w"])
+            return self.fill(f"{local}@{host}.") + self.pick("com org net de fr es".split())
         if kind == "ip":
             return ".".join(str(self.random.randrange(256)) for _ in range(4))
         if kind == "secret":

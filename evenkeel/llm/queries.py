@@ -69,7 +69,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and place in it, for shards of equal bytes with equal texts together."""
+    """Each document's shard and place in it. Shards have equal bytes; equal texts go together."""
     records = settle(
         read_documents(spark, data_dir).select(
             "doc_id",
@@ -95,10 +95,11 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a checksum of what the rules find in each document, and a list of all its spans."""
+    """Counts and a checksum of what the rules find in each document, and all of its spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("ruled", lambda span: span.kind == kind)).cast("bigint")

@@ -98,7 +98,7 @@ def _count_grams(blocks: DataFrame, length: int, parts: int) -> DataFrame:
     """
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
+        for block in (row for batch in batches for row in batch.to_pylist()):
             stream = _Stream.of(block)
             distinct, ends, which = stream.grams(length)
             counts = np.bincount(which[stream.counted[ends]], minlength=len(distinct))

@@ -65,7 +65,8 @@ class Lattice:
 
         last, extra = expand(np.minimum(self.place + 1, MAX_TOKENS))
         first, told = last - extra, bounds_of(is_telling)
-        is_entity = ((is_word | may_open)[first] & is_word[last] > 0) & (told[last + 1] > told[first])
+        is_bounded = (is_word | may_open)[first] & is_word[last] > 0
+        is_entity = is_bounded & (told[last + 1] > told[first])
         kept = is_entity | (extra == 0)
         self.last, self.extra, self.may_be_entity = last[kept], extra[kept], is_entity[kept]
         self.features = self._features(word, exact, rough, digits, is_alpha)
@@ -76,7 +77,8 @@ class Lattice:
         """A hash of the shapes of all tokens of each candidate, and of the spaces between them."""
         hashes = [shapes.view(np.uint64)]
         for _ in range(1, MAX_TOKENS):
-            hashes.append(mix(np.roll(hashes[-1], 1) * GOLDEN + (2 * shapes + spaced).view(np.uint64)))
+            extended = np.roll(hashes[-1], 1) * GOLDEN + (2 * shapes + spaced).view(np.uint64)
+            hashes.append(mix(extended))
         return np.stack(hashes)[self.extra, self.last].view(np.int64)
 
     def _features(
@@ -117,7 +119,7 @@ class Lattice:
             (word[last], 0),
         ]
         values = [
-            mix((a + number).view(np.uint64) * GOLDEN) + np.asarray(b).astype(np.uint64) + np.uint64(number << 40)
+            mix((a + number).view(np.uint64) * GOLDEN) + np.uint64(b + (number << 40))
             for number, (a, b) in enumerate(templates)
         ]
         return bucket_of(mix(np.stack(values)), FEATURE_SPACE)
@@ -242,7 +244,8 @@ def fit_segments(
         for first in range(0, len(examples), batch):
             passages, spans = zip(*examples[first : first + batch])
             lattice = Lattice(passages)
-            (segments, steps), (truth, taken) = field.expectations(lattice), _observed(lattice, spans, kinds)
+            segments, steps = field.expectations(lattice)
+            truth, taken = _observed(lattice, spans, kinds)
             errors = segments - truth
             wrong = np.flatnonzero(np.abs(errors).max(axis=1) > 1e-4)
             uses = lattice.features[:, wrong]

@@ -25,7 +25,7 @@ class VantageTree:
     """A binary tree whose nodes part the points within a radius of a vantage from those beyond.
 
     Attributes:
-        nodes: vantage, radius, inner child and outer child. A negative child is the leaf ``~child``.
+        nodes: vantage, radius, inner child and outer child. A negative child is leaf ``~child``.
         root: a node or, like a child, a leaf.
     """
 

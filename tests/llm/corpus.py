@@ -31,7 +31,9 @@ def lower_ascii(text: str | None) -> str:
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     rng = random.Random(str(seed))
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
@@ -58,7 +60,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], clashing: bool = Tr
 
 def write_corpus(folder: Path, docs: Sequence, labels: Sequence = (), items: Sequence = ()) -> str:
     tables = {
-        "documents": (docs, {"doc_id": "int64", "text": "string", "lang": "string", "source": "string"}),
+        "documents": (
+            docs, {"doc_id": "int64", "text": "string", "lang": "string", "source": "string"}
+        ),
         "labels": (labels, {"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
         "benchmark": (items, {"item_id": "int64", "text": "string"}),
     }

@@ -18,13 +18,17 @@ def plain_distance(pattern, text):
     for symbol in text:
         previous, column = column, [0]
         for row, wanted in enumerate(pattern, 1):
-            column.append(min(previous[row] + 1, column[-1] + 1, previous[row - 1] + (wanted != symbol)))
+            column.append(
+                min(previous[row] + 1, column[-1] + 1, previous[row - 1] + (wanted != symbol))
+            )
         distances.append(column[-1])
     return min(distances), distances.index(min(distances))
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 3), max_size=120))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 3), max_size=120)
+)
 def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert best_match(pattern, text) == plain_distance(pattern, text)
 
@@ -43,9 +47,15 @@ def test_exactly_the_items_within_budget_are_found(spark, block_bytes):
     benchmark = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
     docs = documents(spark, enumerate(map(" ".join, texts)))
     marked = mark_contamination(docs, benchmark, block_bytes=block_bytes).collect()
-    distances = {(d, i): plain_distance(item, text)[0] for d, text in enumerate(texts) for i, item in enumerate(items)}
+    distances = {
+        (d, i): plain_distance(item, text)[0]
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+    }
     assert {(row.doc_id, m.item_id): m.distance for row in marked for m in row.matches} == {
-        pair: distance for pair, distance in distances.items() if distance <= len(items[pair[1]]) // 5
+        pair: distance for pair, distance in distances.items() if distance <= len(
+            items[pair[1]]
+        ) // 5
     }
 
 
@@ -71,5 +81,9 @@ def test_every_verbatim_item_in_the_sample_is_found(spark, sample_dir):
     items = [row["text"].lower() for row in read_corpus(sample_dir, "benchmark")]
     docs = read_corpus(sample_dir)
     verbatim = {row["doc_id"] for row in docs if any(item in row["text"].lower() for item in items)}
-    found = {row.doc_id for row in queries.benchmark_leaks(spark, sample_dir).collect() if row.contaminated}
+    found = {
+        row.doc_id
+        for row in queries.benchmark_leaks(spark, sample_dir).collect()
+        if row.contaminated
+    }
     assert verbatim and verbatim <= found and len(found) <= len(verbatim) + 3

@@ -57,7 +57,9 @@ def test_a_digest_depends_on_its_own_text_only_and_chains_its_filters():
 def test_likeness_follows_the_share_of_common_text(words):
     text, other = (prose(seed, words)[: 5 * words] for seed in (1, 2))
     cuts = [len(text) * quarters // 4 for quarters in (4, 3, 1, 0)]
-    original, *edited = digest_texts([t.encode() for t in [text, *(text[:n] + other[n:] for n in cuts)]], RANKS)
+    original, *edited = digest_texts(
+        [t.encode() for t in [text, *(text[:n] + other[n:] for n in cuts)]], RANKS
+    )
     found = [compare_digests(original, one) for one in edited]
     assert found == pytest.approx([1, 0.75, 0.25, 0], abs=0.15) and found[0] == 1
     assert compare_digests(edited[1], original) == pytest.approx(found[1])
@@ -65,7 +67,11 @@ def test_likeness_follows_the_share_of_common_text(words):
 
 def test_columns_over_odd_rows(spark):
     docs = documents(spark, odd_rows())
-    made = docs.select("text", digest("text", RANKS).alias("own"), digest("source", RANKS).alias("other"))
-    for text, same, differing in rows_of(made.select("text", likeness("own", "own"), likeness("own", "other"))):
+    made = docs.select(
+        "text", digest("text", RANKS).alias("own"), digest("source", RANKS).alias("other")
+    )
+    for text, same, differing in rows_of(
+        made.select("text", likeness("own", "own"), likeness("own", "other"))
+    ):
         assert same == 1 and (differing < 0.1 or text is None)
     assert compare_digests("", "") == 1 and compare_digests("", digest_texts([b"x"], RANKS)[0]) == 0

@@ -43,7 +43,9 @@ def test_records_come_back_by_part_and_in_order(records):
     parts, values = np.array(records, np.int64).reshape(-1, 2).T
     rows = pa.table(layout.pack(parts, wide=values, narrow=values))
     expected = [value for _, value in sorted(records, key=lambda record: record[0])]
-    assert layout.unpack(rows, "wide").tolist() == layout.unpack(rows, "narrow").tolist() == expected
+    assert layout.unpack(rows, "wide").tolist() == layout.unpack(
+        rows, "narrow"
+    ).tolist() == expected
     assert np.repeat(rows["part"], layout.per_row(rows, "wide")).tolist() == sorted(parts)
 
 

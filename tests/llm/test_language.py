@@ -27,7 +27,9 @@ def test_forward_backward_equals_enumeration():
     marginals, steps = np.zeros((30, 5, 3)), np.zeros((3, 3))
     paths = np.array(list(product(range(3), repeat=5)))
     for chain in range(30):
-        totals = scores[chain, np.arange(5), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        totals = scores[chain, np.arange(5), paths].sum(1) + transitions[
+            paths[:, :-1], paths[:, 1:]
+        ].sum(1)
         weights = (np.exp(totals) / np.exp(totals).sum())[:, None]
         np.add.at(marginals[chain], (np.arange(5), paths), weights)
         np.add.at(steps, (paths[:, :-1], paths[:, 1:]), weights)
@@ -66,6 +68,8 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
 
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_corpus(sample_dir)}
-    hidden = [row for row in queries.document_languages(spark, sample_dir).collect() if row.held_out]
+    hidden = [
+        row for row in queries.document_languages(spark, sample_dir).collect() if row.held_out
+    ]
     assert len(hidden) > 150
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in hidden]) > 0.95

@@ -62,7 +62,9 @@ def test_another_partitioning_gives_the_same_mix(spark, mix, strained):
 
 def test_odd_rows_are_taken_whole_and_sources_without_weight_not_at_all(spark):
     docs = documents(spark, [*odd_rows(), (1, "left out", "en", "other")])
-    weights = small_table(spark, [("odd", 1.0), (None, 1.0), ("other", None)], "source string, weight double")
+    weights = small_table(
+        spark, [("odd", 1.0), (None, 1.0), ("other", None)], "source string, weight double"
+    )
     mixed = mixed_documents(docs, plan_mix(docs, weights, budget=10**9, max_epochs=2))
     expected = {row for row in rows_of(docs) if words_of(row[1]) and row[3] != "other"}
     assert mixed.columns == docs.columns

@@ -53,7 +53,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
 @pytest.mark.parametrize("query", QUERIES[:-1], ids=lambda query: query.__name__)
 def test_every_row_gets_a_result(spark, corpus_dir, query):
     rows = set(ROWS) if query is queries.source_mix else ROWS
-    assert Counter(row.doc_id for row in query(spark, corpus_dir).collect()) == Counter(r[0] for r in rows)
+    assert Counter(
+        row.doc_id for row in query(spark, corpus_dir).collect()
+    ) == Counter(r[0] for r in rows)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

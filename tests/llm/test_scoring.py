@@ -18,7 +18,9 @@ class PlainModel:
 
     def __init__(self, texts, order):
         self.order = order
-        grams = [gram[cut:] for text in texts for gram in self.grams(text) for cut in range(len(gram))]
+        grams = [
+            gram[cut:] for text in texts for gram in self.grams(text) for cut in range(len(gram))
+        ]
         self.counts, self.histories = Counter(grams), Counter(gram[:-1] for gram in grams)
         self.mass = self.histories[()] + sum(len(gram) == 1 for gram in self.counts) + 1
 
@@ -47,9 +49,13 @@ class PlainModel:
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_the_automaton_gives_the_probabilities_of_the_definition(spark, strained, order):
     rng = random.Random(order)
-    rows = [(n, " ".join(rng.choices("aAbcdé", k=rng.randrange(30)))) for n in range(120)] + odd_rows()
+    rows = [
+        (n, " ".join(rng.choices("aAbcdé", k=rng.randrange(30)))) for n in range(120)
+    ] + odd_rows()
     model = PlainModel([row[1] for row in rows if row[0] is not None and row[0] % 3], order)
-    scores = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, order, block_bytes=900)
+    scores = score_documents(
+        documents(spark, rows), F.col("doc_id") % 3 != 0, order, block_bytes=900
+    )
     columns = ["doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score", "score"]
     assert_same_rows(scores.select(columns), [(r[0], *model.describe(r[1]).values()) for r in rows])
 
@@ -62,9 +68,14 @@ def test_the_words_after_any_history_sum_to_one():
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    rows = [(r["doc_id"], crc32(str(r["doc_id"]).encode()) % 7 == 2, r["text"]) for r in read_corpus(sample_dir)]
+    rows = [
+        (r["doc_id"], crc32(str(r["doc_id"]).encode()) % 7 == 2, r["text"])
+        for r in read_corpus(sample_dir)
+    ]
     model = PlainModel([text for _, held_out, text in rows if not held_out], 3)
-    expected = [(doc_id, held_out, *model.describe(text).values()) for doc_id, held_out, text in rows]
+    expected = [
+        (doc_id, held_out, *model.describe(text).values()) for doc_id, held_out, text in rows
+    ]
     assert_same_rows(queries.language_model_scores(spark, sample_dir), expected)
 
 

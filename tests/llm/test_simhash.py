@@ -4,7 +4,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from evenkeel.llm import queries
-from evenkeel.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash, spanning_links
+from evenkeel.llm.simhash import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    simhash,
+    spanning_links,
+)
 from evenkeel.llm.vantage import VantageTree, close_pairs, hamming
 from evenkeel.workspace import materialize, small_table
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, read_corpus, words_of
@@ -15,7 +20,9 @@ def plain_fingerprint(text):
     words = words_of(lower_ascii(text))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
     hashes = np.array([xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> np.uint64(bit) & 1) > len(hashes))
+    return sum(
+        1 << bit for bit in range(64) if 2 * np.sum(hashes >> np.uint64(bit) & 1) > len(hashes)
+    )
 
 
 def least_reachable(size, pairs):
@@ -43,7 +50,9 @@ def crowded_points():
         return np.bitwise_xor.reduce(chosen, axis=1)
 
     lone = rng.integers(2**64, size=1500, dtype=np.uint64)
-    chains = [start ^ np.bitwise_xor.accumulate(flips(20, n % 3 + 2)) for n, start in enumerate(lone[:60])]
+    chains = [
+        start ^ np.bitwise_xor.accumulate(flips(20, n % 3 + 2)) for n, start in enumerate(lone[:60])
+    ]
     return np.unique(np.concatenate([lone, *chains, lone[-1] ^ flips(1000, 3)]))
 
 
@@ -51,8 +60,12 @@ def test_the_tree_finds_exactly_the_close_pairs_and_prunes():
     points = crowded_points()
     tree, leaves = VantageTree.build(points, 16)
     found = {pair for a, b in close_pairs(tree, leaves, points, 3) for pair in zip(a, b)}
-    assert found == set(zip(*(points[end] for end in np.nonzero(hamming(points[:, None], points) <= 3))))
-    assert sum(len(leaves[leaf]) * len(near) for leaf, near in tree.route(points, 3)) < len(points) ** 2 / 3
+    assert found == set(
+        zip(*(points[end] for end in np.nonzero(hamming(points[:, None], points) <= 3)))
+    )
+    assert sum(
+        len(leaves[leaf]) * len(near) for leaf, near in tree.route(points, 3)
+    ) < len(points) ** 2 / 3
 
 
 @pytest.mark.parametrize("shard_size", [50, 100_000])
@@ -65,9 +78,13 @@ def test_links_across_shards_connect_what_all_pairs_connect(spark, shard_size):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    rows = sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in read_corpus(sample_dir))
+    rows = sorted(
+        (row["doc_id"], plain_fingerprint(row["text"])) for row in read_corpus(sample_dir)
+    )
     groups = plain_groups([fingerprint for _, fingerprint in rows])
-    expected = [(doc_id, f"{bits:016x}", rows[group][0]) for (doc_id, bits), group in zip(rows, groups)]
+    expected = [
+        (doc_id, f"{bits:016x}", rows[group][0]) for (doc_id, bits), group in zip(rows, groups)
+    ]
     assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
 
 
@@ -91,6 +108,8 @@ def test_odd_rows(spark, strained):
 def test_one_row_of_each_group_stays(spark):
     long = prose(1, 3000)
     firsts = [(1, long), (2, "a b"), (2, "c d"), (3, None), (None, "only here")]
-    copies = [(1, long), (7, f"{long} end"), (None, long), (8, "A  B"), (9, ""), (None, "only here")]
+    copies = [
+        (1, long), (7, f"{long} end"), (None, long), (8, "A  B"), (9, ""), (None, "only here")
+    ]
     kept = drop_near_duplicates(documents(spark, firsts + copies))
     assert_same_rows(kept, rows_of(documents(spark, firsts)))

@@ -25,7 +25,9 @@ def plain_removal(rows, width):
         windows = windows_of(text, width) if doc_id is not None else []
         gone = {at + n for at, w in enumerate(windows) if least[w] < doc_id for n in range(width)}
         words = words_of(text)
-        yield doc_id, len(words), len(gone), " ".join(w for at, w in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), " ".join(
+            w for at, w in enumerate(words) if at not in gone
+        )
 
 
 @pytest.mark.parametrize("width", [1, 4, 13])
@@ -47,7 +49,9 @@ def test_the_sample_corpus(spark, sample_dir):
 def test_the_prefilter_keeps_every_repeat_and_few_others(spark):
     rows = [(n, f"{prose(n, 300)} {prose(n % 5 + 1000, 20)}") for n in range(100)]
     counts = Counter(window for _, text in rows for window in windows_of(text, 13))
-    repeated = {(n, at) for n, text in rows for at, w in enumerate(windows_of(text, 13)) if counts[w] > 1}
+    repeated = {
+        (n, at) for n, text in rows for at, w in enumerate(windows_of(text, 13)) if counts[w] > 1
+    }
     listed = candidate_windows(documents(spark, rows)).collect()
     suspected = {(row.doc_id, at) for row in listed for run in row.runs for at in range(*run)}
     assert repeated <= suspected and len(suspected - repeated) < 0.02 * counts.total()

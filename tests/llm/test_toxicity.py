@@ -21,17 +21,16 @@ def chain(spark):
 def test_a_later_link_uses_the_probabilities_of_earlier_ones():
     """The last label has so few examples that it can be had only from the two before it."""
     rng = np.random.default_rng(0)
-    insult, threat = rng.integers(2, size=(2, 900))
+    insult, threat = rng.integers(2, size=(2, 2700))
     texts = [
-        f"{prose(n, 30)} {f'insult{rng.integers(25)} ' * 3 * a} {f'zap{rng.integers(25)}x ' * 3 * b}"
+        (prose(n, 30) + f" i{rng.integers(25)}" * 3 * a + f" z{rng.integers(25)}" * 3 * b).encode()
         for n, (a, b) in enumerate(zip(insult, threat))
     ]
-    texts = [text.replace("insult", "i").encode() for text in texts]
-    severe = np.where(np.arange(600) < 40, (insult & threat)[:600], np.nan)
-    labels = {"insult": insult[:600] * 1.0, "threat": threat[:600] * 1.0, "severe": severe}
-    chained, alone = fit_chain(texts[:600], labels), fit_chain(texts[:600], {"severe": severe})
+    severe = np.where(np.arange(2400) < 40, (insult & threat)[:2400], np.nan)
+    labels = {"insult": insult[:2400] * 1.0, "threat": threat[:2400] * 1.0, "severe": severe}
+    chained, alone = fit_chain(texts[:2400], labels), fit_chain(texts[:2400], {"severe": severe})
     accuracy = [
-        np.mean((model.predict(texts[600:])[:, -1] > 0.5) == (insult & threat)[600:])
+        np.mean((model.predict(texts[2400:])[:, -1] > 0.5) == (insult & threat)[2400:])
         for model in (chained, alone)
     ]
     assert np.all(chained.links[2].earlier_weights > 0)
@@ -54,7 +53,9 @@ def test_held_out_documents_of_the_sample(spark, sample_dir):
 
 def test_toxic_rows_go_and_all_others_stay_unchanged(spark, chain):
     clean = [(n, prose(n, 100)) for n in range(1000, 1020)] + odd_rows()
-    toxic = [(1, with_insults(2000, 50)), (1, with_insults(2000, 50)), (None, with_insults(1, 9000))]
+    toxic = [
+        (1, with_insults(2000, 50)), (1, with_insults(2000, 50)), (None, with_insults(1, 9000))
+    ]
     kept = drop_toxic(documents(spark, clean + toxic), chain, ["toxic"])
     assert_same_rows(kept, rows_of(documents(spark, clean)))
 
