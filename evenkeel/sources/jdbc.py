@@ -9,32 +9,22 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from evenkeel.filesystem import java_class
-from evenkeel.functions.columns import null_non_finite
-from evenkeel.workspace import local_folder, small_table
+from evenkeel.functions.columns import columns_of_type, named, null_non_finite
+from evenkeel.workspace import local_folder, runs_in_one_process, small_table
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.evenkeel.jdbc."
+_JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
-# What Spark's types are called in the serving database. Anything else is served as text.
-SERVING_TYPES = {
-    "boolean": "boolean",
-    "byte": "smallint",
-    "short": "smallint",
-    "integer": "integer",
-    "long": "bigint",
-    "float": "real",
-    "double": "double precision",
-    "decimal": "numeric",
-    "date": "date",
-    "timestamp": "timestamp",
-    "timestamp_ntz": "timestamp",
-}
+# The standard names of the types that Spark's PostgreSQL dialect calls otherwise.
+_TYPE_SYNONYMS = {"float4": "real", "float8": "double precision"}
 
 
 class LoadMismatch(RuntimeError):
@@ -45,6 +35,19 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _dialect(spark: SparkSession, url: str) -> JavaObject:
+    return java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+
+
+def postgres_type(spark: SparkSession, kind: DataType) -> str:
+    """The type that a load gives a column in PostgreSQL. Spark's dialect needs no server."""
+    utilities = java_class(spark, f"{_JDBC_PACKAGE}.JdbcUtils")
+    java_kind = java_class(spark, "org.apache.spark.sql.types.DataType").fromJson(kind.json())
+    chosen = utilities.getJdbcType(java_kind, _dialect(spark, "jdbc:postgresql:"))
+    name = chosen.databaseTypeDefinition().lower()
+    return _TYPE_SYNONYMS.get(name, name)
+
+
 @dataclass(frozen=True)
 class Database:
     """Where a database is and how hard it may be used.
@@ -69,7 +72,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database that only this process sees, so only for local mode."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not runs_in_one_process(spark):
             raise RuntimeError(
                 f"Set {SETTING_PREFIX}url to a database that all executors can reach."
             )
@@ -101,10 +104,10 @@ class Database:
             defaults["pushDownPredicate"] = "false"
         return defaults | dict(self.options) | more
 
-    def _write(self, table: DataFrame, name: str, mode: str, **options: str) -> None:
+    def _write(self, table: DataFrame, name: str, mode: str) -> None:
         if self._is_derby:
             table = null_non_finite(table)
-        properties = self._properties(numPartitions=str(self.connections), **options)
+        properties = self._properties(numPartitions=str(self.connections))
         table.write.jdbc(self.url, _identifier(name), mode, properties)
 
     def _query(self, spark: SparkSession, sql: str) -> DataFrame:
@@ -118,38 +121,76 @@ class Database:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         self._write(spark.range(0).select(columns), name, "ignore")
 
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements on one connection, so that all of them take effect or none."""
+        settings = self._properties(url=self.url, dbtable="unused")
+        as_map = java_class(spark, "org.apache.spark.api.python.PythonUtils").toScalaMap(settings)
+        options = java_class(spark, f"{_JDBC_PACKAGE}.JDBCOptions")(as_map)
+        connection = _dialect(spark, self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _stage(self, table: DataFrame, name: str, attempts: int = 3) -> tuple[str, int]:
+        """Load rows into a side table that no reader uses; return its quoted name and their number.
+
+        A task that is lost just after its commit is run again and inserts its rows twice. Counting
+        on both sides reveals that, and the load is then repeated.
+        """
+        staging, expected = f"{name}__staging", table.count()
+        log.info("Loading %s (%s rows)", name, f"{expected:,}")
+        for _ in range(attempts):
+            self._write(table, staging, "overwrite")
+            found = self.count_rows(table.sparkSession, staging)
+            if found == expected:
+                return _identifier(staging), found
+            log.warning("%s has %d rows instead of %d", staging, found, expected)
+        raise LoadMismatch(f"{staging} has {found} rows instead of {expected}.")
+
+    def _copy(self, table: DataFrame, staging: str, name: str) -> list[str]:
+        columns = ", ".join(map(_identifier, table.columns))
+        insert = f"INSERT INTO {_identifier(name)} ({columns}) SELECT {columns} FROM {staging}"
+        return [insert, f"DROP TABLE {staging}"]
+
     def append(self, table: DataFrame, name: str) -> None:
-        """Add rows. Derby has no NaN or infinity, so there they are stored as null."""
-        self._write(table.repartition(self.connections), name, "append")
+        """Add all the rows or none. Derby has no NaN or infinity, so there they become null."""
+        self.ensure_table(table.sparkSession, name, table.schema)
+        staging, _ = self._stage(table.repartition(self.connections), name)
+        self._transact(table.sparkSession, *self._copy(table, staging, name))
 
-    def replace_table(self, table: DataFrame, name: str, attempts: int = 3) -> int:
+    def replace_table(self, table: DataFrame, name: str, keep_definition: bool = False) -> int:
         """Make a database table hold exactly these rows, and return their number.
 
-        A table that already has the right columns is emptied rather than dropped, so its grants
-        and views survive. A task that is lost just after its commit gets run again and inserts its
-        rows twice; counting on both sides reveals that, and the load is then repeated.
+        The rows are staged, and then swapped in by one transaction, so readers see the old rows or
+        the new ones, and a failed load changes nothing.
+
+        Args:
+            keep_definition: refill the existing table, so that its grants, indexes and views
+                survive. The database then copies the rows once more.
         """
-        spark = table.sparkSession
+        spark, target = table.sparkSession, _identifier(name)
         self.ensure_table(spark, name, table.schema)
-        expected = table.count()
-        log.info("Loading %s (%s rows)", name, f"{expected:,}")
-        same_columns = self.schema(spark, name).simpleString() == table.schema.simpleString()
-        for _ in range(attempts):
-            self._write(table, name, "overwrite", truncate=str(same_columns))
-            found = self.count_rows(spark, name)
-            if found == expected:
-                return found
-            log.warning("%s has %d rows instead of %d", name, found, expected)
-        raise LoadMismatch(f"{name} has {found} rows instead of {expected}.")
+        staging, rows = self._stage(table, name)
+        if keep_definition:
+            self._transact(spark, f"DELETE FROM {target}", *self._copy(table, staging, name))
+        else:
+            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+            self._transact(spark, f"DROP TABLE {target}", rename.format(staging, target))
+        return rows
 
     def count_rows(self, spark: SparkSession, name: str) -> int:
         return self._query(spark, f"SELECT COUNT(*) AS n FROM {_identifier(name)}").first()[0]
 
     def count_distinct(self, spark: SparkSession, name: str, column: str) -> int:
-        value = _identifier(column)
+        """Counted by the database, except for text in Derby, which cannot compare it."""
         if self._is_derby and isinstance(self.schema(spark, name)[column].dataType, StringType):
-            value = f"CAST({value} AS VARCHAR(32672))"
-        sql = f"SELECT COUNT(DISTINCT {value}) AS n FROM {_identifier(name)}"
+            return self.read_table(spark, name).agg(F.count_distinct(named(column))).first()[0]
+        sql = f"SELECT COUNT(DISTINCT {_identifier(column)}) AS n FROM {_identifier(name)}"
         return self._query(spark, sql).first()[0]
 
     def has_rows(self, spark: SparkSession, name: str) -> bool:
@@ -167,14 +208,7 @@ class Database:
         sql = f"SELECT COUNT(*) AS n, {', '.join(counts)} FROM {_identifier(name)}"
         n_rows, *filled = self._query(spark, sql).first()
         rows = [
-            (
-                name,
-                column.name,
-                at,
-                SERVING_TYPES.get(column.dataType.typeName(), "text"),
-                n_rows,
-                n,
-            )
+            (name, column.name, at, postgres_type(spark, column.dataType), n_rows, n)
             for at, (column, n) in enumerate(zip(schema, filled), start=1)
         ]
         return small_table(
@@ -184,21 +218,26 @@ class Database:
             "n_rows bigint, n_filled bigint",
         )
 
-    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
+    def read_table(self, spark: SparkSession, name: str, key: str | None = None) -> DataFrame:
         """All rows of a table, fetched over several connections.
 
-        Rows are dealt out by the remainder of all their whole numbers together, so neither a hot
-        id nor an outlier unbalances the parts, and rows with null ids belong to exactly one.
+        One connection takes the rows whose ``key`` is null, and the others each take an equal range
+        of it. With an index on the key, the database thus reads every row once. The key is a column
+        of whole numbers, by default the first; a table without any is read over one connection.
         """
         whole = spark.read.jdbc(self.url, _identifier(name), properties=self._properties())
         if not self.has_rows(spark, name):
             return whole.limit(0)
-        numbers = [c.name for c in whole.schema if isinstance(c.dataType, IntegralType)]
-        if not numbers:
+        key = key or next(iter(columns_of_type(whole, IntegralType)), None)
+        if key is None or self.connections < 2:
             return whole
-        parts = self.connections
-        total = " + ".join(f"COALESCE(MOD({_identifier(n)}, {parts}), 0)" for n in numbers)
-        predicates = [f"ABS(MOD({total}, {parts})) = {part}" for part in range(parts)]
+        value, ranges = _identifier(key), self.connections - 1
+        extremes = f"SELECT MIN({value}) AS low, MAX({value}) AS high FROM {_identifier(name)}"
+        low, high = (bound or 0 for bound in self._query(spark, extremes).first())
+        cuts = [low + (high - low) * part // ranges for part in range(1, ranges)]
+        lower = [f"{value} IS NOT NULL", *(f"{value} > {cut}" for cut in cuts)]
+        upper = [*(f" AND {value} <= {cut}" for cut in cuts), ""]
+        predicates = [f"{value} IS NULL", *map(str.__add__, lower, upper)]
         return spark.read.jdbc(
             self.url, _identifier(name), predicates=predicates, properties=self._properties()
         )

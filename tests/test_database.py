@@ -4,14 +4,15 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import DataType
 
 from evenkeel.config import MASTER_TABLE, PUBLISHED_TABLES
 from evenkeel.dashboard.sessions import open_master
 from evenkeel.plans import load, transform
 from evenkeel.sources import tables
-from evenkeel.sources.jdbc import Database, LoadMismatch
+from evenkeel.sources.jdbc import Database, LoadMismatch, postgres_type
 from evenkeel.workspace import small_table
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings, stop_at
 
 SCHEMA = "id bigint, year int, `select` string, level double, at timestamp_ntz"
 ROWS = [
@@ -83,6 +84,47 @@ def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, database, tab
         database.replace_table(table, "answers")
 
 
+@pytest.mark.parametrize("keep_definition", [False, True])
+def test_a_failed_load_leaves_the_old_table_whole(spark, database, table, keep_definition):
+    database.replace_table(table, "answers")
+    with stop_at(Database, "count_rows"):
+        database.replace_table(table.limit(1), "answers", keep_definition)
+    assert_same_rows(database.read_table(spark, "answers"), ROWS)
+    assert database.replace_table(table.dropna(), "answers", keep_definition) == 1
+    assert_same_rows(database.read_table(spark, "answers"), ROWS[:1])
+
+
+def test_a_failed_swap_is_rolled_back(spark, database, table):
+    database.replace_table(table, "answers")
+    with pytest.raises(Py4JJavaError):
+        database.replace_table(
+            table.withColumnRenamed("year", "new"), "answers", keep_definition=True
+        )
+    assert_same_rows(database.read_table(spark, "answers"), ROWS)
+
+
+def test_long_texts_that_differ_only_at_the_end_are_distinct(spark, database):
+    texts = small_table(spark, [("x" * 40_000 + end,) for end in "aab"], "text string")
+    database.replace_table(texts, "texts")
+    assert database.count_distinct(spark, "texts", "text") == 2
+
+
+def test_postgres_types_come_from_the_dialect(spark):
+    served = {
+        "string": "text",
+        "boolean": "boolean",
+        "smallint": "smallint",
+        "int": "integer",
+        "bigint": "bigint",
+        "float": "real",
+        "double": "double precision",
+        "decimal(9,2)": "numeric(9,2)",
+        "date": "date",
+        "timestamp_ntz": "timestamp",
+    }
+    assert {kind: postgres_type(spark, DataType.fromDDL(kind)) for kind in served} == served
+
+
 def test_a_failed_connection_is_not_an_empty_table(spark, database):
     with pytest.raises(Py4JJavaError, match="not found"):
         open_master(spark, Database("jdbc:derby:memory:absent"))
