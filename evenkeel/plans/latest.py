@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.sources.stored import BatchTable, KeyedTable, distinct_values
+from evenkeel.sources.layered import LayeredTable
+from evenkeel.sources.stored import BatchTable, distinct_values
 from evenkeel.sources.tables import read_responses
 from evenkeel.workspace import concurrently, new_folder, store
 
@@ -14,8 +15,8 @@ KEY = "record_id"
 VERSION = ("received_at", "stress_level", "sleep_duration", "study_hours", "student_id", "course")
 
 
-def _greatest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    versions = stored.unionByName(delivered).groupBy(KEY)
+def _greatest_versions(rows: DataFrame) -> DataFrame:
+    versions = rows.groupBy(KEY)
     return versions.agg(F.max(F.struct(*VERSION)).alias("latest")).select(KEY, "latest.*")
 
 
@@ -23,20 +24,21 @@ class LatestResponses:
     """The tables ``latest``, with one row per submission, and ``rejected``, for rows without an id.
 
     The greatest version wins, whenever it arrives. Deliveries may therefore be merged in any order
-    and more than once, and after a stop the unfinished ones are just merged again.
+    and more than once, and after a stop the unfinished ones are just merged again. A merge writes
+    only its own delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark = spark
         kept = StructType([schema[name] for name in (KEY, *VERSION)])
-        self.latest = KeyedTable(spark, f"{folder}/latest", kept, [KEY])
+        self.latest = LayeredTable(spark, f"{folder}/latest", kept, _greatest_versions)
         self.rejected = BatchTable(spark, f"{folder}/rejected", schema)
 
     def merge(self, delivery: DataFrame, number: int) -> None:
         identified = delivery.where(F.col(KEY).isNotNull()).select(KEY, *VERSION)
         concurrently(
             self._spark,
-            lambda: self.latest.merge(identified, _greatest_versions),
+            lambda: self.latest.add(_greatest_versions(identified)),
             lambda: self.rejected.append(delivery.where(F.col(KEY).isNull()), number),
         )
 

@@ -9,7 +9,7 @@ from evenkeel.functions.columns import midnight, named
 from evenkeel.operators.dedup import rows_not_in
 from evenkeel.operators.enrich import enrich
 from evenkeel.operators.skew import rows_with_keys
-from evenkeel.sources.stored import KeyedTable
+from evenkeel.sources.layered import LAYER, LayeredTable
 from evenkeel.sources.tables import read_profiles, read_responses
 from evenkeel.workspace import materialize, new_folder
 
@@ -36,38 +36,43 @@ def _changes(
     return materialize(_labelled(added, "added").union(_labelled(removed, "removed")))
 
 
+def _net_changes(changes: DataFrame) -> DataFrame:
+    """Each row's last change. A row is added once, and never comes back after it is removed."""
+    rows = changes.drop(LAYER)
+    removed = rows.where(F.col("change") == "removed")
+    added = rows.where(F.col("change") == "added").drop("change")
+    return _labelled(rows_not_in(added, removed), "added").union(removed)
+
+
+def _current(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("change") == "added").drop("change")
+
+
 def refresh_master(
     responses: DataFrame, profiles: DataFrame, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a delivery to the master under ``folder``; return the master and the rows that changed.
 
-    The folder holds the master and all assessments so far, both sharded by student. Only the
-    delivered responses and those of newly assessed students are joined, and only shards in which a
-    row comes or goes are rewritten. The changes are measured against what is stored, so repeating a
-    refresh, finished or not, leads to the same master.
+    The folder holds all assessments so far, and the master as layers of rows that came and went.
+    Only the delivered responses and those of newly assessed students are joined, and only the
+    changes are written. They are measured against what is stored, so repeating a refresh, finished
+    or not, leads to the same master.
     """
     spark = responses.sparkSession
-    assessments = KeyedTable(spark, f"{folder}/profiles", profiles.schema, [KEY])
-    assessments.merge(profiles, lambda stored, delivered: stored.unionByName(delivered).distinct())
-
-    schema = enrich(responses.limit(0), profiles.limit(0), [KEY]).schema
-    master = KeyedTable(spark, f"{folder}/master", schema, [KEY], assessments.shards)
-    if not master.exists():
-        master.replace_shards(_join(responses, assessments.read()))
-        built = master.read()
-        return built, _labelled(built, "added")
-
-    shards = master.shards_of(responses.select(KEY).union(profiles.select(KEY)))
-    changes = _changes(
-        master.read(shards), responses, profiles.select(KEY).distinct(), assessments.read(shards)
-    )
-    changed = master.shards_of(changes)
-    if changed:
-        added, removed = (
-            changes.where(F.col("change") == kind).drop("change") for kind in ("added", "removed")
-        )
-        master.replace_shards(rows_not_in(master.read(changed), removed).union(added))
-    return master.read(), changes
+    assessments = LayeredTable(spark, f"{folder}/profiles", profiles.schema, lambda rows: rows)
+    assessments.add(rows_not_in(profiles.distinct(), assessments.read()))
+
+    schema = _labelled(enrich(responses.limit(0), profiles.limit(0), [KEY]), "added").schema
+    master = LayeredTable(spark, f"{folder}/master", schema, _net_changes)
+    if master.is_empty():
+        master.add(_labelled(_join(responses, assessments.read()), "added"))
+        return _current(master.read()), master.read()
+
+    reassessed = profiles.select(KEY).distinct()
+    changes = _changes(_current(master.read()), responses, reassessed, assessments.read())
+    if not changes.isEmpty():
+        master.add(changes)
+    return _current(master.read()), changes
 
 
 def refresh_master_changes(

@@ -3,7 +3,7 @@
 Any Parquet reader can read these tables. Each expects one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from evenkeel import filesystem
 from evenkeel.functions.columns import is_among, named
-from evenkeel.workspace import cached, small_table, store
+from evenkeel.workspace import small_table, store
 
 
 def distinct_values(table: DataFrame, column: str | Column) -> list:
-    """The values of a column that has few by construction, such as a day or a shard number."""
+    """The values of a column that has few by construction, such as a day or a month."""
     return [value for (value,) in table.select(column).distinct().collect()]
 
 
@@ -99,69 +99,3 @@ class PartitionedTable:
             "partitionOverwriteMode", "dynamic"
         )
         writer.parquet(self._path, mode="overwrite", partitionBy=self._column)
-
-
-class KeyedTable:
-    """A table divided into shards by a hash of its key; a change rewrites only the shards it hits.
-
-    Args:
-        shards: used when the table is created, and remembered beside it from then on. By default,
-            the number of cores that Spark has.
-    """
-
-    SHARD = "shard"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        shards: int | None = None,
-    ):
-        self.keys = list(keys)
-        self._columns = [named(name) for name in schema.names]
-        self.shards = filesystem.read_json(spark, f"{path}.shards.json")
-        if self.shards is None:
-            self.shards = shards or spark.sparkContext.defaultParallelism
-            filesystem.write_json(spark, f"{path}.shards.json", self.shards)
-        sharded = StructType(list(schema)).add(self.SHARD, "integer")
-        self._table = PartitionedTable(spark, path, sharded, self.SHARD)
-
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.shards)).cast("int")
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        return distinct_values(rows, self._shard())
-
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        return self._table.read(shards).drop(self.SHARD)
-
-    def replace_shards(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole new content of the shards that they fall in."""
-        self._table.replace(rows.select(*self._columns, self._shard().alias(self.SHARD)))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the shards that ``rows`` hits by ``combine(their stored rows, rows)``."""
-        if not self.exists():
-            self.replace_shards(combine(self.read(), rows))
-            return
-        with cached(rows):
-            shards = self.shards_of(rows)
-            if shards:
-                self.replace_shards(combine(self.read(shards), rows))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, one per key, in place of any stored ones with the same key."""
-
-        def newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            marked = [
-                side.withColumn("_age", F.lit(age)) for age, side in enumerate((incoming, stored))
-            ]
-            both = marked[0].unionByName(marked[1]).groupBy(*self.keys)
-            return both.agg(F.min_by(F.struct(*self._columns), "_age").alias("row")).select("row.*")
-
-        self.merge(rows, newer_wins)

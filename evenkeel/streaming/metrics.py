@@ -8,7 +8,7 @@ from evenkeel.config import LEVEL, MEANS
 from evenkeel.functions.aggregates import mean_parts, merged_parts
 from evenkeel.functions.cells import as_timestamp
 from evenkeel.functions.columns import day_of, finite
-from evenkeel.sources.stored import KeyedTable
+from evenkeel.sources.layered import LayeredTable, newest
 from evenkeel.streaming.runner import arriving_responses, follow
 from evenkeel.streaming.seen import SeenRows
 from evenkeel.workspace import concurrently, new_folder
@@ -29,14 +29,14 @@ def live_metrics(responses: DataFrame, folder: str, every: str | None = None) ->
         *[F.avg(finite(name)).alias(mean) for name, mean in MEANS.items()],
         F.max("received_at").alias("last_received"),
     )
-    table = KeyedTable(
-        responses.sparkSession, f"{folder}/metrics", cards.schema, CARD_KEYS, shards=1
+    table = LayeredTable(
+        responses.sparkSession, f"{folder}/metrics", cards.schema, newest(CARD_KEYS)
     )
-    follow(cards, folder, lambda changed, _: table.upsert(changed), every, output_mode="update")
+    follow(cards, folder, lambda changed, _: table.add(changed), every, output_mode="update")
     return table.read()
 
 
-def _add_to_days(days: KeyedTable, rows: DataFrame, number: int) -> None:
+def _add_to_days(days: LayeredTable, rows: DataFrame, number: int) -> None:
     """Add a batch's new rows to their days. A day that already has this batch is left as it is."""
     gains = rows.groupBy("day").agg(
         F.count("*").alias("n_rows"),
@@ -44,17 +44,15 @@ def _add_to_days(days: KeyedTable, rows: DataFrame, number: int) -> None:
         *mean_parts(LEVEL),
         F.lit(number).cast("bigint").alias("last_batch"),
     )
-
-    def add(stored: DataFrame, gained: DataFrame) -> DataFrame:
-        pending = gained.join(stored.where(F.col("last_batch") >= number), "day", "anti")
-        return stored.unionByName(pending).groupBy("day").agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_late").alias("n_late"),
-            *merged_parts(LEVEL),
-            F.max("last_batch").alias("last_batch"),
-        )
-
-    days.merge(gains, add)
+    stored = days.read()
+    pending = gains.join(stored.where(F.col("last_batch") >= number), "day", "anti")
+    totals = stored.unionByName(pending).groupBy("day").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_late").alias("n_late"),
+        *merged_parts(LEVEL),
+        F.max("last_batch").alias("last_batch"),
+    )
+    days.add(totals.where(F.col("last_batch") == number))
 
 
 def daily_stress(responses: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -70,7 +68,7 @@ def daily_stress(responses: DataFrame, folder: str, every: str | None = None) ->
         responses, f"{folder}/dated", day_of(submitted).alias("day"), late.alias("late"), LEVEL
     )
     undated = SeenRows(responses, f"{folder}/undated", *responses.columns)
-    days = KeyedTable(spark, f"{folder}/days", StructType.fromDDL(_DAY_SCHEMA), ["day"], shards=1)
+    days = LayeredTable(spark, f"{folder}/days", StructType.fromDDL(_DAY_SCHEMA), newest(["day"]))
 
     def on_batch(batch: DataFrame, number: int) -> None:
         concurrently(

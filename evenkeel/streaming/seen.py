@@ -2,20 +2,26 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from evenkeel.functions.columns import day_of, is_among, named
 from evenkeel.operators.dedup import FINGERPRINT, count_copies
+from evenkeel.sources.layered import LayeredTable
 from evenkeel.sources.stored import BatchTable, distinct_values
 
 _DAY = "arrival_day"
+_MEMORY_SCHEMA = StructType(
+    [StructField(_DAY, DateType()), *(StructField(n, LongType()) for n in (*FINGERPRINT, "batch"))]
+)
 
 
 class SeenRows:
     """A stored table to which each distinct row of a stream is appended once.
 
-    The table itself is the memory, by way of each row's fingerprint. Unlike ``dropDuplicates`` on
-    a stream, this merges copies before the shuffle, so a flood of one row is no burden on a single
-    task. A copy has its original's ``received_at``, so only those days of the table are looked at.
+    The memory is a second table, of fingerprints, whose layers are merged as it grows, so a batch
+    opens few files however many came before it. A copy has its original's ``received_at``, so only
+    those days of the memory are read. Unlike ``dropDuplicates`` on a stream, this merges copies
+    before the shuffle, so a flood of one row is no burden on a single task.
 
     Args:
         rows: the stream, or any table with its columns.
@@ -29,6 +35,9 @@ class SeenRows:
         self._table = BatchTable(
             rows.sparkSession, path, self._distinct(rows).withColumns(self._stamp).schema
         )
+        self._memory = LayeredTable(
+            rows.sparkSession, f"{path}.seen", _MEMORY_SCHEMA, lambda layers: layers, order=[_DAY]
+        )
 
     def _distinct(self, rows: DataFrame) -> DataFrame:
         return count_copies(rows, *self._keep).drop("n_copies")
@@ -38,9 +47,11 @@ class SeenRows:
         rows = self._distinct(batch)
         if number > 0:
             days = distinct_values(batch, day_of("received_at"))
-            seen = self._table.read(before=number).where(is_among(_DAY, days))
+            seen = self._memory.read().where(is_among(_DAY, days) & (F.col("batch") < number))
             rows = rows.join(seen, list(FINGERPRINT), "anti").select(*map(named, rows.columns))
-        return self._table.append(rows.withColumns(self._stamp).sortWithinPartitions(_DAY), number)
+        added = self._table.append(rows.withColumns(self._stamp), number)
+        self._memory.add(added.withColumn("batch", F.lit(number).cast("bigint")))
+        return added
 
     def read(self) -> DataFrame:
         return self._table.read().drop(_DAY, *FINGERPRINT)

@@ -8,7 +8,7 @@ from evenkeel.config import LEVEL, PRIMARY_FILE, SECONDARY_FILE
 from evenkeel.functions.columns import is_finite
 from evenkeel.operators.reshape import first_rows
 from evenkeel.sources.landing import supplied_name
-from evenkeel.sources.stored import KeyedTable
+from evenkeel.sources.layered import LayeredTable, newest
 from evenkeel.streaming.runner import arriving_files, arriving_responses, follow, state_on_disk
 from evenkeel.workspace import new_folder
 
@@ -28,17 +28,19 @@ def _last_two(batch: DataFrame) -> DataFrame:
     return last.join(peaks, KEY).select(KEY, "received_at", LEVEL, "peak_level")
 
 
-def _merge_status(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The status that follows from the stored one and up to two more readings per student."""
+def _remembered(statuses: DataFrame) -> DataFrame:
+    """The readings that some statuses remember."""
     remembered = [
         F.struct(F.col(f"{which}_at").alias("received_at"), F.col(f"{which}_level").alias(LEVEL))
         for which in ("latest", "previous")
     ]
-    known = (
-        stored.select(KEY, F.inline(F.array(*remembered)), "peak_level")
-        .dropna(subset=["received_at"])
-    )
-    students = known.union(readings).groupBy(KEY).agg(
+    readings = statuses.select(KEY, F.inline(F.array(*remembered)), "peak_level")
+    return readings.dropna(subset=["received_at"])
+
+
+def _status(readings: DataFrame) -> DataFrame:
+    """The status that follows from a few readings per student."""
+    students = readings.groupBy(KEY).agg(
         F.sort_array(F.collect_set(F.struct("received_at", LEVEL)), asc=False).alias("readings"),
         F.max("peak_level").alias("peak_level"),
     )
@@ -59,11 +61,14 @@ def student_status(responses: DataFrame, folder: str, every: str | None = None)
     The table is all the state there is. A late reading takes its place by ``received_at``, and a
     repeated one changes nothing.
     """
-    table = KeyedTable(
-        responses.sparkSession, f"{folder}/students", StructType.fromDDL(_STATUS_SCHEMA), [KEY]
+    table = LayeredTable(
+        responses.sparkSession,
+        f"{folder}/students",
+        StructType.fromDDL(_STATUS_SCHEMA),
+        lambda statuses: _status(_remembered(statuses)),
     )
     readings = responses.select(KEY, "received_at", LEVEL).dropna().where(is_finite(LEVEL))
-    follow(readings, folder, lambda batch, _: table.merge(_last_two(batch), _merge_status), every)
+    follow(readings, folder, lambda batch, _: table.add(_status(_last_two(batch))), every)
     return table.read()
 
 
@@ -83,9 +88,9 @@ def drop_readiness(files: DataFrame, folder: str, every: str | None = None) -> D
         secondary_at.alias("secondary_at"),
         F.when(ready, F.greatest(primary_at, secondary_at)).alias("ready_at"),
     )
-    table = KeyedTable(spark, f"{folder}/drops", drops.schema, ["drop_id"])
+    table = LayeredTable(spark, f"{folder}/drops", drops.schema, newest(["drop_id"]))
     with state_on_disk(spark):
-        follow(drops, folder, lambda changed, _: table.upsert(changed), every, output_mode="update")
+        follow(drops, folder, lambda changed, _: table.add(changed), every, output_mode="update")
     return table.read()
 
 

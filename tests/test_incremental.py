@@ -12,9 +12,10 @@ from evenkeel.plans.days import load_days
 from evenkeel.plans.latest import LatestResponses
 from evenkeel.plans.ledger import FileLedger
 from evenkeel.plans.refresh import refresh_master
-from evenkeel.sources import tables
+from evenkeel.sources import layered, tables
 from evenkeel.sources.landing import is_candidate
-from evenkeel.sources.stored import BatchTable, KeyedTable, PartitionedTable
+from evenkeel.sources.layered import LayeredTable, newest
+from evenkeel.sources.stored import BatchTable, PartitionedTable
 from evenkeel.statements import statement
 from evenkeel.workspace import small_table
 from tests.support import (
@@ -22,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     file_versions,
+    final_plan,
     frame,
     rows_of,
     stop_at,
@@ -30,32 +32,59 @@ from tests.support import (
 
 def keyed(spark, path, rows):
     table = small_table(spark, rows, "key int, value string")
-    return KeyedTable(spark, str(path), table.schema, ["key"], shards=4), table
-
-
-def test_an_upsert_rewrites_only_the_shards_that_it_hits(spark, tmp_path):
-    stored, rows = keyed(spark, tmp_path / "table", [(key, "old") for key in [*range(20), None]])
-    stored.upsert(rows)
-    before = file_versions(tmp_path / "table")
-    stored.upsert(keyed(spark, tmp_path / "table", [(None, None)])[1])
-    assert len(before.keys() - file_versions(tmp_path / "table").keys()) == 1
-    assert_same_rows(stored.read(), [(key, "old") for key in range(20)] + [(None, None)])
-    assert KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["key"], shards=9).shards == 4
+    return LayeredTable(spark, str(path), table.schema, newest(["key"])), table
+
+
+def test_a_small_update_over_many_keys_rewrites_no_old_file(spark, tmp_path):
+    stored, rows = keyed(spark, tmp_path, [(key, "old") for key in [*range(2000), None]])
+    stored.add(rows)
+    before = file_versions(tmp_path)
+    changes = [(key, "new") for key in range(0, 2000, 50)] + [(None, None)]
+    stored.add(keyed(spark, tmp_path, changes)[1])
+    assert before.items() < file_versions(tmp_path).items()
+    assert_same_rows(stored.read(), changes + [(key, "old") for key in range(2000) if key % 50])
+
+
+def test_small_layers_are_merged_without_touching_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "MAX_LAYERS", 3)
+    stored, rows = keyed(spark, tmp_path, [(key, "old") for key in range(500)])
+    stored.add(rows)
+    before = file_versions(tmp_path)
+    for step in range(6):
+        stored.add(keyed(spark, tmp_path, [(0, str(step)), (step + 1, "new")])[1])
+    expected = [(0, "5")] + [(key, "new" if key < 7 else "old") for key in range(1, 500)]
+    assert before.items() < file_versions(tmp_path).items()
+    assert len(list(tmp_path.glob("layer-*"))) <= 5
+    assert_same_rows(stored.read(), expected)
+    stored.compact()
+    assert "Exchange" not in final_plan(stored.read())
+    assert_same_rows(stored.read(), expected)
+
+
+def test_a_stop_before_or_within_a_commit_leaves_the_table_as_it_was(spark, tmp_path):
+    stored, rows = keyed(spark, tmp_path, [(1, "old")])
+    stored.add(rows)
+    with stop_at(LayeredTable, "_commit"):
+        stored.add(keyed(spark, tmp_path, [(1, "lost")])[1])
+    (tmp_path / "_layers-0.json").touch()
+    assert rows_of(stored.read()) == [(1, "old")]
+    stored.add(keyed(spark, tmp_path, [(2, "new")])[1])
+    assert_same_rows(stored.read(), [(1, "old"), (2, "new")])
 
 
 def test_a_stop_between_deleting_and_moving_a_folder_loses_nothing(spark, tmp_path, monkeypatch):
-    stored, rows = keyed(spark, tmp_path / "table", [(key, "old") for key in range(20)])
-    stored.upsert(rows)
+    rows = small_table(spark, [("old", part) for part in range(4)], "value string, part int")
+    stored = PartitionedTable(spark, str(tmp_path / "table"), rows.schema, "part")
+    stored.replace(rows)
 
     def delete_and_stop(self, pending):
-        shutil.rmtree(tmp_path / "table" / f"shard={pending.first().shard}")
+        shutil.rmtree(tmp_path / "table" / f"part={pending.first().part}")
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "_overwrite", delete_and_stop)
-        stored.upsert(keyed(spark, tmp_path / "table", [(3, "new")])[1])
-    reopened, _ = keyed(spark, tmp_path / "table", [])
-    assert_same_rows(reopened.read(), [(key, "new" if key == 3 else "old") for key in range(20)])
+        stored.replace(small_table(spark, [("new", 3)], rows.schema))
+    assert_same_rows(stored.read(), [("old", 0), ("old", 1), ("old", 2), ("new", 3)])
 
 
 def test_deliveries_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
@@ -63,7 +92,7 @@ def test_deliveries_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path
     deliveries = [responses.where(F.pmod(F.hash("*"), F.lit(3)) == part) for part in range(3)]
     merged = LatestResponses(spark, str(tmp_path), responses.schema)
     merged.merge(deliveries[2], 2)
-    with stop_at(PartitionedTable, "_overwrite"):
+    with stop_at(LayeredTable, "_commit"):
         merged.merge(deliveries[0], 0)
     for number in (1, 0, 2):
         merged.merge(deliveries[number], number)
@@ -78,7 +107,7 @@ def test_a_refreshed_master_equals_a_rebuilt_one_and_a_repeat_changes_nothing(
 ):
     responses, profiles = tables.read_survey_tables(spark, awkward_dir).values()
     refresh_master(responses.where("year = 1"), profiles.where("age = 19"), str(tmp_path))
-    with stop_at(PartitionedTable, "_overwrite", call=2):
+    with stop_at(LayeredTable, "_commit", call=2):
         refresh_master(responses, profiles, str(tmp_path))
     master, _ = refresh_master(responses, profiles, str(tmp_path))
     rebuilt = enrich(responses.distinct(), profiles.distinct())
@@ -160,9 +189,10 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(folder in path for path in workspace.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch, master):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.evenkeel.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="all executors"):
         workspace.materialize(spark.range(3))
