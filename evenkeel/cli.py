@@ -70,8 +70,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _drops(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = store(drops.run_drops(_landing(spark, args), args.output), f"{args.output}/report")
-    report.groupBy("status").count().show()
+    if args.table:
+        report = drops.run_drops(_landing(spark, args), args.output)
+    else:
+        report = drops.run_drop_folders(spark, args.source, args.output)
+    store(report, f"{args.output}/report").groupBy("status").count().show()
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:

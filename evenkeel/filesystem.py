@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import Any
 
@@ -38,6 +38,15 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and the time of change, in milliseconds, of each file of no bytes below a folder."""
+    system, location = _locate(spark, folder)
+    files = system.listFiles(location, True)
+    while files.hasNext():
+        if not (file := files.next()).getLen():
+            yield file.getPath().toString(), file.getModificationTime()
+
+
 def fit_within(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
     """Whether some files together hold at most ``limit`` bytes. Stops looking once they do not."""
     settings = spark._jsparkSession.sessionState().newHadoopConf()

@@ -17,6 +17,7 @@ _TIME = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _TIMESTAMP = rf"\A{_DATE}({_TIME})?\z"
 _PRECISE_TIMESTAMP = rf"\A{_DATE}({_TIME}(\.[0-9]{{1,6}})?)?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_STRICT_INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN"
 _INFINITY = r"[+-]?(?i:inf|infinity)"
 _BOOLEAN = r"\A(?i:true|false)\z"
@@ -32,6 +33,11 @@ def is_number(cell: str | Column) -> Column:
     return named(cell).rlike(NUMBER)
 
 
+def is_zero_padded(cell: str | Column) -> Column:
+    text = named(cell)
+    return text.startswith("0") & text.rlike(r"\A0[0-9]+\z")
+
+
 def as_number(cell: str | Column) -> Column:
     return F.when(is_number(cell), named(cell).try_cast("double"))
 
@@ -59,15 +65,21 @@ def canonical_number(cell: str | Column) -> Column:
     return F.when(padded, F.regexp_replace(text, _NUMBER_PARTS, "$1$2$3")).otherwise(text)
 
 
+def canonical_moment(cell: str | Column) -> Column:
+    """One spelling per date and time, ``yyyy-MM-dd HH:mm:ss``; null for any other text."""
+    return as_timestamp(cell).cast("string")
+
+
 def _bits(*types: str) -> int:
     return sum(1 << INFERRED_TYPES.index(name) for name in types)
 
 
-def fitting_types(cell: str | Column, exported: bool = False) -> Column:
+def fitting_types(cell: str | Column, exported: bool = False, strict: bool = False) -> Column:
     """The set of ``INFERRED_TYPES`` that can hold a cell, as bits; null for a null cell.
 
     ``bit_and`` over a column leaves the types that hold all of its cells. ``exported`` also admits
-    what programs write and people do not: infinities and fractions of a second.
+    what programs write and people do not: infinities and fractions of a second. ``strict`` admits
+    only numbers of the form ``NUMBER``.
     """
     text = named(cell)
     # A cast that fails is slow, so the range of int is tested on the wider type.
@@ -80,8 +92,8 @@ def fitting_types(cell: str | Column, exported: bool = False) -> Column:
     temporal = F.when(F.length(text) == len("yyyy-MM-dd"), _bits("date", "timestamp"))
     decimal = f"{_DECIMAL}|{_INFINITY}" if exported else _DECIMAL
     return (
-        F.when(text.rlike(_INTEGER), whole)
-        .when(text.rlike(rf"\A({decimal})\z"), _bits("double"))
+        F.when(text.rlike(_STRICT_INTEGER if strict else _INTEGER), whole)
+        .when(text.rlike(NUMBER if strict else rf"\A({decimal})\z"), _bits("double"))
         .when(as_timestamp(text, exported).isNotNull(), temporal.otherwise(_bits("timestamp")))
         .when(text.rlike(_BOOLEAN), _bits("boolean"))
         .when(text.isNotNull(), 0)

@@ -8,7 +8,7 @@ and no stack, however long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BOM = "\N{BYTE ORDER MARK}"
+BOM = "\N{BYTE ORDER MARK}"
 _LINE_END = r"\r?\n"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _STRICT_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
@@ -20,7 +20,7 @@ _RECORD_OVER_LINES = rf"(?!{_LINE_END}|\z){_FIELD_OVER_LINES}(?:,{_FIELD_OVER_LI
 
 
 def _without_bom(text: Column) -> Column:
-    return F.when(text.startswith(_BOM), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def lines(text: Column) -> Column:
@@ -38,7 +38,7 @@ def records(text: Column, multiline: bool = False) -> Column:
 def first_record(text: Column, multiline: bool = False) -> Column:
     """The header record alone, found without splitting the rest; empty text if there is none."""
     record = _RECORD_OVER_LINES if multiline else _LINE
-    return F.regexp_extract(text, rf"\A{_BOM}?+(?:{_LINE_END})*+({record})", 1)
+    return F.regexp_extract(text, rf"\A{BOM}?+(?:{_LINE_END})*+({record})", 1)
 
 
 def _unquote(field: Column) -> Column:

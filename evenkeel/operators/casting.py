@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.config import HAND_TYPED, TEMPORAL_HINTS
+from evenkeel.config import HAND_TYPED, MEASURES, TEMPORAL_HINTS
 from evenkeel.functions import cells
 from evenkeel.functions.columns import named, text_columns
 from evenkeel.functions.names import STANDARD, NameRule, unique_names
@@ -49,10 +49,19 @@ def _cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_types(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
-    """Give each text column of a CSV file the narrowest type that holds all of its cells."""
+def infer_types(
+    table: DataFrame, exclude: Collection[str] = (), keep_codes: bool = False
+) -> DataFrame:
+    """Give each text column of a CSV file the narrowest type that holds all of its cells.
+
+    With ``keep_codes``, a number such as ``01`` is taken for a code and keeps its column as text,
+    where it differs from ``1``. The measures of a response are never codes.
+    """
     names = [name for name in text_columns(table) if name not in exclude]
-    fitting = F.bit_and(cells.fitting_types("cell", exported=True)).alias("types")
+    coded = [at for at, name in enumerate(names) if keep_codes and name not in MEASURES]
+    is_code = F.col("position").isin(coded) & cells.is_zero_padded("cell")
+    types = F.when(is_code, 0).otherwise(cells.fitting_types("cell", exported=True))
+    fitting = F.bit_and(types).alias("types")
     found = _cells(table, names).groupBy("position").agg(fitting)
     kinds = found.select("position", cells.narrowest_type(F.col("types"))).collect()
     return table.withColumns(
@@ -103,13 +112,17 @@ def apply_types(
     decisions: Sequence[TypeDecision],
     mixed: Literal["keep", "canonical"] = "keep",
 ) -> DataFrame:
-    """Convert columns as decided. ``mixed='canonical'`` respells the numbers in columns of text."""
+    """Convert columns as decided. ``mixed='canonical'`` respells the values in columns of text.
+
+    Equal numbers, and under a temporal name equal moments, are then equal text.
+    """
     converted = {}
     for name, *_, target in decisions:
         if target != "string":
             converted[name] = cells.READERS[target](name)
         elif mixed == "canonical":
-            converted[name] = cells.canonical_number(name)
+            moments = [cells.canonical_moment(name)] if has_temporal_hint(name) else []
+            converted[name] = F.coalesce(*moments, cells.canonical_number(name))
     return table.withColumns(converted)
 
 

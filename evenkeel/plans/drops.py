@@ -1,9 +1,11 @@
 """Extract and transform all delivered folders in one run, although each has a layout of its own.
 
 No single schema fits all drops, so a stored record is a map from standard column name to cell.
-Numbers are kept in one canonical spelling, which makes ``19`` and ``19.0`` the same cell.
+Numbers are kept in one canonical spelling, which makes ``19`` and ``19.0`` the same cell. Of two
+columns with one name, only the first counts.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -17,24 +19,27 @@ from evenkeel.config import (
     LEVEL,
     MASTER_TABLE,
     PRIMARY_FILE,
+    REQUIRED_FILES,
     SECONDARY_FILE,
     STAMP,
 )
+from evenkeel.functions import csv_text
 from evenkeel.functions.cells import canonical_number
-from evenkeel.functions.names import STANDARD, unique_names_array
+from evenkeel.functions.columns import non_empty
+from evenkeel.functions.names import STANDARD
 from evenkeel.operators.buckets import bucket, cuts_of_cells
 from evenkeel.operators.enrich import shared_keys
 from evenkeel.operators.skew import balanced_join, lookup
-from evenkeel.plans.extract import stage_inputs
+from evenkeel.plans.extract import MISSING, find_missing, resolve_inputs, stage_inputs
 from evenkeel.plans.transform import now
 from evenkeel.sources.csv_documents import CsvDocuments
+from evenkeel.sources.landing import read_drop_folders, read_drop_records
 from evenkeel.sources.tables import read_landing
 from evenkeel.workspace import concurrently, materialize, new_folder, store
 
 
-def _join_keys(staged: DataFrame) -> DataFrame:
-    """Per staged drop, the ``join_key`` of its two files, or null."""
-    headers = CsvDocuments(staged, ["drop_id", "staged_name"]).headers()
+def _join_keys(headers: DataFrame) -> DataFrame:
+    """Per drop, the ``join_key`` of its two files, or null."""
     primary, secondary = (
         STANDARD.of_array(F.max(F.when(F.col("staged_name") == name, F.col("header"))))
         for name in (PRIMARY_FILE, SECONDARY_FILE)
@@ -44,17 +49,19 @@ def _join_keys(staged: DataFrame) -> DataFrame:
     )
 
 
-def _column_names(header: Column) -> Column:
-    return unique_names_array(STANDARD.of_array(header))
+def _layout(header: Column) -> Column:
+    """A file's distinct column ``names``, and the ``positions`` of the first field with each."""
+    names = STANDARD.of_array(header)
+    distinct = F.array_distinct(names)
+    positions = F.transform(distinct, lambda name: F.array_position(names, name).cast("int") - 1)
+    return F.struct(distinct.alias("names"), positions.alias("positions"))
 
 
-def _distinct_records(files: DataFrame, run_time: datetime) -> DataFrame:
+def _distinct_records(records: DataFrame, run_time: datetime) -> DataFrame:
     """The stamped distinct records of one file per drop, with the value of the drop's join key."""
-    records = CsvDocuments(files, ["drop_id", "join_key"]).records(names=_column_names)
-    width = F.size("names")
-    padded = F.slice(F.concat("fields", F.array_repeat(F.lit(""), width)), 1, width)
-    cells = F.transform(padded, lambda field: F.when(field != "", canonical_number(field)))
-    distinct = records.select("drop_id", "join_key", "names", cells.alias("cells")).distinct()
+    fields = F.transform("layout.positions", lambda at: non_empty(F.get("fields", at)))
+    cells = F.transform(fields, lambda field: canonical_number(field)).alias("cells")
+    distinct = records.select("drop_id", "join_key", "layout.names", cells).distinct()
     return distinct.withColumn("record", F.map_from_arrays("names", "cells")).select(
         "drop_id",
         F.try_element_at("record", "join_key").alias("join_value"),
@@ -80,20 +87,17 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tagged).groupBy("drop_id").agg(*counts)
 
 
-def transform_drops(staged: DataFrame, output: str, run_time: datetime | None = None) -> DataFrame:
-    """Store the curated and master records of all staged drops, in place of an earlier run's.
-
-    Returns one row per drop with its join key and the row counts of its three tables.
-    """
+def _store_drops(
+    join_keys: DataFrame,
+    records_of: Callable[[str], DataFrame],
+    output: str,
+    run_time: datetime | None,
+) -> DataFrame:
+    """Store the three tables from the ``fields``, ``layout`` and ``join_key`` of each record."""
     run_time = run_time or now()
-    join_keys = materialize(_join_keys(staged))
-    files = staged.join(join_keys, "drop_id")
-    primary, secondary = (
-        _distinct_records(files.where(F.col("staged_name") == name), run_time)
-        for name in (PRIMARY_FILE, SECONDARY_FILE)
-    )
+    primary, secondary = (_distinct_records(records_of(name), run_time) for name in REQUIRED_FILES)
     student, stress_levels = concurrently(
-        staged.sparkSession,
+        join_keys.sparkSession,
         lambda: store(_bucketed(materialize(primary)), f"{output}/{CURATED_STUDENT}"),
         lambda: store(secondary, f"{output}/{CURATED_STRESS_LEVELS}"),
     )
@@ -106,16 +110,57 @@ def transform_drops(staged: DataFrame, output: str, run_time: datetime | None =
     return join_keys.join(_row_counts(tables), "drop_id", "left").fillna(0, list(tables))
 
 
+def transform_drops(staged: DataFrame, output: str, run_time: datetime | None = None) -> DataFrame:
+    """Store the curated and master records of all staged drops, in place of an earlier run's.
+
+    Returns one row per drop with its join key and the row counts of its three tables.
+    """
+    join_keys = materialize(_join_keys(CsvDocuments(staged, ["drop_id", "staged_name"]).headers()))
+
+    def records_of(name: str) -> DataFrame:
+        files = staged.where(F.col("staged_name") == name).join(join_keys, "drop_id")
+        return CsvDocuments(files, ["drop_id", "join_key"]).records(layout=_layout)
+
+    return _store_drops(join_keys, records_of, output, run_time)
+
+
+def _report(built: DataFrame, missing: DataFrame) -> DataFrame:
+    skipped = missing.select("drop_id", F.lit("missing_input").alias("status")).distinct()
+    return built.select("drop_id", F.lit("built").alias("status"), *built.columns[1:]).unionByName(
+        skipped, allowMissingColumns=True
+    )
+
+
 def run_drops(landing: DataFrame, output: str, run_time: datetime | None = None) -> DataFrame:
     """Extract and transform every drop. One that lacks a file is reported and stops no other."""
     if not output:
         raise ValueError("The run needs an output folder.")
     staged, missing = stage_inputs(landing, f"{output}/extract")
-    built = transform_drops(staged, f"{output}/transform", run_time)
-    skipped = missing.select("drop_id", F.lit("missing_input").alias("status")).distinct()
-    return built.select("drop_id", F.lit("built").alias("status"), *built.columns[1:]).unionByName(
-        skipped, allowMissingColumns=True
-    )
+    return _report(transform_drops(staged, f"{output}/transform", run_time), missing)
+
+
+def run_drop_folders(
+    spark: SparkSession, root: str, output: str, run_time: datetime | None = None
+) -> DataFrame:
+    """``run_drops`` for real folders. Files are read in place and by line, whatever their size."""
+    if not output:
+        raise ValueError("The run needs an output folder.")
+    landing = materialize(read_drop_folders(spark, root).drop("content"))
+    missing = store(find_missing(landing), f"{output}/extract/{MISSING}")
+    lines = materialize(read_drop_records(spark, root))
+    chosen = resolve_inputs(landing).join(lines.where("is_header"), "file_id", "left")
+    headers = materialize(chosen.withColumn("header", csv_text.header_fields(F.col("record"))))
+    join_keys = materialize(_join_keys(headers))
+
+    def records_of(name: str) -> DataFrame:
+        files = headers.where(F.col("staged_name") == name).join(join_keys, "drop_id")
+        layout = _layout(F.col("header")).alias("layout")
+        layouts = files.select("file_id", "drop_id", "join_key", layout)
+        records = lookup(lines.where("NOT is_header"), materialize(layouts), ["file_id"])
+        fields = csv_text.fields(F.col("record"))
+        return records.dropna(subset="drop_id").withColumn("fields", fields)
+
+    return _report(_store_drops(join_keys, records_of, f"{output}/transform", run_time), missing)
 
 
 def run_drops_to_master(spark: SparkSession, data_dir: str) -> DataFrame:

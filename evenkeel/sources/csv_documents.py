@@ -15,6 +15,12 @@ BLOCK_LINES = 2000
 PerFile = Callable[[Column], Column]
 
 
+def cells_of(fields: Column, width: Column) -> Column:
+    """The fields of a record, one for each field of its header. Empty and missing ones are null."""
+    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
+    return F.transform(padded, lambda field: non_empty(field))
+
+
 class CsvDocuments:
     """The headers, lines and records of the files in a table.
 

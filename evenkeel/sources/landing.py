@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel import filesystem
 from evenkeel.config import REQUIRED_FILES
 from evenkeel.functions.names import STANDARD
+from evenkeel.sources.csv_records import read_records
 from evenkeel.workspace import small_table
 
 EXTENSION = ".csv"
@@ -40,12 +41,18 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """The landing table of a folder that has one subfolder per drop.
 
     Here ``drop_id`` is the subfolder's name and ``file_id`` the file's path below ``root``; times
-    are in UTC. CSV files that lie in ``root`` itself form the drop ``.``. Spark does not list empty
-    files or names that start with ``.`` or ``_``.
+    are in UTC. CSV files that lie in ``root`` itself form the drop ``.``. Empty files count, though
+    Spark's reader skips them. Names that start with ``.`` or ``_`` are hidden.
     """
-    files = spark.read.load(filesystem.literal(root), format="binaryFile", recursiveFileLookup=True)
+    read = spark.read.load(filesystem.literal(root), format="binaryFile", recursiveFileLookup=True)
     prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
+    empty = small_table(spark, filesystem.empty_files(spark, root), "path string, millis bigint")
     below = F.substr("path", F.lit(len(prefix) + 1))
+    files = read.select("path", "modificationTime", "content").union(
+        empty.where(~below.rlike(r"(^|/)[._]")).select(
+            "path", F.timestamp_millis("millis"), F.lit(b"")
+        )
+    )
     nested = below.contains("/")
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return files.where(nested | below.endswith(EXTENSION)).select(
@@ -57,6 +64,15 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_drop_records(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the CSV files below ``root``: ``file_id``, ``is_header`` and ``record``."""
+    prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
+    records = read_records(spark, root, recursiveFileLookup="true", pathGlobFilter=f"*{EXTENSION}")
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    below = F.substr(F.regexp_replace(path, ":///", ":/"), F.lit(len(prefix) + 1))
+    return records.select(below.alias("file_id"), "is_header", "record")
+
+
 def list_drop(spark: SparkSession, folder: str) -> DataFrame:
     """The names in a single source folder, without content. A folder of parts counts as a file."""
     names = [name for name in filesystem.entry_names(spark, folder) if name.endswith(EXTENSION)]

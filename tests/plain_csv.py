@@ -218,10 +218,12 @@ def run_drops_to_master(files):
 
     def curate(file):
         header, records = parse(file["content"])
-        rows = {
-            tuple(cell if number(cell) is None else Decimal(cell) for cell in r) for r in records
+        names = [standard(field) for field in header]
+        distinct = list(dict.fromkeys(names))
+        cells = ([record[names.index(name)] for name in distinct] for record in records)
+        return distinct, {
+            tuple(c if number(c) is None else Decimal(c) for c in row) for row in cells
         }
-        return [standard(field) for field in header], rows
 
     for drop_id, drop in by_drop(files).items():
         primary, secondary = resolve(drop, PRIMARY_FILE), resolve(drop, SECONDARY_FILE)
