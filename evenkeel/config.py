@@ -28,6 +28,8 @@ LEVEL = "stress_level"
 BUCKET = "stress_bucket"
 CUT_QUANTILES = (Fraction(33, 100), Fraction(66, 100))
 BUCKET_LABELS = ("low", "moderate", "high")
+# How far the rank of a cut may be off in the transform, as a share of the values.
+CUT_RANK_ERROR = 0.05
 
 # The column that records when a run took a row in.
 STAMP = "ingested_at"

@@ -1,18 +1,20 @@
-"""Labelling values low, moderate or high by the quantiles of their column or of their group.
+"""Labelling values by the quantiles of their column or of their group.
 
-A cut is the least value with at least its share of the finite values at or below it. Cuts are
-exact, so buckets do not depend on how the input is ordered or split. A value equal to a cut gets
-the lower bucket, and a missing value gets none.
+An exact cut is the least value with at least its share of the finite values at or below it, so
+buckets do not depend on how the input is ordered or split. A cut with a rank error comes from a
+sketch, in a single pass. A value equal to a cut gets the lower bucket, and a missing value none.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.config import BUCKET, BUCKET_LABELS, CUT_QUANTILES, LEVEL
+from evenkeel.config import BUCKET, BUCKET_LABELS, CUT_QUANTILES, CUT_RANK_ERROR, LEVEL
 from evenkeel.functions.cells import as_number
 from evenkeel.functions.columns import finite, is_finite, named, numeric_columns
 from evenkeel.operators.sequences import OrderedGroups
@@ -20,6 +22,38 @@ from evenkeel.operators.spans import SpanSummary
 from evenkeel.workspace import materialize
 
 
+# A sketch this fine costs little, so none is made coarser, whatever error is allowed.
+_LEAST_ACCURACY = 10_000
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """How to label a column.
+
+    Attributes:
+        probs: the ascending quantiles at which to cut.
+        labels: from least to greatest, one more than there are cuts.
+        relative_error: how far, as a share of the values, the rank of a cut may be off; 0 is exact.
+    """
+
+    column: str = LEVEL
+    into: str = BUCKET
+    probs: Sequence[float | Fraction] = CUT_QUANTILES
+    labels: Sequence[str] = BUCKET_LABELS
+    relative_error: float = CUT_RANK_ERROR
+
+    def __post_init__(self):
+        if len(self.labels) != len(self.probs) + 1:
+            raise ValueError("There must be exactly one more label than there are quantiles.")
+        if [0, *self.probs, 1] != sorted([0, *self.probs, 1]) or not 0 <= self.relative_error <= 1:
+            raise ValueError("Quantiles must ascend, and they and the error must lie from 0 to 1.")
+
+    def label(self, cuts: Sequence[float]) -> Column:
+        value = finite(self.column)
+        within = [F.when(value <= cut, label) for cut, label in zip(cuts, self.labels)]
+        return F.coalesce(*within, F.when(value.isNotNull(), self.labels[-1]))
+
+
 class Cuts(NamedTuple):
     """The two cut points; both are None for a column without finite values."""
 
@@ -39,25 +73,55 @@ def bucket(
     )
 
 
+def _exact_cuts(
+    table: DataFrame, column: str, shares: Sequence[float | Fraction], weight: str | None = None
+) -> list[float]:
+    values = table.select(
+        F.lit(column).alias("measure"),
+        named(column).alias("value"),
+        (named(weight) if weight else F.lit(1)).alias("weight"),
+    )
+    return SpanSummary(values).quantiles([Fraction(str(share)) for share in shares]).get(column, [])
+
+
 def cut_points(
     table: DataFrame,
     column: str = LEVEL,
     weight: str | None = None,
     shares: Sequence[Fraction] = CUT_QUANTILES,
 ) -> Cuts:
-    """The cuts of a whole column. ``weight`` names the row counts of an aggregated table."""
-    values = table.select(
-        F.lit(column).alias("measure"),
-        named(column).alias("value"),
-        (named(weight) if weight else F.lit(1)).alias("weight"),
-    )
-    return Cuts(*SpanSummary(values).quantiles(shares).get(column, ()))
+    """The exact cuts of a whole column. ``weight`` names the row counts of an aggregated table."""
+    return Cuts(*_exact_cuts(table, column, shares, weight))
+
+
+def bucket_by(table: DataFrame, *settings: Bucketing) -> DataFrame:
+    """Add the labels of each setting whose column is there and numeric; by default, of the level.
+
+    The table is read once for all sketches, a few times for each exact setting, and then for the
+    result, so it should be stored.
+    """
+    usable = [one for one in settings or [Bucketing()] if one.column in numeric_columns(table)]
+    sketches = [
+        F.percentile_approx(
+            finite(one.column),
+            [float(share) for share in one.probs],
+            max(math.ceil(4 / one.relative_error), _LEAST_ACCURACY),
+        ).alias(str(at))
+        for at, one in enumerate(usable)
+        if one.relative_error and one.probs
+    ]
+    sketched = table.agg(*sketches).first().asDict() if sketches else {}
+    cuts = [
+        sketched[str(at)] if str(at) in sketched else _exact_cuts(table, one.column, one.probs)
+        for at, one in enumerate(usable)
+    ]
+    return table.withColumns({one.into: one.label(own or ()) for one, own in zip(usable, cuts)})
 
 
 def add_buckets(
     table: DataFrame, column: str = LEVEL, into: str = BUCKET, weight: str | None = None
 ) -> DataFrame:
-    """Label each row by the cuts of its table, unless the column is absent or not numeric."""
+    """Label each row by the exact cuts of its table, unless the column is absent or not numeric."""
     if column not in numeric_columns(table):
         return table
     return table.withColumn(into, cut_points(table, column, weight).bucket(column))

@@ -1,6 +1,7 @@
 """Analyses of the survey: cut points, trends, student histories and the master table."""
 
 from evenkeel.reports.cuts import (
+    bucket_by_settings,
     bucket_each_file,
     bucket_within_course,
     cut_drift_between_runs,
@@ -18,6 +19,7 @@ from evenkeel.reports.students import bucket_transitions, sustained_high_stress
 from evenkeel.reports.trends import most_stressed_courses, weekly_stress_trend
 
 __all__ = [
+    "bucket_by_settings",
     "bucket_each_file",
     "bucket_transitions",
     "bucket_within_course",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.config import BUCKET, CUT_QUANTILES, LEVEL, MEASURES, PRIMARY_FILE
 from evenkeel.functions.columns import day_of, finite, is_finite, month_of, sql_values
 from evenkeel.functions.names import STANDARD
-from evenkeel.operators.buckets import bucket, cuts_of_cells, group_cuts
+from evenkeel.operators.buckets import Bucketing, bucket, bucket_by, cuts_of_cells, group_cuts
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.operators.reshape import labelled_rows
 from evenkeel.operators.skew import lookup
@@ -26,6 +26,18 @@ WINDOW_DAYS = 28
 # The rank error of an estimated cut, well within the 0.05 that the transform tolerates.
 RANK_ERROR = 0.005
 
+RESPONSE_BUCKETS = (
+    Bucketing(),
+    Bucketing(
+        "fill_seconds",
+        "pace_bucket",
+        probs=(0.05, 0.25, 0.75, 0.95),
+        labels=("rushed", "quick", "usual", "slow", "idle"),
+        relative_error=0.001,
+    ),
+    Bucketing("sleep_duration", "sleep_bucket", (0.5,), ("short", "long"), relative_error=0),
+)
+
 # A day enters a rolling window as this many evenly spaced quantiles.
 _POINTS_PER_DAY = 100
 
@@ -178,3 +190,13 @@ def bucket_within_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket every delivered primary file by its own cuts, or say why it gets no bucket column."""
     return file_cuts(read_landing(spark, data_dir).where(file_key() == PRIMARY_FILE))
+
+
+def bucket_by_settings(
+    spark: SparkSession, data_dir: str, settings: Sequence[Bucketing] = RESPONSE_BUCKETS
+) -> DataFrame:
+    """Label the distinct responses by level, by time spent on the form and by sleep."""
+    responses = read_responses(spark, data_dir)
+    wanted = dict.fromkeys(["record_id", "student_id", *(setting.column for setting in settings)])
+    rows = distinct_rows(responses, *(name for name in wanted if name in responses.columns))
+    return bucket_by(materialize(rows), *settings)
