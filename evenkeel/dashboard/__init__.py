@@ -13,6 +13,7 @@ from evenkeel.dashboard.page import (
     dashboard_page,
     facet_filter_rows,
     facet_options_cascade,
+    harmonized_dashboard_page,
     preview_rows,
 )
 from evenkeel.dashboard.sample import preview_sample_by_department
@@ -27,6 +28,7 @@ __all__ = [
     "facet_cube",
     "facet_filter_rows",
     "facet_options_cascade",
+    "harmonized_dashboard_page",
     "measure_histograms",
     "overview_charts",
     "preview_rows",

@@ -17,6 +17,7 @@ from evenkeel.operators.facets import Selection, Views, facet_filter, facet_opti
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.reshape import first_rows
 from evenkeel.operators.skew import lookup
+from evenkeel.quality.cells import FacetSpellings
 from evenkeel.sources.tables import read_profiles, read_responses, read_views
 from evenkeel.workspace import concurrently, materialize, new_folder, small_table, store
 
@@ -29,7 +30,6 @@ VIEW_COLUMNS = {
     "course": "courses",
     "stress_bucket": "buckets",
 }
-MAX_VIEWS = 10_000
 PREVIEW_ORDER = ("record_id", "received_at", "student_id", "stress_level")
 
 # The selection that ``facet_filter_rows`` exports unless it is given another.
@@ -45,9 +45,7 @@ EARLY_YEARS_SELECTION: Selection = {
 
 def saved_views(views: DataFrame) -> Views:
     """The saved selections by id. They are settings, not data, and become part of the plan."""
-    rows = views.limit(MAX_VIEWS + 1).collect()
-    if len(rows) > MAX_VIEWS:
-        raise ValueError(f"Pass the saved views in portions of at most {MAX_VIEWS}.")
+    rows = views.collect()
     lists = {facet: column for facet, column in VIEW_COLUMNS.items() if column in views.columns}
     return {row["view_id"]: {facet: row[column] for facet, column in lists.items()} for row in rows}
 
@@ -132,14 +130,20 @@ def _distinct_responses(responses: DataFrame, *columns: str | None) -> DataFrame
     return distinct_rows(responses, *[name for name in wanted if name in responses.columns])
 
 
-def master_dashboard(responses: DataFrame, profiles: DataFrame, views: Views) -> Dashboard:
+def master_dashboard(
+    responses: DataFrame, profiles: DataFrame, views: Views, harmonized: bool = False
+) -> Dashboard:
     """The dashboard over the master of two raw tables, loaded once for all views.
 
     The page shows only the responses' columns, so a response with several assessments is held once
-    and weighted by their number.
+    and weighted by their number. If ``harmonized``, the text facets of the master and of the views
+    take their usual spellings, so that a filter catches its whole category.
     """
     key = shared_key(responses, profiles)
     rows = _distinct_responses(responses, *MEANS, *PREVIEW_ORDER, key)
+    if harmonized:
+        spellings = FacetSpellings(responses)
+        rows, views = spellings.of_rows(rows), spellings.of_views(views)
     if key is None:
         return Dashboard(add_buckets(materialize(rows)), views)
     assessments = rows_per_key(profiles, key, "master_rows")
@@ -156,6 +160,14 @@ def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.publish(new_folder(spark, "dashboard"))["metrics"]
 
 
+def harmonized_dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page of every saved view, with each facet value in its category's usual spelling."""
+    responses, profiles = read_responses(spark, data_dir), read_profiles(spark, data_dir)
+    views = saved_views(read_views(spark, data_dir))
+    dashboard = master_dashboard(responses, profiles, views, harmonized=True)
+    return dashboard.publish(new_folder(spark, "dashboard"))["metrics"]
+
+
 def facet_options_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sidebar of every saved view, where each filter offers what those above it leave."""
     rows = _distinct_responses(read_responses(spark, data_dir))

@@ -115,9 +115,9 @@ def _settled_centres(points: _Points) -> np.ndarray:
         before, after = moves.labels.T
         all_used = len(means) == len(centres) == len(following)
         if all_used and moves.sizes[before != after].sum() <= SETTLED_SHARE * moves.sizes.sum():
-            break
+            return centres
         centres = following
-    return centres
+    raise RuntimeError(f"The clusters have not settled after {MAX_STEPS} steps.")
 
 
 def cluster_rows(rows: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:

@@ -1,12 +1,12 @@
 """Sidebar filters: any chosen value within a facet, and all facets together.
 
 Values are compared exactly and null never matches. A facet with nothing chosen, or one that the
-table lacks, filters nothing. Selections become literals in the plan, so there is no join, and a
-single selection reaches the Parquet scan.
+table lacks, filters nothing. Selections become literals in the plan, so there is no join. A single
+selection reaches the Parquet scan, and any number of them share one scan.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +18,6 @@ from evenkeel.functions.columns import all_of, named, numeric_columns
 Selection = Mapping[str, Sequence | None]
 Views = Mapping[int, Selection]
 
-# One expression tests this many views, which keeps its generated code small enough to compile.
-_VIEWS_PER_SCAN = 25
-
 
 def _conditions(table: DataFrame, selection: Selection) -> dict[str, Column]:
     """The test for each facet that filters something."""
@@ -44,30 +41,46 @@ def facet_filter(table: DataFrame, selection: Selection) -> DataFrame:
     return table.where(all_of(_conditions(table, selection).values()))
 
 
-def _for_each_view(
-    table: DataFrame, views: Views, of_view: Callable[[Selection], Column], name: str
-) -> DataFrame:
-    """Each row once per view, with ``view_id`` and the column that ``of_view`` gives for it."""
-    if not views:
-        return _for_each_view(table, {0: {}}, of_view, name).limit(0)
-    scans = []
-    for start in range(0, len(views), _VIEWS_PER_SCAN):
-        ids = list(views)[start : start + _VIEWS_PER_SCAN]
-        outcomes = F.posexplode(F.array(*[of_view(views[view_id]) for view_id in ids]))
-        view_id = F.get(F.lit(ids).cast("array<bigint>"), F.col("view_id"))
-        scans.append(
-            table.select("*", outcomes.alias("view_id", name)).withColumn("view_id", view_id)
-        )
-    return reduce(DataFrame.union, scans)
+def _view_list(table: DataFrame, views: Views, facets: Sequence[str]) -> Column:
+    """All views as one constant array of structs, which have an ``id`` and a list for each facet.
 
+    The plan has the same shape for any number of views. A list is null if nothing is chosen.
+    """
 
-def rows_by_view(table: DataFrame, views: Views) -> DataFrame:
-    """Each row once for every view that keeps it, with that ``view_id``."""
+    def text(value: object) -> str | None:
+        is_whole = isinstance(value, float) and value.is_integer()
+        return value if value is None else str(int(value) if is_whole else value)
+
+    entries = [
+        {"id": view_id}
+        | {f"f{at}": [*map(text, selection.get(f) or ())] or None for at, f in enumerate(facets)}
+        for view_id, selection in views.items()
+    ]
 
-    def keeps(selection: Selection) -> Column:
-        return all_of(_conditions(table, selection).values())
+    def schema(kinds: Sequence[str]) -> str:
+        lists = "".join(f", f{at}: array<{kind}>" for at, kind in enumerate(kinds))
+        return f"array<struct<id: bigint{lists}>>"
 
-    return _for_each_view(table, views, keeps, "_kept").where("_kept").drop("_kept")
+    kinds = [table.schema[name].dataType.simpleString() for name in facets]
+    as_text = F.from_json(F.lit(json.dumps(entries)), schema(["string"] * len(facets)))
+    return as_text.try_cast(schema(kinds))
+
+
+def _passes(view: Column, facets: Sequence[str]) -> list[Column]:
+    """Whether a row passes each facet of one entry of ``_view_list``; never null."""
+    lists = (view[f"f{at}"] for at in range(len(facets)))
+    return [
+        chosen.isNull() | F.array_contains(chosen, named(name)).eqNullSafe(True)
+        for chosen, name in zip(lists, facets)
+    ]
+
+
+def rows_by_view(table: DataFrame, views: Views) -> DataFrame:
+    """Each row once for every view that keeps it, with that ``view_id``."""
+    used = {facet for selection in views.values() for facet, chosen in selection.items() if chosen}
+    facets = [name for name in table.columns if name in used]
+    keeping = F.filter(_view_list(table, views, facets), lambda view: all_of(_passes(view, facets)))
+    return table.select("*", F.explode(keeping["id"]).alias("view_id"))
 
 
 def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS) -> DataFrame:
@@ -79,15 +92,11 @@ def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS
     facets = [facet for facet in facets if facet in table.columns]
     numeric = numeric_columns(table)
 
-    def depth(selection: Selection) -> Column:
+    def depth(view: Column) -> Column:
         """How many facets see a row: all up to and including the first that rejects it."""
-        tests = _conditions(table, selection)
-        rejections = [
-            F.when(~F.coalesce(tests[facet], F.lit(False)), seen)
-            for seen, facet in enumerate(facets, start=1)
-            if facet in tests
-        ]
-        return F.coalesce(*rejections, F.lit(len(facets)))
+        rejections = [F.when(~test, seen) for seen, test in enumerate(_passes(view, facets), 1)]
+        seen_by = F.coalesce(*rejections, F.lit(len(facets)))
+        return F.struct(view["id"].alias("view_id"), seen_by.alias("_depth"))
 
     offers = [
         F.struct(
@@ -100,7 +109,8 @@ def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS
     ]
     offered = F.array(*offers).cast("array<struct<facet: string, option: string, number: double>>")
     combinations = table.select(*map(named, facets)).distinct().withColumn("_offers", offered)
-    seen = _for_each_view(combinations, views, depth, "_depth")
+    depths = F.transform(_view_list(table, views, facets), depth)
+    seen = combinations.select("_offers", F.inline(depths))
     options = seen.select("view_id", F.inline(F.slice("_offers", 1, F.col("_depth"))))
     position = F.row_number().over(
         Window.partitionBy("view_id", "facet").orderBy("number", "option")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.config import HISTOGRAM_BINS
 from evenkeel.functions.columns import is_finite, named
+from evenkeel.workspace import materialize
 
 
 def histograms(
@@ -17,15 +18,15 @@ def histograms(
     """Per series that has finite values: ``lo``, ``hi`` and ``histogram``, the list of bin counts.
 
     Bins are closed on the left and the last includes ``hi``; a constant series falls in the first.
-    The values are read twice and never shuffled. ``series`` must come from a short, known list,
-    such as the charts of a page, because one row per series is broadcast.
+    The values are read twice. The ranges are stored in between, so Spark knows their size and
+    broadcasts them if they are few.
     """
     value, lo, hi = named(column).cast("double"), F.col("lo"), F.col("hi")
     usable = values.where(is_finite(column))
     ranges = usable.groupBy(series).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
     position = F.least(F.floor((value - lo) * bins / (hi - lo)), F.lit(bins - 1))
     filled = (
-        usable.join(F.broadcast(ranges), series)
+        usable.join(materialize(ranges), series)
         .groupBy(
             series, "lo", "hi", F.when(hi > lo, position).otherwise(0).cast("int").alias("bin")
         )

@@ -11,6 +11,8 @@ from evenkeel.config import broadcast_bytes, hot_key_rows, shuffle_partitions
 from evenkeel.functions.columns import all_of, named
 
 SPLITS = "_splits"
+# Parts are hashed to partitions and may collide, so each is well below the size of one.
+_PARTS_PER_PARTITION = 4
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -35,7 +37,8 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = spark.createDataFrame(found, largest.schema).where(
         ~F.col("_is_total") & (F.col("_rows") > limit)
     )
-    return F.broadcast(hot.select(*columns, F.ceil(F.col("_rows") / limit).alias(SPLITS)))
+    splits = F.ceil(_PARTS_PER_PARTITION * F.col("_rows") / limit)
+    return F.broadcast(hot.select(*columns, splits.alias(SPLITS)))
 
 
 def left_join(

@@ -12,9 +12,11 @@ from evenkeel.functions.cells import as_date, as_number, as_timestamp
 from evenkeel.functions.columns import text_columns
 from evenkeel.functions.names import trim_white_space
 from evenkeel.operators import casting
+from evenkeel.operators.facets import Views
 from evenkeel.operators.reshape import stack_columns
+from evenkeel.operators.skew import lookup
 from evenkeel.sources.tables import read_responses, read_survey_tables
-from evenkeel.workspace import concurrently, new_folder, small_table, store
+from evenkeel.workspace import concurrently, materialize, new_folder, small_table, store
 
 
 def spellings(
@@ -52,17 +54,65 @@ def _composed(text: Column) -> Column:
     return compose(text)
 
 
-def canonical_spellings(table: DataFrame) -> DataFrame:
-    """Map each spelling of a text facet to the commonest that differs only in case, padding or
-    Unicode form. Ties go to the least, and blank spellings to null."""
+def _category(value: str) -> Column:
+    """What spellings share if they differ only in case, padding or Unicode form."""
+    return F.lower(trim_white_space(_composed(F.col(value)))).alias("category")
+
+
+def _categorized_spellings(table: DataFrame) -> DataFrame:
     counted = spellings([table], _text_facets).toDF("facet", "value", "n_rows")
-    folded = counted.withColumn("folded", F.lower(trim_white_space(_composed(F.col("value")))))
     commonest = F.first("value").over(
-        Window.partitionBy("facet", "folded").orderBy(F.desc("n_rows"), "value")
-    )
-    return folded.select(
-        "facet", "value", F.when(F.col("folded") != "", commonest).alias("canonical"), "n_rows"
+        Window.partitionBy("facet", "category").orderBy(F.desc("n_rows"), "value")
     )
+    categorized = counted.select("*", _category("value"))
+    return categorized.withColumn("canonical", F.when(F.col("category") != "", commonest))
+
+
+def canonical_spellings(table: DataFrame) -> DataFrame:
+    """Map each spelling of a text facet to the commonest that differs only in case, padding or
+    Unicode form. Ties go to the least, and blank spellings to null."""
+    return _categorized_spellings(table).select("facet", "value", "canonical", "n_rows")
+
+
+class FacetSpellings:
+    """The usual spellings of a table's text facets, to be put in place of all others."""
+
+    def __init__(self, table: DataFrame):
+        self._facets = _text_facets(table)
+        self._known = materialize(_categorized_spellings(table)) if self._facets else None
+
+    def of_rows(self, rows: DataFrame) -> DataFrame:
+        for facet in self._facets:
+            own = self._known.where(F.col("facet") == facet)
+            mapped = lookup(rows, own.select(F.col("value").alias(facet), "canonical"), [facet])
+            rows = mapped.withColumn(facet, F.col("canonical")).drop("canonical")
+        return rows
+
+    def of_views(self, views: Views) -> Views:
+        """A chosen value of no known category becomes null, which matches nothing."""
+        chosen = {
+            (facet, str(value))
+            for selection in views.values()
+            for facet in self._facets
+            for value in selection.get(facet) or ()
+            if value is not None
+        }
+        if not chosen:
+            return views
+        values = small_table(self._known.sparkSession, chosen, "facet string, chosen string")
+        matched = values.select("*", _category("chosen")).join(self._known, ["facet", "category"])
+        found = matched.select("facet", "chosen", "canonical").distinct().collect()
+        usual = {(facet, value): canonical for facet, value, canonical in found}
+
+        def respell(facet: str, values: Sequence | None) -> Sequence | None:
+            if facet not in self._facets or not values:
+                return values
+            return [None if value is None else usual.get((facet, str(value))) for value in values]
+
+        return {
+            view_id: {facet: respell(facet, values) for facet, values in selection.items()}
+            for view_id, selection in views.items()
+        }
 
 
 def convert_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:

@@ -32,7 +32,7 @@ def with_latest_assessment(responses: DataFrame, profiles: DataFrame) -> DataFra
     """Each distinct response with its student's latest assessment up to the day that it arrived.
 
     On one day the greatest level wins, then the greatest anxiety score. A student's timeline thus
-    has at most one entry per calendar day, and is joined as a single value.
+    has at most one entry per calendar day, and is searched once for each day that they answered.
     """
     dated = (
         profiles.withColumn("assessed_date", as_date("assessed_date"))
@@ -43,9 +43,11 @@ def with_latest_assessment(responses: DataFrame, profiles: DataFrame) -> DataFra
     timelines = daily.groupBy(KEY).agg(F.collect_list("assessment").alias("timeline"))
 
     rows = distinct_rows(responses, "record_id", KEY, "received_at", LEVEL)
-    known = F.filter("timeline", lambda entry: entry["assessed_date"] <= day_of("received_at"))
-    joined = lookup(rows, timelines, [KEY], left_keys=responses)
-    return joined.withColumn("latest", F.array_max(known)).select(*rows.columns, "latest.*")
+    dated_rows = materialize(rows.withColumn("day", day_of("received_at")))
+    known = F.filter("timeline", lambda entry: entry["assessed_date"] <= F.col("day"))
+    days = dated_rows.select(KEY, "day").distinct().join(timelines, KEY)
+    in_force = days.select(KEY, "day", F.array_max(known).alias("latest"))
+    return lookup(dated_rows, in_force, [KEY, "day"]).select(*rows.columns, "latest.*")
 
 
 def buckets_by_factor(
@@ -93,6 +95,13 @@ def bucket_agreement(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _centred(table: DataFrame, names: list[str]) -> list[Column]:
+    """The finite values less their median, so that sums of products do not cancel."""
+    values = [finite(name).cast("double") for name in names]
+    medians = table.agg(*(F.percentile_approx(value, 0.5, 100) for value in values)).first()
+    return [(value - (m or 0.0)).alias(name) for value, m, name in zip(values, medians, names)]
+
+
 def _master_moments(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     """The master as groups of ``n`` rows, with arrays that follow the order of ``_MEASURES``.
 
@@ -100,7 +109,7 @@ def _master_moments(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     filled in. ``mean``, ``low`` and ``high`` have an entry per measure, and ``covariance`` a row
     and a column per response measure; the assessment's measures do not vary within a group.
     """
-    rows = distinct_rows(responses, KEY, *[finite(name).alias(name) for name in _OWN])
+    rows = distinct_rows(responses, KEY, *_centred(responses, _OWN))
     students = rows.groupBy(KEY, *[F.isnull(name) for name in _OWN]).agg(
         F.count("*").alias("n"),
         F.array(*map(F.avg, _OWN)).alias("mean"),
@@ -108,7 +117,7 @@ def _master_moments(responses: DataFrame, profiles: DataFrame) -> DataFrame:
         F.array(*map(F.max, _OWN)).alias("high"),
         F.array(*[F.array(*[F.covar_pop(a, b) for b in _OWN]) for a in _OWN]).alias("covariance"),
     )
-    values = F.array(*[finite(name).cast("double") for name in _ASSESSED]).alias("assessed")
+    values = F.array(*_centred(profiles, _ASSESSED)).alias("assessed")
     joined = balanced_join(students, distinct_rows(profiles, KEY, values), [KEY], skewed="right")
     assessed = F.coalesce("assessed", F.array())
     return joined.withColumns({name: F.concat(name, assessed) for name in ("mean", "low", "high")})

@@ -260,7 +260,7 @@ def test_only_keys_that_outweigh_a_partition_are_hot(spark):
     with settings(spark, {HOT_KEY_SETTING: "10"}):
         assert hot_keys(rows.select((F.col("id") % 50).alias("key")), ["key"]) is None
         dominated = rows.select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("key"))
-        assert rows_of(hot_keys(dominated, ["key"])) == [(None, 3)]
+        assert rows_of(hot_keys(dominated, ["key"])) == [(None, 11)]
 
 
 def test_release_frees_scratch_tables_and_no_others(spark, tmp_path):
