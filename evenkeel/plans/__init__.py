@@ -5,6 +5,7 @@ from evenkeel.plans.days import replace_late_days
 from evenkeel.plans.drops import run_drops_to_master
 from evenkeel.plans.export import export_master_csv
 from evenkeel.plans.extract import extract_stage_inputs, missing_inputs
+from evenkeel.plans.forms import curate_confirmed_forms
 from evenkeel.plans.latest import upsert_latest_responses
 from evenkeel.plans.ledger import ingest_new_files_once
 from evenkeel.plans.refresh import refresh_master_changes
@@ -16,6 +17,7 @@ from evenkeel.plans.transform import (
 
 __all__ = [
     "csv_read_responses",
+    "curate_confirmed_forms",
     "export_master_csv",
     "extract_stage_inputs",
     "ingest_new_files_once",

@@ -28,6 +28,7 @@ from evenkeel.quality.rows import (
     quarantine_invalid_responses,
     row_counts,
 )
+from evenkeel.quality.serving import postgres_load_dry_run
 
 __all__ = [
     "auto_cast_columns",
@@ -49,6 +50,7 @@ __all__ = [
     "map_question_headers",
     "normalize_headers",
     "normalize_upload_headers",
+    "postgres_load_dry_run",
     "profile_columns",
     "quarantine_invalid_responses",
     "row_counts",

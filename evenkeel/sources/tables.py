@@ -9,6 +9,8 @@ PROFILES = "stress_profiles"
 LANDING = "drop_files"
 SESSIONS = "dashboard_sessions"
 VIEWS = "dashboard_views"
+FORMS = "form_files"
+CONFIRMATIONS = "header_confirmations"
 RAW_TABLES = (RESPONSES, PROFILES, LANDING, SESSIONS, VIEWS)
 
 # Streams cannot infer their columns, so the two tables that arrive continuously declare them.
@@ -60,3 +62,13 @@ def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved filter selections of the dashboard."""
     return read_table(spark, data_dir, VIEWS)
+
+
+def read_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports of online forms, one CSV file per row, whose headers are whole questions."""
+    return read_table(spark, data_dir, FORMS)
+
+
+def read_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of which standard name people gave to a field of a form export."""
+    return read_table(spark, data_dir, CONFIRMATIONS)

@@ -34,6 +34,10 @@ SCHEMAS = {
         view_id bigint, genders array<string>, departments array<string>, classes array<string>,
         years array<int>, courses array<string>, buckets array<string>
     """,
+    tables.FORMS: "file_id bigint, content string",
+    tables.CONFIRMATIONS: """
+        confirmation_id bigint, file_id bigint, position int, confirmed_name string
+    """,
 }
 
 # Settings under which a few rows take the paths meant for very large and skewed tables, in a
@@ -87,7 +91,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def write_data_dir(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
-    """Write all five raw tables; those not given are empty."""
+    """Write all raw tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
