@@ -125,7 +125,10 @@ def find_spans(field: SegmentField, texts: Sequence[str]) -> list[list[tuple[int
 
 
 def train_detector(
-    docs: DataFrame, examples: int = 5000, carrier_texts: int = 200, characters_per_text: int = 1500
+    docs: DataFrame,
+    examples: int = 10_000,
+    carrier_texts: int = 200,
+    characters_per_text: int = 1500,
 ) -> SegmentField:
     """Fit a field on ``examples`` made-up passages in the words of a bounded sample of the corpus.
 

@@ -51,6 +51,8 @@ DECOYS = [
     *["19##-20##", "pages N#-N##", "ISBN 978-#-##-######-#", "N N# N N##", "wN", "w_wN"],
     *["W W", "W W W", "the W W", "W W W W", "@w", "w.w", "on N May 20##", "N# W", "N#th"],
     *FORMS["birth_date"],
+    # Headings, and rows of small numbers.
+    *(" ".join([form] * count) for form in ("W", "N#") for count in (5, 8, 14)),
 ]
 _FALLBACK_WORDS = "the of and to in that was for with as on by this from".split()
 _TRAILERS = ["", "", "", "", ".", ",", ")", "!", "!!", ";", "...", "***", " |"]
