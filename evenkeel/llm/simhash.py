@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 from evenkeel.config import shuffle_partitions
 from evenkeel.llm.records import Records
 from evenkeel.llm.tasks import document_key, per_text, settle, spare_name
+from evenkeel.llm.training import bounded_sample
 from evenkeel.llm.vantage import Forest, VantageTree, close_pairs
 from evenkeel.operators.components import connected_components
 from evenkeel.operators.skew import lookup
@@ -55,7 +56,7 @@ def simhash(text: str | Column = "text", shingle_words: int = 3) -> Column:
 def _shard_tree(fingerprints: DataFrame, shard_size: int) -> VantageTree:
     shards = max(MIN_SHARDS, math.ceil(fingerprints.count() / shard_size))
     wanted = min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE)
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(wanted).toArrow()
+    sample = bounded_sample(fingerprints, wanted, F.col("fingerprint")).toArrow()
     points = sample["fingerprint"].to_numpy().view(np.uint64)
     return VantageTree.build(points, max(1, 3 * len(points) // (2 * shards)))[0]
 

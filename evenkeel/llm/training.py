@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample to learn from, and a way to follow gradients."""
+"""What the fitted parts share: bounded samples to learn from, and a way to follow gradients."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,19 @@ from evenkeel.operators.skew import left_join
 MAX_CLASSES = 256
 
 
+def _uniform(key: Column) -> Column:
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
+def bounded_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``key``.
+
+    Rows are thinned out first. A sorted limit alone would have every task send ``size`` of them.
+    """
+    thinned = rows.where(_uniform(key) * rows.count() <= 2 * size)
+    return thinned.orderBy(_uniform(key), key).limit(size)
+
+
 def sample_per_class(
     rows: DataFrame, classes: Sequence[str], per_class: int, key: Column
 ) -> DataFrame:
@@ -25,7 +38,7 @@ def sample_per_class(
     if found.num_rows > MAX_CLASSES:
         raise ValueError(f"More than {MAX_CLASSES} classes in {', '.join(classes)}.")
     known = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema))
-    rank = (F.xxhash64(key) / 2.0**64 + 0.5) * F.col("_class_rows")
+    rank = _uniform(key) * F.col("_class_rows")
     chosen = left_join(rows, known, classes, nulls_match=True).where(rank <= per_class)
     return chosen.orderBy(rank, key).limit(per_class * found.num_rows).drop("_class_rows")
 
