@@ -59,8 +59,14 @@ def refresh_master(
     or not, leads to the same master.
     """
     spark = responses.sparkSession
+    students = materialize(responses.select(KEY).union(profiles.select(KEY)).dropna().distinct())
+
+    def concerned(stored: DataFrame) -> DataFrame:
+        """The stored rows that the delivery could repeat or change. No others are shuffled."""
+        return rows_with_keys(stored, students).union(stored.where(F.isnull(KEY)))
+
     assessments = LayeredTable(spark, f"{folder}/profiles", profiles.schema, lambda rows: rows)
-    assessments.add(rows_not_in(profiles.distinct(), assessments.read()))
+    assessments.add(rows_not_in(profiles.distinct(), concerned(assessments.read())))
 
     schema = _labelled(enrich(responses.limit(0), profiles.limit(0), [KEY]), "added").schema
     master = LayeredTable(spark, f"{folder}/master", schema, _net_changes)
@@ -68,8 +74,8 @@ def refresh_master(
         master.add(_labelled(_join(responses, assessments.read()), "added"))
         return _current(master.read()), master.read()
 
-    reassessed = profiles.select(KEY).distinct()
-    changes = _changes(_current(master.read()), responses, reassessed, assessments.read())
+    old, reassessed = concerned(_current(master.read())), profiles.select(KEY).distinct()
+    changes = _changes(old, responses, reassessed, concerned(assessments.read()))
     if not changes.isEmpty():
         master.add(changes)
     return _current(master.read()), changes
