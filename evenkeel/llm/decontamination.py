@@ -25,7 +25,7 @@ _MATCHES = "array<struct<item_id: bigint, distance: int, start: bigint, end: big
 
 
 def _word_hashes(words: Words) -> np.ndarray:
-    """A hash of each word in which ß is ss, as it is after a round trip through upper case."""
+    """A hash of each word in which ß is ss, as it is in a text that was put in capitals."""
     return hash_spans(words.data.replace("ß".encode(), b"ss"), words.starts, words.ends)
 
 

@@ -18,7 +18,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], **totals: Column) -> D
 
     The rows are range-partitioned and summed within each range. They are then stored, which fixes
     the sampled ranges for every later read, and each range is shifted by the sums of those before
-    it. Only one row per range reaches the driver. Rows that tie come in any order.
+    it. Only one row per range is collected. Rows that tie come in any order.
 
     Args:
         rows: read twice, so it should be a stored table.

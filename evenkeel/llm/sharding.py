@@ -102,7 +102,7 @@ def balance(
 ) -> SlotMap:
     """The first map, or the next after ``current``, under which shards hold near equal bytes.
 
-    Only the bytes per slot reach the driver. A new version keeps every slot where it is unless its
+    Only the bytes per slot are collected. A new version keeps every slot where it is unless its
     shard is gone or moving it evens out the shards. Rows of one group share a shard, null being a
     group like any other, unless the group alone would overfill one. Identical rows always do.
 
