@@ -177,12 +177,12 @@ def assign_shards(
 def number_within_shards(assigned: DataFrame) -> DataFrame:
     """Add each row's ``position`` in its shard, from 0 and without gaps, by slot and then by id."""
     order = ["shard", "virtual_slot", "doc_id"]
-    numbered = running_totals(assigned.drop("position"), order, position=F.lit(1))
+    rows = assigned.drop("position").select(*order, F.struct("*").alias("row"))
+    numbered = running_totals(rows, order, position=F.lit(1))
     firsts = numbered.groupBy("shard").min("position").collect()
-    starts = small_table(assigned.sparkSession, firsts, "shard int, _shard_start bigint")
-    placed = numbered.join(F.broadcast(starts), "shard")
-    position = F.col("position") - F.col("_shard_start")
-    return placed.withColumn("position", position).select(*map(named, numbered.columns))
+    starts = small_table(assigned.sparkSession, firsts, "shard int, start bigint")
+    position = (F.col("position") - F.col("start")).alias("position")
+    return numbered.join(F.broadcast(starts), "shard").select("row.*", position)
 
 
 def write_shards(

@@ -4,7 +4,14 @@ from zlib import crc32
 import pytest
 
 from evenkeel.llm import queries
-from evenkeel.llm.sharding import assign_shards, balance, load_map, save_map, write_shards
+from evenkeel.llm.sharding import (
+    assign_shards,
+    balance,
+    load_map,
+    number_within_shards,
+    save_map,
+    write_shards,
+)
 from tests.llm.corpus import documents, odd_rows, prose, write_corpus
 from tests.support import assert_same_rows, rows_of
 
@@ -63,5 +70,14 @@ def test_versions_are_stored_and_never_replaced(spark, tmp_path):
         save_map(spark, f"{folder}/maps", balance(docs, 5, first))
 
 
+def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
+    docs = documents(spark, odd_rows())
+    placed = number_within_shards(assign_shards(docs, balance(docs, 2)))
+    assert_same_rows(placed.drop("virtual_slot", "shard", "position"), rows_of(docs))
+    places = rows_of(placed.select("shard", "position"))
+    sizes = Counter(shard for shard, _ in places)
+    assert sorted(places) == [(shard, n) for shard in sorted(sizes) for n in range(sizes[shard])]
+
+
 def test_a_map_of_no_documents_spreads_the_slots_evenly(spark):
     assert set(Counter(balance(documents(spark, []), 8).shard_of).values()) == {512}
