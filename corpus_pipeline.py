@@ -2,15 +2,18 @@
 
 Each stage takes what the stage before it kept. All but the last return the documents' columns.
 ``run`` stores every stage's result in the shared folder, so a lost executor repeats a part of one
-stage at most.
+stage at most. As a script, it writes the result with a folder for each shard.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from evenkeel.llm.tasks import settle
-from evenkeel.workspace import new_folder, release
+from evenkeel.workspace import new_folder, release, store
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, settle(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    store(run(spark, args.data_dir).hint("rebalance", "shard"), args.output, ["shard"])
+
+
+if __name__ == "__main__":
+    main()
