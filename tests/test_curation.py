@@ -92,3 +92,10 @@ def test_undeclared_columns_are_typed_and_compared_by_value(spark):
         ("timestamp", 2, 2, 2): 1,
         ("string", 2, 2, 2): 2,
     }
+
+
+def test_the_size_of_a_join_by_level_is_logged_first(spark, caplog):
+    own = small_table(spark, [(1.0,), (1.0,), (2.0,), (None,)], "stress_level double")
+    assessed = small_table(spark, [(1,)] * 3 + [(None,)], "stress_level int")
+    master = transform.build_master(own, assessed)
+    assert "give 8 rows" in caplog.text and master.count() == 8

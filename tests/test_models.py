@@ -17,7 +17,7 @@ from evenkeel.models.regression import habit_effects
 from evenkeel.models.weights import MARGINS, rake
 from evenkeel.sources import tables
 from evenkeel.workspace import small_table
-from tests.support import assert_same_rows, distinct_dicts, frame, is_finite, read_rows, settings
+from tests.support import assert_same_rows, distinct_dicts, frame, is_finite, read_rows
 
 
 def matrix(rows, names):
