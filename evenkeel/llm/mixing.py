@@ -10,11 +10,11 @@ prefix within the budget.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.running import running_totals
-from evenkeel.llm.tasks import WORD, settle, spare_name
+from evenkeel.llm.tasks import WORD, document_key, settle, spare_name
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import release
 
@@ -46,10 +46,6 @@ class Mix:
         return sourced.select("doc_id", "size", "source_size", "target", taken, "source", "weight")
 
 
-def _key() -> Column:
-    return F.struct(F.col("doc_id"), F.xxhash64("source", F.lit(0), "text").alias("content"))
-
-
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources in order of code points, with null last."""
     sources = settle(docs.select("source", F.isnull("source").alias("unnamed")).distinct())
@@ -110,7 +106,8 @@ def plan_mix(
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1.")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-    documents = settle(docs.select(_key().alias("key"), "doc_id", "source", size).distinct())
+    key = document_key("source").alias("key")
+    documents = settle(docs.select(key, "doc_id", "source", size).distinct())
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     weighed = lookup(sizes, given, ["source"], nulls_match=True, left_keys=given)
@@ -133,6 +130,6 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, in no particular order."""
     key = spare_name(docs)
     times = f"{key}_times"
-    distinct = docs.withColumn(key, _key()).dropDuplicates([key])
+    distinct = docs.withColumn(key, document_key("source")).dropDuplicates([key])
     taken = distinct.join(mix.uses().toDF(key, times), key)
     return taken.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)

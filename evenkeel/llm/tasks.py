@@ -27,9 +27,15 @@ def utf8(text: str | Column = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(named(text), F.lit(""))).cast("binary")
 
 
-def document_key() -> Column:
-    """What tells documents apart even where ids are null or repeat. It is never null itself."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+def document_key(*content: str) -> Column:
+    """What tells documents apart even where ids are null or repeat. It is never null itself.
+
+    Its fields are declared nullable, as they are once stored. A join with a stored key would
+    otherwise cast this one, and shuffle the documents again even if they are already grouped by it.
+    """
+    values = (part for name in (*content, "text") for part in (F.isnull(name), F.col(name)))
+    key = F.struct(F.col("doc_id"), F.xxhash64(*values))
+    return key.cast("struct<doc_id: bigint, content: bigint>")
 
 
 def spare_name(table: DataFrame) -> str:

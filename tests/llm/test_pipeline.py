@@ -6,7 +6,7 @@ import corpus_pipeline
 from evenkeel.llm import queries
 from evenkeel.workspace import materialize
 from tests.llm.corpus import documents, odd_rows, prose, with_insults, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 ITEM = prose(-9, 25)
 CLEAN = [(n, prose(n, 400 if n == 0 else 60), "en", f"source {n % 3}") for n in range(300)]
@@ -61,3 +61,13 @@ def test_every_row_gets_a_result(spark, corpus_dir, query):
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.keep_one_of_each_group, corpus_pipeline.mix_sources]
+)
+def test_a_stage_shuffles_its_documents_once(spark, corpus_dir, strained, stage):
+    result = stage(spark, queries.read_documents(spark, corpus_dir), corpus_dir)
+    plan = final_plan(result)
+    assert plan.count("Exchange hashpartitioning(_work") <= 2, "one for each side of the join"
+    assert "(cast(_work" not in plan
