@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.pii_examples import CUES, made_up_examples
 from evenkeel.llm.segments import SegmentField, Span, fit_segments
 from evenkeel.llm.tasks import per_text
-from evenkeel.llm.training import excerpt
+from evenkeel.llm.training import bounded_sample, excerpt
 
 KINDS = tuple(CUES)
 RULE_KINDS = KINDS[:4]
@@ -134,9 +134,9 @@ def train_detector(
 
     With passages that people have labelled, call ``fit_segments`` instead.
     """
-    excerpts = docs.select(excerpt(characters_per_text).alias("text")).where(F.length("text") > 0)
-    keyed = excerpts.orderBy(F.xxhash64("text")).limit(carrier_texts)
-    texts = sorted({bytes(row.text).decode() for row in keyed.collect()})
+    excerpts = docs.select("doc_id", excerpt(characters_per_text).alias("text"))
+    carriers = bounded_sample(excerpts, carrier_texts, F.col("doc_id")).collect()
+    texts = sorted({bytes(row.text).decode() for row in carriers})
     words = [word for text in texts if not _NUMERIC.search(text) for word in text.split()]
     ordinary = [word for word in words if len(word) < 24]
     return fit_segments(made_up_examples(ordinary, examples), KINDS)
