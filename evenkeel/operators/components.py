@@ -2,14 +2,38 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.config import shuffle_partitions
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import materialize, release
 
-# The graph shrinks with every pass, and the number of tasks and files shrinks with it.
-EDGES_PER_TASK = 200_000
+# The most edges that a task is dealt on average, however large the graph.
+EDGES_PER_BLOCK = 500_000
+
+
+class Forest:
+    """Disjoint sets over the numbers from 0, each named after its least member."""
+
+    def __init__(self, size: int):
+        self.parent = np.arange(size)
+
+    def roots(self, members: np.ndarray) -> np.ndarray:
+        roots = self.parent[members]
+        while np.any((above := self.parent[roots]) != roots):
+            self.parent[roots] = self.parent[above]
+            roots = above
+        self.parent[members] = roots
+        return roots
+
+    def link(self, a: np.ndarray, b: np.ndarray) -> None:
+        while len(a):
+            a, b = self.roots(a), self.roots(b)
+            a, b = a[a != b], b[a != b]
+            np.minimum.at(self.parent, np.maximum(a, b), np.minimum(a, b))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -23,13 +47,29 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the least hash."""
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
+def _block_roots(block: pa.Table) -> pa.Table:
+    """Each node of a block with the ``root`` of least ``rank`` that it reaches within the block."""
+    ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
+    hashes = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
+    # The hash of one bigint is one to one, so ranks tell nodes apart.
+    ranks, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    forest = Forest(len(ranks))
+    forest.link(*numbers.reshape(2, -1))
+    nodes, roots = ends[first], forest.roots(np.arange(len(ranks)))
+    return pa.table({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
+
+
+def _leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """For each node, the one of least hash that any one block of edges connects it to."""
+    ranked = edges.withColumns(
+        {
+            "rank_a": F.xxhash64(F.lit(seed), "a"),
+            "rank_b": F.xxhash64(F.lit(seed), "b"),
+            "block": F.pmod(F.hash("a", "b", F.lit(seed)), F.lit(blocks)),
+        }
     )
-    return ends.groupBy("node").agg(F.min(F.least(a, b))["id"].alias("component"))
+    roots = ranked.groupBy("block").applyInArrow(_block_roots, "node long, root long, rank long")
+    return roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,20 +80,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Passes go on until no edge is left. Two passes in a row rank the nodes alike,
     so that a hub of any size is gone after both.
+
+    Leaders are looked for within blocks of edges, dealt by hash so that a hub is spread over all.
+    The first pass has a block for each shuffle partition at least. Blocks keep their size as the
+    graph shrinks, so they get fewer, and later passes merge much more than neighbours.
     """
     edges = materialize(_simple_edges(edges))
-    passes: list[tuple[DataFrame, int]] = []
-    while remaining := edges.count():
-        tasks = math.ceil(remaining / EDGES_PER_TASK) + 1
-        leaders = materialize(_leaders(edges, seed=len(passes) // 2).coalesce(tasks))
+    remaining = edges.count()
+    block_size = min(EDGES_PER_BLOCK, math.ceil(remaining / shuffle_partitions(edges.sparkSession)))
+    passes: list[DataFrame] = []
+    while remaining:
+        blocks = math.ceil(remaining / block_size)
+        leaders = materialize(_leaders(edges, blocks, seed=len(passes) // 2))
         merged = _simple_edges(_relabel(_relabel(edges, leaders, "a"), leaders, "b"))
-        earlier, edges = edges, materialize(merged.coalesce(tasks))
+        earlier, edges = edges, materialize(merged)
         release(earlier)
-        passes.append((leaders, tasks))
+        passes.append(leaders)
+        remaining = edges.count()
 
-    components = passes.pop()[0] if passes else edges.toDF("node", "component")
-    for leaders, tasks in reversed(passes):
-        later = components
-        components = materialize(_relabel(leaders, later, "component").coalesce(tasks))
+    components = passes.pop() if passes else edges.toDF("node", "component")
+    for leaders in reversed(passes):
+        later, components = components, materialize(_relabel(leaders, components, "component"))
         release(later, leaders)
     return components

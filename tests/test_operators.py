@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.config import HOT_KEY_SETTING
+from evenkeel.operators import components
 from evenkeel.operators.buckets import Cuts, add_buckets, cut_points, group_cuts
 from evenkeel.operators.casting import auto_cast, cast_keeping_text, clean_headers
 from evenkeel.operators.components import connected_components
@@ -286,3 +287,22 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
         sorted(map(sorted, groups.values()))
         == [[-2, -1], list(range(300)), list(range(1000, 1051))]
     )
+
+
+def test_components_of_a_random_graph_in_many_small_blocks(spark, monkeypatch):
+    rng = random.Random(0)
+    nodes = [-(2**63), 2**63 - 1, *(rng.getrandbits(64) - 2**63 for _ in range(300))]
+    edges = [tuple(rng.sample(nodes, 2)) for _ in range(170)] + [(None, 1), tuple(nodes[:2])]
+    groups = {node: frozenset([node]) for node in nodes}
+    for a, b in edges:
+        if a is not None:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+
+    monkeypatch.setattr(components, "EDGES_PER_BLOCK", 10)
+    labels = connected_components(small_table(spark, edges, "a bigint, b bigint")).collect()
+    found = defaultdict(set)
+    for node, component in labels:
+        found[component].add(node)
+    assert set(map(frozenset, found.values())) == {g for g in groups.values() if len(g) > 1}
+    assert all(component in members for component, members in found.items())
