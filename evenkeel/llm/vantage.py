@@ -85,24 +85,3 @@ def close_pairs(
                 np.flatnonzero(hamming(points[:, None], block) <= reach), len(block)
             )
             yield points[rows], block[columns]
-
-
-class Forest:
-    """Disjoint sets over the numbers from 0, each named after its least member."""
-
-    def __init__(self, size: int):
-        self.parent = np.arange(size)
-
-    def roots(self, members: np.ndarray) -> np.ndarray:
-        roots = self.parent[members]
-        while np.any((above := self.parent[roots]) != roots):
-            self.parent[roots] = self.parent[above]
-            roots = above
-        self.parent[members] = roots
-        return roots
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            a, b = self.roots(a), self.roots(b)
-            a, b = a[a != b], b[a != b]
-            np.minimum.at(self.parent, np.maximum(a, b), np.minimum(a, b))
