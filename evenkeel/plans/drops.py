@@ -37,32 +37,42 @@ from evenkeel.sources.landing import read_drop_folders, read_drop_records
 from evenkeel.sources.tables import read_landing
 from evenkeel.workspace import concurrently, materialize, new_folder, store
 
+# The column of a drop's layout that holds the column names of each required file.
+_NAMES = {PRIMARY_FILE: "primary_names", SECONDARY_FILE: "secondary_names"}
 
-def _join_keys(headers: DataFrame) -> DataFrame:
-    """Per drop, the ``join_key`` of its two files, or null."""
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Per drop, the ``join_key`` of its two files or null, and the distinct names in each."""
     primary, secondary = (
         STANDARD.of_array(F.max(F.when(F.col("staged_name") == name, F.col("header"))))
         for name in (PRIMARY_FILE, SECONDARY_FILE)
     )
     return headers.groupBy("drop_id").agg(
-        F.get(shared_keys(primary, secondary), 0).alias("join_key")
+        F.get(shared_keys(primary, secondary), 0).alias("join_key"),
+        F.array_distinct(primary).alias(_NAMES[PRIMARY_FILE]),
+        F.array_distinct(secondary).alias(_NAMES[SECONDARY_FILE]),
     )
 
 
-def _layout(header: Column) -> Column:
-    """A file's distinct column ``names``, and the ``positions`` of the first field with each."""
+def _positions(header: Column) -> Column:
+    """For each distinct column name of a file, the position of the first field that has it."""
     names = STANDARD.of_array(header)
     distinct = F.array_distinct(names)
-    positions = F.transform(distinct, lambda name: F.array_position(names, name).cast("int") - 1)
-    return F.struct(distinct.alias("names"), positions.alias("positions"))
+    return F.transform(distinct, lambda name: F.array_position(names, name).cast("int") - 1)
+
 
+def _distinct_records(
+    records: DataFrame, layouts: DataFrame, name: str, run_time: datetime
+) -> DataFrame:
+    """The stamped distinct records of one file per drop, with the value of the drop's join key.
 
-def _distinct_records(records: DataFrame, run_time: datetime) -> DataFrame:
-    """The stamped distinct records of one file per drop, with the value of the drop's join key."""
-    fields = F.transform("layout.positions", lambda at: non_empty(F.get("fields", at)))
+    Only the cells are shuffled and stored. They get their names afterwards.
+    """
+    fields = F.transform("positions", lambda at: non_empty(F.get("fields", at)))
     cells = F.transform(fields, lambda field: canonical_number(field)).alias("cells")
-    distinct = records.select("drop_id", "join_key", "layout.names", cells).distinct()
-    return distinct.withColumn("record", F.map_from_arrays("names", "cells")).select(
+    distinct = materialize(records.select("drop_id", cells).distinct())
+    headed = lookup(distinct, layouts.select("drop_id", "join_key", _NAMES[name]), ["drop_id"])
+    return headed.withColumn("record", F.map_from_arrays(_NAMES[name], "cells")).select(
         "drop_id",
         F.try_element_at("record", "join_key").alias("join_value"),
         "record",
@@ -88,18 +98,21 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _store_drops(
-    join_keys: DataFrame,
+    layouts: DataFrame,
     records_of: Callable[[str], DataFrame],
     output: str,
     run_time: datetime | None,
 ) -> DataFrame:
-    """Store the three tables from the ``fields``, ``layout`` and ``join_key`` of each record."""
+    """Store the three tables from the ``drop_id``, ``fields`` and ``positions`` of each record."""
     run_time = run_time or now()
-    primary, secondary = (_distinct_records(records_of(name), run_time) for name in REQUIRED_FILES)
+
+    def distinct(name: str) -> DataFrame:
+        return _distinct_records(records_of(name), layouts, name, run_time)
+
     student, stress_levels = concurrently(
-        join_keys.sparkSession,
-        lambda: store(_bucketed(materialize(primary)), f"{output}/{CURATED_STUDENT}"),
-        lambda: store(secondary, f"{output}/{CURATED_STRESS_LEVELS}"),
+        layouts.sparkSession,
+        lambda: store(_bucketed(distinct(PRIMARY_FILE)), f"{output}/{CURATED_STUDENT}"),
+        lambda: store(distinct(SECONDARY_FILE), f"{output}/{CURATED_STRESS_LEVELS}"),
     )
     partners = stress_levels.select("drop_id", "join_value", F.col("record").alias("record_right"))
     master = store(
@@ -107,6 +120,7 @@ def _store_drops(
     )
 
     tables = {"primary_rows": student, "secondary_rows": stress_levels, "master_rows": master}
+    join_keys = layouts.select("drop_id", "join_key")
     return join_keys.join(_row_counts(tables), "drop_id", "left").fillna(0, list(tables))
 
 
@@ -115,13 +129,13 @@ def transform_drops(staged: DataFrame, output: str, run_time: datetime | None =
 
     Returns one row per drop with its join key and the row counts of its three tables.
     """
-    join_keys = materialize(_join_keys(CsvDocuments(staged, ["drop_id", "staged_name"]).headers()))
+    layouts = materialize(_layouts(CsvDocuments(staged, ["drop_id", "staged_name"]).headers()))
 
     def records_of(name: str) -> DataFrame:
-        files = staged.where(F.col("staged_name") == name).join(join_keys, "drop_id")
-        return CsvDocuments(files, ["drop_id", "join_key"]).records(layout=_layout)
+        files = staged.where(F.col("staged_name") == name)
+        return CsvDocuments(files, ["drop_id"]).records(positions=_positions)
 
-    return _store_drops(join_keys, records_of, output, run_time)
+    return _store_drops(layouts, records_of, output, run_time)
 
 
 def _report(built: DataFrame, missing: DataFrame) -> DataFrame:
@@ -150,17 +164,16 @@ def run_drop_folders(
     lines = materialize(read_drop_records(spark, root))
     chosen = resolve_inputs(landing).join(lines.where("is_header"), "file_id", "left")
     headers = materialize(chosen.withColumn("header", csv_text.header_fields(F.col("record"))))
-    join_keys = materialize(_join_keys(headers))
+    layouts = materialize(_layouts(headers))
 
     def records_of(name: str) -> DataFrame:
-        files = headers.where(F.col("staged_name") == name).join(join_keys, "drop_id")
-        layout = _layout(F.col("header")).alias("layout")
-        layouts = files.select("file_id", "drop_id", "join_key", layout)
-        records = lookup(lines.where("NOT is_header"), materialize(layouts), ["file_id"])
+        positions = _positions(F.col("header")).alias("positions")
+        files = headers.where(F.col("staged_name") == name).select("file_id", "drop_id", positions)
+        records = lookup(lines.where("NOT is_header"), materialize(files), ["file_id"])
         fields = csv_text.fields(F.col("record"))
         return records.dropna(subset="drop_id").withColumn("fields", fields)
 
-    return _report(_store_drops(join_keys, records_of, f"{output}/transform", run_time), missing)
+    return _report(_store_drops(layouts, records_of, f"{output}/transform", run_time), missing)
 
 
 def run_drops_to_master(spark: SparkSession, data_dir: str) -> DataFrame:
