@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.config import BUCKET, BUCKET_LABELS, FACETS, LEVEL, MEANS, PREVIEW_ROWS
-from evenkeel.functions.aggregates import mean_parts, merged_mean
+from evenkeel.functions.aggregates import mean_parts, merged_mean, merged_parts
 from evenkeel.functions.cells import as_number
 from evenkeel.functions.columns import named, numeric_columns, text_columns
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows, rows_per_key
 from evenkeel.operators.enrich import shared_key
-from evenkeel.operators.facets import Selection, Views, facet_filter, facet_options, rows_by_view
+from evenkeel.operators.facets import (
+    Selection,
+    Views,
+    facet_filter,
+    facet_options,
+    filtered_facets,
+    rows_by_view,
+)
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.reshape import first_rows
 from evenkeel.operators.skew import lookup
@@ -68,12 +75,19 @@ class Dashboard:
         self._weight = weight
 
     def _cells(self, means: Sequence[str]) -> DataFrame:
-        """Per view, level and bucket: the rows and the parts of the means. All else follows."""
+        """Per view, level and bucket: the rows and the parts of the means. All else follows.
+
+        Rows that no filter or chart tells apart are added up first, so the work for each view
+        follows the number of such combinations and not that of the rows.
+        """
         charted = [name for name in (LEVEL, BUCKET) if name in self._master.columns]
         weight = named(self._weight) if self._weight else F.lit(1)
         parts = [part for name in means for part in mean_parts(name, weight)]
-        cells = rows_by_view(self._master, self._views).groupBy("view_id", *charted)
-        return materialize(cells.agg(F.sum(weight).alias("n"), *parts))
+        told_apart = dict.fromkeys([*filtered_facets(self._master, self._views), *charted])
+        alike = self._master.groupBy(*map(named, told_apart)).agg(F.sum(weight).alias("n"), *parts)
+        cells = rows_by_view(alike, self._views).groupBy("view_id", *charted)
+        merged = [part for name in means for part in merged_parts(name)]
+        return materialize(cells.agg(F.sum("n").alias("n"), *merged))
 
     def metrics(self) -> DataFrame:
         """Per view: ``n_rows``, the means, the rows per bucket and the stress ``histogram``."""

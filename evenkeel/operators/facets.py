@@ -75,10 +75,15 @@ def _passes(view: Column, facets: Sequence[str]) -> list[Column]:
     ]
 
 
+def filtered_facets(table: DataFrame, views: Views) -> list[str]:
+    """The table's columns in which any view has chosen something."""
+    used = {facet for selection in views.values() for facet, chosen in selection.items() if chosen}
+    return [name for name in table.columns if name in used]
+
+
 def rows_by_view(table: DataFrame, views: Views) -> DataFrame:
     """Each row once for every view that keeps it, with that ``view_id``."""
-    used = {facet for selection in views.values() for facet, chosen in selection.items() if chosen}
-    facets = [name for name in table.columns if name in used]
+    facets = filtered_facets(table, views)
     keeping = F.filter(_view_list(table, views, facets), lambda view: all_of(_passes(view, facets)))
     return table.select("*", F.explode(keeping["id"]).alias("view_id"))
 
