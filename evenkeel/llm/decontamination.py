@@ -4,11 +4,16 @@ An item that may differ by k edits is cut into k + 1 pieces. Edits cannot touch
 occurrence holds one piece exactly. Pieces are looked up by hash, and only the surroundings of a hit
 are verified, with the bit-parallel edit distance of Myers (1999). No occurrence within the budget
 is missed. Words are compared without regard to case, punctuation or spacing.
+
+Items made from one template share pieces, so a stock phrase can hit thousands of them at once. Hits
+are therefore taken in bounded batches, and those with too few of the item's words near them are
+ruled out before any distance is computed.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.tasks import lists_of, per_text, settle, spare_name, utf8
-from evenkeel.llm.words import Words, bucket_of, expand, hash_spans, hash_windows
+from evenkeel.llm.words import (
+    GOLDEN,
+    Words,
+    bucket_of,
+    expand,
+    hash_spans,
+    hash_windows,
+    run_starts,
+)
 
 MAX_ERROR_RATE = 0.2
 BLOCK_BYTES = 16 << 20
 _FILTER_CELLS = 1 << 22
+# How many hits, or words around hits, are in memory at once.
+_BATCH = 1 << 18
 _MATCHES = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
 
@@ -29,6 +44,17 @@ def _word_hashes(words: Words) -> np.ndarray:
     return hash_spans(words.data.replace("ß".encode(), b"ss"), words.starts, words.ends)
 
 
+def _batches(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive ranges of rows, whose sizes after the first add up to less than a batch."""
+    firsts = np.flatnonzero(run_starts(np.cumsum(sizes) // _BATCH)).tolist()
+    return (slice(*bounds) for bounds in pairwise([*firsts, len(sizes)]))
+
+
+def _item_words(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One key for each pair of an item and a word."""
+    return hashes + items.astype(np.uint64) * GOLDEN
+
+
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The least edit distance of the pattern to any stretch of the text, and where it first ends.
 
@@ -62,26 +88,33 @@ class _Pieces:
     items: np.ndarray
     offsets: np.ndarray
 
-    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The piece and the word position of each exact occurrence."""
+    def hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The piece and the word position of each exact occurrence, a batch at a time."""
         present = np.zeros(_FILTER_CELLS, bool)
         present[bucket_of(self.hashes, _FILTER_CELLS)] = True
         windows = hash_windows(hashes, self.length)
         places = np.flatnonzero(present[bucket_of(windows, _FILTER_CELLS)])
         first = np.searchsorted(self.hashes, windows[places])
-        hit, nth = expand(np.searchsorted(self.hashes, windows[places], "right") - first)
-        return first[hit] + nth, places[hit]
+        sharing = np.searchsorted(self.hashes, windows[places], "right") - first
+        for batch in _batches(sharing):
+            hit, nth = expand(sharing[batch])
+            yield first[batch][hit] + nth, places[batch][hit]
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Benchmark items as hashed words, with their error budgets and their pieces."""
+    """Benchmark items as hashed words, with their error budgets and their pieces.
+
+    Attributes:
+        vocabulary: the sorted keys of the words that each item has.
+    """
 
     item_ids: pa.Array
     words: np.ndarray
     bounds: np.ndarray
     budgets: np.ndarray
     pieces: list[_Pieces]
+    vocabulary: np.ndarray
 
     @classmethod
     def of(cls, item_ids: pa.Array, texts: list[bytes], error_rate: float) -> "ItemIndex":
@@ -96,19 +129,37 @@ class ItemIndex:
             keys = hash_windows(hashes, length)[words.bounds[items[own]] + starts[own]]
             order = np.argsort(keys)
             pieces.append(_Pieces(length, keys[order], items[own][order], starts[own][order]))
-        return cls(item_ids, hashes, words.bounds, budgets, pieces)
+        vocabulary = np.unique(_item_words(expand(lengths)[0], hashes))
+        return cls(item_ids, hashes, words.bounds, budgets, pieces, vocabulary)
+
+    def _surroundings(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of hits, as rows of text, item, and the bounds of any occurrence with the hit."""
+        for pieces in self.pieces:
+            for piece, place in pieces.hits(hashes):
+                text = np.searchsorted(words.bounds, place, "right") - 1
+                item, origin = pieces.items[piece], place - pieces.offsets[piece]
+                length = self.bounds[item + 1] - self.bounds[item]
+                low = np.maximum(origin - self.budgets[item], words.bounds[text])
+                high = np.minimum(origin + length + self.budgets[item], words.bounds[text + 1])
+                ranges = np.stack([text, item, low, high])[:, np.lexsort((high, low, item))]
+                distinct = ranges[:, run_starts(*ranges)]
+                for batch in _batches(distinct[3] - distinct[2]):
+                    yield distinct[:, batch]
+
+    def _has_enough_words(self, ranges: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Whether each range could hold its item, of whose words an edit takes one at most."""
+        _, item, low, high = ranges
+        owner, step = expand(high - low)
+        keys = _item_words(item[owner], hashes[low[owner] + step])
+        known = self.vocabulary.take(np.searchsorted(self.vocabulary, keys), mode="clip") == keys
+        needed = self.bounds[item + 1] - self.bounds[item] - self.budgets[item]
+        return np.bincount(owner[known], minlength=len(item)) >= needed
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and range of words around the hits, with overlapping ranges merged."""
+        """Text, item and range of words to verify, with overlapping ranges merged."""
         found = [np.empty((4, 0), np.int64)]
-        for pieces in self.pieces:
-            piece, place = pieces.hits(hashes)
-            text = np.searchsorted(words.bounds, place, "right") - 1
-            item, origin = pieces.items[piece], place - pieces.offsets[piece]
-            length = self.bounds[item + 1] - self.bounds[item]
-            low = np.maximum(origin - self.budgets[item], words.bounds[text])
-            high = np.minimum(origin + length + self.budgets[item], words.bounds[text + 1])
-            found.append(np.stack([text, item, low, high]))
+        for ranges in self._surroundings(words, hashes):
+            found.append(ranges[:, self._has_enough_words(ranges, hashes)])
         current = None
         for text, item, low, high in np.unique(np.hstack(found), axis=1).T.tolist():
             if current and current[:2] == (text, item) and low <= current[3]:

@@ -1,10 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenkeel.llm import queries
+from evenkeel.llm import decontamination, queries
 from evenkeel.llm.decontamination import best_match, drop_contaminated, mark_contamination
 from evenkeel.workspace import small_table
 from tests.llm.corpus import documents, odd_rows, prose, read_corpus
@@ -59,6 +60,27 @@ def test_exactly_the_items_within_budget_are_found(spark, block_bytes):
     }
 
 
+@pytest.mark.parametrize("batch", [64, 1 << 18])
+def test_a_phrase_that_all_items_share_is_seldom_verified(monkeypatch, batch):
+    phrase = "which of the following statements about the passage is true"
+    items = [f"{phrase} {prose(n, 30)}".encode() for n in range(300)]
+    quiz = " ".join(f"{phrase} {prose(-n, 30)}" for n in range(1, 20)).encode()
+    verified = []
+
+    def verify(pattern, text):
+        verified.append(pattern)
+        return best_match(pattern, text)
+
+    monkeypatch.setattr(decontamination, "best_match", verify)
+    monkeypatch.setattr(decontamination, "_BATCH", batch)
+    index = decontamination.ItemIndex.of(pa.array(range(300)), items, 0.2)
+    clean, leaking = index.matches([quiz, b" ".join([quiz, items[17], quiz])]).to_pylist()
+    assert clean == []
+    assert [(match["item_id"], match["distance"]) for match in leaking] == [(17, 0)]
+    # The phrase hits each item 39 times, and a few hits have enough common words by chance.
+    assert len(verified) < len(items) / 10
+
+
 def test_a_match_ignores_case_and_punctuation_and_says_where_it_is(spark):
     text = "Déjà vu: «WIE GROSS!! ist -- die\nStrasse» heute"
     items = small_table(spark, [(7, "Wie groß ist die Straße?")] * 2, ITEMS)
