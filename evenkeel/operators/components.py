@@ -2,12 +2,11 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.config import shuffle_partitions
+from evenkeel.operators.forest import block_roots
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import materialize, release
 
@@ -15,27 +14,6 @@ from evenkeel.workspace import materialize, release
 EDGES_PER_BLOCK = 500_000
 
 
-class Forest:
-    """Disjoint sets over the numbers from 0, each named after its least member."""
-
-    def __init__(self, size: int):
-        self.parent = np.arange(size)
-
-    def roots(self, members: np.ndarray) -> np.ndarray:
-        roots = self.parent[members]
-        while np.any((above := self.parent[roots]) != roots):
-            self.parent[roots] = self.parent[above]
-            roots = above
-        self.parent[members] = roots
-        return roots
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            a, b = self.roots(a), self.roots(b)
-            a, b = a[a != b], b[a != b]
-            np.minimum.at(self.parent, np.maximum(a, b), np.minimum(a, b))
-
-
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without one stays."""
     found = lookup(rows, labels.toDF(column, "_label"), [column])
@@ -47,18 +25,6 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _block_roots(block: pa.Table) -> pa.Table:
-    """Each node of a block with the ``root`` of least ``rank`` that it reaches within the block."""
-    ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
-    hashes = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
-    # The hash of one bigint is one to one, so ranks tell nodes apart.
-    ranks, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-    forest = Forest(len(ranks))
-    forest.link(*numbers.reshape(2, -1))
-    nodes, roots = ends[first], forest.roots(np.arange(len(ranks)))
-    return pa.table({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
-
-
 def _leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     """For each node, the one of least hash that any one block of edges connects it to."""
     ranked = edges.withColumns(
@@ -68,7 +34,7 @@ def _leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
             "block": F.pmod(F.hash("a", "b", F.lit(seed)), F.lit(blocks)),
         }
     )
-    roots = ranked.groupBy("block").applyInArrow(_block_roots, "node long, root long, rank long")
+    roots = ranked.groupBy("block").applyInArrow(block_roots, "node long, root long, rank long")
     return roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
 
 

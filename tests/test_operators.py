@@ -2,6 +2,8 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,6 +13,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from evenkeel.config import HOT_KEY_SETTING
@@ -21,6 +24,7 @@ from evenkeel.operators.components import connected_components
 from evenkeel.operators.dedup import distinct_rows, rows_not_in
 from evenkeel.operators.enrich import RepeatedKeys, enrich
 from evenkeel.operators.facets import facet_filter, facet_options, rows_by_view
+from evenkeel.operators.forest import block_roots
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.sequences import OrderedGroups
 from evenkeel.operators.skew import balanced_join, hot_keys
@@ -306,3 +310,8 @@ def test_components_of_a_random_graph_in_many_small_blocks(spark, monkeypatch):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == {g for g in groups.values() if len(g) > 1}
     assert all(component in members for component, members in found.items())
+
+
+def test_the_code_of_a_components_task_loads_without_the_package():
+    load = "import pickle, sys; sys.modules['evenkeel'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(block_roots), check=True)
