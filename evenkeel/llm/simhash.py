@@ -20,7 +20,8 @@ from evenkeel.llm.records import Records
 from evenkeel.llm.tasks import document_key, per_text, settle, spare_name
 from evenkeel.llm.training import bounded_sample
 from evenkeel.llm.vantage import VantageTree, close_pairs
-from evenkeel.operators.components import Forest, connected_components
+from evenkeel.operators.components import connected_components
+from evenkeel.operators.forest import Forest
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import release
 
