@@ -16,7 +16,8 @@ VARINT = "varint"
 MIN_PARTS = 64
 
 
-def _encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and where those of each begin."""
     widths = np.ones(len(values), np.int64)
     for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << shift
@@ -30,7 +31,7 @@ def _encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds
 
 
-def _decode_varints(data: np.ndarray) -> np.ndarray:
+def decode_varints(data: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(data < 128)
     values = data[at].astype(np.int64)
     unfinished = np.flatnonzero(data[at - 1] > 127)
@@ -58,7 +59,7 @@ class Records:
         packed = {"part": pa.array(parts[bounds[:-1]], pa.int64())}
         for name, kind in self.fields.items():
             if kind == VARINT:
-                data, offsets = _encode_varints(columns[name])
+                data, offsets = encode_varints(columns[name])
                 offsets = offsets[bounds]
             else:
                 data = np.ascontiguousarray(columns[name], kind)
@@ -71,7 +72,7 @@ class Records:
         """One field of all the records in some rows."""
         data, kind = b"".join(rows[name].to_pylist()), self.fields[name]
         if kind == VARINT:
-            return _decode_varints(np.frombuffer(data, np.uint8))
+            return decode_varints(np.frombuffer(data, np.uint8))
         return np.frombuffer(data, kind)
 
     def per_row(self, rows: pa.Table, name: str) -> np.ndarray:

@@ -6,11 +6,12 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from evenkeel.config import shuffle_partitions
 from evenkeel.functions.columns import named
 from evenkeel.workspace import materialize, session_settings
 
@@ -18,6 +19,8 @@ from evenkeel.workspace import materialize, session_settings
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 1 << 20
+# Spark keeps track of every task of a stage, so their number has a bound.
+MAX_TASKS = 500_000
 _BYTES_PER_ROW = 64
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -56,6 +59,11 @@ def _cuts(texts: pa.Array, limit: int) -> Iterable[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(ends // limit)) + 1).tolist(), len(texts)])
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs that have about ``limit`` bytes in a column that is never null."""
+    return (batch[a:b] for batch in filter(len, batches) for a, b in _cuts(batch[column], limit))
+
+
 def per_text(
     compute: Callable[[list[bytes]], pa.Array | list | np.ndarray],
     result: str,
@@ -87,13 +95,44 @@ def per_slice(
     """The rows that ``compute`` makes of each slice's texts and its other columns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for a, b in _cuts(batch["text"], slice_bytes):
-                yield compute(batch["text"][a:b].to_pylist(), batch[a:b])
+        for piece in slices(batches, "text", slice_bytes):
+            yield compute(piece["text"].to_pylist(), piece)
 
     return rows.withColumn("text", utf8()).mapInArrow(apply, schema)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples, for work that goes row by row."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(
+    make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` from one that yields tuples. Batches hold a slice of text."""
+    kind = to_arrow_type(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in make_rows(batches):
+            held.append(row)
+            size += _BYTES_PER_ROW + sum(len(value) for value in row if isinstance(value, str))
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+
+    return apply
+
+
+def by_parts(rows: DataFrame, key: str, parts: int, per_task: int = 1) -> GroupedData:
+    """Rows grouped by a key that has about ``parts`` values, over tasks that grow with them."""
+    tasks = max(parts // per_task, min(parts, shuffle_partitions(rows.sparkSession)), 1)
+    return rows.repartition(min(tasks, MAX_TASKS), key).groupBy(key)
+
+
 def lists_of(bounds: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
     """A list of structs for each run of rows."""
     items = pa.StructArray.from_arrays(list(fields.values()), list(fields))

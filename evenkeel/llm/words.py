@@ -134,6 +134,20 @@ class Words:
         _clear_punctuation(inside, np.frombuffer(data, np.uint8))
         return cls._where(inside, data, origins)
 
+    @classmethod
+    def terms(cls, texts: Sequence[bytes]) -> "Words":
+        """The runs of ASCII letters and digits and all other than ASCII, with A to Z lowered."""
+        data, origins = _join(texts)
+        inside = np.frombuffer(data.translate(_LETTER_OR_DIGIT), bool)
+        return cls._where(inside, data.lower(), origins)
+
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
