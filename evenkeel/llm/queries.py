@@ -1,12 +1,29 @@
 """The operators applied, with their production settings, to the corpus in a data folder."""
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm import decontamination, language, mixing, pii, sharding, simhash, toxicity
+from evenkeel.llm import (
+    alignment,
+    chat,
+    decontamination,
+    language,
+    mixing,
+    pii,
+    search,
+    sharding,
+    simhash,
+    toxicity,
+)
 from evenkeel.llm.scoring import score_documents
 from evenkeel.llm.substrings import remove_repeats
-from evenkeel.llm.tasks import settle
+from evenkeel.llm.tasks import batches_of, rows_of, settle
+from evenkeel.llm.vocabularies import Vocabulary
 from evenkeel.sources.tables import read_table
 
 # The chain first asks whether a text is spam, which is what a quality label of 0 marks.
@@ -18,6 +35,8 @@ MAX_EPOCHS = 3
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SHARDS = 8
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+RESULTS_PER_ITEM = 10
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +179,50 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, with a checksum of the groups."""
+    a, b = (Vocabulary.load(file, tokenizer_dir) for file in ALIGNED_TOKENIZERS)
+    corpus = alignment.tokenize(read_documents(spark, data_dir), a, b)
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    aligned = alignment.align(corpus, alignment.link_counts(corpus), [*figures, "notation"])
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    return aligned.select("doc_id", *figures, checksum.alias("groups_sha256"))
+
+
+def closest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    index = search.build_index(read_documents(spark, data_dir))
+    return search.search(index, read_benchmark(spark, data_dir), RESULTS_PER_ITEM)
+
+
+def conversation_checksums(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> DataFrame:
+    """Format conversations, and describe their turns and learned text as read from the result.
+
+    A checksum has to go through a conversation in order, which it does a part at a time.
+    """
+    template = chat.Template()
+    schema = (
+        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+        "loss_sha256 string, formatted_chars bigint"
+    )
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, parts in groupby(rows_of(batches), lambda row: row[0]):
+            of_turns, of_loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+            for _, text, spans in parts:
+                parsed = template.parse(text)
+                loss = "".join(chat.unescape(text[span["start"] : span["end"]]) for span in spans)
+                of_turns.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
+                of_loss.update(loss.encode())
+                n_turns += len(parsed)
+                loss_chars += len(loss)
+                chars += len(text)
+            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
+
+    formatted = chat.format_conversations(turns, template, part_bytes=part_bytes)
+    ordered = chat.in_reading_order(formatted).select("conv_id", "text", "loss_spans")
+    return ordered.mapInArrow(batches_of(read_back, schema), schema)
