@@ -1,8 +1,8 @@
 """Finding and masking personal data: strict rules first, and a learned field for what they miss.
 
 The rules know e-mail addresses, IPv4 addresses, card numbers and international phone numbers. The
-field, a semi-Markov CRF, reads every passage that could hold an entity and adds other spellings of
-those, as well as names, addresses, dates of birth, national ids and secrets.
+field, a semi-Markov CRF, reads every text from end to end and adds other spellings of those, as well
+as names, addresses, dates of birth, national ids and secrets.
 """
 
 import re
@@ -26,15 +26,10 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+_NUMERIC = re.compile(r"[0-9@]")
 
-# Every entity that the field knows has a digit, an at sign, two capitalized words or a title.
-_NUMERIC = re.compile(r"[0-9@][0-9@]{0,63}")
-_CAPITALIZED = re.compile(
-    r"[A-ZÀ-Þ](?:[a-zß-ÿ]+ (?=[A-ZÀ-Þ])|(?:(?<=M)(?:rs?|s)|(?<=D)r|(?<=P)rof|(?<=S)ra)\. )"
-)
-_CONTEXT = 48
-_MAX_PASSAGE = 1500
-_BATCH_CHARACTERS = 30_000
+# Slices that fit the processor's cache, since each is gone over many times.
+_SLICE_BYTES = 1 << 16
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, by_rule: boolean>>"
 
 
@@ -77,42 +72,11 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
-def _passages(text: str) -> Iterator[tuple[int, int]]:
-    """Ranges that hold every possible entity with its context. Long ones are cut, overlapping."""
-    signs = [match.span() for sign in (_NUMERIC, _CAPITALIZED) for match in sign.finditer(text)]
-    low = high = 0
-    for start, end in sorted(signs):
-        if start - _CONTEXT > high or end - low > _MAX_PASSAGE or not high:
-            if high:
-                yield low, high
-            low = max(start - _CONTEXT, 0)
-            low = text.rfind(" ", max(low - _CONTEXT, 0), low) + 1 or max(low - _CONTEXT, 0)
-        high = text.find(" ", end + _CONTEXT, end + 2 * _CONTEXT)
-        high = high if high > 0 else min(end + 2 * _CONTEXT, len(text))
-    if high:
-        yield low, high
-
-
-def _learned_spans(field: SegmentField, texts: Sequence[str]) -> list[set[Span]]:
-    found = [set() for _ in texts]
-    waiting, characters = [], 0
-    ranges = [(row, *bounds) for row, text in enumerate(texts) for bounds in _passages(text)]
-    for number, (row, low, high) in enumerate(ranges, 1):
-        waiting.append((row, low, high))
-        characters += high - low
-        if characters >= _BATCH_CHARACTERS or number == len(ranges):
-            decoded = field.decode([texts[row][low:high] for row, low, high in waiting])
-            for (row, low, _), spans in zip(waiting, decoded):
-                found[row].update((low + start, low + end, kind) for start, end, kind in spans)
-            waiting, characters = [], 0
-    return found
-
-
 def find_spans(field: SegmentField, texts: Sequence[str]) -> list[list[tuple[int, int, str, bool]]]:
     """For each text, all spans of the rules, and those of the field that lie within no other."""
     kinds = list(dict.fromkeys([*RULE_KINDS, *field.kinds]))
     results = []
-    for text, learned in zip(texts, _learned_spans(field, texts)):
+    for text, learned in zip(texts, field.decode(texts)):
         ruled = rule_spans(text) if _NUMERIC.search(text) else []
         spans = [*((*span, True) for span in ruled), *((*span, False) for span in learned)]
         kept, covered = [], 0
@@ -146,9 +110,14 @@ def personal_data(field: SegmentField, text: str | Column = "text") -> Column:
     """The spans in a whole text, by start and then by kind; none for a null or empty text.
 
     A span has ``start`` and an exclusive ``end`` in code points, its ``kind``, and whether it was
-    found ``by_rule``. Spans of different kinds may overlap.
+    found ``by_rule``. Spans of different kinds may overlap. Each row is judged by its text alone,
+    so repeated rows get the same spans, and no rows give none.
     """
-    return per_text(lambda texts: find_spans(field, [one.decode() for one in texts]), _SPANS)(text)
+
+    def find(encoded: list[bytes]) -> list[list[tuple]]:
+        return find_spans(field, [one.decode() for one in encoded])
+
+    return per_text(find, _SPANS, _SLICE_BYTES)(text)
 
 
 def redact(docs: DataFrame, field: SegmentField) -> DataFrame:
@@ -165,4 +134,5 @@ def redact(docs: DataFrame, field: SegmentField) -> DataFrame:
             masked.append("".join([*parts, text[done:]]))
         return masked
 
-    return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(mask, "string")("text")))
+    masked = per_text(mask, "string", _SLICE_BYTES)("text")
+    return docs.withColumn("text", F.when(F.isnotnull("text"), masked))

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from evenkeel.llm.segments import Span
 
-# Common given names in English, German, French and Spanish.
+# Common given names from several parts of the world.
 GIVEN_NAMES = """
-    Alice Ana Anna Antonio Camille Carlos Carmen Claire Daniel David Elena Emily Emma Hans James
-    Jean John José Julia Jürgen Laura Linda Louis Lucía Lukas Maria Marie Mary Michael Paul Peter
-    Pierre Robert Sarah Sophie Susan Thomas William
+    Ahmed Aisha Alice Amit Ana Anna Antonio Camille Carlos Carmen Claire Daniel David Elena Emily
+    Emma Fatima Hans Hiroshi Ivan James Jean John José Julia Jürgen Kwame Laura Linda Louis Lucía
+    Lukas Maria Marie Mary Michael Mohammed Olga Paul Peter Pierre Priya Rahul Robert Sarah Sophie
+    Susan Thomas William Yuki
 """.split()
 # What may stand before an entity of each kind.
 CUES = {
@@ -51,6 +52,8 @@ DECOYS = [
     *["19##-20##", "pages N#-N##", "ISBN 978-#-##-######-#", "N N# N N##", "wN", "w_wN"],
     *["W W", "W W W", "the W W", "W W W W", "@w", "w.w", "on N May 20##", "N# W", "N#th"],
     *FORMS["birth_date"],
+    # Beginnings of sentences, and the words of a cue without the rest of it.
+    *["w. W", "w. W.", "W. W", "w. W W", "w is w w", "w is w", "is W", "w is w w w", "the name w"],
     # Headings, and rows of small numbers.
     *(" ".join([form] * count) for form in ("W", "N#") for count in (5, 8, 14)),
 ]
@@ -88,12 +91,14 @@ class _Writer:
             return f"{self.pick(GIVEN_NAMES)} {self.fill('W')}"
         return self.fill(self.pick(FORMS[kind]))
 
-    def context(self) -> str:
+    def context(self, longest: int = 4) -> str:
         at = self.random.randrange(len(self.words))
-        text = " ".join(self.words[at : at + self.random.randrange(5)])
+        text = " ".join(self.words[at : at + self.random.randint(0, longest)])
         return text.upper() if self.random.random() < 0.05 else text
 
     def example(self) -> tuple[str, list[Span]]:
+        if self.random.random() < 0.15:
+            return self.context(16), []
         kind = self.pick([*CUES, "name"]) if self.random.random() < 0.6 else None
         cue, value = "", self.entity(kind) if kind else self.fill(self.pick(DECOYS))
         # A date or a random string is personal only after a cue, and so is an uncommon name.
@@ -101,6 +106,7 @@ class _Writer:
             cue = self.pick(CUES[kind]) + ("" if kind == "secret" else " ")
             if kind == "name":
                 value = self.pick([value, self.fill("W W"), self.fill("W")])
+                value = value.lower() if cue.islower() and self.random.random() < 0.3 else value
         before = f"{self.context()} {cue}".lstrip()
         closing = '"' * cue.endswith('"') + self.pick(_TRAILERS)
         spans = [(len(before), len(before) + len(value), kind)] if kind else []

@@ -3,127 +3,50 @@
 A labelling cuts a passage into segments. A segment is an entity of up to ``MAX_TOKENS`` tokens or a
 single token outside any entity. Features see a segment whole, such as its shape from end to end or
 its number of digits, and dynamic programming chooses boundaries and kinds together.
+
+Decoding looks at every segment of a text. One that scores less than its tokens would outside, even
+between the most favourable neighbours, is in no best labelling. That bound comes from the weights
+alone, and leaves the dynamic program only a few segments without changing its result.
 """
 
-import re
-from collections.abc import Callable, Sequence
+import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from zlib import crc32
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 
+from evenkeel.llm.shapes import FEATURE_BITS, Tokens
 from evenkeel.llm.training import Adagrad
-from evenkeel.llm.words import GOLDEN, bounds_of, bucket_of, expand, mix
+from evenkeel.llm.words import expand
 
 MAX_TOKENS = 12
-FEATURE_SPACE = 1 << 16
+FEATURE_SPACE = 1 << FEATURE_BITS
 OUTSIDE = 0
 
-_TOKEN = re.compile(r"[^\W_]+|\S")
 _IMPOSSIBLE = -1e4
+# More than single precision can be off by in a bound.
+_ROUNDING = 1e-2
 
 # The start and end in code points, and the kind.
 Span = tuple[int, int, str]
 
 
-def _shapes(token: str) -> tuple[str, str]:
-    """A token's exact and rough shape."""
-    if token.isdigit():
-        return f"9*{min(len(token), 21)}", "9"
-    if token.isalpha():
-        case = "a" if token[0].islower() else "A" if token.isupper() else "Aa"
-        return case, case if len(token) < 24 else "long"
-    if token.isalnum():
-        return f"a9*{min(len(token) // 8, 5)}", "a9" if len(token) < 16 else "long9"
-    return token, token
-
-
-def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of the word and its shapes, its digits, and what part it can take in an entity."""
-    hashes = (crc32(form.encode()) for form in (token.lower(), *_shapes(token)))
-    digits = sum(map(str.isdigit, token))
-    is_telling = digits > 0 or token == "@" or token[0].isupper()
-    return *hashes, digits, token.isalpha(), token.isalnum(), token in "+(", is_telling
-
-
-class Lattice:
-    """The candidate segments of some passages, and their features.
-
-    A candidate entity begins with a word, a plus or a bracket, ends with a word, and holds a digit,
-    an at sign or a capital. Segments are indexed by their last token and their length less one.
-    """
+class Lattice(Tokens):
+    """All segments of some short passages, by their last token and their length less one."""
 
     def __init__(self, passages: Sequence[str]):
-        found = [list(_TOKEN.finditer(passage)) for passage in passages]
-        tokens = [match for matches in found for match in matches]
-        self.bounds = bounds_of(list(map(len, found)))
-        self.passage, self.place = expand(np.diff(self.bounds))
-        self.starts, self.ends = np.array([m.span() for m in tokens], np.int64).reshape(-1, 2).T
-        described = {token: _describe(token) for token in {match[0] for match in tokens}}
-        table = np.array([described[match[0]] for match in tokens], np.int64).reshape(-1, 8).T
-        word, exact, rough, digits, is_alpha, is_word, may_open, is_telling = table
-
+        super().__init__(passages)
         last, extra = expand(np.minimum(self.place + 1, MAX_TOKENS))
-        first, told = last - extra, bounds_of(is_telling)
-        is_bounded = (is_word | may_open)[first] & is_word[last] > 0
-        is_entity = is_bounded & (told[last + 1] > told[first])
+        is_entity = self.may_open[last - extra] & self.may_close[last]
         kept = is_entity | (extra == 0)
         self.last, self.extra, self.may_be_entity = last[kept], extra[kept], is_entity[kept]
-        self.features = self._features(word, exact, rough, digits, is_alpha)
+        self.uses = np.stack(self.features(self.last - self.extra, self.last))
         by_place = np.argsort(self.place, kind="stable")
         self.columns = np.split(by_place, np.cumsum(np.bincount(self.place))[:-1])
 
-    def _whole(self, shapes: np.ndarray, spaced: np.ndarray) -> np.ndarray:
-        """A hash of the shapes of all tokens of each candidate, and of the spaces between them."""
-        hashes = [shapes.view(np.uint64)]
-        for _ in range(1, MAX_TOKENS):
-            extended = np.roll(hashes[-1], 1) * GOLDEN + (2 * shapes + spaced).view(np.uint64)
-            hashes.append(mix(extended))
-        return np.stack(hashes)[self.extra, self.last].view(np.int64)
-
-    def _features(
-        self,
-        word: np.ndarray,
-        exact: np.ndarray,
-        rough: np.ndarray,
-        digits: np.ndarray,
-        is_alpha: np.ndarray,
-    ) -> np.ndarray:
-        first, last = self.last - self.extra, self.last
-        opens = self.place == 0
-        spaced = opens | (self.starts > np.roll(self.ends, 1))
-        left = np.where(opens, 0, 2 * np.roll(rough, 1) + spaced)
-        right = np.roll(np.where(opens, 0, 2 * rough + spaced), -1)
-        beyond = np.where(right > 0, np.roll(right, -1), 0)
-        # The nearest run of letters before each token in its passage, or -1, which has no word.
-        cue = np.roll(np.maximum.accumulate(np.where(is_alpha, np.arange(len(word)), -1)), 1)
-        cue = np.append(np.where(~opens & (cue >= self.bounds[self.passage]), cue, -1), -1)
-        words = np.append(word, 0)
-        outline = self._whole(rough, spaced)
-        digit_count = np.minimum(bounds_of(digits)[last + 1] - bounds_of(digits)[first], 24)
-        templates = [
-            (self.extra, 0),
-            (self._whole(exact, spaced), 0),
-            (outline, 0),
-            (outline, words[cue[first]]),
-            (outline, word[first]),
-            (outline, word[last]),
-            (digit_count, rough[first]),
-            (exact[first], exact[last]),
-            (left[first], rough[first]),
-            (right[last], rough[last]),
-            (right[last], beyond[last]),
-            (words[cue[first]], 0),
-            (words[cue[cue[first]]], 0),
-            (word[first], 0),
-            (word[last], 0),
-        ]
-        values = [
-            mix((a + number).view(np.uint64) * GOLDEN) + np.uint64(b + (number << 40))
-            for number, (a, b) in enumerate(templates)
-        ]
-        return bucket_of(mix(np.stack(values)), FEATURE_SPACE)
-
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     peak = values.max(axis)
@@ -140,24 +63,22 @@ class SegmentField:
 
     def scores(self, lattice: Lattice) -> np.ndarray:
         """The score of every segment by last token, extra tokens and label."""
-        own = sum(self.weights.take(template, axis=0) for template in lattice.features)
+        own = sum(self.weights.take(template, axis=0) for template in lattice.uses)
         own[lattice.extra > 0, OUTSIDE] = own[~lattice.may_be_entity, OUTSIDE + 1 :] = _IMPOSSIBLE
         scores = np.full((len(lattice.place), MAX_TOKENS, len(self.transitions)), _IMPOSSIBLE)
         scores[lattice.last, lattice.extra] = own
         return scores
 
-    def forward(
-        self, lattice: Lattice, scores: np.ndarray, combine: Callable[..., np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """By token and label, the score of all before a segment that starts there, and of all up to
-        one that ends there. ``combine`` adds up the alternatives, or takes the best."""
+    def forward(self, lattice: Lattice, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By token and label, the summed score of all before a segment that starts there, and of
+        all up to one that ends there."""
         entering, ended = np.zeros((2, len(scores), len(self.transitions)))
         for place, tokens in enumerate(lattice.columns):
             before = ended[tokens - 1][:, :, None] + self.transitions
-            entering[tokens] = combine(before, 1) if place else self.transitions[OUTSIDE]
+            entering[tokens] = _log_sum(before, 1) if place else self.transitions[OUTSIDE]
             extras = np.arange(min(place + 1, MAX_TOKENS))
             options = entering[tokens[:, None] - extras] + scores[tokens, : len(extras)]
-            ended[tokens] = combine(options, 1)
+            ended[tokens] = _log_sum(options, 1)
         return entering, ended
 
     def backward(self, lattice: Lattice, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,30 +94,85 @@ class SegmentField:
             starting[tokens] = _log_sum(scores[lasts, extras] + after[lasts] + outside_passage, 1)
         return starting[:-1], after[:-1]
 
+    @cached_property
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each feature's weight outside and its greatest inside, and the most that each kind can
+        gain by its two transitions."""
+        steps = self.transitions
+        entering = (steps - steps[:, [OUTSIDE]]).max(axis=0)
+        leaving = (steps - steps[OUTSIDE]).max(axis=1, initial=0)
+        inside = np.maximum.reduce(list(self.weights.T[1:]))
+        return self.weights[:, OUTSIDE].copy(), inside, (entering + leaving)[1:]
+
+    def _contenders(self, tokens: Tokens) -> Iterable[tuple[int, int, int, float]]:
+        """In order, the first and last token and the label of each entity that the bound leaves,
+        and what it scores above the same tokens outside."""
+        outside_weights, inside_weights, allowances = self._bounds
+        count, stay = len(tokens.place), self.transitions[OUTSIDE, OUTSIDE]
+        every = slice(0, count)
+        outside = sum(map(outside_weights.take, tokens.features(every, every))) + stay
+        passed = np.append(0, np.cumsum(outside, dtype=float))
+        opening = sum(map(inside_weights.take, tokens.opening_features(every))) + passed[:-1]
+        closing = sum(map(inside_weights.take, tokens.closing_features(every))) - passed[1:]
+        opening[~tokens.may_open] = closing[~tokens.may_close] = -np.inf
+
+        found, needed = [], -stay - allowances.max() - _ROUNDING
+        for extra in range(min(MAX_TOKENS, count)):
+            firsts, lasts = slice(0, count - extra), slice(extra, count)
+            whole = sum(map(inside_weights.take, tokens.whole_features(firsts, lasts)))
+            may_gain = opening[firsts] + closing[lasts] + whole > needed
+            first = np.flatnonzero(may_gain & (tokens.place[lasts] >= extra))
+            own = sum(self.weights[uses, 1:] for uses in tokens.features(first, first + extra))
+            gains = own - (passed[first + extra + 1] - passed[first] - stay)[:, None]
+            at, kind = np.nonzero(gains + allowances > -_ROUNDING)
+            columns = first[at], first[at] + extra, kind + 1, gains[at, kind]
+            found += zip(*(column.tolist() for column in columns))
+        return sorted(found)
+
+    def _best_entities(self, contenders: Iterable[tuple], end: int) -> list[tuple[int, int, int]]:
+        """The dynamic program for the passage that ends before the token ``end``.
+
+        A labelling so far is known by its gain over all outside and the number of its last entity.
+        ``outside`` is the best that has since left that entity.
+        """
+        steps = (self.transitions - self.transitions[OUTSIDE, OUTSIDE]).tolist()
+        entities: list[tuple[int, int, int, int]] = []
+        ending, ends, outside = defaultdict(list), [], (0.0, -1)
+
+        def best_before(first: int, costs: Sequence[float]) -> tuple[float, int]:
+            nonlocal outside
+            while ends and ends[0] < first:
+                for gain, label, number in ending.pop(heapq.heappop(ends), ()):
+                    outside = max(outside, (gain + steps[label][OUTSIDE], number))
+            adjacent = ((gain + costs[label], at) for gain, label, at in ending.get(first, ()))
+            return max([(outside[0] + costs[OUTSIDE], outside[1]), *adjacent])
+
+        into = list(zip(*steps))
+        for first, last, label, gain in contenders:
+            so_far, previous = best_before(first, into[label])
+            ending[last + 1].append((so_far + gain, label, len(entities)))
+            heapq.heappush(ends, last + 1)
+            entities.append((first, last, label, previous))
+        path, number = [], best_before(end, [0.0] * len(steps))[1]
+        while number >= 0:
+            *entity, number = entities[number]
+            path.append(entity)
+        return path[::-1]
+
     def decode(self, passages: Sequence[str]) -> list[list[Span]]:
-        """The entities in the best labelling of each passage."""
-        lattice = Lattice(passages)
-        scores = self.scores(lattice)
-        entering, ended = self.forward(lattice, scores, np.max)
-        spans = [[] for _ in passages]
-        active = np.flatnonzero(np.diff(lattice.bounds))
-        last, onward = lattice.bounds[active + 1] - 1, 0
-        while len(last):
-            label = (ended[last] + onward).argmax(axis=1)
-            firsts = np.maximum(last[:, None] - np.arange(MAX_TOKENS), 0)
-            extra = (entering[firsts, label[:, None]] + scores[last, :, label]).argmax(axis=1)
-            first = last - extra
-            for a, b, kind in np.stack([first, last, label], axis=1)[label != OUTSIDE].tolist():
-                span = int(lattice.starts[a]), int(lattice.ends[b]), self.kinds[kind - 1]
-                spans[lattice.passage[a]].insert(0, span)
-            going = lattice.place[first] > 0
-            last, onward = first[going] - 1, self.transitions[:, label[going]].T
+        """The entities in the best labelling of each passage, however long."""
+        tokens, spans = Tokens(passages), [[] for _ in passages]
+        for passage, own in groupby(self._contenders(tokens), lambda one: tokens.passage[one[0]]):
+            spans[passage] = [
+                (int(tokens.starts[first]), int(tokens.ends[last]), self.kinds[label - 1])
+                for first, last, label in self._best_entities(own, tokens.bounds[passage + 1])
+            ]
         return spans
 
     def expectations(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each candidate with each label, and the expected transitions."""
         scores = self.scores(lattice)
-        entering, ended = self.forward(lattice, scores, _log_sum)
+        entering, ended = self.forward(lattice, scores)
         starting, after = self.backward(lattice, scores)
         totals = _log_sum(ended, 1)[lattice.bounds[lattice.passage + 1] - 1, None]
         last, extra = lattice.last, lattice.extra
@@ -248,7 +224,7 @@ def fit_segments(
             truth, taken = _observed(lattice, spans, kinds)
             errors = segments - truth
             wrong = np.flatnonzero(np.abs(errors).max(axis=1) > 1e-4)
-            uses = lattice.features[:, wrong]
+            uses = lattice.uses[:, wrong]
             on_weights.step_features(uses.ravel(), np.tile(errors[wrong], (len(uses), 1)))
             on_transitions.step(steps - taken)
     return field
