@@ -3,7 +3,8 @@
 An item that may differ by k edits is cut into k + 1 pieces. Edits cannot touch them all, so any
 occurrence holds one piece exactly. Pieces are looked up by hash, and only the surroundings of a hit
 are verified, with the bit-parallel edit distance of Myers (1999). No occurrence within the budget
-is missed. Words are compared without regard to case, punctuation or spacing.
+is missed. Words are compared without regard to case, punctuation or spacing, and in a script
+that is written without spaces each character is a word.
 
 Items made from one template share pieces, so a stock phrase can hit thousands of them at once. Hits
 are therefore taken in bounded batches, and those with too few of the item's words near them are
@@ -219,7 +220,7 @@ def mark_contamination(
 
     A match has ``item_id``, its ``distance`` in words, and ``start`` and ``end`` in code points.
     Each row is judged by its text alone. Items without words match nothing; repeated items count
-    once. No document is shuffled.
+    once. No document is shuffled, and no rows give no rows.
 
     Args:
         items: ``item_id`` and ``text``.

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.chain import Posterior
-from evenkeel.llm.tasks import lists_of, per_text, utf8
-from evenkeel.llm.training import Adagrad, excerpt, sample_per_class
+from evenkeel.llm.tasks import SLICE_BYTES, lists_of, per_text, utf8
+from evenkeel.llm.training import SAMPLE_ROWS, Adagrad, excerpt, sample_per_class
 from evenkeel.llm.words import (
     GOLDEN,
     Words,
@@ -177,19 +177,22 @@ def fit_field(texts: list[bytes], langs: list[str], epochs: int = 2) -> Language
 
 
 def train_field(
-    docs: DataFrame, texts_per_language: int = 400, characters_per_text: int = 1200
+    docs: DataFrame,
+    texts_per_language: int = 400,
+    characters_per_text: int = 1200,
+    max_texts: int = SAMPLE_ROWS,
 ) -> LanguageField:
     """Fit a field on a bounded sample of the documents that have a ``lang`` and a letter.
 
-    The sample has up to ``texts_per_language`` documents for each language, and an excerpt of up to
-    ``characters_per_text`` from each. Copies count once. With nothing to learn from, the only
-    language is ``und``.
+    The sample has up to ``texts_per_language`` documents for each of any number of languages, but
+    no more than ``max_texts`` in all, and an excerpt of up to ``characters_per_text`` from each.
+    Copies count once. With nothing to learn from, the only language is ``und``.
     """
     usable = docs.where(F.isnotnull("lang") & _has_letter("text"))
     rows = usable.select("doc_id", "lang", excerpt(characters_per_text).alias("text"))
     key = F.struct("doc_id", "text")
-    sample = sample_per_class(rows, ["lang"], texts_per_language, key).select("text", "lang")
-    pairs = sorted({(bytes(text), lang) for text, lang in sample.collect()})
+    sample = sample_per_class(rows, ["lang"], texts_per_language, key, max_texts)
+    pairs = sorted({(bytes(text), lang) for text, lang in sample.select("text", "lang").collect()})
     return fit_field([text for text, _ in pairs], [lang for _, lang in pairs])
 
 
@@ -201,10 +204,13 @@ def identify_language(field: LanguageField, text: str | Column = "text") -> Colu
     """A struct of ``lang``, ``score`` and ``spans``, from the whole text and nothing else.
 
     ``lang`` is the language expected of most words, the first by name in a tie, and ``score`` is
-    their share. ``spans`` are the runs of one language, in code points. A text that is null or has
-    no letter is ``und``, with a score of zero and no spans.
+    their share. In a script without spaces, each character counts as a word. ``spans`` are the runs
+    of one language, in code points. A text that is null or has no letter is ``und``, with a score
+    of zero and no spans.
     """
     unknown = F.struct(
         F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.array().alias("spans")
     )
-    return F.when(_has_letter(text), per_text(field.identify, _RESULT)(text)).otherwise(unknown)
+    # A task holds some numbers for each word and language, so more languages take smaller slices.
+    identify = per_text(field.identify, _RESULT, SLICE_BYTES // (1 + len(field.languages) // 8))
+    return F.when(_has_letter(text), identify(text)).otherwise(unknown)

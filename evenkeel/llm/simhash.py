@@ -149,7 +149,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and links chain. Texts
     without words all have the fingerprint zero and so form a group. Repeated rows each get a row.
     Null ids come last, so ``component_id`` is null only for a group with no other. ``key`` tells
-    documents apart, and ``is_first`` marks the one key that stands for its group.
+    documents apart, and ``is_first`` marks the one key that stands for its group. No rows give no
+    rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = settle(docs.select(document_key().alias("key"), fingerprint))

@@ -213,7 +213,8 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
     Windows are ``width`` consecutive words, compared unchanged and judged on the input, so the
     first document with a passage keeps it. Rows with one id do not remove from each other, and each
-    gets a row. A row with a null id neither loses words nor takes them from others.
+    gets a row. A row with a null id neither loses words nor takes them from others. No rows give
+    no rows.
 
     Returns:
         ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words with exclusive ends,

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.tasks import utf8
-from evenkeel.operators.skew import left_join
+from evenkeel.operators.skew import lookup
+from evenkeel.workspace import measured
 
-MAX_CLASSES = 256
+SAMPLE_ROWS = 10_000
 
 
 def _uniform(key: Column) -> Column:
@@ -26,21 +27,19 @@ def bounded_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
 
 
 def sample_per_class(
-    rows: DataFrame, classes: Sequence[str], per_class: int, key: Column
+    rows: DataFrame, classes: Sequence[str], per_class: int, key: Column, total: int = SAMPLE_ROWS
 ) -> DataFrame:
     """About ``per_class`` rows for each combination of ``classes``, chosen by a hash of ``key``.
 
-    The result never has more than that many rows times the number of classes, of which there may
-    be ``MAX_CLASSES``. It is the same on every run and for any partitioning.
+    There may be any number of classes. They share ``total`` rows evenly if they would have more
+    together. The result is the same on every run and for any partitioning.
     """
     sizes = rows.groupBy(*classes).agg(F.count("*").alias("_class_rows"))
-    found = sizes.limit(MAX_CLASSES + 1).toArrow()
-    if found.num_rows > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} classes in {', '.join(classes)}.")
-    known = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema))
+    sizes, (n_classes,) = measured(sizes, F.count("*"))
+    size = min(per_class * n_classes, total)
     rank = _uniform(key) * F.col("_class_rows")
-    chosen = left_join(rows, known, classes, nulls_match=True).where(rank <= per_class)
-    return chosen.orderBy(rank, key).limit(per_class * found.num_rows).drop("_class_rows")
+    chosen = lookup(rows, sizes, classes, nulls_match=True).where(rank * n_classes <= size)
+    return chosen.orderBy(rank, key).limit(size).drop("_class_rows")
 
 
 def excerpt(characters: int) -> Column:

@@ -15,6 +15,14 @@ _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _LETTER = bytes(byte > 127 or bytes([byte]).isalpha() for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
+# Where ranges of code points begin and end: punctuation (Latin-1, general, CJK and full width),
+# and the scripts without spaces (Thai to Myanmar, Khmer, kana, and the ideographs).
+_PUNCTUATION = [0x80, 0xC0, 0x2000, 0x2080, 0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21]
+_UNSPACED = [
+    *[0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100],
+    *[0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000],
+]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
@@ -90,12 +98,18 @@ def _join(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
     return b" ".join([b"", *texts, b" " * 8]), bounds_of([len(text) + 1 for text in texts]) + 1
 
 
-def _clear_punctuation(inside: np.ndarray, data: np.ndarray) -> None:
-    """Take U+0080 to U+00BF, U+2000 to U+207F and U+3000 to U+303F out of the words."""
-    latin = np.flatnonzero(data == 0xC2)
-    general, ideographic = np.flatnonzero(data == 0xE2), np.flatnonzero(data == 0xE3)
-    wide = np.r_[general[data[general + 1] <= 0x81], ideographic[data[ideographic + 1] == 0x80]]
-    inside[np.r_[latin, latin + 1, wide, wide + 1, wide + 2]] = False
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offset, number of bytes and code point of each character that is not ASCII."""
+    at = np.flatnonzero(data >= 0xC0)
+    widths = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    points = data[at] & 0x7F >> widths
+    for step in range(1, 4):
+        points = np.where(step < widths, points << 6 | data[at + step] & 0x3F, points)
+    return at, widths, points
+
+
+def _is_within(points: np.ndarray, ranges: Sequence[int]) -> np.ndarray:
+    return np.searchsorted(ranges, points, "right") % 2 == 1
 
 
 @dataclass(frozen=True)
@@ -114,8 +128,12 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def _where(cls, inside: np.ndarray, data: bytes, origins: np.ndarray) -> "Words":
+    def _where(
+        cls, inside: np.ndarray, data: bytes, origins: np.ndarray, cuts: Sequence[int] = ()
+    ) -> "Words":
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if len(cuts):
+            edges = np.sort(np.r_[edges, cuts, cuts])
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         return cls(data, origins, starts, ends, np.searchsorted(starts, origins))
 
@@ -127,12 +145,19 @@ class Words:
 
     @classmethod
     def folded(cls, texts: Sequence[bytes], digits: bool = True) -> "Words":
-        """The runs of letters and digits in lower case, which keeps each character in its place."""
+        """The runs of letters and digits in lower case, which keeps each character in its place.
+
+        In a script that is written without spaces, each character is a word.
+        """
         lowered = pc.utf8_lower(pa.array(texts, pa.large_binary()).view(pa.large_string()))
         data, origins = _join(lowered.view(pa.large_binary()).to_pylist())
         inside = np.frombuffer(data.translate(_LETTER_OR_DIGIT if digits else _LETTER), bool).copy()
-        _clear_punctuation(inside, np.frombuffer(data, np.uint8))
-        return cls._where(inside, data, origins)
+        at, widths, points = _wide_characters(np.frombuffer(data, np.uint8))
+        is_mark, is_alone = _is_within(points, _PUNCTUATION), _is_within(points, _UNSPACED)
+        mark, step = expand(widths[is_mark])
+        inside[at[is_mark][mark] + step] = False
+        cuts = np.union1d(at[is_alone], (at + widths)[is_alone])
+        return cls._where(inside, data, origins, cuts[inside[cuts - 1] & inside[cuts]])
 
     @classmethod
     def terms(cls, texts: Sequence[bytes]) -> "Words":

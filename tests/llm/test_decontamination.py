@@ -109,3 +109,14 @@ def test_every_verbatim_item_in_the_sample_is_found(spark, sample_dir):
         if row.contaminated
     }
     assert verbatim and verbatim <= found and len(found) <= len(verbatim) + 3
+
+
+def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence(spark):
+    item = "一列火车每小时行驶六十公里，三小时行驶多少公里？"
+    texts = [f"老师问{item}大家回答", f"题目：{item.replace('六', '七').replace('，', ',')}", item[:9]]
+    items = small_table(spark, [(7, item)], ITEMS)
+    marked = mark_contamination(documents(spark, enumerate(texts)), items)
+    span = 3, 3 + len(item) - 1
+    assert_same_rows(
+        marked.select("doc_id", "matches"), [(0, [(7, 0, *span)]), (1, [(7, 1, *span)]), (2, [])]
+    )

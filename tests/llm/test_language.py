@@ -5,7 +5,7 @@ import pytest
 
 from evenkeel.llm import queries
 from evenkeel.llm.chain import Posterior
-from evenkeel.llm.language import identify_language, train_field
+from evenkeel.llm.language import fit_field, identify_language, train_field
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_corpus
 from tests.support import rows_of
 
@@ -62,6 +62,30 @@ def test_texts_without_a_letter_are_undetermined_and_no_others(spark, field):
     assert found[-1].lang == "en"
 
 
+def test_each_character_of_an_unspaced_script_has_a_vote(spark):
+    def chinese(seed: int, length: int) -> str:
+        return "".join(map(chr, 0x4E00 + np.random.default_rng(seed).integers(300, size=length)))
+
+    texts = [chinese(n, 100) for n in range(20)] + [prose(n, 80) for n in range(20)]
+    bilingual = fit_field([text.encode() for text in texts], ["zh"] * 20 + ["en"] * 20)
+    (found,) = identify(spark, bilingual, [f"{chinese(99, 409)} {prose(99, 13)}"])
+    assert found.lang == "zh" and found.score == pytest.approx(409 / 422, abs=0.01)
+
+
+def test_three_hundred_languages(spark):
+    def text(lang: int) -> str:
+        return " ".join([chr(0xAC00 + 3 * lang + step) * 2 for step in range(3)] * 8)
+
+    rows = [(lang, text(lang), f"l{lang}", None) for lang in range(300)]
+    found = identify(spark, train_field(documents(spark, rows)), [text(0), text(299)])
+    assert [one.lang for one in found] == ["l0", "l299"]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    untrained = fit_field([b"x", b"x"], ["b", "a"], epochs=0)
+    assert identify(spark, untrained, ["any words"])[0][:2] == ("a", 0.5)
+
+
 def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     assert identify(spark, train_field(documents(spark, [])), ["some words"])[0].lang == "und"
 
