@@ -1,30 +1,38 @@
 """Toxicity categories by a chain of linear classifiers.
 
-Each link is a logistic regression on how dense certain words and word stems are in a text, and on
-the probabilities of the categories before it (Read and others, "Classifier chains for multi-label
-classification", 2009). A link learns from out-of-fold probabilities, so it trusts earlier links as
-far as they deserve on texts that they have not seen.
+Each link is a logistic regression on how dense certain words and word stems are in a stretch of
+text, and on the probabilities of the categories before it (Read and others, "Classifier chains for
+multi-label classification", 2009). A link learns from out-of-fold probabilities, so it trusts
+earlier links as far as they deserve on texts that they have not seen.
+
+A text is as bad as its worst stretch, which is the whole text or one of the overlapping windows
+that cover it. So harmless text around a passage, however much, does not hide it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import named
 from evenkeel.llm.tasks import per_text, utf8
 from evenkeel.llm.training import sample_per_class
-from evenkeel.llm.words import Words, bucket_of, expand, hash_spans, run_sums
+from evenkeel.llm.words import Words, bounds_of, bucket_of, expand, hash_spans, run_starts
 
 FEATURE_SPACE = 1 << 20
 STEM_BYTES = 6
-# A text counts as this many words longer, so that one word in a short text does not outweigh all.
+# A stretch counts as this many words longer, so that one word in a short one does not outweigh all.
 PRIOR_WORDS = 100
+# Windows begin at every step of so many words, and are a few steps long.
+STEP_WORDS = 16
+WINDOW_STEPS = (4, 16)
 # A feature is used only if it leans to a category by this many standard deviations.
 MIN_LEAN = 2.5
+# A harmless stretch is worth learning from if it gets this probability.
+_HARD_EXAMPLE = 0.1
 _SLICE_TEXTS = 256
 
 
@@ -34,8 +42,43 @@ def _word_features(words: Words) -> list[np.ndarray]:
     return [bucket_of(words.hashes(), FEATURE_SPACE), bucket_of(~stems, FEATURE_SPACE)]
 
 
-def _density_scale(words: Words) -> np.ndarray:
-    return PRIOR_WORDS / (words.counts + PRIOR_WORDS)
+@dataclass(frozen=True)
+class _Stretches:
+    """The steps of some texts in a row: how many each text has, and the words in each step."""
+
+    counts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, word_counts: np.ndarray) -> "_Stretches":
+        counts = np.maximum(-(-word_counts // STEP_WORDS), 1)
+        text, place = expand(counts)
+        return cls(counts, np.minimum(word_counts[text] - STEP_WORDS * place, STEP_WORDS))
+
+    def step_of_words(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+
+    def whole(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first step of each text, and the step after its last."""
+        bounds = bounds_of(self.counts)
+        return bounds[:-1], bounds[1:]
+
+    def scale(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """What turns counts in some stretches into densities."""
+        words = bounds_of(self.sizes)
+        return PRIOR_WORDS / (words[end] - words[first] + PRIOR_WORDS)
+
+    def worst(self, step_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The score of each text's worst stretch, its first step and the step after its last."""
+        (low, high), text = self.whole(), expand(self.counts)[0]
+        lengths = np.array([*WINDOW_STEPS, len(text)])[:, None]
+        end = np.minimum(np.arange(len(text)) + lengths, high[text])
+        first = np.maximum(end - lengths, low[text])
+        sums = np.append(0, np.cumsum(step_scores))
+        scores = ((sums[end] - sums[first]) * self.scale(first, end)).round(6)
+        step = np.lexsort((-scores.max(axis=0), text))[low]
+        at = scores[:, step].argmax(axis=0), step
+        return scores[at], first[at], end[at]
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -69,38 +112,41 @@ class ClassifierChain:
     def predict(self, texts: list[bytes]) -> np.ndarray:
         """The probability of each category for each text; zero for a text without words."""
         words = Words.folded(texts)
-        features, scale = _word_features(words), _density_scale(words)
+        features, stretches = _word_features(words), _Stretches.of(words.counts)
+        steps = stretches.step_of_words()
         found = np.zeros((len(texts), len(self.links)))
         for position, link in enumerate(self.links):
             table = link.table()
-            scores = run_sums(sum(table[kind] for kind in features), words.bounds) * scale
+            by_step = np.bincount(steps, sum(map(table.take, features)), len(stretches.sizes))
+            scores = stretches.worst(by_step)[0]
             found[:, position] = link.probability(scores, found[:, :position])
         return found * (words.counts > 0)[:, None]
 
 
 @dataclass(frozen=True)
-class _Densities:
-    """A sparse matrix with a row for each training text and a column for each feature."""
+class _Examples:
+    """The training texts: the distinct ``features`` of their ``rows``, and those of every word."""
 
     rows: np.ndarray
     features: np.ndarray
-    values: np.ndarray
+    of_words: np.ndarray
+    stretches: _Stretches
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> "_Densities":
+    def of(cls, texts: list[bytes]) -> "_Examples":
         parts = []
         for first in range(0, len(texts) or 1, _SLICE_TEXTS):
             words = Words.folded(texts[first : first + _SLICE_TEXTS])
-            owners = expand(words.counts)[0] * FEATURE_SPACE
-            cells = np.concatenate([owners + kind for kind in _word_features(words)])
-            cells, counts = np.unique(cells, return_counts=True)
-            rows, features = np.divmod(cells, FEATURE_SPACE)
-            values = (counts * _density_scale(words)[rows]).astype(np.float32)
-            parts.append(((rows + first).astype(np.int32), features.astype(np.int32), values))
-        return cls(*map(np.concatenate, zip(*parts)))
-
-    def telling(self, label: np.ndarray, count: int) -> np.ndarray:
-        """The features that lean most to the texts labelled 1, against those labelled 0."""
+            of_words = np.stack(_word_features(words))
+            cells = np.sort(of_words + expand(words.counts)[0] * FEATURE_SPACE, axis=None)
+            rows, features = np.divmod(cells[run_starts(cells)], FEATURE_SPACE)
+            columns = rows + first, features, of_words, words.counts
+            parts.append([column.astype(np.int32) for column in columns])
+        *columns, word_counts = map(np.hstack, zip(*parts))
+        return cls(*columns, _Stretches.of(word_counts))
+
+    def telling(self, label: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features that lean most to the texts labelled 1 and not 0, and their shares of 1."""
         ones, zeros = (
             np.bincount(self.features[(label == value)[self.rows]], minlength=FEATURE_SPACE)
             for value in (1, 0)
@@ -108,15 +154,32 @@ class _Densities:
         share = (ones.sum() + 1) / (ones.sum() + zeros.sum() + 2)
         lean = (ones - share * (ones + zeros)) / np.sqrt((ones + zeros + 1) * share * (1 - share))
         best = np.argpartition(-lean, count)[:count]
-        return np.sort(best[lean[best] > MIN_LEAN])
+        chosen = np.sort(best[lean[best] > MIN_LEAN])
+        return chosen, ones[chosen] / (ones[chosen] + zeros[chosen] + 2)
+
+
+class _Uses:
+    """Where the training texts have some features, which are numbered in their order."""
+
+    def __init__(self, examples: _Examples, features: np.ndarray):
+        numbers = np.full(FEATURE_SPACE, -1, np.int16)
+        numbers[features] = np.arange(len(features))
+        of_words = numbers.take(examples.of_words)
+        self._stretches, self._width = examples.stretches, len(features)
+        self._columns = of_words[of_words >= 0]
+        self._steps = self._stretches.step_of_words()[np.nonzero(of_words >= 0)[1]]
+        self._rows = expand(self._stretches.counts)[0][self._steps]
 
-    def dense(self, features: np.ndarray, rows: int) -> np.ndarray:
-        column = np.full(FEATURE_SPACE, -1, np.int32)
-        column[features] = np.arange(len(features))
-        used = np.flatnonzero(column[self.features] >= 0)
-        matrix = np.zeros((rows, len(features)), np.float32)
-        matrix[self.rows[used], column[self.features[used]]] = self.values[used]
-        return matrix
+    def densities(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A row for one stretch of each text, and a column for each feature."""
+        inside = (self._steps >= first[self._rows]) & (self._steps < end[self._rows])
+        counts = np.zeros((len(first), self._width), np.float32)
+        np.add.at(counts, (self._rows[inside], self._columns[inside]), 1)
+        return counts * self._stretches.scale(first, end)[:, None]
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        by_step = np.bincount(self._steps, weights[self._columns], len(self._stretches.sizes))
+        return self._stretches.worst(by_step)
 
 
 def _logistic_regression(inputs: np.ndarray, label: np.ndarray, penalty: float) -> np.ndarray:
@@ -142,21 +205,35 @@ def _logistic_regression(inputs: np.ndarray, label: np.ndarray, penalty: float)
 
 
 def _fit_link(
-    densities: _Densities, earlier: np.ndarray, label: np.ndarray, width: int, penalty: float
+    examples: _Examples, earlier: np.ndarray, label: np.ndarray, width: int, penalty: float
 ) -> tuple[Link, np.ndarray]:
-    """A link fitted on the texts whose label is not NaN, and its probabilities for all texts."""
+    """A link fitted on the texts whose label is not NaN, and its probabilities for all texts.
+
+    A first fit sees whole texts. But a harmless text has no bad stretch either, so the worst that
+    this fit finds in each is added as one more harmless example for the second. Features that many
+    harmless texts have too are held back the most.
+    """
+    if not np.any(label == 1):
+        link = Link(np.zeros(0, np.int64), np.zeros(0), np.zeros(earlier.shape[1]), -30.0)
+        return link, np.zeros(len(label))
+    features, shares = examples.telling(label, width)
+    uses, scale = _Uses(examples, features), np.r_[shares, np.ones(earlier.shape[1] + 1)]
+
+    def inputs(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        columns = [uses.densities(first, end), earlier, np.ones((len(label), 1))]
+        return (np.hstack(columns) * scale).astype(np.float32)
+
+    def fit(rows: np.ndarray, marks: np.ndarray) -> Link:
+        weights = _logistic_regression(rows, marks.astype(np.float32), penalty) * scale
+        return Link(features, weights[: len(features)], weights[len(features) : -1], weights[-1])
+
     known = ~np.isnan(label)
-    features = densities.telling(label, width)
-    inputs = np.hstack(
-        [densities.dense(features, len(label)), earlier, np.ones((len(label), 1))], dtype=np.float32
-    )
-    weights = np.zeros(inputs.shape[1], np.float32)
-    if np.any(label == 1):
-        weights = _logistic_regression(inputs[known], label[known].astype(np.float32), penalty)
-    else:
-        weights[-1] = -30
-    link = Link(features, weights[: len(features)], weights[len(features) : -1], weights[-1])
-    return link, _sigmoid(inputs @ weights)
+    whole = inputs(*examples.stretches.whole())[known]
+    link = fit(whole, label[known])
+    scores, *worst = uses.worst(link.feature_weights)
+    hard = inputs(*worst)[(label == 0) & (link.probability(scores, earlier) > _HARD_EXAMPLE)]
+    link = fit(np.vstack([whole, hard]), np.r_[label[known], np.zeros(len(hard))])
+    return link, link.probability(uses.worst(link.feature_weights)[0], earlier)
 
 
 def fit_chain(
@@ -167,14 +244,14 @@ def fit_chain(
     penalty: float = 0.005,
 ) -> ClassifierChain:
     """Fit a link for each category in the given order. Labels are 0, 1 or NaN for unknown."""
-    densities, fold = _Densities.of(texts), np.arange(len(texts)) % folds
+    examples, fold = _Examples.of(texts), np.arange(len(texts)) % folds
     links, out_of_fold = [], np.zeros((len(texts), len(labels)))
     for position, label in enumerate(labels.values()):
         earlier = out_of_fold[:, :position]
-        links.append(_fit_link(densities, earlier, label, features_per_link, penalty)[0])
+        links.append(_fit_link(examples, earlier, label, features_per_link, penalty)[0])
         for hidden in range(folds if position + 1 < len(labels) else 0):
             shown = np.where(fold == hidden, np.nan, label)
-            predicted = _fit_link(densities, earlier, shown, features_per_link, penalty)[1]
+            predicted = _fit_link(examples, earlier, shown, features_per_link, penalty)[1]
             out_of_fold[fold == hidden, position] = predicted[fold == hidden]
     return ClassifierChain(tuple(labels), tuple(links))
 
@@ -184,7 +261,7 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     texts_per_class: int = 2000,
-    max_text_bytes: int = 12_000,
+    bytes_per_class: int = 6 << 20,
 ) -> ClassifierChain:
     """Fit a chain on a bounded sample of the labelled documents.
 
@@ -194,8 +271,8 @@ def train_chain(
     Args:
         labels: ``doc_id``, and 0, 1 or null in a column for each category.
         categories: in the order of the chain.
-        texts_per_class: the bound of the sample, for each combination of labels.
-        max_text_bytes: longer texts are not learned from, though they are scored like any other.
+        texts_per_class, bytes_per_class: the bounds of the sample, for each combination of labels.
+            Texts are taken whole and in random order, long and short alike, while they fit.
     """
     marks = [f"label_{position}" for position in range(len(categories))]
     known = labels.select(
@@ -204,9 +281,12 @@ def train_chain(
     chosen = sample_per_class(known, marks, texts_per_class, F.col("doc_id")).toArrow()
     wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, known.schema))
     texts = docs.select("doc_id", utf8().alias("text"))
-    usable = texts.where(F.length("text").between(1, max_text_bytes)).join(wanted, "doc_id")
+    usable = texts.where(F.length("text").between(1, bytes_per_class)).join(wanted, "doc_id")
     distinct = usable.groupBy("text").agg(*(F.max(mark).alias(mark) for mark in marks))
-    sample = distinct.orderBy(F.xxhash64("text")).limit(chosen.num_rows).toArrow()
+    in_class = Window.partitionBy(*marks).orderBy(F.xxhash64("text"))
+    fits = F.sum(F.length("text")).over(in_class) <= bytes_per_class
+    fitting = distinct.withColumn("fits", fits).where("fits")
+    sample = fitting.orderBy(F.xxhash64("text")).limit(chosen.num_rows).toArrow()
     columns = [sample[mark].to_numpy().astype(float) for mark in marks]
     return fit_chain(sample["text"].to_pylist(), dict(zip(categories, columns)))
 

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
-from evenkeel.llm import queries
+from evenkeel.llm import queries, toxicity
 from evenkeel.llm.toxicity import category_probabilities, drop_toxic, fit_chain, train_chain
+from evenkeel.llm.words import Words
 from evenkeel.workspace import small_table
 from tests.llm.corpus import documents, odd_rows, prose, read_corpus, with_insults
 from tests.support import assert_same_rows, rows_of
@@ -37,6 +38,57 @@ def test_a_later_link_uses_the_probabilities_of_earlier_ones():
     assert accuracy[0] > max(accuracy[1], 0.85)
 
 
+def test_a_link_learns_from_probabilities_of_texts_that_the_earlier_link_has_not_seen():
+    """Both labels are the same noise, which the first link can only learn by heart."""
+    rng = np.random.default_rng(1)
+    noise = (rng.random(300) < 0.15) * 1.0
+    texts = [" ".join(f"w{word}" for word in rng.integers(6000, size=60)).encode() for _ in noise]
+    fitted = fit_chain(texts, {"first": noise, "second": noise})
+    assert np.mean((fitted.predict(texts)[:, 0] > 0.5) == noise) > 0.95
+
+    unseen = np.zeros((len(texts), 1))
+    for fold in range(3):
+        shown = np.where(np.arange(len(texts)) % 3 == fold, np.nan, noise)
+        unseen[fold::3] = fit_chain(texts, {"first": shown}).predict(texts[fold::3])
+    examples = toxicity._Examples.of(texts)
+    weights = [
+        toxicity._fit_link(examples, earlier, noise, 512, 0.005)[0].earlier_weights[0]
+        for earlier in (unseen, fitted.predict(texts)[:, :1])
+    ]
+    assert fitted.links[1].earlier_weights[0] == pytest.approx(weights[0], abs=0.05)
+    assert weights[1] > weights[0] + 3
+
+
+def test_the_score_is_that_of_the_worst_of_all_stretches(chain):
+    (link,), step = chain.links, toxicity.STEP_WORDS
+    for seed, length in enumerate([3, 16, 70, 300, 1000]):
+        text = f"{prose(seed, length)} {with_insults(seed, 30)} {prose(-seed, length)}".encode()
+        weights = sum(link.table()[kind] for kind in toxicity._word_features(Words.folded([text])))
+        steps = -(-len(weights) // step)
+        windows = [
+            weights[step * first : step * (first + size)]
+            for size in toxicity.WINDOW_STEPS
+            for first in range(steps - size + 1)
+        ]
+        worst = max(100 * part.sum() / (100 + len(part)) for part in [weights, *windows])
+        expected = 1 / (1 + np.exp(-worst - link.bias))
+        assert chain.predict([b"oaf", text, b""])[1, 0] == pytest.approx(expected, abs=1e-4)
+
+
+def test_ten_thousand_harmless_words_hide_nothing_and_raise_no_alarm(chain):
+    filler = [prose(5000 + n, 10_000) for n in range(20)]
+    buried = [f"{with_insults(3000 + n, 30 + 9 * n)} {text}" for n, text in enumerate(filler)]
+    assert np.mean(chain.predict([text.encode() for text in buried]) >= 0.5) >= 0.9
+    assert np.all(chain.predict([text.encode() for text in filler]) < 0.5)
+
+
+def test_long_texts_are_learned_from(spark):
+    rows = [(n, with_insults(n, 2500) if n < 20 else prose(n, 200)) for n in range(120)]
+    labels = small_table(spark, [(n, int(n < 20)) for n in range(120)], LABELS)
+    fitted = train_chain(documents(spark, rows), labels, ["toxic"])
+    assert np.all(fitted.predict([with_insults(-n, 2500).encode() for n in range(1, 9)]) >= 0.5)
+
+
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     docs = queries.read_documents(spark, sample_dir)
     labels = {row["doc_id"]: row["toxic"] for row in read_corpus(sample_dir, "labels")}
