@@ -5,6 +5,9 @@ is the number of its source's words up to and including its own, divided by the
 (Demers, Keshav and Shenker, 1989). In order of that time, every prefix of the mix holds the sources
 in proportion, and a source that runs out leaves its share to the others. The mix is the longest
 prefix within the budget.
+
+A long document that straddles its source's target would leave the source far short of it. So from
+that document on, an epoch is served shortest first, which fills the gap.
 """
 
 from collections.abc import Sequence
@@ -69,18 +72,28 @@ def _words_per_weight(sources: DataFrame, budget: float, max_epochs: int) -> flo
         level = raised
 
 
+def _queued(turns: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the words that a source has ``served`` once each of its turns is over."""
+    queued = running_totals(turns, ["source", "epoch", *order], through=F.col("size"))
+    return queued.withColumn("served", F.col("through") - F.col("start")).drop("through")
+
+
 def _finish_times(
     documents: DataFrame, sources: DataFrame, max_epochs: int, seed: int
 ) -> DataFrame:
-    epochs = documents.where(F.col("size") > 0).withColumn(
+    # All queues lie end to end, so each begins after all epochs of the sources before it.
+    words = max_epochs * F.col("source_size")
+    queues = running_totals(sources.where(F.col("weight") > 0), ["source"], end=words)
+    start = (F.col("end") - words).alias("start")
+    queues = settle(queues.select("source", "weight", "target", start))
+    usable = lookup(documents.where(F.col("size") > 0), queues, ["source"], nulls_match=True)
+    epochs = usable.dropna(subset="start").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     )
-    shuffled = epochs.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
-    queued = running_totals(shuffled, ["source", "epoch", "draw"], through=F.col("size"))
-    starts = queued.groupBy("source").agg(F.min(F.col("through") - F.col("size")).alias("start"))
-    queues = settle(lookup(starts, sources, ["source"], nulls_match=True))
-    served = lookup(queued, queues, ["source"], nulls_match=True).where(F.col("weight") > 0)
-    finish = (F.col("through") - F.col("start")) / F.col("weight")
+    shuffled = _queued(epochs.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key")), ["draw"])
+    delay = F.when(F.col("served") > F.col("target"), F.col("size")).otherwise(0)
+    served = _queued(shuffled.withColumn("delay", delay).drop("served"), ["delay", "draw"])
+    finish = F.col("served") / F.col("weight")
     return served.select("key", "doc_id", "size", "epoch", "draw", finish.alias("finish"))
 
 
@@ -95,7 +108,8 @@ def plan_mix(
 
     A null source is a source of its own. Rows that agree in id, source and text are one document.
     Documents without words, and sources without a positive weight, are never taken. The same input
-    and seed give the same schedule.
+    and seed give the same schedule: equal finish times go by the hash that shuffles the documents.
+    No rows give an empty mix.
 
     Args:
         docs: with a ``source`` column.
@@ -115,21 +129,22 @@ def plan_mix(
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
 
-    timed = settle(_finish_times(documents, sources, max_epochs, seed))
+    share = _words_per_weight(sources, budget, max_epochs) * F.col("weight")
+    target = F.least(share, (max_epochs * F.col("source_size")).cast("double"))
+    sources = sources.withColumn("target", target)
+
+    timed = _finish_times(documents, sources, max_epochs, seed)
     merged = running_totals(timed, ["finish", "draw"], words=F.col("size"), position=F.lit(1))
-    release(timed)
     schedule = merged.where(F.col("words") <= budget).select(
         "key", "doc_id", "size", "epoch", "finish", (F.col("position") - 1).alias("position")
     )
-    share = _words_per_weight(sources, budget, max_epochs) * F.col("weight")
-    target = F.least(share, (max_epochs * F.col("source_size")).cast("double"))
-    return Mix(documents, sources.withColumn("target", target), schedule)
+    return Mix(documents, sources, schedule)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, in no particular order."""
+    """The rows of ``docs``, each as often as the mix takes it, sorted in the order of the mix."""
     key = spare_name(docs)
-    times = f"{key}_times"
+    position = f"{key}_position"
     distinct = docs.withColumn(key, document_key("source")).dropDuplicates([key])
-    taken = distinct.join(mix.uses().toDF(key, times), key)
-    return taken.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)
+    taken = distinct.join(mix.schedule.select("key", "position").toDF(key, position), key)
+    return taken.orderBy(position).drop(key, position)

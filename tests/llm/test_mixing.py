@@ -1,4 +1,6 @@
+import heapq
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -45,6 +47,41 @@ def test_the_schedule_is_a_fair_queue_cut_at_the_budget(mix):
     assert 0 <= sum(len(words_of(row[1])) for row in ROWS) - served.total() < 35
 
 
+def test_a_heap_of_queues_gives_the_same_schedule(mix):
+    draws = ", ".join(f"xxhash64(0, {epoch}, key)" for epoch in range(3))
+    docs = mix.documents.selectExpr("*", f"array({draws}) AS draws").collect()
+
+    def queue(source):
+        own, served = [doc for doc in docs if doc.source == source.source], 0
+        for epoch in range(3):
+            waiting = sorted(own, key=lambda doc: doc.draws[epoch])
+            while waiting:
+                if served + waiting[0].size > source.target:
+                    waiting.sort(key=lambda doc: (doc.size, doc.draws[epoch]))
+                doc = waiting.pop(0)
+                served += doc.size
+                yield served / source.weight, doc.draws[epoch], doc.doc_id, doc.size
+
+    merged = list(heapq.merge(*map(queue, mix.sources.collect())))
+    totals, budget = accumulate(turn[3] for turn in merged), sum(doc.size for doc in docs)
+    expected = [turn[2] for turn, total in zip(merged, totals) if total <= budget]
+    assert [row.doc_id for row in mix.schedule.orderBy("position").collect()] == expected
+
+
+def test_the_documents_come_in_the_order_of_the_schedule(spark, mix):
+    mixed = mixed_documents(documents(spark, ROWS), mix)
+    scheduled = mix.schedule.orderBy("position").collect()
+    assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in scheduled]
+
+
+def test_a_long_document_across_the_target_leaves_no_gap(spark):
+    rows = [(n, prose(n, 3000 if n < 40 else 10), "en", f"s{n % 4}") for n in range(400)]
+    docs = documents(spark, rows)
+    report = plan_mix(docs, cycling_weights(docs, (1,)), budget=2000).report()
+    taken = report.groupBy("source", "target").sum("taken")
+    assert_same_rows(taken, [(f"s{n}", 500.0, 500) for n in range(4)])
+
+
 def test_each_source_comes_within_two_documents_of_its_target(mix):
     report, taken = mix.report().collect(), Counter()
     for row in report:
