@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import named
-from evenkeel.llm.tasks import per_slice, per_text
+from evenkeel.llm.tasks import per_slice, per_text, rows_of, slices, utf8
 from evenkeel.llm.words import bounds_of, expand, hash_spans, run_starts
 
 WINDOW = 64
@@ -32,6 +32,7 @@ BITS_PER_FEATURE = 5
 _NO_WINDOW = TOP_SCORE + 1
 # Slices that fit the processor's cache, since each is gone over many times.
 _SLICE_BYTES = 1 << 17
+_COMPARED_AT_ONCE = 1 << 12
 
 
 def _entropy_steps() -> np.ndarray:
@@ -127,10 +128,10 @@ def digest_texts(texts: Sequence[bytes], ranks: np.ndarray) -> list[str]:
     return [base64.b64encode(filters[a:b].tobytes()).decode() for a, b in pairwise(chains)]
 
 
-def _filters(digest: str) -> list[tuple[int, int]]:
-    data, size = base64.b64decode(digest), FILTER_BITS // 8
-    filters = (int.from_bytes(data[at : at + size], "big") for at in range(0, len(data), size))
-    return [(bits, bits.bit_count()) for bits in filters]
+def _filters(digest: str) -> tuple[np.ndarray, np.ndarray]:
+    """A row of words for each filter, and the number of its bits that are set."""
+    filters = np.frombuffer(base64.b64decode(digest), np.uint64).reshape(-1, FILTER_BITS // 64)
+    return filters, np.bitwise_count(filters).sum(axis=1, dtype=np.int64)
 
 
 def compare_digests(first: str, second: str) -> float:
@@ -141,23 +142,46 @@ def compare_digests(first: str, second: str) -> float:
     """
     if first == second:
         return 1.0
-    chains = _filters(first), _filters(second)
-    shared = 0.0
-    for own, other in (chains, chains[::-1]):
-        for bits, count in own:
-            excess = (
-                ((bits & theirs).bit_count() * FILTER_BITS - count * ones) / (FILTER_BITS - ones)
-                for theirs, ones in other
-            )
-            shared += max([0.0, *excess])
-    return min(shared / sum(count for chain in chains for _, count in chain), 1.0)
+    if not first or not second:
+        return 0.0
+    (left, left_ones), (right, right_ones) = _filters(first), _filters(second)
+    of_left, of_right, rows = 0.0, np.zeros(len(right)), _COMPARED_AT_ONCE // len(right) + 1
+    for at in range(0, len(left), rows):
+        ones = left_ones[at : at + rows, None]
+        common = np.bitwise_count(left[at : at + rows, None] & right).sum(axis=2, dtype=np.int64)
+        excess = common * FILTER_BITS - ones * right_ones
+        of_left += (excess / (FILTER_BITS - right_ones)).max(axis=1, initial=0).sum()
+        of_right = np.maximum(of_right, (excess / (FILTER_BITS - ones)).max(axis=0))
+    return min(float((of_left + of_right.sum()) / (left_ones.sum() + right_ones.sum())), 1.0)
 
 
 def digest(text: str | Column, ranks: np.ndarray) -> Column:
-    """The digest of a whole text. A null or empty text has the empty digest, and no other has."""
+    """The digest of a whole text. A null or empty text has the empty digest, and no other has.
+
+    It depends on nothing but the text, so repeated rows get the same, and no rows give none. A text
+    of less than some 150 bytes has so few features that one edit may leave it nothing in common.
+    """
     return per_text(lambda texts: digest_texts(texts, ranks), "string", _SLICE_BYTES)(text)
 
 
+def digests(ranks: np.ndarray, *texts: str | Column) -> Column:
+    """An array of the ``digest`` of several texts. One that nearby rows repeat is digested once."""
+
+    @F.arrow_udf("array<string>")
+    def of_all(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch({str(number): column for number, column in enumerate(columns)})
+        results, recent = [], {}
+        for piece in slices(iter([batch]), "0", _SLICE_BYTES // len(columns)):
+            rows = list(rows_of(iter([piece])))
+            recent = {text: recent.get(text) for row in rows for text in row}
+            new = [text for text, known in recent.items() if known is None]
+            recent.update(zip(new, digest_texts(new, ranks)))
+            results += ([recent[text] for text in row] for row in rows)
+        return pa.array(results, pa.list_(pa.string()))
+
+    return of_all(*map(utf8, texts))
+
+
 def likeness(first: str | Column, second: str | Column) -> Column:
     """``compare_digests`` of two columns of digests, in which null counts as empty."""
 

@@ -12,6 +12,7 @@ from evenkeel.llm import (
     alignment,
     chat,
     decontamination,
+    digests,
     language,
     mixing,
     pii,
@@ -87,8 +88,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def likeness_to_edits(docs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The digest of each ``text`` of ``versions``, held against ``edited`` and ``next_text``.
+
+    Features are ranked by their rarity in ``docs``.
+    """
+    ranks = digests.rarity_ranks(digests.entropy_counts(docs))
+    made = versions.withColumn("made", digests.digests(ranks, "text", "edited", "next_text"))
+    own, edited, following = (F.col("made")[at] for at in range(3))
+    return made.select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        own.alias("fingerprint"),
+        edited.alias("edited_fingerprint"),
+        digests.likeness(own, edited).alias("near_edited"),
+        digests.likeness(own, following).alias("near_next"),
+    )
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and place in it. Shards have equal bytes; equal texts go together."""
+    """Each document's shard and place in it. Shards have equal bytes.
+
+    Equal texts go together, unless they alone would overfill a shard and are ``scattered``.
+    """
     records = settle(
         read_documents(spark, data_dir).select(
             "doc_id",
@@ -109,6 +132,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        slot_map.is_scattered(F.col("text_hash")).alias("scattered"),
         F.lit(slot_map.version).alias("map_version"),
     )
 

@@ -9,14 +9,15 @@ import heapq
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel import filesystem
 from evenkeel.functions.columns import named
 from evenkeel.llm.running import running_totals
-from evenkeel.llm.tasks import document_key
-from evenkeel.workspace import small_table
+from evenkeel.llm.tasks import document_key, settle
+from evenkeel.workspace import small_table, store
 
 VIRTUAL_SLOTS = 4096
 _UNPLACED = -1
@@ -33,8 +34,8 @@ class SlotMap:
 
     Attributes:
         shard_of: the shard of each slot.
-        scattered: slots whose groups were too large for one shard. Records that hash to one of
-            them are hashed again, each by itself.
+        scattered: the hashes of groups that were too large for one shard. Their records, and no
+            others, are hashed into slots one by one.
     """
 
     version: int
@@ -42,11 +43,14 @@ class SlotMap:
     shard_of: tuple[int, ...]
     scattered: tuple[int, ...] = ()
 
+    def is_scattered(self, group: Column) -> Column:
+        return F.xxhash64(group).isin(list(self.scattered))
+
     def slot(self, group: Column, record: Column) -> Column:
         slots = len(self.shard_of)
         home = F.pmod(F.xxhash64(group), F.lit(slots))
         own = F.pmod(F.xxhash64(F.lit(slots), record), F.lit(slots))
-        return F.when(home.isin(list(self.scattered)), own).otherwise(home).cast("int")
+        return F.when(self.is_scattered(group), own).otherwise(home).cast("int")
 
     def shard(self, slot: Column) -> Column:
         return F.lit(np.array(self.shard_of, np.int32))[slot]
@@ -89,6 +93,18 @@ def _slot_bytes(
     return loads
 
 
+def _oversize_groups(
+    rows: DataFrame, loads: np.ndarray, shards: int, group: Column, size: Column
+) -> set[int]:
+    """The hashes of the groups that outweigh a shard, of which there are fewer than shards."""
+    limit = loads.sum() / shards
+    if not (heavy := np.flatnonzero(loads > limit).tolist()):
+        return set()
+    suspects = rows.where(F.pmod(F.xxhash64(group), F.lit(len(loads))).isin(heavy))
+    sizes = suspects.groupBy(F.xxhash64(group)).agg(F.sum(size).alias("bytes"))
+    return {hashed for hashed, _ in sizes.where(F.col("bytes") > float(limit)).collect()}
+
+
 def balance(
     rows: DataFrame,
     shards: int,
@@ -105,6 +121,7 @@ def balance(
     Only the bytes per slot are collected. A new version keeps every slot where it is unless its
     shard is gone or moving it evens out the shards. Rows of one group share a shard, null being a
     group like any other, unless the group alone would overfill one. Identical rows always do.
+    With no rows, the slots are dealt out evenly.
 
     Args:
         group: what is hashed into a slot.
@@ -122,8 +139,8 @@ def balance(
         record_size() if size is None else size,
     )
     loads = _slot_bytes(rows, current, *columns)
-    oversize = set(np.flatnonzero(loads > loads.sum() / shards).tolist()) - set(current.scattered)
-    if oversize:
+    oversize = _oversize_groups(rows, loads, shards, columns[0], columns[2])
+    if oversize - set(current.scattered):
         current = replace(current, scattered=tuple(sorted({*current.scattered, *oversize})))
         loads = _slot_bytes(rows, current, *columns)
 
@@ -159,6 +176,42 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
     return next(filter(None, maps), None)
 
 
+def update_map(rows: DataFrame, shards: int, folder: str, group: str | Column) -> SlotMap:
+    """Rebalance a folder's latest map for these rows, and store it as a version if it changed."""
+    current = load_map(rows.sparkSession, folder)
+    edited = balance(rows, shards, current, group=group)
+    if current and replace(edited, version=current.version) == current:
+        return current
+    save_map(rows.sparkSession, folder, edited)
+    return edited
+
+
+def number_as_stored(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position`` from 0, in place of any such column, by file and place in it.
+
+    A sorted table keeps its order in the names of its Parquet files, though Spark reads them in
+    another. A table that is not read from such files is stored first. Only the counts of the files
+    go through one task.
+    """
+    try:
+        where = rows.metadataColumn("_metadata")
+        located = rows.select(where.file_path, where.row_index, F.struct("*"))
+    except AnalysisException:
+        return number_as_stored(settle(rows))
+    located = located.toDF("file", "index", "row")
+    sizes = located.groupBy("file").count()
+    before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("file")) - F.col("count")
+    numbered = located.join(settle(sizes.withColumn("before", before)), "file")
+    own = (F.col("row")[name].alias(name) for name in rows.drop("position").columns)
+    return numbered.select(*own, (F.col("before") + F.col("index")).alias("position"))
+
+
+def write_in_order(assigned: DataFrame, folder: str) -> None:
+    """Write a folder for each shard, whose files by name hold its rows by ``position``."""
+    ranges = assigned.repartitionByRange("shard", "position")
+    store(ranges.sortWithinPartitions("shard", "position"), folder, ["shard"])
+
+
 def assign_shards(
     rows: DataFrame,
     slot_map: SlotMap,

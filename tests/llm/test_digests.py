@@ -5,10 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from evenkeel.llm import digests
+from evenkeel.llm import digests, queries
 from evenkeel.llm.digests import compare_digests, digest, digest_texts, entropy_counts, likeness
+from evenkeel.llm.neighbours import with_next_text
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 RANKS = digests.rarity_ranks(np.abs(np.arange(1001) - 580).max() - np.abs(np.arange(1001) - 580))
 
@@ -75,3 +76,40 @@ def test_columns_over_odd_rows(spark):
     ):
         assert same == 1 and (differing < 0.1 or text is None)
     assert compare_digests("", "") == 1 and compare_digests("", digest_texts([b"x"], RANKS)[0]) == 0
+
+
+def test_likeness_equals_holding_every_filter_against_every_other(monkeypatch):
+    def filters(encoded: str) -> list[set[int]]:
+        bits = np.unpackbits(np.frombuffer(base64.b64decode(encoded), np.uint8))
+        return [set(np.flatnonzero(row)) for row in bits.reshape(-1, 2048)]
+
+    def beyond_chance(own: set, other: set) -> float:
+        return max((len(own & other) - len(own) * len(other) / 2048) / (1 - len(other) / 2048), 0)
+
+    monkeypatch.setattr(digests, "_COMPARED_AT_ONCE", 10)
+    shared = prose(1, 5000)
+    pair = digest_texts([f"{prose(n, 1500 * n)} {shared}".encode() for n in (2, 3)], RANKS)
+    chains = list(map(filters, pair))
+    best = [
+        max(beyond_chance(own, theirs) for theirs in other)
+        for chain, other in (chains, chains[::-1])
+        for own in chain
+    ]
+    expected = sum(best) / sum(len(bits) for chain in chains for bits in chain)
+    assert len(best) > 8 and compare_digests(*pair) == pytest.approx(expected)
+
+
+def test_every_row_is_held_against_its_edit_and_its_successor(spark):
+    rows = sorted(
+        [(doc_id, text or "") for doc_id, text, *_ in odd_rows()],
+        key=lambda row: (row[0] is not None, row[0] or 0, row[1]),
+    )
+    docs = documents(spark, odd_rows())
+    versions = with_next_text(docs).selectExpr("*", "concat(text, ' and more') AS edited")
+    ranks, expected = digests.rarity_ranks(entropy_counts(docs)), []
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        three = text, f"{text} and more", following
+        own, *others = digest_texts([one.encode() for one in three], ranks)
+        near = (compare_digests(own, other) for other in others)
+        expected.append((doc_id, len(text), own, others[0], *near))
+    assert_same_rows(queries.likeness_to_edits(docs, versions).drop("edited_sha256"), expected)

@@ -24,6 +24,7 @@ QUERIES = [
     queries.document_languages,
     queries.near_duplicates,
     queries.language_model_scores,
+    queries.token_alignment,
     corpus_pipeline.run,
 ]
 
@@ -46,7 +47,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     assert ids[2] - ids[3] == {500: 1}
     assert set(ids[4]) < set(ids[3]) and max(ids[4][row[0]] for row in CLEAN) == 3
     assert set(rows_of(results[4])) <= set(rows_of(docs))
-    assert_same_rows(results[5].drop("virtual_slot", "shard", "map_version"), rows_of(results[4]))
+    added = ["position", "virtual_slot", "shard", "map_version"]
+    assert_same_rows(results[5].drop(*added), rows_of(results[4]))
+    assert sorted(row.position for row in results[5].collect()) == list(range(ids[4].total()))
+    again = corpus_pipeline.assign_shards(spark, results[5], corpus_dir)
+    assert sorted(again.columns) == sorted(results[5].columns) and again.count() == ids[4].total()
     assert {row.shard for row in results[5].collect()} == set(range(8))
 
 

@@ -1,15 +1,20 @@
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.llm import queries
 from evenkeel.llm.sharding import (
     assign_shards,
     balance,
     load_map,
+    number_as_stored,
     number_within_shards,
     save_map,
+    update_map,
+    write_in_order,
     write_shards,
 )
 from tests.llm.corpus import documents, odd_rows, prose, write_corpus
@@ -48,6 +53,33 @@ def test_a_group_too_large_for_a_shard_is_scattered(spark):
     assert spread(assign_shards(docs, slot_map, "text")) < 1.02
 
 
+def test_only_the_oversize_group_is_scattered_and_not_its_neighbours_in_a_slot(spark):
+    docs = documents(spark, ROWS + [(n, prose(0, 60)) for n in range(2000, 2800)])
+    slot_map = balance(docs, 8, group="text", slots=32)
+    groups = assign_shards(docs, slot_map, "text").groupBy("text")
+    shards = groups.agg(F.count_distinct("shard").alias("n"))
+    marks = shards.select(F.col("n") > 1, slot_map.is_scattered(F.col("text")))
+    assert Counter(rows_of(marks)) == {(True, True): 1, (False, False): 900}
+
+
+def test_a_stored_map_gets_a_version_only_when_it_must_change(spark, tmp_path):
+    docs, fewer = documents(spark, ROWS), documents(spark, ROWS[:1000])
+    first, same, edited = (update_map(d, 8, str(tmp_path), "doc_id") for d in (docs, docs, fewer))
+    assert same == first and edited == load_map(spark, str(tmp_path)) and edited.version == 2
+    assert 0 < len(edited.moved_since(first)) < 100
+
+
+def test_shards_are_written_in_the_stored_order_of_their_rows(spark, strained, tmp_path):
+    clashing = documents(spark, ROWS).selectExpr("*", "'x' AS shard", "'x' AS position")
+    numbered = number_as_stored(clashing.orderBy(F.desc("doc_id")))
+    write_in_order(assign_shards(numbered, balance(numbered, 2)), str(tmp_path))
+    for shard in range(2):
+        files = sorted((tmp_path / f"shard={shard}").glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        expected = sorted(len(ROWS) - 1 - row["doc_id"] for row in rows)
+        assert rows and [row["position"] for row in rows] == expected
+
+
 @pytest.mark.parametrize("shards", [9, 7, 8])
 def test_rebalancing_moves_little_more_than_it_must(spark, shards):
     docs = documents(spark, ROWS)
