@@ -2,46 +2,69 @@
 
 Each stage takes what the stage before it kept. All but the last return the documents' columns.
 ``run`` stores every stage's result in the shared folder, so a lost executor repeats a part of one
-stage at most. As a script, it writes the result with a folder for each shard.
+stage at most. As a script, it writes a folder for each shard, in the order of the mix.
+
+In every stage a null text counts as an empty one, no rows give no rows, and columns that it does
+not need are passed on, whatever their names.
 """
 
 import argparse
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from evenkeel.llm.tasks import settle
-from evenkeel.workspace import new_folder, release, store
+from evenkeel.workspace import release, shared_folder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain learned from the folder's labels calls toxic."""
+    """Drop the documents that a chain learned from the folder's labels calls toxic.
+
+    Texts without words stay, and repeated rows stay or go together.
+    """
     chain = queries.toxicity_chain(spark, sf_dir)
     return toxicity.drop_toxic(docs, chain, queries.REJECTED_CATEGORIES, queries.TOXICITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, once."""
+    """Keep the document with the least id of each group of near duplicates, once.
+
+    A null id comes last, and all texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, even lightly edited."""
+    """Drop the documents that hold an item of the folder's benchmark, even lightly edited.
+
+    Texts without words stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, queries.read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out whole documents until the sources have their target weights."""
+    """Repeat and leave out whole documents until the sources have their target weights.
+
+    The rows come in the order of the mix. Null is a source too, and texts without words go.
+    """
     return mixing.mixed_documents(docs, queries.weighted_mix(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row one of eight shards of equal bytes, and store the map in the shared folder."""
-    slot_map = sharding.balance(docs, queries.SHARDS)
-    sharding.save_map(spark, new_folder(spark, "slot-maps"), slot_map)
-    return sharding.assign_shards(docs, slot_map).withColumn("map_version", F.lit(slot_map.version))
+    """Give every row its ``position`` in the mix, and by that one of eight shards of equal bytes.
+
+    Repeats of a document thus spread over the shards. The data folder's slot map is kept in the
+    shared folder, and a later run edits it only as far as needed. The columns ``position``,
+    ``virtual_slot``, ``shard`` and ``map_version`` take the place of any with those names.
+    """
+    maps = f"{shared_folder(spark)}/slot-maps-{sha256(str(sf_dir).encode()).hexdigest()[:16]}"
+    numbered = sharding.number_as_stored(docs)
+    slot_map = sharding.update_map(numbered, queries.SHARDS, maps, "position")
+    assigned = sharding.assign_shards(numbered, slot_map, "position")
+    return assigned.withColumn("map_version", F.lit(slot_map.version))
 
 
 STAGES = [
@@ -68,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="the folder for the shards")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    store(run(spark, args.data_dir).hint("rebalance", "shard"), args.output, ["shard"])
+    sharding.write_in_order(run(spark, args.data_dir), args.output)
 
 
 if __name__ == "__main__":
