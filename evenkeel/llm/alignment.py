@@ -69,21 +69,19 @@ class _Side:
         return pa.ListArray.from_arrays(bounds, ids)
 
     def tokens(self, ids: pa.ListArray) -> pa.RecordBatch:
-        """Each token's ``id``, ``doc`` and ``end`` in it, and its ``at`` and ``reach`` among all."""
+        """Each token's ``id``, ``doc`` and ``end`` in that, and both as one ascending ``key``."""
         flat, doc = pc.list_flatten(ids), pc.list_parent_indices(ids)
-        reach = pc.cumulative_sum(self.widths.take(flat))
-        origins = _from_zero(reach).take(ids.offsets)
-        end = pc.subtract(reach, origins.take(doc))
-        at = np.arange(len(flat), dtype=np.int32)
-        return pa.record_batch({"id": flat, "doc": doc, "end": end, "at": at, "reach": reach})
+        sums = pc.cumulative_sum(self.widths.take(flat))
+        end = pc.subtract(sums, _from_zero(sums).take(ids.offsets).take(doc))
+        return pa.record_batch({"id": flat, "doc": doc, "end": end, "key": _pair(doc, end)})
 
 
 def _from_zero(ends: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array([0], ends.type), ends])
 
 
-def _pair(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
-    return pc.add(pc.shift_left(a_ids.cast(pa.int64()), 32), b_ids)
+def _pair(high: pa.Array, low: pa.Array) -> pa.Array:
+    return pc.add(pc.multiply(high, 1 << 32), low)
 
 
 class _Aligned:
@@ -96,18 +94,17 @@ class _Aligned:
         self._a, self._b = (side.tokens(ids) for side, ids in zip(sides, lists))
 
     @cached_property
-    def _cuts(self) -> pa.StructArray:
-        """In order, each ``doc`` and ``end`` that both sides have, with the tokens that end there."""
-        keys = ["doc", "end"]
-        sources = [
-            acero.Declaration("table_source", acero.TableSourceNodeOptions(pa.table(tokens)))
-            for tokens in (self._a, self._b)
-        ]
-        options = acero.HashJoinNodeOptions("inner", keys, keys, [*keys, "at"], ["at"])
-        joined = acero.Declaration("hashjoin", options, sources).to_table(use_threads=False)
-        ordered = joined.rename_columns([*keys, "a", "b"]).combine_chunks().sort_by("a")
-        columns = [column.combine_chunks() for column in ordered.columns]
-        return pa.StructArray.from_arrays(columns, ordered.column_names)
+    def _cuts(self) -> dict[str, np.ndarray]:
+        """For each side, the tokens that end where one of the other side does."""
+
+        def source(tokens: pa.RecordBatch, side: str) -> acero.Declaration:
+            table = pa.table({"key": tokens["key"], side: np.arange(len(tokens), dtype=np.int32)})
+            return acero.Declaration("table_source", acero.TableSourceNodeOptions(table))
+
+        options = acero.HashJoinNodeOptions("inner", "key", "key", ["a"], ["b"])
+        join = acero.Declaration("hashjoin", options, [source(self._a, "a"), source(self._b, "b")])
+        joined = join.to_table(use_threads=False)
+        return {side: np.sort(joined[side].to_numpy(), kind="stable") for side in "ab"}
 
     @cached_property
     def links(self) -> pa.Table:
@@ -117,21 +114,19 @@ class _Aligned:
         overlap, and twice those that end at a cut.
         """
         a, b = self._a, self._b
+        a_keys, b_keys = a["key"].to_numpy(), b["key"].to_numpy()
+        under_a = np.searchsorted(b_keys, a_keys)
         ends_alone = np.ones(len(b), bool)
-        ends_alone[self._cuts.field("b")] = False
-        b_rest = b.select(["id", "doc", "reach"]).filter(ends_alone)
-        under_a = b["id"].take(np.searchsorted(b["reach"], a["reach"]))
-        under_b = a["id"].take(np.searchsorted(a["reach"], b_rest["reach"]))
+        ends_alone[under_a[b_keys[under_a] == a_keys]] = False
+        rest = b.select(["id", "doc", "key"]).filter(ends_alone)
+        under_rest = np.searchsorted(a_keys, rest["key"])
+        pairs = _pair(a["id"], b["id"].take(under_a)), _pair(a["id"].take(under_rest), rest["id"])
         return pa.table(
-            {
-                "doc": pa.concat_arrays([a["doc"], b_rest["doc"]]),
-                "pair": pa.concat_arrays([_pair(a["id"], under_a), _pair(under_b, b_rest["id"])]),
-            }
+            {"doc": pa.concat_arrays([a["doc"], rest["doc"]]), "pair": pa.concat_arrays(pairs)}
         )
 
     def _grouped(self, side: str, values: pa.Array) -> pa.ListArray:
-        ends = pc.add(self._cuts.field(side), pa.scalar(1, pa.int32()))
-        return pa.ListArray.from_arrays(_from_zero(ends), values)
+        return pa.ListArray.from_arrays(_from_zero(pa.array(self._cuts[side] + 1)), values)
 
     def _per_document(self, of_groups: pa.Array) -> pa.ListArray:
         bounds = _from_zero(pc.cumulative_sum(self.n_groups))
@@ -139,7 +134,7 @@ class _Aligned:
 
     @cached_property
     def n_groups(self) -> pa.Array:
-        return pa.array(np.bincount(self._cuts.field("doc"), minlength=len(self.rows)))
+        return pa.array(np.bincount(self._a["doc"].take(self._cuts["a"]), minlength=len(self.rows)))
 
     @property
     def n_links(self) -> pa.Array:
@@ -149,7 +144,7 @@ class _Aligned:
     def groups(self) -> pa.Array:
         a = self._grouped("a", self._a["id"].cast(pa.int32()))
         b = self._grouped("b", self._b["id"].cast(pa.int32()))
-        end = pc.subtract(self._cuts.field("end"), 1)
+        end = pc.subtract(self._a["end"].take(self._cuts["a"]), 1)
         return self._per_document(pa.StructArray.from_arrays([end, a, b], ["end", "a", "b"]))
 
     @property
@@ -159,7 +154,7 @@ class _Aligned:
         return pc.binary_join(self._per_document(pc.binary_join_element_wise(a, b, "|")), ";")
 
     def weights(self, known: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Each document's ``_WEIGHTS``, as far as its links are among the sorted ``known`` pairs."""
+        """Each document's ``_WEIGHTS``, from those links that are among the sorted ``known``."""
         pairs = self.links["pair"].combine_chunks().dictionary_encode()
         at = np.searchsorted(known["pair"], pairs.dictionary)
         nearest = known.take(pa.array(at, mask=at == len(known)))

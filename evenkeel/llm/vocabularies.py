@@ -4,6 +4,7 @@ A vocabulary is read where the application starts and travels with the tasks, so
 tokenizer's library but not its file. Every text is encoded with a space before it.
 """
 
+import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from evenkeel.llm.words import bounds_of, run_sums
@@ -22,6 +24,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _SPACE = ord(" ")
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _ENCODED_AT_ONCE = 512
+# How a byte-level BPE splits text before it merges bytes.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Longer words do not go to tiktoken, whose matcher runs out of stack on very long runs.
+_RANKED_CHARACTERS = 1000
 
 
 def _byte_of_character() -> dict[int, int]:
@@ -30,6 +36,18 @@ def _byte_of_character() -> dict[int, int]:
     return {256 + number: byte for number, byte in enumerate(hidden)}
 
 
+def _is_ranked_by_id(description: dict) -> bool:
+    """Whether a tokenizer only splits by the usual pattern and then merges in the order of ids."""
+    splitter, model = description["pre_tokenizer"] or {}, description["model"]
+    made = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
+        and description["normalizer"] is None
+        and all(added["special"] for added in description["added_tokens"])
+        and made == sorted(set(made))
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer.
@@ -46,8 +64,12 @@ class Vocabulary:
 
     @classmethod
     def byte_level(cls, path: str | Path) -> "Vocabulary":
-        """From the JSON file of a byte-level BPE."""
-        tokenizer = tokenizers.Tokenizer.from_file(str(path))
+        """From the JSON file of a byte-level BPE.
+
+        If its ids follow the order of its merges, tiktoken gives the same ids several times faster.
+        """
+        description = Path(path).read_text("utf-8")
+        tokenizer = tokenizers.Tokenizer.from_str(description)
         special, as_byte = tokenizer.get_added_tokens_decoder(), _byte_of_character()
         entries = [
             special[number].content.encode()
@@ -55,16 +77,23 @@ class Vocabulary:
             else tokenizer.id_to_token(number).translate(as_byte).encode("latin-1")
             for number in range(tokenizer.get_vocab_size())
         ]
+        is_plain = _is_ranked_by_id(json.loads(description))
+        ranks = {entry: number for number, entry in enumerate(entries) if number not in special}
+        ranked = tiktoken.Encoding(
+            Path(path).name, pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
         def encode(texts: list[str]) -> list[list[int]]:
-            # A task has one core, and this switch does not survive the way to it.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            # This switch does not survive the way to a task.
             tokenizer.encode_special_tokens = True
-            return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return [
+                ranked.encode_ordinary(text)
+                if is_plain and len(text) <= _RANKED_CHARACTERS
+                else tokenizer.encode(text, add_special_tokens=False).ids
+                for text in texts
+            ]
 
-        splitter = tokenizer.pre_tokenizer
-        by_word = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex
-        return cls(pa.array(entries, pa.binary()), encode, by_word)
+        return cls(pa.array(entries, pa.binary()), encode, by_word=is_plain)
 
     @classmethod
     def pieces(cls, path: str | Path) -> "Vocabulary":
