@@ -201,7 +201,7 @@ def in_reading_order(formatted: DataFrame) -> DataFrame:
 
 
 def parse_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """The turns of formatted rows: ``conv_id``, ``part``, ``turn`` from 0 in it, ``role``, ``text``.
+    """The turns of formatted rows: ``conv_id``, ``part``, ``turn`` from 0, ``role``, ``text``.
 
     A text that does not follow the template fails the job with ``MalformedChat``.
     """
@@ -212,4 +212,5 @@ def parse_conversations(formatted: DataFrame, template: Template = Template()) -
             for number, turn in enumerate(template.parse(text or "")):
                 yield conv_id, part, number, *turn
 
-    return formatted.select("conv_id", "part", "text").mapInArrow(batches_of(parsed, schema), schema)
+    texts = formatted.select("conv_id", "part", "text")
+    return texts.mapInArrow(batches_of(parsed, schema), schema)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from evenkeel.llm.running import running_totals
 from evenkeel.llm.tasks import WORD, document_key, settle, spare_name
 from evenkeel.operators.skew import lookup
-from evenkeel.workspace import release
 
 
 @dataclass(frozen=True)

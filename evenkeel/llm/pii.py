@@ -1,8 +1,8 @@
 """Finding and masking personal data: strict rules first, and a learned field for what they miss.
 
 The rules know e-mail addresses, IPv4 addresses, card numbers and international phone numbers. The
-field, a semi-Markov CRF, reads every text from end to end and adds other spellings of those, as well
-as names, addresses, dates of birth, national ids and secrets.
+field, a semi-Markov CRF, reads every text from end to end and adds other spellings of those, as
+well as names, addresses, dates of birth, national ids and secrets.
 """
 
 import re

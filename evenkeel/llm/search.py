@@ -9,7 +9,6 @@ of their blocks are never decompressed. Spark then merges the best documents of
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -54,7 +54,8 @@ def awkward_turns() -> list[tuple]:
     roles = ["user", "assistant"]
     return [
         *((1, n, roles[n % 2], INJECTION) for n in range(2)),
-        *[(2, 0, "user", None), (2, None, "assistant", "last"), (2, 1, None, ""), (2, 1, "a\nb", "c")],
+        *[(2, 0, "user", None), (2, None, "assistant", "last")],
+        *[(2, 1, None, ""), (2, 1, "a\nb", "c")],
         *[(3, 0, "assistant", "twice")] * 2,
         (None, 0, "assistant", "\\u{3c} é😀"),
         (None, None, None, None),
