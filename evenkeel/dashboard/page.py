@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,14 @@ from evenkeel.functions.columns import named, numeric_columns, text_columns
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows, rows_per_key
 from evenkeel.operators.enrich import shared_key
-from evenkeel.operators.facets import (
-    Selection,
-    Views,
-    facet_filter,
-    facet_options,
-    filtered_facets,
-    rows_by_view,
-)
+from evenkeel.operators.facets import facet_filter, facet_options
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.reshape import first_rows
 from evenkeel.operators.skew import lookup
+from evenkeel.operators.views import VIEW_ID, Selection, ViewIndex, Views, view_table
 from evenkeel.quality.cells import FacetSpellings
 from evenkeel.sources.tables import read_profiles, read_responses, read_views
-from evenkeel.workspace import concurrently, materialize, new_folder, small_table, store
+from evenkeel.workspace import concurrently, materialize, new_folder, store
 
 # The column of a saved view that holds each facet's chosen values.
 VIEW_COLUMNS = {
@@ -50,11 +45,10 @@ EARLY_YEARS_SELECTION: Selection = {
 }
 
 
-def saved_views(views: DataFrame) -> Views:
-    """The saved selections by id. They are settings, not data, and become part of the plan."""
-    rows = views.collect()
-    lists = {facet: column for facet, column in VIEW_COLUMNS.items() if column in views.columns}
-    return {row["view_id"]: {facet: row[column] for facet, column in lists.items()} for row in rows}
+def saved_views(views: DataFrame) -> DataFrame:
+    """The saved selections as a table of views, whose lists are named after their facets."""
+    lists = (F.col(own).alias(facet) for facet, own in VIEW_COLUMNS.items() if own in views.columns)
+    return views.select(VIEW_ID, *lists)
 
 
 class Dashboard:
@@ -71,8 +65,16 @@ class Dashboard:
         self._master = master.withColumns(
             {n: as_number(n) for n in text_columns(master) if n in MEANS}
         )
-        self._views = views
+        self._views = view_table(master.sparkSession, views)
         self._weight = weight
+        self._built_index, self._building = None, Lock()
+
+    @property
+    def _index(self) -> ViewIndex:
+        """Built by the first part of the page that needs it."""
+        with self._building:
+            self._built_index = self._built_index or ViewIndex(self._views, self._master)
+        return self._built_index
 
     def _cells(self, means: Sequence[str]) -> DataFrame:
         """Per view, level and bucket: the rows and the parts of the means. All else follows.
@@ -83,9 +85,9 @@ class Dashboard:
         charted = [name for name in (LEVEL, BUCKET) if name in self._master.columns]
         weight = named(self._weight) if self._weight else F.lit(1)
         parts = [part for name in means for part in mean_parts(name, weight)]
-        told_apart = dict.fromkeys([*filtered_facets(self._master, self._views), *charted])
+        told_apart = dict.fromkeys([*self._index.facets, *charted])
         alike = self._master.groupBy(*map(named, told_apart)).agg(F.sum(weight).alias("n"), *parts)
-        cells = rows_by_view(alike, self._views).groupBy("view_id", *charted)
+        cells = self._index.match(alike).groupBy("view_id", *charted)
         merged = [part for name in means for part in merged_parts(name)]
         return materialize(cells.agg(F.sum("n").alias("n"), *merged))
 
@@ -100,7 +102,7 @@ class Dashboard:
             *[merged_mean(name).alias(MEANS[name]) for name in means],
             *[F.sum(rows).alias(name) for name, rows in bars.items()],
         )
-        ids = small_table(cells.sparkSession, zip(self._views), "view_id bigint")
+        ids = self._views.select("view_id")
         page = ids.join(totals, "view_id", "left").fillna(0, ["n_rows", *bars])
         if LEVEL not in means:
             return page
@@ -115,11 +117,14 @@ class Dashboard:
     def preview(
         self, order_by: Sequence[str] = PREVIEW_ORDER, limit: int = PREVIEW_ROWS
     ) -> DataFrame:
-        """Per view, its first rows by those of the ``order_by`` columns that exist; nulls last."""
+        """Per view, its first rows by those of the ``order_by`` columns that exist; nulls last.
+
+        Only the first rows of each combination of facets can be among them, and meet the views.
+        """
         names = [name for name in order_by if name in self._master.columns] or self._master.columns
         order = [named(name).asc_nulls_last() for name in names]
-        kept = rows_by_view(self._master, self._views)
-        rows = first_rows(kept, ["view_id"], order, limit, "_position")
+        leading = first_rows(self._master, self._index.facets, order, limit, "_position")
+        rows = first_rows(self._index.match(leading), ["view_id"], order, limit, "_position")
         if self._weight:
             copies = F.sequence(F.lit(1), F.least(named(self._weight), F.lit(limit)))
             repeated = rows.withColumn(self._weight, F.explode(copies))

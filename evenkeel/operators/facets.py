@@ -1,22 +1,32 @@
-"""Sidebar filters: any chosen value within a facet, and all facets together.
+"""Sidebar filters: the rows behind one selection, and the options that every view's filters offer.
 
-Values are compared exactly and null never matches. A facet with nothing chosen, or one that the
-table lacks, filters nothing. Selections become literals in the plan, so there is no join. A single
-selection reaches the Parquet scan, and any number of them share one scan.
+A selection keeps any chosen value within a facet, and all facets together. Values are compared
+exactly and null never matches. A facet with nothing chosen, or one that the table lacks, filters
+nothing.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from evenkeel.config import FACETS
 from evenkeel.functions.columns import all_of, named, numeric_columns
-
-Selection = Mapping[str, Sequence | None]
-Views = Mapping[int, Selection]
+from evenkeel.operators.sequences import OrderedGroups
+from evenkeel.operators.skew import balanced_join
+from evenkeel.operators.views import (
+    VIEW_ID,
+    Selection,
+    ViewIndex,
+    Views,
+    chosen_values,
+    shared_facets,
+    view_table,
+)
+from evenkeel.workspace import materialize, small_table
+
+_OPTIONS = "view_id bigint, facet string, option string, position int"
 
 
 def _conditions(table: DataFrame, selection: Selection) -> dict[str, Column]:
@@ -37,88 +47,56 @@ def _conditions(table: DataFrame, selection: Selection) -> dict[str, Column]:
 
 
 def facet_filter(table: DataFrame, selection: Selection) -> DataFrame:
-    """The rows that one selection keeps."""
+    """The rows that one selection keeps. Its values become literals, which reach the scan."""
     return table.where(all_of(_conditions(table, selection).values()))
 
 
-def _view_list(table: DataFrame, views: Views, facets: Sequence[str]) -> Column:
-    """All views as one constant array of structs, which have an ``id`` and a list for each facet.
-
-    The plan has the same shape for any number of views. A list is null if nothing is chosen.
-    """
-
-    def text(value: object) -> str | None:
-        is_whole = isinstance(value, float) and value.is_integer()
-        return value if value is None else str(int(value) if is_whole else value)
-
-    entries = [
-        {"id": view_id}
-        | {f"f{at}": [*map(text, selection.get(f) or ())] or None for at, f in enumerate(facets)}
-        for view_id, selection in views.items()
+def _offers(table: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Each distinct ``option`` of the facet at each ``_depth``, with the values above it."""
+    numeric = numeric_columns(table)
+    values = [
+        F.struct(
+            named(facet).cast("string").alias("option"),
+            (named(facet) if facet in numeric else F.lit(0)).cast("double").alias("number"),
+        )
+        for facet in facets
     ]
-
-    def schema(kinds: Sequence[str]) -> str:
-        lists = "".join(f", f{at}: array<{kind}>" for at, kind in enumerate(kinds))
-        return f"array<struct<id: bigint{lists}>>"
-
-    kinds = [table.schema[name].dataType.simpleString() for name in facets]
-    as_text = F.from_json(F.lit(json.dumps(entries)), schema(["string"] * len(facets)))
-    return as_text.try_cast(schema(kinds))
-
-
-def _passes(view: Column, facets: Sequence[str]) -> list[Column]:
-    """Whether a row passes each facet of one entry of ``_view_list``; never null."""
-    lists = (view[f"f{at}"] for at in range(len(facets)))
-    return [
-        chosen.isNull() | F.array_contains(chosen, named(name)).eqNullSafe(True)
-        for chosen, name in zip(lists, facets)
+    combinations = table.select(*map(named, facets)).distinct()
+    offers = combinations.select("*", F.posexplode(F.array(*values)).alias("_depth", "_offer"))
+    above = (F.when(F.col("_depth") > at, named(one)).alias(one) for at, one in enumerate(facets))
+    return offers.where(F.col("_offer.option") != "").select("_depth", "_offer", *above).distinct()
+
+
+def _cascades(table: DataFrame, views: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """For each view and ``_depth``, the lists above it, and a name that equal ones share."""
+    depths = views.select("*", F.explode(F.lit(list(range(len(facets))))).alias("_depth"))
+    above = [
+        F.when(F.col("_depth") > at, chosen_values(table, facet)).alias(facet)
+        for at, facet in enumerate(facets)
+        if facet in shared_facets(table, views)
     ]
-
-
-def filtered_facets(table: DataFrame, views: Views) -> list[str]:
-    """The table's columns in which any view has chosen something."""
-    used = {facet for selection in views.values() for facet, chosen in selection.items() if chosen}
-    return [name for name in table.columns if name in used]
-
-
-def rows_by_view(table: DataFrame, views: Views) -> DataFrame:
-    """Each row once for every view that keeps it, with that ``view_id``."""
-    facets = filtered_facets(table, views)
-    keeping = F.filter(_view_list(table, views, facets), lambda view: all_of(_passes(view, facets)))
-    return table.select("*", F.explode(keeping["id"]).alias("view_id"))
+    name = F.sha2(F.to_json(F.struct("_depth", *above)), 256).alias("_cascade")
+    return depths.select(VIEW_ID, name, "_depth", *above)
 
 
 def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS) -> DataFrame:
     """The options of every view's filters: ``view_id``, ``facet``, ``option`` and ``position``.
 
     A filter offers the values, other than null and empty text, of the rows that the filters above
-    it keep. Numbers are ordered as numbers and text by code point.
+    it keep. Numbers are ordered as numbers and text by code point. The filters above are themselves
+    a view, and all views that agree in them share the work.
     """
     facets = [facet for facet in facets if facet in table.columns]
-    numeric = numeric_columns(table)
-
-    def depth(view: Column) -> Column:
-        """How many facets see a row: all up to and including the first that rejects it."""
-        rejections = [F.when(~test, seen) for seen, test in enumerate(_passes(view, facets), 1)]
-        seen_by = F.coalesce(*rejections, F.lit(len(facets)))
-        return F.struct(view["id"].alias("view_id"), seen_by.alias("_depth"))
-
-    offers = [
-        F.struct(
-            F.lit(facet),
-            named(facet).cast("string"),
-            named(facet) if facet in numeric else F.lit(0),
-        )
-        .cast("struct<facet: string, option: string, number: double>")
-        for facet in facets
-    ]
-    offered = F.array(*offers).cast("array<struct<facet: string, option: string, number: double>>")
-    combinations = table.select(*map(named, facets)).distinct().withColumn("_offers", offered)
-    depths = F.transform(_view_list(table, views, facets), depth)
-    seen = combinations.select("_offers", F.inline(depths))
-    options = seen.select("view_id", F.inline(F.slice("_offers", 1, F.col("_depth"))))
-    position = F.row_number().over(
-        Window.partitionBy("view_id", "facet").orderBy("number", "option")
-    )
-    distinct = options.where(F.col("option") != "").distinct()
-    return distinct.select("view_id", "facet", "option", position.alias("position"))
+    if not facets:
+        return small_table(table.sparkSession, [], _OPTIONS)
+    offers = materialize(_offers(table, facets))
+    cascades = _cascades(table, view_table(table.sparkSession, views), facets)
+    distinct = cascades.drop(VIEW_ID).withColumnRenamed("_cascade", VIEW_ID).distinct()
+    seen = ViewIndex(distinct, offers, within="_depth").match(offers)
+    options = materialize(seen.select(F.col(VIEW_ID).alias("_cascade"), "_offer.*").distinct())
+    ordered = OrderedGroups(options, ["_cascade"], ["number", "option"])
+    numbered = ordered.running_sum(F.lit(1), "position", "_options")
+    shown = balanced_join(cascades.select(VIEW_ID, "_cascade", "_depth"), numbered, ["_cascade"])
+    facet = F.lit(facets)[F.col("_depth")].alias("facet")
+    position = F.col("position").cast("int")
+    return shown.where(F.isnotnull("option")).select(VIEW_ID, facet, "option", position)

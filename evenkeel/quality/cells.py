@@ -12,9 +12,9 @@ from evenkeel.functions.cells import as_date, as_number, as_timestamp
 from evenkeel.functions.columns import text_columns
 from evenkeel.functions.names import trim_white_space
 from evenkeel.operators import casting
-from evenkeel.operators.facets import Views
 from evenkeel.operators.reshape import stack_columns
 from evenkeel.operators.skew import lookup
+from evenkeel.operators.views import VIEW_ID, Views, view_table
 from evenkeel.sources.tables import read_responses, read_survey_tables
 from evenkeel.workspace import concurrently, materialize, new_folder, small_table, store
 
@@ -90,29 +90,28 @@ class FacetSpellings:
 
     def of_views(self, views: Views) -> Views:
         """A chosen value of no known category becomes null, which matches nothing."""
-        chosen = {
-            (facet, str(value))
-            for selection in views.values()
-            for facet in self._facets
-            for value in selection.get(facet) or ()
-            if value is not None
-        }
-        if not chosen:
+        if not self._facets:
+            return views
+        views = view_table(self._known.sparkSession, views)
+        facets = [facet for facet in self._facets if facet in views.columns]
+        if not facets:
             return views
-        values = small_table(self._known.sparkSession, chosen, "facet string, chosen string")
-        matched = values.select("*", _category("chosen")).join(self._known, ["facet", "category"])
-        found = matched.select("facet", "chosen", "canonical").distinct().collect()
-        usual = {(facet, value): canonical for facet, value, canonical in found}
-
-        def respell(facet: str, values: Sequence | None) -> Sequence | None:
-            if facet not in self._facets or not values:
-                return values
-            return [None if value is None else usual.get((facet, str(value))) for value in values]
-
-        return {
-            view_id: {facet: respell(facet, values) for facet, values in selection.items()}
-            for view_id, selection in views.items()
+        texts = views.withColumns({facet: F.col(facet).cast("array<string>") for facet in facets})
+        lists = stack_columns(texts, facets, "facet", "chosen", keep=[VIEW_ID])
+        chosen = lists.withColumn("chosen", F.explode(F.array_compact("chosen")))
+        usual = self._known.select("facet", "category", "canonical").distinct()
+        found = lookup(chosen.select("*", _category("chosen")), usual, ["facet", "category"])
+        own = {facet: F.when(F.col("facet") == facet, F.col("canonical")) for facet in facets}
+        sets = (F.collect_set(value).alias(f"_{facet}") for facet, value in own.items())
+        respelled = found.groupBy(VIEW_ID).agg(*sets)
+        # The null keeps a list from becoming empty, which would select everything.
+        nothing = F.array(F.lit(None).cast("string"))
+        replaced = {
+            facet: F.when(F.size(facet) > 0, F.concat(F.coalesce(f"_{facet}", nothing), nothing))
+            for facet in facets
         }
+        joined = views.join(respelled, VIEW_ID, "left")
+        return materialize(joined.withColumns(replaced).select(views.columns))
 
 
 def convert_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:

@@ -23,11 +23,12 @@ from evenkeel.operators.casting import auto_cast, cast_keeping_text, clean_heade
 from evenkeel.operators.components import connected_components
 from evenkeel.operators.dedup import distinct_rows, rows_not_in
 from evenkeel.operators.enrich import RepeatedKeys, enrich
-from evenkeel.operators.facets import facet_filter, facet_options, rows_by_view
+from evenkeel.operators.facets import facet_filter, facet_options
 from evenkeel.operators.forest import block_roots
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.sequences import OrderedGroups
 from evenkeel.operators.skew import balanced_join, hot_keys
+from evenkeel.operators.views import rows_by_view
 from evenkeel.workspace import materialize, release, small_table
 from tests.support import assert_same_rows, rows_of, settings
 

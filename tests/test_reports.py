@@ -6,7 +6,7 @@ import pytest
 
 from evenkeel import dashboard, reports
 from evenkeel.models import clusters
-from evenkeel.operators.facets import rows_by_view
+from evenkeel.operators.views import rows_by_view
 from evenkeel.sources import tables
 from evenkeel.workspace import materialize, small_table
 from tests.support import assert_same_rows, final_plan, rows_of, write_data_dir
@@ -95,7 +95,7 @@ def test_any_number_of_views_takes_one_scan(spark):
     table = materialize(spark.range(5).toDF("year"))
     kept = rows_by_view(table, {n: {"year": [n % 7]} for n in range(14_000)})
     assert kept.count() == 10_000
-    assert final_plan(kept).count("FileScan") == 1
+    assert final_plan(kept).count("FileScan parquet [year") == 1
 
 
 def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
