@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import Any
 
@@ -38,15 +38,6 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The path and the time of change, in milliseconds, of each file of no bytes below a folder."""
-    system, location = _locate(spark, folder)
-    files = system.listFiles(location, True)
-    while files.hasNext():
-        if not (file := files.next()).getLen():
-            yield file.getPath().toString(), file.getModificationTime()
-
-
 def fit_within(spark: SparkSession, uris: Sequence[str], limit: int) -> bool:
     """Whether some files together hold at most ``limit`` bytes. Stops looking once they do not."""
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -71,16 +62,17 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The value in a small JSON file; None if the file is absent or was left empty by a stop."""
+    """The value in a small JSON file; None if the file is absent or was cut off by a stop."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        text = bytes(stream.readAllBytes())
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
     finally:
         stream.close()
-    return json.loads(text) if text else None
 
 
 def create_scratch(spark: SparkSession, path: str) -> None:
@@ -92,7 +84,7 @@ def create_scratch(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application wrote inside its own scratch folder."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in this application."""
     system, location = _locate(spark, path)
     system.delete(location, True)

@@ -19,7 +19,6 @@ from evenkeel.config import (
     LEVEL,
     MASTER_TABLE,
     PRIMARY_FILE,
-    REQUIRED_FILES,
     SECONDARY_FILE,
     STAMP,
 )
@@ -33,7 +32,7 @@ from evenkeel.operators.skew import balanced_join, lookup
 from evenkeel.plans.extract import MISSING, find_missing, resolve_inputs, stage_inputs
 from evenkeel.plans.transform import now
 from evenkeel.sources.csv_documents import CsvDocuments
-from evenkeel.sources.landing import read_drop_folders, read_drop_records
+from evenkeel.sources.landing import list_drops, read_drop_records
 from evenkeel.sources.tables import read_landing
 from evenkeel.workspace import concurrently, materialize, new_folder, store
 
@@ -159,9 +158,9 @@ def run_drop_folders(
     """``run_drops`` for real folders. Files are read in place and by line, whatever their size."""
     if not output:
         raise ValueError("The run needs an output folder.")
-    landing = materialize(read_drop_folders(spark, root).drop("content"))
+    landing = list_drops(spark, root)
     missing = store(find_missing(landing), f"{output}/extract/{MISSING}")
-    lines = materialize(read_drop_records(spark, root))
+    lines = read_drop_records(spark, root)
     chosen = resolve_inputs(landing).join(lines.where("is_header"), "file_id", "left")
     headers = materialize(chosen.withColumn("header", csv_text.header_fields(F.col("record"))))
     layouts = materialize(_layouts(headers))

@@ -1,5 +1,7 @@
 """The landing table, which has one row per delivered file, and how real folders become one."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from evenkeel import filesystem
 from evenkeel.config import REQUIRED_FILES
 from evenkeel.functions.names import STANDARD
 from evenkeel.sources.csv_records import read_records
+from evenkeel.sources.folders import list_files, spread
+from evenkeel.sources.task_files import chunks, for_each
 from evenkeel.workspace import small_table
 
 EXTENSION = ".csv"
@@ -37,33 +41,41 @@ def supplied_name() -> Column:
     return F.when(is_candidate() & name.isin(*REQUIRED_FILES), name)
 
 
-def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The landing table of a folder that has one subfolder per drop.
+def list_drops(spark: SparkSession, root: str) -> DataFrame:
+    """The landing table, without content, of a folder that has one subfolder per drop.
 
-    Here ``drop_id`` is the subfolder's name and ``file_id`` the file's path below ``root``; times
-    are in UTC. CSV files that lie in ``root`` itself form the drop ``.``. Empty files count, though
-    Spark's reader skips them. Names that start with ``.`` or ``_`` are hidden.
+    It has the files at the top of each drop, hidden and empty ones too, with their ``path``,
+    ``size_bytes`` and ``modified_ns``. ``drop_id`` is the subfolder's name and ``file_id`` the path
+    below ``root``; times are in UTC. CSV files that lie in ``root`` itself form the drop ``.``.
     """
-    read = spark.read.load(filesystem.literal(root), format="binaryFile", recursiveFileLookup=True)
-    prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
-    empty = small_table(spark, filesystem.empty_files(spark, root), "path string, millis bigint")
-    below = F.substr("path", F.lit(len(prefix) + 1))
-    files = read.select("path", "modificationTime", "content").union(
-        empty.where(~below.rlike(r"(^|/)[._]")).select(
-            "path", F.timestamp_millis("millis"), F.lit(b"")
-        )
-    )
-    nested = below.contains("/")
-    local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return files.where(nested | below.endswith(EXTENSION)).select(
-        below.alias("file_id"),
-        F.when(nested, F.substring_index(below, "/", 1)).otherwise(".").alias("drop_id"),
-        F.substr(below, F.instr(below, "/") + 1).alias("file_path"),
-        F.convert_timezone(F.current_timezone(), F.lit("UTC"), local_time).alias("modified_at"),
-        F.col("content").cast("string"),
+    is_nested = F.col("folder") != ""
+    files = list_files(spark, root, depth=1).where(is_nested | F.col("name").endswith(EXTENSION))
+    micros = F.expr("modified_ns DIV 1000 * INTERVAL '0.000001' SECOND")
+    return files.select(
+        F.concat("folder", "name").alias("file_id"),
+        F.when(is_nested, F.substring_index("folder", "/", 1)).otherwise(".").alias("drop_id"),
+        F.col("name").alias("file_path"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + micros).alias("modified_at"),
+        "size_bytes",
+        "modified_ns",
+        "path",
     )
 
 
+def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The whole landing table of such a folder, to pack many small files into one Parquet table.
+
+    Each file becomes one cell. Files of any size are staged by ``extract.stage_folders``.
+    """
+
+    def read(path: str, size_bytes: int, **_) -> Iterator[dict]:
+        yield {"bytes": b"".join(chunks(path, 0, size_bytes))}
+
+    files = for_each(spread(list_drops(spark, root), 0), read, "bytes binary")
+    content = F.col("bytes").cast("string").alias("content")
+    return files.select("file_id", "drop_id", "file_path", "modified_at", content)
+
+
 def read_drop_records(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the CSV files below ``root``: ``file_id``, ``is_header`` and ``record``."""
     prefix = filesystem.qualified(spark, root).rstrip("/") + "/"

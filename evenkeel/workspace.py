@@ -17,7 +17,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +90,14 @@ def materialize(table: DataFrame, **options: str) -> DataFrame:
     return stored
 
 
+def measured(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize`` a table, and take some aggregates of it in the same pass."""
+    seen = Observation()
+    numbered = (aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates))
+    stored = materialize(table.observe(seen, *numbered))
+    return stored, [seen.get[str(number)] for number in range(len(aggregates))]
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned and that nothing will read again.
 
@@ -97,7 +105,7 @@ def release(*tables: DataFrame) -> None:
     """
     for table in tables:
         if path := _scratch_tables.pop(table, None):
-            filesystem.remove_scratch(table.sparkSession, path)
+            filesystem.remove_own(table.sparkSession, path)
 
 
 @contextmanager
