@@ -19,19 +19,19 @@ _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 _RECORD_OVER_LINES = rf"(?!{_LINE_END}|\z){_FIELD_OVER_LINES}(?:,{_FIELD_OVER_LINES})*+"
 
 
-def _without_bom(text: Column) -> Column:
+def without_bom(text: Column) -> Column:
     return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def lines(text: Column) -> Column:
     """All lines of a file without their line ends, empty ones included."""
-    return F.split(F.replace(_without_bom(text), F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(F.replace(without_bom(text), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def records(text: Column, multiline: bool = False) -> Column:
     """The non-empty records of a file, header first. ``multiline`` lets quotes span lines."""
     if multiline:
-        return F.regexp_extract_all(_without_bom(text), F.lit(_RECORD_OVER_LINES), 0)
+        return F.regexp_extract_all(without_bom(text), F.lit(_RECORD_OVER_LINES), 0)
     return F.array_remove(lines(text), "")
 
 
