@@ -3,7 +3,9 @@
 An update is stored as a new layer of Parquet files, and readers resolve the layers. Now and then
 the newest layers are merged into one, so a row is rewritten a logarithmic number of times. A small
 manifest names the layers in use and is written last, so a stop at any moment leaves the table as it
-was before or after the update. A table expects one writer at a time.
+was before or after the update. Layers that were merged away rest for many updates before their
+folders are written again, so readers that opened them can finish. A table expects one writer at a
+time.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from evenkeel import filesystem
 from evenkeel.functions.columns import named
+from evenkeel.sources.versions import Pointer
 from evenkeel.workspace import small_table, store
 
 # The column by which ``resolve`` can tell newer rows from older ones.
 LAYER = "_layer"
 MAX_LAYERS = 12
+RESTING_UPDATES = 24
 
 Resolve = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +33,8 @@ Resolve = Callable[[DataFrame], DataFrame]
 class _Layer(NamedTuple):
     folder: int
     rows: int
+    # The update that merged it away.
+    retired: int | None = None
 
 
 def newest(keys: Sequence[str]) -> Resolve:
@@ -48,6 +54,7 @@ class LayeredTable:
         resolve: reduces the rows of several layers to the table's rows. It must give the same
             whether it sees all layers at once or some of them resolved before.
         order: columns to sort each file by, so that readers can skip by them.
+        resting: for how many further updates and merges the rows of a ``read`` stay readable.
     """
 
     def __init__(
@@ -57,21 +64,21 @@ class LayeredTable:
         schema: StructType,
         resolve: Resolve,
         order: Sequence[str] = (),
+        resting: int = RESTING_UPDATES,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._resolve, self._order = resolve, list(order)
+        self._resolve, self._order, self._resting = resolve, list(order), resting
+        self._pointer = Pointer(spark, f"{path}/_layers")
 
-    def _manifest_path(self, version: int) -> str:
-        """Two files take turns, so a stop while one is written leaves the other."""
-        return f"{self._path}/_layers-{version % 2}.json"
-
-    def _manifest(self) -> tuple[int, list[_Layer]]:
-        copies = (filesystem.read_json(self._spark, self._manifest_path(n)) for n in (0, 1))
-        version, layers = max(filter(None, copies), default=(0, []))
-        return version, [_Layer(*layer) for layer in layers]
+    def _manifest(self) -> tuple[int, list[_Layer], list[_Layer]]:
+        """The number of updates so far, the layers in use, and those that still rest."""
+        version, entries = self._pointer.read([])
+        layers = [_Layer(*entry) for entry in entries]
+        resting = [one for one in layers if one.retired and version - one.retired < self._resting]
+        return version, [one for one in layers if not one.retired], resting
 
     def _commit(self, version: int, layers: Sequence[_Layer]) -> None:
-        filesystem.write_json(self._spark, self._manifest_path(version), [version, layers])
+        self._pointer.write(version, layers)
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/layer-{number}"
@@ -96,17 +103,17 @@ class LayeredTable:
         return not self._manifest()[1]
 
     def read(self) -> DataFrame:
-        """The rows as they are now. A later merge of layers may reuse their folders."""
+        """The rows as they are now, whatever the next ``resting`` updates do."""
         return self._resolved(self._manifest()[1])
 
     def add(self, rows: DataFrame) -> None:
         """Store rows, already resolved among themselves, as the newest layer."""
-        version, layers = self._manifest()
-        added = self._write(rows, layers)
+        version, layers, resting = self._manifest()
+        added = self._write(rows, layers + resting)
         if not added.rows:
             return
         layers.append(added)
-        self._commit(version + 1, layers)
+        self._commit(version + 1, layers + resting)
         if len(layers) > MAX_LAYERS:
             # An older layer joins the merge only once the newer ones together rival it.
             first = len(layers) - 2
@@ -116,7 +123,8 @@ class LayeredTable:
 
     def compact(self, first: int = 0) -> None:
         """Merge the layers from ``first`` on; by default all, after which reads need no shuffle."""
-        version, layers = self._manifest()
+        version, layers, resting = self._manifest()
         if len(layers) > first + 1:
-            merged = self._write(self._resolved(layers[first:]), layers)
-            self._commit(version + 1, [*layers[:first], merged])
+            merged = self._write(self._resolved(layers[first:]), layers + resting)
+            retired = [layer._replace(retired=version + 1) for layer in layers[first:]]
+            self._commit(version + 1, [*layers[:first], merged, *resting, *retired])

@@ -30,9 +30,9 @@ from tests.support import (
 )
 
 
-def keyed(spark, path, rows):
+def keyed(spark, path, rows, **options):
     table = small_table(spark, rows, "key int, value string")
-    return LayeredTable(spark, str(path), table.schema, newest(["key"])), table
+    return LayeredTable(spark, str(path), table.schema, newest(["key"]), **options), table
 
 
 def test_a_small_update_over_many_keys_rewrites_no_old_file(spark, tmp_path):
@@ -47,7 +47,7 @@ def test_a_small_update_over_many_keys_rewrites_no_old_file(spark, tmp_path):
 
 def test_small_layers_are_merged_without_touching_the_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layered, "MAX_LAYERS", 3)
-    stored, rows = keyed(spark, tmp_path, [(key, "old") for key in range(500)])
+    stored, rows = keyed(spark, tmp_path, [(key, "old") for key in range(500)], resting=0)
     stored.add(rows)
     before = file_versions(tmp_path)
     for step in range(6):
@@ -61,6 +61,20 @@ def test_small_layers_are_merged_without_touching_the_large_one(spark, tmp_path,
     assert_same_rows(stored.read(), expected)
 
 
+def test_an_open_reader_outlasts_merges_and_later_updates(spark, tmp_path):
+    stored, rows = keyed(spark, tmp_path, [(1, "first")], resting=3)
+    stored.add(rows)
+    stored.add(keyed(spark, tmp_path, [(2, "second")])[1])
+    opened = stored.read()
+    for step in range(5):
+        stored.compact()
+        stored.add(keyed(spark, tmp_path, [(1, str(step))])[1])
+        if step < 2:
+            assert_same_rows(opened, [(1, "first"), (2, "second")])
+    assert_same_rows(stored.read(), [(1, "4"), (2, "second")])
+    assert len(list(tmp_path.glob("layer-*"))) <= 6
+
+
 def test_a_stop_before_or_within_a_commit_leaves_the_table_as_it_was(spark, tmp_path):
     stored, rows = keyed(spark, tmp_path, [(1, "old")])
     stored.add(rows)
