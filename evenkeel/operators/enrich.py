@@ -37,6 +37,13 @@ def _comparable(left: DataFrame, right: DataFrame, key: str) -> Column:
     return canonical_number(named(key).cast("string"))
 
 
+def partner_columns(left: DataFrame, added: DataFrame) -> list[Column]:
+    """The columns that a join adds, under names that ``left`` does not use."""
+    wanted = [name + RIGHT_SUFFIX if name in left.columns else name for name in added.columns]
+    names = unique_names([*left.columns, *wanted])[len(left.columns) :]
+    return [named(old).alias(new) for old, new in zip(added.columns, names)]
+
+
 def enrich(
     left: DataFrame,
     right: DataFrame,
@@ -61,10 +68,7 @@ def enrich(
     if key in floating_columns(right):
         right = right.where(is_finite(key))
 
-    added = [name for name in right.columns if name != key]
-    wanted = [name + RIGHT_SUFFIX if name in left.columns else name for name in added]
-    names = unique_names([*left.columns, *wanted])[len(left.columns) :]
-    partners = right.select(value.alias("_on"), *(named(a).alias(b) for a, b in zip(added, names)))
+    partners = right.select(value.alias("_on"), *partner_columns(left, right.drop(key)))
     if (
         validate
         and not partners.select("_on").dropna().groupBy("_on").count().where("count > 1").isEmpty()

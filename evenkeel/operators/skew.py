@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel import filesystem
@@ -15,7 +15,9 @@ SPLITS = "_splits"
 _PARTS_PER_PARTITION = 4
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    table: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many parts to split each.
 
     A key is hot if it alone holds more rows than an average shuffle partition. There are thus
@@ -23,7 +25,7 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     None if no key is hot. A null key counts like any other.
     """
     spark = table.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = partitions or shuffle_partitions(spark)
     columns = [named(key) for key in keys]
     sizes = table.groupingSets([columns, []], *columns).agg(
         F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
@@ -59,7 +61,7 @@ def _spark_will_broadcast(table: DataFrame) -> bool:
     return bool(files) and filesystem.fit_within(spark, files, broadcast_bytes(spark))
 
 
-def _row_hash(table: DataFrame) -> Column:
+def row_hash(table: DataFrame) -> Column:
     """A hash of the whole row, which a task that is run again computes alike."""
     values = [
         F.to_json(named(name)) if "map<" in kind else named(name) for name, kind in table.dtypes
@@ -69,7 +71,7 @@ def _row_hash(table: DataFrame) -> Column:
 
 def _scatter(table: DataFrame, hot: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
     """Send each row of a hot key to one of its parts."""
-    chosen = F.when(F.col(SPLITS).isNotNull(), F.pmod(_row_hash(table), F.col(SPLITS))).otherwise(0)
+    chosen = F.when(F.col(SPLITS).isNotNull(), F.pmod(row_hash(table), F.col(SPLITS))).otherwise(0)
     return left_join(table, hot, keys, nulls_match=True).withColumn(part, chosen).drop(SPLITS)
 
 
@@ -150,3 +152,31 @@ def rows_with_keys(
         rows, keys.withColumn("_listed", F.lit(True)), keys.columns, left_keys=left_keys
     )
     return marked.where("_listed").drop("_listed")
+
+
+def latest_before(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    moment: str,
+    value: str,
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Add to each row the ``value`` of its key's last event at or before its ``moment``, or null.
+
+    Rows and events are sorted together and values carried forward, so nothing is multiplied. The
+    rows of a hot key are scattered over several tasks, and its events are copied to each.
+
+    Args:
+        events: at most one for each key and moment, and none in which either is null.
+    """
+    groups = [key]
+    if (hot := hot_keys(rows if left_keys is None else left_keys, [key])) is not None:
+        rows = _scatter(rows, hot, [key], "_part")
+        events = _replicate(events, hot, [key], "_part").drop(SPLITS)
+        groups.append("_part")
+    in_order = Window.partitionBy(*groups).orderBy(named(moment), named(value).isNull())
+    carried = F.last(named(value), True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    both = rows.unionByName(events, allowMissingColumns=True).withColumn("_carried", carried)
+    kept = both.where(named(value).isNull()).drop(value, "_part")
+    return kept.withColumnRenamed("_carried", value)

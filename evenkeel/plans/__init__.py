@@ -1,5 +1,6 @@
 """The batch jobs that store tables: extract, transform, load, export and incremental updates."""
 
+from evenkeel.plans.colocated import bucketed_master
 from evenkeel.plans.combine import csv_read_responses
 from evenkeel.plans.days import replace_late_days
 from evenkeel.plans.drops import run_drops_to_master
@@ -16,6 +17,7 @@ from evenkeel.plans.transform import (
 )
 
 __all__ = [
+    "bucketed_master",
     "csv_read_responses",
     "curate_confirmed_forms",
     "export_master_csv",
