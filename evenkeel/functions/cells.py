@@ -19,6 +19,8 @@ _PRECISE_TIMESTAMP = rf"\A{_DATE}({_TIME}(\.[0-9]{{1,6}})?)?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _STRICT_INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN"
+# How Java and Python write a double that is very large or very small.
+_SCIENTIFIC = r"-?[0-9](\.[0-9]+E-?[0-9]+|(\.[0-9]+)?e[+-][0-9]{2,3})|NaN"
 _INFINITY = r"[+-]?(?i:inf|infinity)"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
@@ -77,9 +79,9 @@ def _bits(*types: str) -> int:
 def fitting_types(cell: str | Column, exported: bool = False, strict: bool = False) -> Column:
     """The set of ``INFERRED_TYPES`` that can hold a cell, as bits; null for a null cell.
 
-    ``bit_and`` over a column leaves the types that hold all of its cells. ``exported`` also admits
-    what programs write and people do not: infinities and fractions of a second. ``strict`` admits
-    only numbers of the form ``NUMBER``.
+    ``bit_and`` over a column leaves the types that hold all of its cells. ``strict`` admits only
+    numbers of the form ``NUMBER``. ``exported`` also admits what programs write and people do not:
+    exponents, infinities and fractions of a second.
     """
     text = named(cell)
     # A cast that fails is slow, so the range of int is tested on the wider type.
@@ -90,10 +92,12 @@ def fitting_types(cell: str | Column, exported: bool = False, strict: bool = Fal
         .otherwise(_bits("double"))
     )
     temporal = F.when(F.length(text) == len("yyyy-MM-dd"), _bits("date", "timestamp"))
-    decimal = f"{_DECIMAL}|{_INFINITY}" if exported else _DECIMAL
+    decimal = NUMBER if strict else _DECIMAL
+    if exported:
+        decimal += f"|{_SCIENTIFIC}|{_INFINITY}"
     return (
         F.when(text.rlike(_STRICT_INTEGER if strict else _INTEGER), whole)
-        .when(text.rlike(NUMBER if strict else rf"\A({decimal})\z"), _bits("double"))
+        .when(text.rlike(rf"\A({decimal})\z"), _bits("double"))
         .when(as_timestamp(text, exported).isNotNull(), temporal.otherwise(_bits("timestamp")))
         .when(text.rlike(_BOOLEAN), _bits("boolean"))
         .when(text.isNotNull(), 0)

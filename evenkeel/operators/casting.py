@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.config import HAND_TYPED, MEASURES, TEMPORAL_HINTS
+from evenkeel.config import FACETS, HAND_TYPED, MEASURES, TEMPORAL_HINTS
 from evenkeel.functions import cells
 from evenkeel.functions.columns import named, text_columns
 from evenkeel.functions.names import STANDARD, NameRule, unique_names
@@ -50,17 +50,22 @@ def _cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def infer_types(
-    table: DataFrame, exclude: Collection[str] = (), keep_codes: bool = False
+    table: DataFrame, exclude: Collection[str] = (), keep_codes: bool = False, strict: bool = False
 ) -> DataFrame:
     """Give each text column of a CSV file the narrowest type that holds all of its cells.
 
     With ``keep_codes``, a number such as ``01`` is taken for a code and keeps its column as text,
-    where it differs from ``1``. The measures of a response are never codes.
+    where it differs from ``1``. In a facet, so is one such as ``7.10``. The measures of a response
+    are never codes. With ``strict``, hand-typed forms such as ``+4`` and ``.5`` are no numbers.
     """
     names = [name for name in text_columns(table) if name not in exclude]
+    if not names:
+        return table
     coded = [at for at, name in enumerate(names) if keep_codes and name not in MEASURES]
+    facets = [at for at in coded if names[at] in FACETS]
     is_code = F.col("position").isin(coded) & cells.is_zero_padded("cell")
-    types = F.when(is_code, 0).otherwise(cells.fitting_types("cell", exported=True))
+    is_code |= F.col("position").isin(facets) & F.col("cell").rlike(r"\.[0-9]+0\z")
+    types = F.when(is_code, 0).otherwise(cells.fitting_types("cell", exported=True, strict=strict))
     fitting = F.bit_and(types).alias("types")
     found = _cells(table, names).groupBy("position").agg(fitting)
     kinds = found.select("position", cells.narrowest_type(F.col("types"))).collect()

@@ -75,6 +75,14 @@ def test_files_without_a_shared_key_or_a_numeric_level_still_transform(spark, tm
     assert rows_of(stored[MASTER_TABLE]) == rows_of(stored[CURATED_STUDENT])
 
 
+def test_undeclared_cells_that_look_like_one_number_stay_different_rows(spark, tmp_path):
+    primary = "Student ID,Course,Room,Stress Level\n1,7.1,2.5,4\n1,7.10,2.5,4\n1,7.1,2.50,4\n"
+    files = BOTH_FILES | {"Stress_Dataset.csv": primary + "1,7.1,2.5,4.0\n"}
+    source = write_files(tmp_path / "raw", files)
+    student = transform.transform_folder(spark, source, str(tmp_path / "out"))[CURATED_STUDENT]
+    assert_same_rows(student.select("course", "room"), [("7.1", 2.5), ("7.10", 2.5), ("7.1", 2.5)])
+
+
 def test_parts_of_a_file_must_have_the_same_header(spark, tmp_path):
     write_files(tmp_path, {"part-0.csv": "Age,Year\n20,1\n", "part-1.csv": "Year,Age\n2,21\n"})
     with pytest.raises(Exception, match="header does not conform"):
