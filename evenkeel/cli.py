@@ -6,24 +6,29 @@ import os
 import time
 from collections.abc import Callable, Sequence
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel import dashboard, filesystem, models, plans, quality, reports, streaming
+from evenkeel.config import PUBLISHED_TABLES
 from evenkeel.dashboard.page import Dashboard, saved_views
 from evenkeel.dashboard.sessions import open_master
 from evenkeel.functions.columns import midnight
+from evenkeel.operators.buckets import Bucketing
 from evenkeel.plans import drops, extract, load, transform
+from evenkeel.plans.colocated import BucketedMaster
 from evenkeel.sources import tables
-from evenkeel.sources.jdbc import Database
-from evenkeel.sources.landing import read_drop_folders
+from evenkeel.sources.jdbc import Database, LoadMismatch
+from evenkeel.sources.landing import list_drops, read_drop_folders
 from evenkeel.streaming import metrics, responses, runner, status
 from evenkeel.workspace import cached, store
 
 log = logging.getLogger("evenkeel")
 
 EXIT_MISSING_INPUT = 2
+EXIT_TABLES_DIFFER = 3
 
 # Sizes and the master are left to spark-submit.
 SESSION_SETTINGS = {"spark.ui.enabled": "false"}
@@ -56,9 +61,7 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return (
-        _read_parquet(spark, args.source) if args.table else read_drop_folders(spark, args.source)
-    )
+    return _read_parquet(spark, args.source) if args.table else list_drops(spark, args.source)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,7 +69,15 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    extract.require_inputs(extract.stage_inputs(_landing(spark, args), args.output).missing)
+    if args.table:
+        extracted = extract.stage_inputs(_landing(spark, args), args.output)
+    else:
+        extracted = extract.stage_folders(spark, args.source, args.output)
+    extract.require_inputs(extracted.missing)
+
+
+def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    store(read_drop_folders(spark, args.source), args.output)
 
 
 def _drops(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,23 +88,51 @@ def _drops(spark: SparkSession, args: argparse.Namespace) -> None:
     store(report, f"{args.output}/report").groupBy("status").count().show()
 
 
+def _transform_settings(args: argparse.Namespace) -> dict:
+    bucketing = Bucketing(
+        args.bucket_column, args.bucket_into, args.quantiles, args.labels, args.rank_error
+    )
+    return {
+        "multiline": args.multiline,
+        "by_value": args.by_value,
+        "bucketing": bucketing,
+        "keep_versions": args.keep_versions,
+    }
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
-    transform.transform_folder(spark, args.source, args.output, multiline=args.multiline)
+    transform.transform_folder(spark, args.source, args.output, **_transform_settings(args))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     database = _database(args)
-    load.publish(spark, args.tables, database)
-    load.count_published(spark, database).show(truncate=False)
+    load.publish(spark, args.tables, database, args.version)
+    load.describe_published(spark, database).show(truncate=False)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    differing = []
+    for name in args.name or PUBLISHED_TABLES:
+        rows = load.verify_rows(spark, args.tables, _database(args), name, args.version)
+        if not store(rows, f"{args.output}/{name}_differences").isEmpty():
+            differing.append(name)
+    if differing:
+        raise LoadMismatch(f"The database differs in {', '.join(differing)}; see {args.output}.")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     counts = load.files_to_database(
-        spark, args.source, args.output, _database(args), args.multiline
+        spark, args.source, args.output, _database(args), **_transform_settings(args)
     )
     counts.show(truncate=False)
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = BucketedMaster(spark, args.folder, args.buckets)
+    touched = stored.deliver(*tables.read_survey_tables(spark, args.data_dir).values())
+    log.info("Joined %d bucket(s) of the master anew", len(touched))
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.master:
         master = _read_parquet(spark, args.master)
@@ -150,6 +189,22 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     folder.add_argument("source", help="the folder that holds the two CSV files")
     folder.add_argument("output", help="the folder for the three Parquet tables")
     folder.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
+    folder.add_argument(
+        "--by-value", action="store_true", help="declare no column; type each by all of its cells"
+    )
+    folder.add_argument(
+        "--keep-versions", type=int, metavar="N", help="store the run as a version, and keep N"
+    )
+    buckets, usual = folder.add_argument_group("buckets"), Bucketing()
+    buckets.add_argument("--bucket-column", default=usual.column, help="the column to label")
+    buckets.add_argument("--bucket-into", default=usual.into, help="the column for the labels")
+    buckets.add_argument("--quantiles", type=Fraction, nargs="+", default=usual.probs)
+    buckets.add_argument("--labels", nargs="+", default=usual.labels, help="from least to greatest")
+    buckets.add_argument("--rank-error", type=float, default=usual.relative_error, help="0: exact")
+
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("tables", help="the output folder of a transform")
+    stored.add_argument("--version", type=int, help="a kept version (default: the current one)")
 
     database = argparse.ArgumentParser(add_help=False)
     options = database.add_argument_group("database", "The password is read from PGPASSWORD.")
@@ -159,7 +214,7 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     options.add_argument("--user", default=os.environ.get("PGUSER", "postgres"))
     options.add_argument("--jdbc-url", help="any other database, in place of host, port and name")
     options.add_argument("--connections", type=int, default=8, help="per table (default: 8)")
-    return landing, folder, database
+    return landing, folder, stored, database
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -167,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="evenkeel", description="Campus well-being surveys on Spark."
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    landing, folder, database = _shared_options()
+    landing, folder, stored, database = _shared_options()
 
     def command(
         name: str, action: Callable | None, summary: str, *shared
@@ -178,14 +233,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("run", _run, "Extract, transform and load one source folder.", folder, database)
     command("transform", _transform, "Store the curated and master tables of one folder.", folder)
-    command(
-        "load", _load, "Publish the stored tables to the database.", database
-    ).add_argument("tables")
+    command("load", _load, "Publish the stored tables to the database.", stored, database)
+    verify = command("verify", _verify, "Compare published and stored rows.", stored, database)
+    verify.add_argument("output", help="the folder for the rows that differ")
+    verify.add_argument("--name", action="append", help="a table to compare (default: all three)")
     command("check", _check, "Report every required file that a drop lacks.", landing)
     command(
         "extract", _extract, "Stage the files of all complete drops.", landing
     ).add_argument("output")
     command("drops", _drops, "Extract and transform all drops.", landing).add_argument("output")
+    pack = command("pack", _pack, "Pack the small files of many drops into a landing table.")
+    pack.add_argument("source", help="a folder with one subfolder per drop")
+    pack.add_argument("output")
+    deliver = command("deliver", _deliver, "Add rows to a master that is stored in buckets.")
+    deliver.add_argument("data_dir", help="the folder that holds the two raw tables to add")
+    deliver.add_argument("folder", help="the folder of the bucketed tables")
+    deliver.add_argument("--buckets", type=int, help="for the first delivery")
 
     page = command(
         "dashboard", _dashboard, "Store the dashboard's metrics, options and preview.", database
@@ -237,5 +300,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except extract.MissingInputs as error:
         log.error("%s", error)
         return EXIT_MISSING_INPUT
+    except LoadMismatch as error:
+        log.error("%s", error)
+        return EXIT_TABLES_DIFFER
     log.info("Finished %s in %.1f s", args.command, time.monotonic() - started)
     return 0

@@ -2,21 +2,31 @@
 
 Spark opens a connection per task or statement and closes it again, also on failure. It also picks
 the SQL types: for PostgreSQL, ``text``, ``integer``, ``bigint``, ``double precision`` and so on.
+
+A load fills side tables in the order of a read key, indexes that key, and swaps all tables in by
+one transaction. A read cuts the key at its quantiles, so that each connection fetches an equal
+share through the index.
 """
 
 import logging
+import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from evenkeel.filesystem import java_class
-from evenkeel.functions.columns import columns_of_type, named, null_non_finite
-from evenkeel.workspace import local_folder, runs_in_one_process, small_table
+from evenkeel.functions.columns import columns_of_type, named, null_non_finite, sql_values
+from evenkeel.operators.skew import row_hash
+from evenkeel.workspace import concurrently, local_folder, runs_in_one_process, small_table
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +45,25 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _staging(name: str) -> str:
+    return f"{name}__staging"
+
+
+def _rows_and_read_key(table: DataFrame) -> tuple[int, str | None]:
+    """The row count, and the column of whole numbers with most values, which divides best."""
+    names = columns_of_type(table, IntegralType)
+    estimates = (F.approx_count_distinct(named(name), 0.2) for name in names)
+    rows, *values = table.agg(F.count("*"), *estimates).first()
+    return rows, names[values.index(max(values))] if names else None
+
+
+def _listed(answer: JavaObject, *columns: str) -> Iterator[tuple[str, ...]]:
+    """The rows of a driver's answer about the database itself."""
+    with closing(answer):
+        while answer.next():
+            yield tuple(map(answer.getString, columns))
+
+
 def _dialect(spark: SparkSession, url: str) -> JavaObject:
     return java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
@@ -121,67 +150,116 @@ class Database:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         self._write(spark.range(0).select(columns), name, "ignore")
 
-    def _transact(self, spark: SparkSession, *statements: str) -> None:
-        """Run statements on one connection, so that all of them take effect or none."""
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection whose statements all take effect or none. It is closed whatever happens."""
+        with closing(self._connect(spark)) as connection:
+            try:
+                connection.setAutoCommit(False)
+                yield connection
+                connection.commit()
+            except BaseException:
+                try:
+                    connection.rollback()
+                except Py4JError as error:
+                    log.warning("Could not undo the transaction; closing it instead. %s", error)
+                raise
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
         settings = self._properties(url=self.url, dbtable="unused")
         as_map = java_class(spark, "org.apache.spark.api.python.PythonUtils").toScalaMap(settings)
         options = java_class(spark, f"{_JDBC_PACKAGE}.JDBCOptions")(as_map)
-        connection = _dialect(spark, self.url).createConnectionFactory(options).apply(-1)
-        try:
-            connection.setAutoCommit(False)
+        return _dialect(spark, self.url).createConnectionFactory(options).apply(-1)
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as connection:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
-
-    def _stage(self, table: DataFrame, name: str, attempts: int = 3) -> tuple[str, int]:
-        """Load rows into a side table that no reader uses; return its quoted name and their number.
 
-        A task that is lost just after its commit is run again and inserts its rows twice. Counting
-        on both sides reveals that, and the load is then repeated.
+    def table_names(self, spark: SparkSession) -> set[str]:
+        with self._transaction(spark) as connection:
+            tables = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            listed = _listed(tables, "TABLE_NAME", "TABLE_TYPE")
+            return {name for name, kind in listed if kind and kind.endswith("TABLE")}
+
+    def indexed_columns(self, spark: SparkSession, name: str) -> set[str]:
+        """The columns with which an index of a table begins."""
+        with self._transaction(spark) as connection:
+            about = connection.getMetaData()
+            indexes = about.getIndexInfo(None, connection.getSchema(), name, False, True)
+            listed = _listed(indexes, "COLUMN_NAME", "ORDINAL_POSITION")
+            return {column for column, position in listed if position == "1"}
+
+    def stage(self, table: DataFrame, name: str, attempts: int = 3) -> tuple[int, str | None]:
+        """Load rows into a side table that no reader uses; return their number and their read key.
+
+        Each connection sends a range of the key in order, so that a range lies on few pages. A task
+        that is lost just after its commit is run again and inserts its rows twice. Counting on both
+        sides reveals that, and the load is then repeated.
         """
-        staging, expected = f"{name}__staging", table.count()
+        expected, key = _rows_and_read_key(table)
         log.info("Loading %s (%s rows)", name, f"{expected:,}")
+        dealt = table.repartition(self.connections)
+        if key:
+            ranges = table.repartitionByRange(self.connections, named(key), row_hash(table))
+            dealt = ranges.sortWithinPartitions(named(key))
         for _ in range(attempts):
-            self._write(table, staging, "overwrite")
-            found = self.count_rows(table.sparkSession, staging)
+            self._write(dealt, _staging(name), "overwrite")
+            found = self.count_rows(table.sparkSession, _staging(name))
             if found == expected:
-                return _identifier(staging), found
-            log.warning("%s has %d rows instead of %d", staging, found, expected)
-        raise LoadMismatch(f"{staging} has {found} rows instead of {expected}.")
+                return found, key
+            log.warning("%s has %d rows instead of %d", _staging(name), found, expected)
+        raise LoadMismatch(f"{_staging(name)} has {found} rows instead of {expected}.")
 
-    def _copy(self, table: DataFrame, staging: str, name: str) -> list[str]:
-        columns = ", ".join(map(_identifier, table.columns))
+    def _copy(self, table: DataFrame, name: str) -> list[str]:
+        columns, staging = ", ".join(map(_identifier, table.columns)), _identifier(_staging(name))
         insert = f"INSERT INTO {_identifier(name)} ({columns}) SELECT {columns} FROM {staging}"
         return [insert, f"DROP TABLE {staging}"]
 
     def append(self, table: DataFrame, name: str) -> None:
         """Add all the rows or none. Derby has no NaN or infinity, so there they become null."""
         self.ensure_table(table.sparkSession, name, table.schema)
-        staging, _ = self._stage(table.repartition(self.connections), name)
-        self._transact(table.sparkSession, *self._copy(table, staging, name))
+        self.stage(table, name)
+        self._transact(table.sparkSession, *self._copy(table, name))
 
-    def replace_table(self, table: DataFrame, name: str, keep_definition: bool = False) -> int:
-        """Make a database table hold exactly these rows, and return their number.
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], keep_definition: bool = False
+    ) -> dict[str, int]:
+        """Make some database tables hold exactly these rows, and return their numbers.
 
-        The rows are staged, and then swapped in by one transaction, so readers see the old rows or
-        the new ones, and a failed load changes nothing.
+        All tables are staged, and then swapped in or created by one transaction. Wherever a load
+        stops, they are all as before or all new. The next load takes over any side table it left.
 
         Args:
-            keep_definition: refill the existing table, so that its grants, indexes and views
+            keep_definition: refill tables that exist, so that their grants, indexes and views
                 survive. The database then copies the rows once more.
         """
-        spark, target = table.sparkSession, _identifier(name)
-        self.ensure_table(spark, name, table.schema)
-        staging, rows = self._stage(table, name)
-        if keep_definition:
-            self._transact(spark, f"DELETE FROM {target}", *self._copy(table, staging, name))
-        else:
+        spark = next(iter(tables.values())).sparkSession
+        existing = self.table_names(spark)
+        refilled = existing if keep_definition else set()
+
+        def prepare(name: str) -> int:
+            rows, key = self.stage(tables[name], name)
+            if key and name not in refilled:
+                on = f"{_identifier(_staging(name))} ({_identifier(key)})"
+                self._transact(spark, f"CREATE INDEX read_key_{uuid.uuid4().hex} ON {on}")
+            return rows
+
+        def swap(name: str) -> list[str]:
+            target, staging = _identifier(name), _identifier(_staging(name))
+            if name in refilled:
+                return [f"DELETE FROM {target}", *self._copy(tables[name], name)]
             rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-            self._transact(spark, f"DROP TABLE {target}", rename.format(staging, target))
-        return rows
+            drop = [f"DROP TABLE {target}"] if name in existing else []
+            return [*drop, rename.format(staging, target)]
+
+        counts = concurrently(spark, *(partial(prepare, name) for name in tables))
+        self._transact(spark, *(statement for name in tables for statement in swap(name)))
+        return dict(zip(tables, counts))
+
+    def replace_table(self, table: DataFrame, name: str, keep_definition: bool = False) -> int:
+        """``replace_tables`` for a single table."""
+        return self.replace_tables({name: table}, keep_definition)[name]
 
     def count_rows(self, spark: SparkSession, name: str) -> int:
         return self._query(spark, f"SELECT COUNT(*) AS n FROM {_identifier(name)}").first()[0]
@@ -193,6 +271,11 @@ class Database:
         sql = f"SELECT COUNT(DISTINCT {_identifier(column)}) AS n FROM {_identifier(name)}"
         return self._query(spark, sql).first()[0]
 
+    def mean(self, spark: SparkSession, name: str, column: str) -> float | None:
+        """The mean of a numeric column, taken by the database."""
+        value = f"CAST({_identifier(column)} AS DOUBLE PRECISION)"
+        return self._query(spark, f"SELECT AVG({value}) AS n FROM {_identifier(name)}").first()[0]
+
     def has_rows(self, spark: SparkSession, name: str) -> bool:
         """Whether a table has a row. A failed connection raises; it is not an empty table."""
         sql = f"SELECT 1 AS n FROM {_identifier(name)} FETCH FIRST 1 ROWS ONLY"
@@ -218,26 +301,46 @@ class Database:
             "n_rows bigint, n_filled bigint",
         )
 
+    def key_ranges(self, spark: SparkSession, name: str, key: str) -> list[str]:
+        """A condition for each connection: one for a null key, and ranges of near equal rows.
+
+        The database numbers the keys in order, which needs only their index, and sends back those
+        at the quantiles. So an outlying key does not matter, though equal keys stay in one range.
+        """
+        value, ranges = _identifier(key), self.connections - 1
+        keys = f"SELECT {value} AS k FROM {_identifier(name)} WHERE {value} IS NOT NULL"
+        total = self._query(spark, f"SELECT COUNT(*) AS n FROM ({keys}) AS filled").first()[0]
+        ranks = [max(math.ceil(total * part / ranges), 1) for part in range(1, ranges + 1)]
+        # Derby cannot order within a window, but numbers a sorted subquery in its order.
+        window, source = ("", f"{keys} ORDER BY k") if self._is_derby else ("ORDER BY k", keys)
+        numbered = f"SELECT ROW_NUMBER() OVER ({window}) AS n, k FROM ({source}) AS filled"
+        chosen = f"SELECT n, k FROM ({numbered}) AS numbered WHERE n IN ({sql_values(ranks)})"
+        at_rank = dict(self._query(spark, chosen).collect())
+        cuts = [None, *sorted(at_rank.get(rank, 0) for rank in ranks[:-1]), None]
+
+        def between(low: int | None, high: int | None) -> str:
+            lower = f"{value} IS NOT NULL" if low is None else f"{value} > {low}"
+            return lower if high is None else f"{lower} AND {value} <= {high}"
+
+        return [f"{value} IS NULL", *(between(*bounds) for bounds in pairwise(cuts))]
+
     def read_table(self, spark: SparkSession, name: str, key: str | None = None) -> DataFrame:
-        """All rows of a table, fetched over several connections.
+        """All rows of a table, fetched over several connections by the ``key_ranges`` of a column.
 
-        One connection takes the rows whose ``key`` is null, and the others each take an equal range
-        of it. With an index on the key, the database thus reads every row once. The key is a column
-        of whole numbers, by default the first; a table without any is read over one connection.
+        The key is a column of whole numbers, by default the first that has an index, as every table
+        from ``replace_tables`` does. A table without such columns is read over one connection.
         """
         whole = spark.read.jdbc(self.url, _identifier(name), properties=self._properties())
         if not self.has_rows(spark, name):
             return whole.limit(0)
-        key = key or next(iter(columns_of_type(whole, IntegralType)), None)
-        if key is None or self.connections < 2:
+        candidates = [key] if key else columns_of_type(whole, IntegralType)
+        if not candidates or self.connections < 2:
             return whole
-        value, ranges = _identifier(key), self.connections - 1
-        extremes = f"SELECT MIN({value}) AS low, MAX({value}) AS high FROM {_identifier(name)}"
-        low, high = (bound or 0 for bound in self._query(spark, extremes).first())
-        cuts = [low + (high - low) * part // ranges for part in range(1, ranges)]
-        lower = [f"{value} IS NOT NULL", *(f"{value} > {cut}" for cut in cuts)]
-        upper = [*(f" AND {value} <= {cut}" for cut in cuts), ""]
-        predicates = [f"{value} IS NULL", *map(str.__add__, lower, upper)]
+        indexed = self.indexed_columns(spark, name)
+        key = next((column for column in candidates if column in indexed), candidates[0])
+        if key not in indexed:
+            log.warning("%s has no index on %s, so each connection scans all of it.", name, key)
+        ranges = self.key_ranges(spark, name, key)
         return spark.read.jdbc(
-            self.url, _identifier(name), predicates=predicates, properties=self._properties()
+            self.url, _identifier(name), predicates=ranges, properties=self._properties()
         )

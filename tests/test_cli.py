@@ -1,8 +1,11 @@
 """The command line, from files to database to dashboard."""
 
+from datetime import date
+
 import pytest
 
-from evenkeel.cli import EXIT_MISSING_INPUT, JOBS, main
+from evenkeel.cli import EXIT_MISSING_INPUT, EXIT_TABLES_DIFFER, JOBS, main
+from evenkeel.plans.load import read_stored_tables
 from evenkeel.sources.jdbc import Database
 from tests.support import assert_same_rows, write_files
 from tests.test_stages import BOTH_FILES, PRIMARY
@@ -40,6 +43,31 @@ def test_a_run_publishes_what_the_dashboard_then_shows(spark, tmp_path):
     assert_same_rows(options, [("gender", "F"), ("gender", "M"), ("department", "Math")])
 
 
+def test_undeclared_files_are_typed_by_value_versioned_and_verified(spark, tmp_path):
+    primary = (
+        "uid,Score,Mark,Exam Date\n9007199254740993,1.0E-4,03.40,2024-03-01\n"
+        "9007199254740993,0.0001,3.4,2024-03-01T00:00:00\n2,9,+4,2024-03-02\n"
+    )
+    files = {"stress_dataset.csv": primary, "stressleveldataset.csv": "uid,Pulse\n2,072\n2,72\n"}
+    source, output = write_files(tmp_path / "raw", files), str(tmp_path / "tables")
+    database = ["--jdbc-url", Database.embedded(spark).url, "--connections", "2"]
+    buckets = "--bucket-column score --bucket-into half --quantiles 1/2 --labels lower upper"
+    options = ["--by-value", "--rank-error", "0", *buckets.split()]
+    assert main(["run", source, output, "--keep-versions", "2", *options, *database]) == 0
+    assert_same_rows(
+        read_stored_tables(spark, output)["master_table"].drop("ingested_at"),
+        [
+            (9007199254740993, 0.0001, "3.4", date(2024, 3, 1), "lower", None),
+            (2, 9.0, "+4", date(2024, 3, 2), "upper", 72),
+        ],
+    )
+
+    assert main(["transform", source, output, *options]) == 0
+    verify = ["verify", output, str(tmp_path / "found"), "--name", "master_table", *database]
+    assert main([*verify, "--version", "1"]) == 0
+    assert main(verify) == EXIT_TABLES_DIFFER
+
+
 def test_an_upload_needs_no_database_and_an_empty_one_gives_no_page(spark, tmp_path):
     write_files(tmp_path, {"full.csv": PRIMARY, "empty.csv": "gender\n"})
     assert main(["dashboard", str(tmp_path / "page"), "--upload", str(tmp_path / "full.csv")]) == 0

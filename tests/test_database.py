@@ -1,17 +1,20 @@
 """Publishing to and reading from a database, with an embedded one standing in for the server."""
 
+from collections import Counter
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql.types import DataType
 
 from evenkeel.config import MASTER_TABLE, PUBLISHED_TABLES
 from evenkeel.dashboard.sessions import open_master
+from evenkeel.operators.compare import DifferentColumns, differing_rows
 from evenkeel.plans import load, transform
 from evenkeel.sources import tables
 from evenkeel.sources.jdbc import Database, LoadMismatch, postgres_type
-from evenkeel.workspace import small_table
+from evenkeel.workspace import small_table, store
 from tests.support import assert_same_rows, rows_of, settings, stop_at
 
 SCHEMA = "id bigint, year int, `select` string, level double, at timestamp_ntz"
@@ -103,6 +106,89 @@ def test_a_failed_swap_is_rolled_back(spark, database, table):
     assert_same_rows(database.read_table(spark, "answers"), ROWS)
 
 
+def test_tables_are_replaced_all_together_or_not_at_all(spark, database, monkeypatch):
+    def edition(number: int) -> dict:
+        return dict.fromkeys("abc", spark.range(number).toDF(f"column_{number}"))
+
+    def served() -> set:
+        return {(*database.schema(spark, n).names, database.count_rows(spark, n)) for n in "abc"}
+
+    database.replace_tables(edition(1))
+    with stop_at(Database, "stage", call=3):
+        database.replace_tables(edition(2))
+    assert served() == {("column_1", 1)}
+
+    transact = Database._transact
+
+    def failing_within_the_swap(self, spark, *statements):
+        transact(self, spark, *statements[:4], *["NO STATEMENT"] * (len(statements) > 4))
+
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(Database, "_transact", failing_within_the_swap)
+        database.replace_tables(edition(2))
+    assert served() == {("column_1", 1)}
+
+    assert database.replace_tables(edition(3)) == dict.fromkeys("abc", 3)
+    assert served() == {("column_3", 3)}
+    assert database.table_names(spark) == set("abc")
+
+
+def test_the_connection_is_closed_even_if_undoing_fails(spark, database, monkeypatch):
+    connection = Mock()
+    connection.commit.side_effect = Py4JError("the first failure")
+    connection.rollback.side_effect = Py4JError("the second failure")
+    monkeypatch.setattr(Database, "_connect", lambda *_: connection)
+    with pytest.raises(Py4JError, match="first"):
+        database._transact(spark, "DROP TABLE a")
+    connection.close.assert_called_once()
+
+
+def test_readers_share_a_table_evenly_through_its_index(spark, database):
+    ids = spark.range(7000).selectExpr("id % 2 AS year", f"IF(id = 0, {2**62}, id) AS id")
+    database.replace_table(ids.selectExpr("*", "repeat('x', 400) AS remarks"), "answers")
+    assert database.indexed_columns(spark, "answers") == {"id"}
+    readers = database.read_table(spark, "answers").selectExpr("spark_partition_id()")
+    assert list(Counter(readers.collect()).values()) == [1000] * 7
+
+    with database._transaction(spark) as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        for condition in database.key_ranges(spark, "answers", "id"):
+            statement.executeQuery(f'SELECT * FROM "answers" WHERE {condition}').close()
+            plan = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+            assert plan.next() and "Index Scan" in plan.getString(1)
+
+
+def test_verifying_finds_what_equal_row_counts_hide(spark, database, table, tmp_path, strained):
+    store(table, f"{tmp_path}/answers")
+    database.replace_table(table, "answers")
+    assert load.verify_rows(spark, str(tmp_path), database, "answers").isEmpty()
+
+    altered = (*ROWS[0][:2], None, *ROWS[0][3:])
+    drifted = small_table(spark, [altered, ROWS[1], ROWS[1], *ROWS[2:4]], SCHEMA)
+    database.replace_table(drifted.select(drifted.columns[::-1]), "answers")
+    assert_same_rows(
+        load.verify_rows(spark, str(tmp_path), database, "answers"),
+        [
+            (*ROWS[0], 1, 0, "missing"),
+            (*altered, 0, 1, "unexpected"),
+            (*ROWS[1], 1, 2, "miscounted"),
+            (*ROWS[3], 2, 1, "miscounted"),
+        ],
+    )
+    with pytest.raises(Py4JJavaError, match="not found"):
+        load.verify_rows(spark, str(tmp_path), Database("jdbc:derby:memory:absent"), "answers")
+
+
+def test_rows_that_share_a_bucket_with_a_difference_are_not_reported(spark):
+    left, right = (spark.range(*bounds).toDF("n") for bounds in ((0, 50), (1, 51)))
+    found = differing_rows(left, right, ("n", "sign"), buckets=2)
+    assert found.columns == ["n", "n_2", "sign"]
+    assert_same_rows(found, [(0, 1, 0), (50, 0, 1)])
+    with pytest.raises(DifferentColumns):
+        differing_rows(left, spark.range(1), ("a", "b"))
+
+
 def test_long_texts_that_differ_only_at_the_end_are_distinct(spark, database):
     texts = small_table(spark, [("x" * 40_000 + end,) for end in "aab"], "text string")
     database.replace_table(texts, "texts")
