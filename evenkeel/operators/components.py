@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.config import shuffle_partitions
 from evenkeel.operators.forest import block_roots
 from evenkeel.operators.skew import lookup
-from evenkeel.workspace import materialize, release
+from evenkeel.workspace import materialize, measured, release
 
 # The most edges that a task is dealt on average, however large the graph.
 EDGES_PER_BLOCK = 500_000
@@ -51,18 +51,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The first pass has a block for each shuffle partition at least. Blocks keep their size as the
     graph shrinks, so they get fewer, and later passes merge much more than neighbours.
     """
-    edges = materialize(_simple_edges(edges))
-    remaining = edges.count()
+    edges, (remaining,) = measured(_simple_edges(edges), F.count("*"))
     block_size = min(EDGES_PER_BLOCK, math.ceil(remaining / shuffle_partitions(edges.sparkSession)))
     passes: list[DataFrame] = []
     while remaining:
         blocks = math.ceil(remaining / block_size)
         leaders = materialize(_leaders(edges, blocks, seed=len(passes) // 2))
-        merged = _simple_edges(_relabel(_relabel(edges, leaders, "a"), leaders, "b"))
-        earlier, edges = edges, materialize(merged)
-        release(earlier)
         passes.append(leaders)
-        remaining = edges.count()
+        earlier, remaining = edges, 0
+        # A block that held all edges leaves none.
+        if blocks > 1:
+            merged = _simple_edges(_relabel(_relabel(edges, leaders, "a"), leaders, "b"))
+            edges, (remaining,) = measured(merged, F.count("*"))
+        release(earlier)
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):

@@ -16,7 +16,7 @@ from evenkeel.functions.columns import day_of, finite
 from evenkeel.operators.buckets import add_buckets
 from evenkeel.operators.dedup import distinct_rows
 from evenkeel.operators.enrich import RIGHT_SUFFIX
-from evenkeel.operators.skew import balanced_join, lookup
+from evenkeel.operators.skew import balanced_join, latest_before
 from evenkeel.sources.tables import read_profiles, read_responses
 from evenkeel.workspace import concurrently, materialize, small_table
 
@@ -31,23 +31,20 @@ _MEASURES = [*_OWN, *FACTORS, LEVEL + RIGHT_SUFFIX]
 def with_latest_assessment(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each distinct response with its student's latest assessment up to the day that it arrived.
 
-    On one day the greatest level wins, then the greatest anxiety score. A student's timeline thus
-    has at most one entry per calendar day, and is searched once for each day that they answered.
+    On one day the greatest level wins, then the greatest anxiety score.
     """
     dated = (
         profiles.withColumn("assessed_date", as_date("assessed_date"))
         .dropna(subset=[KEY, "assessed_date"])
     )
     assessment = F.struct("assessed_date", F.col(LEVEL).alias("assessed_level"), "anxiety_score")
-    daily = dated.groupBy(KEY, "assessed_date").agg(F.max(assessment).alias("assessment"))
-    timelines = daily.groupBy(KEY).agg(F.collect_list("assessment").alias("timeline"))
+    by_day = dated.groupBy(KEY, F.col("assessed_date").alias("day"))
+    daily = by_day.agg(F.max(assessment).alias("latest"))
 
     rows = distinct_rows(responses, "record_id", KEY, "received_at", LEVEL)
-    dated_rows = materialize(rows.withColumn("day", day_of("received_at")))
-    known = F.filter("timeline", lambda entry: entry["assessed_date"] <= F.col("day"))
-    days = dated_rows.select(KEY, "day").distinct().join(timelines, KEY)
-    in_force = days.select(KEY, "day", F.array_max(known).alias("latest"))
-    return lookup(dated_rows, in_force, [KEY, "day"]).select(*rows.columns, "latest.*")
+    dated_rows = rows.withColumn("day", day_of("received_at"))
+    assessed = latest_before(dated_rows, daily, KEY, "day", "latest", left_keys=responses)
+    return assessed.select(*rows.columns, "latest.*")
 
 
 def buckets_by_factor(
