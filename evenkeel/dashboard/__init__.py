@@ -16,6 +16,7 @@ from evenkeel.dashboard.page import (
     harmonized_dashboard_page,
     preview_rows,
 )
+from evenkeel.dashboard.peers import student_peer_metrics
 from evenkeel.dashboard.sample import preview_sample_by_department
 from evenkeel.dashboard.sessions import dashboard_session_metrics, upload_read_records
 
@@ -33,6 +34,7 @@ __all__ = [
     "overview_charts",
     "preview_rows",
     "preview_sample_by_department",
+    "student_peer_metrics",
     "summary_metric_cards",
     "upload_read_records",
 ]

@@ -91,7 +91,7 @@ class Dashboard:
         merged = [part for name in means for part in merged_parts(name)]
         return materialize(cells.agg(F.sum("n").alias("n"), *merged))
 
-    def metrics(self) -> DataFrame:
+    def metrics(self, with_histogram: bool = True) -> DataFrame:
         """Per view: ``n_rows``, the means, the rows per bucket and the stress ``histogram``."""
         means = [name for name in MEANS if name in numeric_columns(self._master)]
         cells = self._cells(means)
@@ -104,7 +104,7 @@ class Dashboard:
         )
         ids = self._views.select("view_id")
         page = ids.join(totals, "view_id", "left").fillna(0, ["n_rows", *bars])
-        if LEVEL not in means:
+        if LEVEL not in means or not with_histogram:
             return page
         bins = histograms(cells, "view_id", LEVEL, weight="n").select("view_id", "histogram")
         charted = page.join(bins, "view_id", "left")

@@ -24,7 +24,8 @@ def list_files(spark: SparkSession, root: str, depth: int | None = None) -> Data
     """The files below a folder, hidden and empty ones too. No file is opened.
 
     The tree is walked a level at a time, and the folders of each level are shared among tasks.
-    Folders whose names start with ``.`` or ``_`` hold the workings of other tools and are skipped.
+    No file system lists one folder in parts, so that takes one task. Folders whose names start with
+    ``.`` or ``_`` hold the workings of other tools and are skipped.
 
     Args:
         depth: how many levels of folders to enter; by default all.
