@@ -18,7 +18,7 @@ from evenkeel.operators.facets import facet_filter, facet_options
 from evenkeel.operators.histograms import histograms
 from evenkeel.operators.reshape import first_rows
 from evenkeel.operators.skew import lookup
-from evenkeel.operators.views import VIEW_ID, Selection, ViewIndex, Views, view_table
+from evenkeel.operators.views import VIEW_ID, Selection, ViewIndex, Views, shared_facets, view_table
 from evenkeel.quality.cells import FacetSpellings
 from evenkeel.sources.tables import read_profiles, read_responses, read_views
 from evenkeel.workspace import concurrently, materialize, new_folder, store
@@ -67,34 +67,38 @@ class Dashboard:
         )
         self._views = view_table(master.sparkSession, views)
         self._weight = weight
-        self._built_index, self._building = None, Lock()
+        self._facets = shared_facets(master, self._views)
+        self._index, self._indexing = None, Lock()
 
-    @property
-    def _index(self) -> ViewIndex:
-        """Built by the first part of the page that needs it."""
-        with self._building:
-            self._built_index = self._built_index or ViewIndex(self._views, self._master)
-        return self._built_index
+    def _by_view(self, rows: DataFrame) -> DataFrame:
+        """Some rows of the master for each view that keeps them. All parts share one index."""
 
-    def _cells(self, means: Sequence[str]) -> DataFrame:
-        """Per view, level and bucket: the rows and the parts of the means. All else follows.
+        def build_index() -> None:
+            with self._indexing:
+                self._index = self._index or ViewIndex(self._views, self._master)
+
+        stored, _ = concurrently(rows.sparkSession, partial(materialize, rows), build_index)
+        return self._index.match(stored)
+
+    def _cells(self, means: Sequence[str], charts: Sequence[str]) -> DataFrame:
+        """Per view and charted value: the rows and the parts of the means. All else follows.
 
         Rows that no filter or chart tells apart are added up first, so the work for each view
         follows the number of such combinations and not that of the rows.
         """
-        charted = [name for name in (LEVEL, BUCKET) if name in self._master.columns]
+        charted = [name for name in charts if name in self._master.columns]
         weight = named(self._weight) if self._weight else F.lit(1)
         parts = [part for name in means for part in mean_parts(name, weight)]
-        told_apart = dict.fromkeys([*self._index.facets, *charted])
+        told_apart = dict.fromkeys([*self._facets, *charted])
         alike = self._master.groupBy(*map(named, told_apart)).agg(F.sum(weight).alias("n"), *parts)
-        cells = self._index.match(alike).groupBy("view_id", *charted)
+        cells = self._by_view(alike).groupBy("view_id", *charted)
         merged = [part for name in means for part in merged_parts(name)]
         return materialize(cells.agg(F.sum("n").alias("n"), *merged))
 
     def metrics(self, with_histogram: bool = True) -> DataFrame:
         """Per view: ``n_rows``, the means, the rows per bucket and the stress ``histogram``."""
         means = [name for name in MEANS if name in numeric_columns(self._master)]
-        cells = self._cells(means)
+        cells = self._cells(means, [LEVEL, BUCKET] if with_histogram else [BUCKET])
         labels = sorted(BUCKET_LABELS) if BUCKET in cells.columns else []
         bars = {f"n_{label}": F.when(F.col(BUCKET) == label, F.col("n")) for label in labels}
         totals = cells.groupBy("view_id").agg(
@@ -123,8 +127,8 @@ class Dashboard:
         """
         names = [name for name in order_by if name in self._master.columns] or self._master.columns
         order = [named(name).asc_nulls_last() for name in names]
-        leading = first_rows(self._master, self._index.facets, order, limit, "_position")
-        rows = first_rows(self._index.match(leading), ["view_id"], order, limit, "_position")
+        leading = first_rows(self._master, self._facets, order, limit, "_position")
+        rows = first_rows(self._by_view(leading), ["view_id"], order, limit, "_position")
         if self._weight:
             copies = F.sequence(F.lit(1), F.least(named(self._weight), F.lit(limit)))
             repeated = rows.withColumn(self._weight, F.explode(copies))

@@ -54,6 +54,10 @@ def chosen_values(table: DataFrame, facet: str) -> Column:
     return F.when(F.size(named(facet)) > 0, F.sort_array(F.array_distinct(typed)))
 
 
+def _chosen(facet: int) -> str:
+    return f"_chosen_{facet}"
+
+
 class ViewIndex:
     """A stored index from facet values to the views that choose them.
 
@@ -69,50 +73,55 @@ class ViewIndex:
     def __init__(self, views: Views, table: DataFrame, within: str | None = None):
         views = view_table(table.sparkSession, views)
         self.facets = shared_facets(table, views)
-        self._scope = named(within).cast("string") if within else F.lit("")
+        self._scope = named(within).cast("bigint") if within else F.lit(0)
         self._entries = materialize(self._least_common_entries(views, table))
 
-    def _key(self, facet: int, value: Column) -> Column:
-        return F.concat(self._scope, F.lit(f"/{facet}/"), value.cast("string"))
+    def _key(self, facet: int, *value: Column) -> Column:
+        """A hash will do, since a match is confirmed by the values themselves."""
+        return F.xxhash64(self._scope, F.lit(facet), *value)
 
     def _lookups(self) -> Column:
         """A row's key for each facet, and the key of the views that choose nothing."""
         keys = (self._key(at, named(facet)) for at, facet in enumerate(self.facets))
-        return F.explode(F.array(*keys, self._scope)).alias("_key")
+        return F.explode(F.array(*keys, self._key(len(self.facets)))).alias("_key")
 
     def _least_common_entries(self, views: DataFrame, table: DataFrame) -> DataFrame:
         lists = [chosen_values(table, facet) for facet in self.facets]
 
         def keys_of(at: int) -> Column:
-            return F.transform(lists[at], lambda value: self._key(at, value))
+            return F.transform(lists[at], lambda one: F.when(one.isNotNull(), self._key(at, one)))
 
-        ways = F.array(*map(keys_of, range(len(lists))), F.array(self._scope))
+        ways = F.array(*map(keys_of, range(len(lists))), F.array(self._key(len(lists))))
         keys = views.select(VIEW_ID, F.posexplode(ways).alias("_facet", "_keys")).select(
-            VIEW_ID, "_facet", F.explode("_keys").alias("_key")
+            VIEW_ID, "_facet", F.posexplode("_keys").alias("_place", "_key")
         )
         counts = table.select(self._lookups()).groupBy("_key").agg(F.count("*").alias("_rows"))
         counted = keys.join(counts, "_key", "left").repartition(VIEW_ID)
         by_facet = counted.groupBy(VIEW_ID, "_facet").agg(
             F.sum("_rows").alias("_rows"),
-            F.collect_list(F.when(F.col("_rows") > 0, F.col("_key"))).alias("_keys"),
+            F.collect_list(F.when(F.col("_rows") > 0, F.struct("_place", "_key"))).alias("_keys"),
         )
         # A list that no row passes has a null count, which is least, and so the view has no entry.
         narrowest = F.min(F.struct("_rows", "_facet", "_keys")).alias("_by")
-        untested = [
-            F.when(F.col("_by._facet") != at, values).alias(f"_chosen_{at}")
-            for at, values in enumerate(lists)
-        ]
-        entered = views.join(by_facet.groupBy(VIEW_ID).agg(narrowest), VIEW_ID)
-        return entered.select(F.explode("_by._keys").alias("_key"), VIEW_ID, *untested)
+        typed = views.select(VIEW_ID, *(one.alias(_chosen(at)) for at, one in enumerate(lists)))
+        entries = typed.join(by_facet.groupBy(VIEW_ID).agg(narrowest), VIEW_ID)
+
+        def to_test(at: int) -> Column:
+            """Of the facet that a view is entered under, an entry keeps only its own value."""
+            own = F.when(F.col("_by._facet") == at, F.slice(_chosen(at), F.col("_place") + 1, 1))
+            return own.otherwise(F.col(_chosen(at))).alias(_chosen(at))
+
+        entries = entries.select("*", F.inline("_by._keys"))
+        return entries.select("_key", VIEW_ID, *map(to_test, range(len(lists))))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """Each row beside every view that is entered under one of its values."""
-        lookups = rows.drop(VIEW_ID).select("*", self._lookups()).where(F.isnotnull("_key"))
+        lookups = rows.drop(VIEW_ID).select("*", self._lookups())
         return balanced_join(lookups, self._entries, ["_key"]).where(F.isnotnull(VIEW_ID))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Each row once for every view that keeps it, whose ``view_id`` replaces any other."""
-        lists = (F.col(f"_chosen_{at}") for at in range(len(self.facets)))
+        lists = (F.col(_chosen(at)) for at in range(len(self.facets)))
         passes = all_of(
             values.isNull() | F.array_contains(values, named(facet))
             for values, facet in zip(lists, self.facets)
