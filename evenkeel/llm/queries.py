@@ -21,6 +21,7 @@ from evenkeel.llm import (
     simhash,
     toxicity,
 )
+from evenkeel.llm.chat import unescape
 from evenkeel.llm.scoring import score_documents
 from evenkeel.llm.substrings import remove_repeats
 from evenkeel.llm.tasks import batches_of, rows_of, settle
@@ -239,7 +240,7 @@ def conversation_checksums(turns: DataFrame, part_bytes: int = chat.PART_BYTES)
             of_turns, of_loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
             for _, text, spans in parts:
                 parsed = template.parse(text)
-                loss = "".join(chat.unescape(text[span["start"] : span["end"]]) for span in spans)
+                loss = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
                 of_turns.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
                 of_loss.update(loss.encode())
                 n_turns += len(parsed)

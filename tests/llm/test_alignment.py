@@ -18,6 +18,8 @@ from evenkeel.llm.vocabularies import Vocabulary, encode_alike
 from tests.llm.corpus import documents, odd_rows, prose, read_corpus, write_corpus
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("bare_executors")
+
 FRAGMENTS = [
     *[" ", "  ", "\n", "\t", "\r\n", "\xa0", "\u2003", "\x00", "\x1c", "\u2581", "'s", "'", "."],
     *["the", "ing", "é", "ñ", "12", "语言", "😀", "<|endoftext|>", "<s>", "<0x41>", "<unk>"],

@@ -31,8 +31,8 @@ def test_folded_words_ignore_case_and_punctuation_and_know_their_places():
     texts = ["", "«ÉTÉ», dit—il 42x", "日本。語"]
     words = Words.folded([text.encode() for text in texts])
     found = [words.data[start:end].decode() for start, end in zip(words.starts, words.ends)]
-    assert found == ["été", "dit", "il", "42x", "日本", "語"]
-    start, end = words.char_spans(np.array([1, 2]), np.array([1, 5]), np.array([2, 5]))
+    assert found == ["été", "dit", "il", "42x", "日", "本", "語"]
+    start, end = words.char_spans(np.array([1, 2]), np.array([1, 6]), np.array([2, 6]))
     assert [texts[1][start[0] : end[0]], texts[2][start[1] : end[1]]] == ["dit—il", "語"]
 
 

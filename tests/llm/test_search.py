@@ -13,6 +13,8 @@ from evenkeel.workspace import small_table
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, read_corpus
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("bare_executors")
+
 
 def terms_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text))
