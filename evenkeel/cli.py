@@ -19,6 +19,7 @@ from evenkeel.functions.columns import midnight
 from evenkeel.operators.buckets import Bucketing
 from evenkeel.plans import drops, extract, load, transform
 from evenkeel.plans.colocated import BucketedMaster
+from evenkeel.quality.files import manifest
 from evenkeel.sources import tables
 from evenkeel.sources.jdbc import Database, LoadMismatch
 from evenkeel.sources.landing import list_drops, read_drop_folders
@@ -64,6 +65,10 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _read_parquet(spark, args.source) if args.table else list_drops(spark, args.source)
 
 
+def _manifest(spark: SparkSession, args: argparse.Namespace) -> None:
+    store(manifest(_landing(spark, args)), args.output).show(truncate=60)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     extract.require_inputs(extract.find_missing(_landing(spark, args)))
 
@@ -237,6 +242,8 @@ def build_parser() -> argparse.ArgumentParser:
     verify = command("verify", _verify, "Compare published and stored rows.", stored, database)
     verify.add_argument("output", help="the folder for the rows that differ")
     verify.add_argument("--name", action="append", help="a table to compare (default: all three)")
+    listing = command("manifest", _manifest, "List the CSV files of every drop.", landing)
+    listing.add_argument("output")
     command("check", _check, "Report every required file that a drop lacks.", landing)
     command(
         "extract", _extract, "Stage the files of all complete drops.", landing

@@ -13,8 +13,12 @@ from evenkeel.workspace import new_folder, store
 
 
 def manifest(landing: DataFrame) -> DataFrame:
-    """Per drop and lower-cased name: how many CSV files claim it, and the least by path."""
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    """Per drop and lower-cased name: how many CSV files claim it, and the least by path.
+
+    For real folders, take the landing table from ``list_drops``, which has sizes and no content.
+    """
+    measured = F.octet_length("content").cast("bigint").alias("size_bytes")
+    size = "size_bytes" if "size_bytes" in landing.columns else measured
     files = landing.where(is_candidate()).select(
         "drop_id",
         file_key().alias("file_key"),

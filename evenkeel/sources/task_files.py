@@ -66,13 +66,23 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + within
 
 
+def _name(entry: fs.FileInfo) -> str:
+    """An entry's name. In that of a file, bytes that are not UTF-8 are replaced."""
+    try:
+        return entry.base_name
+    except UnicodeDecodeError as error:
+        if entry.is_file:
+            return error.object.decode(errors="replace")
+        raise
+
+
 def list_folder(path: str) -> Iterator[dict]:
     """Everything directly inside a folder, from its status alone. Broken links are left out."""
     system, within = locate(path)
     for entry in system.get_file_info(fs.FileSelector(within)):
         if entry.is_file or entry.type == fs.FileType.Directory:
             yield {
-                "name": entry.base_name,
+                "name": _name(entry),
                 "is_file": entry.is_file,
                 "size_bytes": entry.size,
                 "modified_ns": entry.mtime_ns,

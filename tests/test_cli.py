@@ -1,13 +1,16 @@
 """The command line, from files to database to dashboard."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 
 import pytest
 
 from evenkeel.cli import EXIT_MISSING_INPUT, EXIT_TABLES_DIFFER, JOBS, main
+from evenkeel.plans.colocated import BucketedMaster
 from evenkeel.plans.load import read_stored_tables
+from evenkeel.sources import tables
 from evenkeel.sources.jdbc import Database
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, write_data_dir, write_files
 from tests.test_stages import BOTH_FILES, PRIMARY
 
 
@@ -92,6 +95,33 @@ def test_a_missing_file_has_its_own_exit_code_but_stops_no_other_drop(spark, tmp
     assert_same_rows(report, [("north", "built", "student_id"), ("south", "missing_input", None)])
 
 
+def test_real_folders_are_listed_and_packed_with_their_hidden_and_empty_files(spark, tmp_path):
+    source = write_files(tmp_path / "raw", {"n/_b.csv": "", "n/.c.csv": "é", "n/.C.csv": "abc"})
+    for path in (tmp_path / "raw" / "n").iterdir():
+        os.utime(path, ns=(0, 86_400_000_001_000))
+    changed = datetime(1970, 1, 2, microsecond=1)
+    assert main(["pack", source, str(tmp_path / "packed")]) == 0
+    for landing in ([source], [str(tmp_path / "packed"), "--table"]):
+        assert main(["manifest", *landing, str(tmp_path / "list")]) == 0
+        assert_same_rows(
+            read(spark, tmp_path / "list", "*").drop("drop_id"),
+            [("_b.csv", 1, "n/_b.csv", changed, 0), (".c.csv", 2, "n/.C.csv", changed, 3)],
+        )
+
+
+def test_a_single_source_folder_is_staged_for_the_transform(spark, tmp_path):
+    assert main(["extract", write_files(tmp_path / "raw", BOTH_FILES), str(tmp_path / "out")]) == 0
+    staged = {path.name: path.read_bytes().decode() for path in (tmp_path / "out/drops").iterdir()}
+    assert staged == {name.lower(): text for name, text in BOTH_FILES.items()}
+
+
+def test_a_delivery_goes_into_a_bucketed_master(spark, tmp_path):
+    rows = {tables.RESPONSES: [{"student_id": 1}], tables.PROFILES: [{"student_id": 1, "age": 20}]}
+    data_dir, folder = write_data_dir(tmp_path / "raw", rows), str(tmp_path / "master")
+    assert main(["deliver", data_dir, folder, "--buckets", "2"]) == 0
+    assert_same_rows(BucketedMaster(spark, folder).master().select("age_right"), [(20,)])
+
+
 @pytest.mark.parametrize("command", ["run", "extract", "transform", "load", "drops"])
 def test_missing_arguments_are_rejected(command, capsys):
     with pytest.raises(SystemExit):

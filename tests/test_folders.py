@@ -42,6 +42,12 @@ def test_hidden_and_empty_files_are_listed_without_reading_any(spark, tmp_path):
         folders.list_files(spark, f"{root}/absent")
 
 
+def test_a_name_in_another_encoding_stops_no_listing(tmp_path):
+    (tmp_path / os.fsdecode("Übersicht.csv".encode("latin-1"))).touch()
+    (entry,) = task_files.list_folder(str(tmp_path))
+    assert entry["name"] == "\N{REPLACEMENT CHARACTER}bersicht.csv"
+
+
 def test_several_tasks_stage_one_file_and_a_rerun_replaces_it(spark, tmp_path, monkeypatch):
     names = ["north/Stress Dataset.csv", "north/StressLevelDataset.csv", "south/stress_dataset.csv"]
     root = write_files(tmp_path / "raw", dict.fromkeys([*names, "north/_b.csv", "north/x.CSV"], ""))
