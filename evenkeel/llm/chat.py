@@ -114,19 +114,22 @@ class Template:
         except MalformedChat:
             return False
 
-    def _repair(self, turn: Turn) -> Turn:
-        """The least escaped form of a turn that reads back as the turn."""
-        written, remedies = turn, iter(self._remedies)
-        while not self._reads_back([written], [turn]):
+    def _escaped(self, turns: Sequence[Turn]) -> Sequence[Turn]:
+        """The turns, with those that conflict escaped no more than it takes to read all back."""
+        written, remedies = turns, iter(self._remedies)
+        while not self._reads_back(written, turns):
             if (remedy := next(remedies, None)) is None:
-                raise MalformedChat("The template's markers collide with its escapes.")
-            written = Turn(*map(_escape, turn, remedy))
+                raise MalformedChat("The template's markers clash with each other or the escapes.")
+            written = [
+                form if self._reads_back([form], [turn]) else Turn(*map(_escape, turn, remedy))
+                for form, turn in zip(written, turns)
+            ]
         return written
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, list[tuple[int, int]], int]:
         """A text that parses to exactly these turns, where their texts lie in it, and how many
         turns had to be escaped for that."""
-        written = turns if self._reads_back(turns, turns) else list(map(self._repair, turns))
+        written = self._escaped(turns)
         pieces, spans, length = list(map(self._write, written)), [], 0
         for turn, piece in zip(written, pieces):
             length += len(piece)
