@@ -50,7 +50,8 @@ class BucketedMaster:
     mistake, it can be given again. The folder expects one writer at a time.
 
     The first delivery fixes the columns, the key, the hot keys and the number of buckets. To choose
-    them anew, or to merge the files of many deliveries, give ``tables()`` to a new folder.
+    them anew, or to merge the files of many deliveries, give ``tables()`` to a new folder. Columns
+    that a later delivery lacks are null, and one that it adds is an error.
 
     Args:
         buckets: by default, one for each shuffle partition. A bucket should suit one task.
@@ -104,6 +105,8 @@ class BucketedMaster:
         self, layout: _Layout, batch: int, side: BucketedTable, rows: DataFrame, to_all: bool
     ) -> set[int]:
         """Store the rows that one side lacks, and return their buckets."""
+        if unknown_columns := set(rows.columns) - set(side.schema.names):
+            raise ValueError(f"The stored table lacks {', '.join(sorted(unknown_columns))}.")
         declared = rows.to(StructType(side.schema.fields[:-1])).distinct()
         salted = self._salted(declared, layout, to_all)
         delivered, (buckets,) = measured(salted, F.collect_set(side.bucket()))

@@ -73,6 +73,9 @@ def test_a_stopped_delivery_leaves_no_trace(spark, tmp_path):
     assert stored.master().isEmpty()
     stored.deliver(*tables(spark, [(1, 1), (2, 2)], []))
     assert_same_rows(stored.master(), [(1, 1, 10), (2, 2, None)])
+    responses, assessments = tables(spark, [(3, 3)], [])
+    with pytest.raises(ValueError, match="lacks mood"):
+        stored.deliver(responses.selectExpr("*", "1 AS mood"), assessments)
 
 
 def test_buckets_need_a_shared_key(spark, tmp_path):
