@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from evenkeel import filesystem
 from evenkeel.llm.postings import DOCUMENT_LIST, SCHEMA, Bm25, Postings, invert
-from evenkeel.llm.tasks import by_parts, per_slice, per_text, settle
+from evenkeel.llm.tasks import grouped_over, per_slice, per_text, settle
 from evenkeel.llm.words import Words, bounds_of, expand, run_starts
 from evenkeel.operators.reshape import first_rows
 from evenkeel.operators.skew import lookup
@@ -252,7 +252,7 @@ def search(
     tasks_of_shard = F.sequence(group * blocks, group * blocks + blocks - 1)
     tasks_of_item = F.sequence(block, F.lit(groups * blocks - 1), F.lit(blocks))
     dealt_lists, dealt_entries = (
-        by_parts(rows.withColumn("task", F.explode(tasks)), "task", groups * blocks)
+        grouped_over(rows.withColumn("task", F.explode(tasks)), "task", groups * blocks)
         for rows, tasks in ((lists, tasks_of_shard), (entries, tasks_of_item))
     )
     found = dealt_lists.cogroup(dealt_entries).applyInArrow(

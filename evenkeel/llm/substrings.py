@@ -10,7 +10,6 @@ Both passes settle repeats within a slice on the spot. A passage that a third of
 thus reaches its part once per slice, and not once per document.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from evenkeel.llm.records import MIN_PARTS, VARINT, Records
-from evenkeel.llm.tasks import lists_of, per_slice, settle
+from evenkeel.llm.records import VARINT, Records
+from evenkeel.llm.tasks import Parts, lists_of, per_slice, settle
 from evenkeel.llm.words import GOLDEN, Words, bucket_of, expand, hash_windows, mix, run_starts
 from evenkeel.workspace import release
 
@@ -88,14 +87,14 @@ def _merge_runs(
 
 
 def _runs_by_text(
-    packed: DataFrame, select: Callable[[pa.Table], tuple[np.ndarray, ...]], parts: int
+    packed: DataFrame, select: Callable[[pa.Table], tuple[np.ndarray, ...]], parts: Parts
 ) -> DataFrame:
     """The windows that ``select`` picks from each part, as one list of runs for each text."""
 
     def pick(rows: pa.Table) -> pa.Table:
         doc_id, variant, place = select(rows)
         runs = _merge_runs(doc_id, variant, place, np.ones(len(place), np.int64))
-        return pa.table(_RUNS.pack(_part_of(runs["doc_id"], parts), **runs))
+        return pa.table(_RUNS.pack(_part_of(runs["doc_id"], parts.count), **runs))
 
     def collect(rows: pa.Table) -> pa.Table:
         runs = _merge_runs(*(_RUNS.unpack(rows, name) for name in _RUNS.fields))
@@ -105,8 +104,8 @@ def _runs_by_text(
         owners = {name: runs[name][firsts] for name in ("doc_id", "variant")}
         return pa.table({**owners, "runs": lists})
 
-    picked = packed.groupBy("part").applyInArrow(pick, _RUNS.schema)
-    return settle(picked.groupBy("part").applyInArrow(collect, _RUN_LISTS))
+    picked = parts.group(packed).applyInArrow(pick, _RUNS.schema)
+    return settle(parts.group(picked).applyInArrow(collect, _RUN_LISTS))
 
 
 def _estimated_repeats(rows: pa.Table) -> tuple[np.ndarray, ...]:
@@ -130,7 +129,7 @@ def candidate_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """For each ``doc_id``, the ``runs`` of places at which a window is estimated to repeat."""
     named = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), "text")
     text_bytes = named.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    parts = max(math.ceil(text_bytes / SKETCH_PART_BYTES), MIN_PARTS)
+    parts = Parts.for_load(docs.sparkSession, text_bytes, SKETCH_PART_BYTES)
 
     def sketch(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         distinct = _distinct_texts(texts, rows)
@@ -143,7 +142,7 @@ def candidate_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         again = np.flatnonzero(~run_starts(hashes[order]))
         count[order[again - 1]] = 2
         count[order[again]] = 0
-        part = np.where(count > 0, bucket_of(hashes, parts), _part_of(doc_id, parts))
+        part = np.where(count > 0, bucket_of(hashes, parts.count), _part_of(doc_id, parts.count))
         key = hashes.astype(np.uint32) * (count > 0)
         return _COUNTED.pack(part, key=key, count=count, doc_id=doc_id, place=place)
 
@@ -179,7 +178,7 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     candidates = candidate_windows(docs, width)
     windows = F.aggregate("runs", F.lit(0).cast("bigint"), lambda n, run: n + run.end - run.start)
     suspected = candidates.agg(F.sum(windows)).first()[0] or 1
-    parts = max(math.ceil(suspected / GROUP_PART_WINDOWS), MIN_PARTS)
+    parts = Parts.for_load(docs.sparkSession, suspected, GROUP_PART_WINDOWS)
 
     def digest(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         distinct = _distinct_texts(texts, rows)
@@ -197,7 +196,7 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         doc_id, variant = (rows[name].to_numpy()[text] for name in ("doc_id", "variant"))
         # A digest of zero marks a window that the slice has found an earlier document for.
         unsettled = ~_has_earlier(high, low, doc_id)
-        part = np.where(unsettled, bucket_of(high, parts), _part_of(doc_id, parts))
+        part = np.where(unsettled, bucket_of(high, parts.count), _part_of(doc_id, parts.count))
         high, low = high * unsettled, low * unsettled
         return _DIGESTED.pack(part, high=high, low=low, doc_id=doc_id, variant=variant, place=place)
 

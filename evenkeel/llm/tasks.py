@@ -1,12 +1,14 @@
 """How the operators hand documents to Python tasks, in slices of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +21,8 @@ from evenkeel.workspace import materialize, session_settings
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 1 << 20
+# Even a small corpus is cut into this many parts, so that they spread over the tasks.
+MIN_PARTS = 64
 # Spark keeps track of every task of a stage, so their number has a bound.
 MAX_TASKS = 500_000
 _BYTES_PER_ROW = 64
@@ -127,12 +131,30 @@ def batches_of(
     return apply
 
 
-def by_parts(rows: DataFrame, key: str, parts: int, per_task: int = 1) -> GroupedData:
-    """Rows grouped by a key that has about ``parts`` values, over tasks that grow with them."""
-    tasks = max(parts // per_task, min(parts, shuffle_partitions(rows.sparkSession)), 1)
+def grouped_over(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+    """Rows grouped by a key, over a number of tasks that Spark will not reduce."""
     return rows.repartition(min(tasks, MAX_TASKS), key).groupBy(key)
 
 
+class Parts(NamedTuple):
+    """How many parts some records are hashed into, and how many tasks take them in turn."""
+
+    count: int
+    tasks: int
+
+    @classmethod
+    def for_load(cls, spark: SparkSession, load: int, per_task: int) -> "Parts":
+        """Both grow with the load, so that no task's share does."""
+        needed = math.ceil(load / per_task)
+        parts = max(needed, MIN_PARTS)
+        return cls(parts, min(max(needed, shuffle_partitions(spark)), parts, MAX_TASKS))
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Rows by their ``part``. Hashing the parts would give some tasks several times as many."""
+        dealt = rows.withColumn("task", (F.col("part") % self.tasks).cast("int"))
+        return dealt.repartitionById(self.tasks, "task").groupBy("task", "part")
+
+
 def lists_of(bounds: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
     """A list of structs for each run of rows."""
     items = pa.StructArray.from_arrays(list(fields.values()), list(fields))

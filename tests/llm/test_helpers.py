@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.records import VARINT, Records
 from evenkeel.llm.running import running_totals
+from evenkeel.llm.tasks import Parts
 from evenkeel.llm.training import sample_per_class
 from evenkeel.llm.words import Words
 from tests.llm.corpus import words_of
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 @settings(deadline=None, database=None)
@@ -63,3 +64,15 @@ def test_a_sample_is_bounded_keeps_rare_classes_and_ignores_partitioning(spark):
     )
     assert first == second and 90 <= len(first) <= 200
     assert sum(kind is None for _, kind in first) == 20
+
+
+def test_tasks_grow_with_the_load_and_take_the_parts_in_turn(spark):
+    assert [Parts.for_load(spark, load, 10) for load in (0, 160, 10**5)] == [
+        (64, 8),
+        (64, 16),
+        (10_000, 10_000),
+    ]
+    grouped = Parts(64, 16).group(spark.range(640).select((F.col("id") % 64).alias("part")))
+    tasks = grouped.count().select(F.spark_partition_id())
+    assert sorted(rows_of(tasks)) == [(task,) for task in range(16) for _ in range(4)]
+    assert final_plan(tasks).count("Exchange") == 1
