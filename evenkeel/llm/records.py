@@ -12,8 +12,6 @@ from evenkeel.llm.words import bounds_of, run_starts
 
 # The type of a field of non-negative integers that are mostly small: seven bits go into each byte.
 VARINT = "varint"
-# Even a small corpus is cut into this many parts, so that they spread over the tasks.
-MIN_PARTS = 64
 
 
 def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,6 @@ back in the same order. From these it compiles the share of the automaton that i
 and reads them through it. N-grams are known by 64-bit hashes; none is pruned.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.automaton import BackoffAutomaton, Grams, Smoothing
-from evenkeel.llm.records import MIN_PARTS, VARINT, Records
-from evenkeel.llm.tasks import per_slice, settle
+from evenkeel.llm.records import VARINT, Records
+from evenkeel.llm.tasks import Parts, grouped_over, per_slice, settle
 from evenkeel.llm.words import GOLDEN, Words, bounds_of, bucket_of, expand, hash_windows, run_sums
 
 ORDER = 3
@@ -91,7 +90,7 @@ class _Stream:
         return distinct, ends, which
 
 
-def _count_grams(blocks: DataFrame, length: int, parts: int) -> DataFrame:
+def _count_grams(blocks: DataFrame, length: int, parts: Parts) -> DataFrame:
     """The corpus-wide counts of each block's n-grams, as a row for each block and part.
 
     One row of each part also has the part's ``tokens`` and ``types``.
@@ -102,7 +101,7 @@ def _count_grams(blocks: DataFrame, length: int, parts: int) -> DataFrame:
             stream = _Stream.of(block)
             distinct, ends, which = stream.grams(length)
             counts = np.bincount(which[stream.counted[ends]], minlength=len(distinct))
-            rows = _REQUESTS.pack(bucket_of(distinct, parts), gram=distinct, count=counts)
+            rows = _REQUESTS.pack(bucket_of(distinct, parts.count), gram=distinct, count=counts)
             yield rows.append_column("block", pa.repeat(block["block"], len(rows)))
 
     def reply(rows: pa.Table) -> pa.Table:
@@ -123,7 +122,7 @@ def _count_grams(blocks: DataFrame, length: int, parts: int) -> DataFrame:
         )
 
     requests = blocks.mapInArrow(request, f"{_REQUESTS.schema}, block bigint")
-    replies = requests.groupBy("part").applyInArrow(
+    replies = parts.group(requests).applyInArrow(
         reply, "block bigint, part bigint, count binary, tokens bigint, types bigint"
     )
     return settle(replies, compression="zstd").withColumn("length", F.lit(length))
@@ -173,7 +172,7 @@ def score_documents(
     packed = per_slice(rows, _pack_block, _BLOCKS, block_bytes)
     blocks = settle(packed.withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
     text_bytes = blocks.select(F.explode("length")).groupBy().sum().first()[0] or 0
-    parts = max(math.ceil(text_bytes / PART_BYTES), MIN_PARTS)
+    parts = Parts.for_load(docs.sparkSession, text_bytes, PART_BYTES)
 
     # The longest n-grams shuffle most, so they go first, while little else takes up the disks.
     counts = [_count_grams(blocks, length, parts) for length in range(order, 0, -1)]
@@ -195,5 +194,6 @@ def score_documents(
         )
 
     replies = reduce(DataFrame.unionByName, counts).select("block", "length", "part", "count")
-    scores = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+    texts, totals = (grouped_over(rows, "block", parts.tasks) for rows in (blocks, replies))
+    scores = texts.cogroup(totals).applyInArrow(score, _SCORES)
     return scores.withColumn("train_tokens", F.lit(tokens).cast("bigint"))
