@@ -24,7 +24,7 @@ from evenkeel.operators.views import (
     shared_facets,
     view_table,
 )
-from evenkeel.workspace import materialize, small_table
+from evenkeel.workspace import concurrently, materialize, small_table
 
 _OPTIONS = "view_id bigint, facet string, option string, position int"
 
@@ -89,10 +89,14 @@ def facet_options(table: DataFrame, views: Views, facets: Sequence[str] = FACETS
     facets = [facet for facet in facets if facet in table.columns]
     if not facets:
         return small_table(table.sparkSession, [], _OPTIONS)
-    offers = materialize(_offers(table, facets))
     cascades = _cascades(table, view_table(table.sparkSession, views), facets)
     distinct = cascades.drop(VIEW_ID).withColumnRenamed("_cascade", VIEW_ID).distinct()
-    seen = ViewIndex(distinct, offers, within="_depth").match(offers)
+    offers, index = concurrently(
+        table.sparkSession,
+        lambda: materialize(_offers(table, facets)),
+        lambda: ViewIndex(distinct, table, within=["_depth"]),
+    )
+    seen = index.match(offers)
     options = materialize(seen.select(F.col(VIEW_ID).alias("_cascade"), "_offer.*").distinct())
     ordered = OrderedGroups(options, ["_cascade"], ["number", "option"])
     numbered = ordered.running_sum(F.lit(1), "position", "_options")

@@ -54,6 +54,11 @@ def chosen_values(table: DataFrame, facet: str) -> Column:
     return F.when(F.size(named(facet)) > 0, F.sort_array(F.array_distinct(typed)))
 
 
+def _key(facet: int, *value: Column) -> Column:
+    """A hash will do, since a match is confirmed by the values themselves."""
+    return F.xxhash64(F.lit(facet), *value)
+
+
 def _chosen(facet: int) -> str:
     return f"_chosen_{facet}"
 
@@ -64,34 +69,30 @@ class ViewIndex:
     Args:
         table: the rows to be matched, or any table with the same values. It is read once, to count
             them. Values that it lacks are left out of the index.
-        within: a column of whole numbers in both tables. A view is only for rows that agree in it.
+        within: further columns of the views. A view is only for rows that agree with it in them.
 
     Attributes:
         facets: the columns that matching looks at.
     """
 
-    def __init__(self, views: Views, table: DataFrame, within: str | None = None):
+    def __init__(self, views: Views, table: DataFrame, within: Sequence[str] = ()):
         views = view_table(table.sparkSession, views)
         self.facets = shared_facets(table, views)
-        self._scope = named(within).cast("bigint") if within else F.lit(0)
+        self._within = list(within)
         self._entries = materialize(self._least_common_entries(views, table))
 
-    def _key(self, facet: int, *value: Column) -> Column:
-        """A hash will do, since a match is confirmed by the values themselves."""
-        return F.xxhash64(self._scope, F.lit(facet), *value)
-
     def _lookups(self) -> Column:
         """A row's key for each facet, and the key of the views that choose nothing."""
-        keys = (self._key(at, named(facet)) for at, facet in enumerate(self.facets))
-        return F.explode(F.array(*keys, self._key(len(self.facets)))).alias("_key")
+        keys = (_key(at, named(facet)) for at, facet in enumerate(self.facets))
+        return F.explode(F.array(*keys, _key(len(self.facets)))).alias("_key")
 
     def _least_common_entries(self, views: DataFrame, table: DataFrame) -> DataFrame:
         lists = [chosen_values(table, facet) for facet in self.facets]
 
         def keys_of(at: int) -> Column:
-            return F.transform(lists[at], lambda one: F.when(one.isNotNull(), self._key(at, one)))
+            return F.transform(lists[at], lambda one: F.when(one.isNotNull(), _key(at, one)))
 
-        ways = F.array(*map(keys_of, range(len(lists))), F.array(self._key(len(lists))))
+        ways = F.array(*map(keys_of, range(len(lists))), F.array(_key(len(lists))))
         keys = views.select(VIEW_ID, F.posexplode(ways).alias("_facet", "_keys")).select(
             VIEW_ID, "_facet", F.posexplode("_keys").alias("_place", "_key")
         )
@@ -103,7 +104,7 @@ class ViewIndex:
         )
         # A list that no row passes has a null count, which is least, and so the view has no entry.
         narrowest = F.min(F.struct("_rows", "_facet", "_keys")).alias("_by")
-        typed = views.select(VIEW_ID, *(one.alias(_chosen(at)) for at, one in enumerate(lists)))
+        typed = views.withColumns({_chosen(at): values for at, values in enumerate(lists)})
         entries = typed.join(by_facet.groupBy(VIEW_ID).agg(narrowest), VIEW_ID)
 
         def to_test(at: int) -> Column:
@@ -112,12 +113,13 @@ class ViewIndex:
             return own.otherwise(F.col(_chosen(at))).alias(_chosen(at))
 
         entries = entries.select("*", F.inline("_by._keys"))
-        return entries.select("_key", VIEW_ID, *map(to_test, range(len(lists))))
+        return entries.select("_key", *self._within, VIEW_ID, *map(to_test, range(len(lists))))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """Each row beside every view that is entered under one of its values."""
         lookups = rows.drop(VIEW_ID).select("*", self._lookups())
-        return balanced_join(lookups, self._entries, ["_key"]).where(F.isnotnull(VIEW_ID))
+        met = balanced_join(lookups, self._entries, ["_key", *self._within])
+        return met.where(F.isnotnull(VIEW_ID))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Each row once for every view that keeps it, whose ``view_id`` replaces any other."""
