@@ -12,6 +12,7 @@ from evenkeel.workspace import materialize, measured, release
 
 # The most edges that a task is dealt on average, however large the graph.
 EDGES_PER_BLOCK = 500_000
+_BLOCK_GROWTH = 4
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -48,8 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so that a hub of any size is gone after both.
 
     Leaders are looked for within blocks of edges, dealt by hash so that a hub is spread over all.
-    The first pass has a block for each shuffle partition at least. Blocks keep their size as the
-    graph shrinks, so they get fewer, and later passes merge much more than neighbours.
+    The first pass has a block for each shuffle partition at least. Blocks grow up to their bound as
+    the graph shrinks, so they get fewer, and later passes merge much more than neighbours.
     """
     edges, (remaining,) = measured(_simple_edges(edges), F.count("*"))
     block_size = min(EDGES_PER_BLOCK, math.ceil(remaining / shuffle_partitions(edges.sparkSession)))
@@ -64,6 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = _simple_edges(_relabel(_relabel(edges, leaders, "a"), leaders, "b"))
             edges, (remaining,) = measured(merged, F.count("*"))
         release(earlier)
+        block_size = min(EDGES_PER_BLOCK, _BLOCK_GROWTH * block_size)
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
