@@ -12,6 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -25,6 +27,7 @@ from evenkeel import filesystem
 from evenkeel.functions.columns import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_SECONDS = 10
 
 Result = TypeVar("Result")
 
@@ -91,11 +94,20 @@ def materialize(table: DataFrame, **options: str) -> DataFrame:
 
 
 def measured(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """``materialize`` a table, and take some aggregates of it in the same pass."""
-    seen = Observation()
+    """``materialize`` a table, and take some aggregates of it in the same pass.
+
+    Spark reports them by an event, which a busy application may drop. So if they are not there
+    soon, they are computed from the stored table.
+    """
+    seen, answers = Observation(), SimpleQueue()
     numbered = (aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates))
     stored = materialize(table.observe(seen, *numbered))
-    return stored, [seen.get[str(number)] for number in range(len(aggregates))]
+    Thread(target=lambda: answers.put(seen.get), daemon=True).start()
+    try:
+        observed = answers.get(timeout=OBSERVATION_SECONDS).values()
+    except Empty:
+        observed = None
+    return stored, list(observed or stored.agg(*aggregates).first())
 
 
 def release(*tables: DataFrame) -> None:
