@@ -56,6 +56,10 @@ class _Side:
     def of(cls, vocabulary: Vocabulary) -> "_Side":
         return cls(vocabulary.id_type, pc.binary_length(vocabulary.entries).cast(pa.int64()))
 
+    @cached_property
+    def labels(self) -> pa.Array:
+        return pa.array(np.arange(len(self.widths))).cast(pa.string())
+
     def pack(self, ids: pa.ListArray) -> pa.Array:
         """Each list as one string of bytes, which Spark moves far faster than an array."""
         offsets = ids.offsets.to_numpy() * self.id_type.byte_width
@@ -88,7 +92,7 @@ class _Aligned:
     """The alignment of a slice of documents. Each entry of ``FIELDS`` is made when asked for."""
 
     def __init__(self, rows: pa.RecordBatch, sides: Sequence[_Side]):
-        self.rows = rows
+        self.rows, self._sides = rows, sides
         lists = [side.unpack(rows[name]) for name, side in zip("ab", sides)]
         self.n_a, self.n_b = (pc.list_value_length(ids).cast(pa.int64()) for ids in lists)
         self._a, self._b = (side.tokens(ids) for side, ids in zip(sides, lists))
@@ -149,8 +153,8 @@ class _Aligned:
 
     @property
     def notation(self) -> pa.Array:
-        a = pc.binary_join(self._grouped("a", self._a["id"].cast(pa.string())), ",")
-        b = pc.binary_join(self._grouped("b", self._b["id"].cast(pa.string())), ",")
+        a = pc.binary_join(self._grouped("a", self._sides[0].labels.take(self._a["id"])), ",")
+        b = pc.binary_join(self._grouped("b", self._sides[1].labels.take(self._b["id"])), ",")
         return pc.binary_join(self._per_document(pc.binary_join_element_wise(a, b, "|")), ";")
 
     def weights(self, known: pa.RecordBatch) -> dict[str, np.ndarray]:

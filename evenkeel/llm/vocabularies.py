@@ -124,10 +124,10 @@ class Vocabulary:
 
     def spell(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of each text, and whether their bytes are exactly the text's."""
-        kind, decoded = pa.list_(self.id_type), texts.view(pa.string())
+        kind, decoded = pa.list_(self.id_type), np.asarray(texts.view(pa.string()))
         ids = pa.concat_arrays(
             [
-                pa.array(self.encode(decoded[first : first + _ENCODED_AT_ONCE].to_pylist()), kind)
+                pa.array(self.encode(decoded[first : first + _ENCODED_AT_ONCE].tolist()), kind)
                 for first in range(0, len(texts) or 1, _ENCODED_AT_ONCE)
             ]
         )
