@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import random
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -167,6 +169,43 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes() -> dict[str, int]:
+        roots = (Path(folder.getPath()) for folder in blocks.localDirs())
+        files = (file for root in roots for file in root.glob("*/shuffle_*.data"))
+        found = {}
+        for file in files:
+            # Spark removes the files of finished shuffles at any time.
+            with suppress(FileNotFoundError):
+                found[file.name] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for name, size in sizes().items() if name not in before)
+
+
+def write_wordy_survey(folder: Path) -> tuple[str, int]:
+    """A data folder that is mostly remarks, and their bytes. A half of it is from before 2025."""
+    rng, days = random.Random(0), [datetime(2024, 10, 1), datetime(2025, 4, 1)]
+    # The remarks are made up for the test: noise, so that a shuffle cannot compress them.
+    responses = [
+        {
+            "student_id": n,
+            "stress_level": float(n % 10),
+            "received_at": days[n % 2],
+            "remarks": rng.randbytes(4000).hex(),
+        }
+        for n in range(400)
+    ]
+    profiles = [{"student_id": n, "assessed_date": f"{days[n % 2]:%F}"} for n in range(400)]
+    data_dir = write_data_dir(folder, {tables.RESPONSES: responses, tables.PROFILES: profiles})
+    return data_dir, sum(len(row["remarks"]) for row in responses)
+
+
 def file_versions(folder: Path) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
     return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
