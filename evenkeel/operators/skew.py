@@ -154,6 +154,17 @@ def rows_with_keys(
     return marked.where("_listed").drop("_listed")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows less those whose key ``keys`` lacks, if that takes no shuffle; else all of them.
+
+    Rows with a null in the key always stay. ``keys`` has no nulls.
+    """
+    if not _spark_will_broadcast(keys):
+        return rows
+    is_keyed = all_of(named(key).isNotNull() for key in keys.columns)
+    return rows_with_keys(rows, keys).union(rows.where(~is_keyed))
+
+
 def latest_before(
     rows: DataFrame,
     events: DataFrame,

@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import midnight, named
-from evenkeel.operators.dedup import rows_not_in
+from evenkeel.operators.dedup import FINGERPRINT, fingerprint, rows_not_in
 from evenkeel.operators.enrich import enrich
-from evenkeel.operators.skew import rows_with_keys
+from evenkeel.operators.keyed import IS_HOT, DistinctByKey
+from evenkeel.operators.skew import narrowed_to, rows_with_keys
 from evenkeel.sources.layered import LAYER, LayeredTable
 from evenkeel.sources.tables import read_profiles, read_responses
-from evenkeel.workspace import materialize, new_folder
+from evenkeel.workspace import materialize, new_folder, release
 
 KEY = "student_id"
 FIRST_BUILD = date(2025, 2, 1)
@@ -22,18 +23,37 @@ def _labelled(rows: DataFrame, change: str) -> DataFrame:
 
 
 def _join(responses: DataFrame, assessments: DataFrame) -> DataFrame:
-    return enrich(responses.distinct(), assessments, [KEY], left_keys=responses)
+    distinct = DistinctByKey(responses, KEY)
+    return distinct.enrich(distinct.rows, assessments)
+
+
+def _join_unknown(responses: DataFrame, known: DataFrame, assessments: DataFrame) -> DataFrame:
+    """``_join`` the responses whose key and fingerprint are not ``known``, in the same shuffle."""
+    distinct = DistinctByKey(responses.unionByName(known, allowMissingColumns=True), KEY)
+    halves = {name: F.coalesce(name, own) for name, own in zip(FINGERPRINT, fingerprint(responses))}
+    rows = distinct.rows.withColumns(halves | {"_is_known": F.isnotnull(FINGERPRINT[0])})
+    is_known = F.bool_or("_is_known").over(Window.partitionBy(KEY, *FINGERPRINT, IS_HOT))
+    unknown = rows.withColumn("_is_known", is_known).where("NOT _is_known")
+    return distinct.enrich(unknown.drop("_is_known", *FINGERPRINT), assessments)
 
 
 def _changes(
     old: DataFrame, responses: DataFrame, reassessed: DataFrame, assessments: DataFrame
 ) -> DataFrame:
-    """What delivered responses and newly assessed students add to a master and remove from it."""
-    outdated = materialize(rows_with_keys(old, reassessed))
-    affected = outdated.select(*map(named, responses.columns)).union(responses)
-    joined = materialize(_join(affected, assessments))
-    added, removed = rows_not_in(joined, old), rows_not_in(outdated, joined)
-    return materialize(_labelled(added, "added").union(_labelled(removed, "removed")))
+    """What delivered responses and newly assessed students add to a master and remove from it.
+
+    All rows of a response that the master lacks are new, so they are compared with nothing. Only
+    the stored rows of newly assessed students are joined again and compared with what they were.
+    """
+    columns = [named(name) for name in responses.columns]
+    known = materialize(old.select(KEY, *fingerprint(responses)))
+    outdated = materialize(rows_with_keys(old, reassessed, left_keys=known))
+    rejoined = materialize(_join(outdated.select(*columns), assessments))
+    added = _join_unknown(responses, known, assessments).union(rows_not_in(rejoined, outdated))
+    removed = rows_not_in(outdated, rejoined)
+    changes = materialize(_labelled(added, "added").union(_labelled(removed, "removed")))
+    release(known, outdated, rejoined)
+    return changes
 
 
 def _net_changes(changes: DataFrame) -> DataFrame:
@@ -62,8 +82,8 @@ def refresh_master(
     students = materialize(responses.select(KEY).union(profiles.select(KEY)).dropna().distinct())
 
     def concerned(stored: DataFrame) -> DataFrame:
-        """The stored rows that the delivery could repeat or change. No others are shuffled."""
-        return rows_with_keys(stored, students).union(stored.where(F.isnull(KEY)))
+        """The stored rows that a small delivery could repeat or change; for a large one, all."""
+        return narrowed_to(stored, students)
 
     assessments = LayeredTable(spark, f"{folder}/profiles", profiles.schema, lambda rows: rows)
     assessments.add(rows_not_in(profiles.distinct(), concerned(assessments.read())))
@@ -74,7 +94,8 @@ def refresh_master(
         master.add(_labelled(_join(responses, assessments.read()), "added"))
         return _current(master.read()), master.read()
 
-    old, reassessed = concerned(_current(master.read())), profiles.select(KEY).distinct()
+    old = concerned(_current(master.read()))
+    reassessed = materialize(profiles.select(KEY).distinct())
     changes = _changes(old, responses, reassessed, concerned(assessments.read()))
     if not changes.isEmpty():
         master.add(changes)

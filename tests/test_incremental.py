@@ -26,7 +26,9 @@ from tests.support import (
     final_plan,
     frame,
     rows_of,
+    shuffled_bytes,
     stop_at,
+    write_wordy_survey,
 )
 
 
@@ -143,6 +145,31 @@ def test_a_first_assessment_replaces_the_bare_row(spark, tmp_path):
     )
 
 
+def test_a_refresh_shuffles_each_delivered_response_once(spark, tmp_path, strained):
+    data_dir, text = write_wordy_survey(tmp_path)
+    moved = shuffled_bytes(spark, lambda: plans.refresh_master_changes(spark, data_dir).count())
+    # Each half when it is delivered, and the stored half to find the newly assessed students.
+    assert moved < 1.2 * (0.5 + 0.5 + 0.5) * text
+
+
+def test_a_refresh_reports_the_difference_of_two_rebuilds(spark, tmp_path, strained):
+    def responses(numbers):
+        keys = [None, 0, 0, 0, 1, 0, 0, 2, 0, 3]
+        rows = [{"student_id": keys[n % 10], "record_id": n} for n in numbers]
+        return frame(spark, tables.RESPONSES, rows * 2)
+
+    first = frame(spark, tables.PROFILES, [{"student_id": 1, "age": 19}])
+    # An assessment with nothing but its key gives the very row that the master already has.
+    later = [{"student_id": 2}, *({"student_id": key, "age": 20} for key in (None, 0, 1))]
+    second = frame(spark, tables.PROFILES, later).union(first)
+    refresh_master(responses(range(40)), first, str(tmp_path))
+    _, changes = refresh_master(responses(range(20, 60)), second, str(tmp_path))
+    old = set(rows_of(enrich(responses(range(40)), first)))
+    new = set(rows_of(enrich(responses(range(60)), second)))
+    added, removed = [("added", *r) for r in new - old], [("removed", *r) for r in old - new]
+    assert_same_rows(changes, added + removed)
+
+
 def test_only_days_that_gain_rows_are_rewritten(spark, tmp_path):
     def delivery(*answers):
         return frame(
