@@ -13,8 +13,15 @@ from evenkeel.operators.buckets import Bucketing, bucket_by
 from evenkeel.plans import transform
 from evenkeel.reports.cuts import RESPONSE_BUCKETS
 from evenkeel.sources import tables
-from evenkeel.workspace import small_table
-from tests.support import assert_same_rows, distinct_dicts, is_finite, rows_of, write_files
+from evenkeel.workspace import small_table, store
+from tests.support import (
+    assert_same_rows,
+    distinct_dicts,
+    is_finite,
+    rows_of,
+    settings,
+    write_files,
+)
 
 
 def assert_cut_within_error(pairs, setting):
@@ -99,3 +106,31 @@ def test_the_size_of_a_join_by_level_is_logged_first(spark, caplog):
     assessed = small_table(spark, [(1,)] * 3 + [(None,)], "stress_level int")
     master = transform.build_master(own, assessed)
     assert "give 8 rows" in caplog.text and master.count() == 8
+
+
+def test_cells_are_counted_by_many_tasks_whatever_the_session_says(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transform, "COUNTING_TASK_BYTES", 4000, raising=False)
+    monkeypatch.setattr(transform, "COUNTING_TASK_CELLS", 2000, raising=False)
+    rows = spark.range(12_000, numPartitions=12).withColumn("few", F.expr("nullif(id % 4, 0)"))
+    table = store(rows, str(tmp_path / "table"))
+    one_task = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "counting")
+    try:
+        with settings(spark, one_task):
+            described = rows_of(transform.describe_tables({"t": table}))
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(
+        described,
+        [("t", "id", "bigint", 12_000, 12_000, 12_000), ("t", "few", "bigint", 12_000, 9000, 3)],
+    )
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counting"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    # The stage that reads the cells, and the one that merges their counts.
+    assert sum(stage.numCompletedTasks >= 12 for stage in stages if stage) >= 2
