@@ -3,7 +3,7 @@
 import math
 import random
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -170,22 +170,14 @@ def final_plan(table: DataFrame) -> str:
 
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The size of the shuffle files that an action leaves in a local session."""
-    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-
-    def sizes() -> dict[str, int]:
-        roots = (Path(folder.getPath()) for folder in blocks.localDirs())
-        files = (file for root in roots for file in root.glob("*/shuffle_*.data"))
-        found = {}
-        for file in files:
-            # Spark removes the files of finished shuffles at any time.
-            with suppress(FileNotFoundError):
-                found[file.name] = file.stat().st_size
-        return found
-
-    before = sizes()
+    """The bytes that the tasks of an action write to shuffles, in a local session."""
+    sources = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    counters = sources.getSourcesByName("executor").head().metricRegistry().getCounters()
+    written = counters["shuffleBytesWritten"]
+    before = written.getCount()
     action()
-    return sum(size for name, size in sizes().items() if name not in before)
+    assert written.getCount() > before
+    return written.getCount() - before
 
 
 def write_wordy_survey(folder: Path) -> tuple[str, int]:
